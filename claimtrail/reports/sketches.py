@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import has_status
@@ -18,8 +18,8 @@ KEY_COLUMNS = (PATIENT, "pharmacy_id", "provider_id", "prim_plan_key")
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
-# Sketches of the whole fact are merged by this many tasks before one task merges those.
-_MERGE_TASKS = 256
+# The fact's partitions are summarised in this many shards, so that no one task has to merge them all.
+_SHARDS = 256
 
 
 def patient_reach(claims: DataFrame, codes: DataFrame) -> DataFrame:
@@ -64,25 +64,24 @@ def cost_quantiles(
 def heavy_keys(claims: DataFrame, columns: Sequence[str] = KEY_COLUMNS, min_share: float = 0.01) -> DataFrame:
     """The ids on at least `min_share` of all rows, with estimated row counts, from one pass over the claims.
 
-    A frequent-items sketch errs by under a tenth of `min_share` at this size. Reporting from three quarters of
-    it therefore misses no heavy id and names none with less than half of it.
+    Each shard of the fact lists its most frequent ids from a sketch, and the lists are added up. A list is long
+    enough to hold every id with a tenth of `min_share` in its shard, and the sketch errs by less than that.
+    Reporting from three quarters of `min_share` thus misses no heavy id and names none with under half of it.
     """
-    candidates, tracked = int(2 / min_share), int(30 / min_share)
-    partial = claims.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("task")).agg(
-        F.count("*").alias("all_rows"),
-        *[F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias(column) for column in columns],
-    )
+    listed, tracked = int(10 / min_share), int(30 / min_share)
     tops = [
-        F.struct(
-            F.lit(column).alias("column_nm"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({column}, {tracked}), {candidates})").alias("top"),
-        )
+        F.struct(F.lit(column).alias("column_nm"), F.expr(f"approx_top_k({column}, {listed}, {tracked})").alias("top"))
         for column in columns
     ]
+    shards = claims.groupBy(F.spark_partition_id() % _SHARDS).agg(
+        F.count("*").alias("shard_rows"), F.array(*tops).alias("tops")
+    )
     return (
-        partial.agg(F.sum("all_rows").alias("all_rows"), F.array(*tops).alias("tops"))
+        shards.withColumn("all_rows", F.sum("shard_rows").over(Window.partitionBy()))
         .select("all_rows", F.inline("tops"))
         .select("all_rows", "column_nm", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("all_rows") * 0.75 * min_share))
-        .select("column_nm", F.col("item").alias("key_id"), F.col("count").alias("claim_rows"))
+        .groupBy("all_rows", "column_nm", F.col("item").alias("key_id"))
+        .agg(F.sum("count").alias("claim_rows"))
+        .where(F.col("key_id").isNotNull() & (F.col("claim_rows") >= F.col("all_rows") * 0.75 * min_share))
+        .drop("all_rows")
     )

@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the library the session that spark-submit configures."""
     defaults = {
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,7 @@ class Warehouse:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{uri}}", uri=uri)
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self.location = spark.catalog.getDatabase(self.database).locationUri
+        self.location = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if uri and uri != self.location:
             raise ValueError(f"database {self.database} is stored at {self.location}, not at {uri}")
 

@@ -21,7 +21,9 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         CHECKPOINT_SETTING: str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # The tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
