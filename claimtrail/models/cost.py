@@ -45,6 +45,6 @@ def impute_fill_cost(journey: DataFrame, model_path: str, training_end: date = T
     )
     fills = checkpointed(fills, "examples")
     history = fills.where(F.col("split_nm") == "train").withColumn(LABEL, F.log1p("opc_30"))
-    train(history, LinearRegression(solver="l-bfgs", maxIter=40, tol=1e-5), shrinkage=3.0, path=model_path)
+    train(history, LinearRegression(solver="l-bfgs", maxIter=20, tol=1e-4), shrinkage=3.0, path=model_path)
     predicted = F.greatest(F.expm1("log_cost"), F.lit(0.0)).alias("predicted_opc_30")
     return score(fills, model_path, "log_cost").select(*JOURNEY_KEY, "split_nm", "opc_30", predicted)

@@ -67,5 +67,5 @@ def _risk(
     earlier = (F.col(milestone.column("date")) < training_end).alias("earlier")
     examples = checkpointed(journey.select(*JOURNEY_KEY, outcome, earlier, *feature_columns(features)), "examples")
     history = examples.where("earlier").withColumn(LABEL, F.col(outcome).cast("double"))
-    train(history, LogisticRegression(maxIter=40, tol=1e-5), shrinkage=4.0, path=model_path)
+    train(history, LogisticRegression(maxIter=20, tol=1e-4), shrinkage=4.0, path=model_path)
     return score(examples.where("NOT earlier"), model_path, "risk").select(*JOURNEY_KEY, outcome, "risk")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.reports.access import rejected_first
-from claimtrail.session import cached, checkpointed
+from claimtrail.session import checkpointed, side_by_side
 
 _RATES = ("reject_rate", "unfilled_rate")
 
@@ -24,7 +24,7 @@ def plan_rates(journey: DataFrame, min_attempts: int = 10) -> DataFrame:
     return plans.where(F.col("prim_plan_key").isNotNull() & (F.col("attempts") >= min_attempts))
 
 
-def segment_plans(rates: DataFrame, segments: int = 4, starts: int = 5) -> DataFrame:
+def segment_plans(rates: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Add a k-means `segment` on the two unscaled rates.
 
     K-means can settle in a poor optimum, so it is started several times. The run that uses the most segments,
@@ -33,7 +33,7 @@ def segment_plans(rates: DataFrame, segments: int = 4, starts: int = 5) -> DataF
     plans = checkpointed(rates, "plan-rates").withColumn("features", array_to_vector(F.array(*_RATES)))
     if plans.isEmpty():
         return plans.select(*rates.columns, F.lit(0).alias("segment"))
-    with cached(plans):
-        runs = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(plans) for seed in range(starts)]
+    learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(starts)]
+    runs = side_by_side(plans.sparkSession, lambda learner: learner.fit(plans), learners)
     best = min(runs, key=lambda run: (-len(run.clusterCenters()), run.summary.trainingCost))
     return best.transform(plans).drop("features")

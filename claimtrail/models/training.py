@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.session import checkpointed
+
 LABEL = "label"
 
 # Unless told otherwise, models learn from milestones before this day and are judged on the later ones.
@@ -41,17 +43,23 @@ def train(
 ) -> None:
     """Fit `learner` to the `label` and feature columns of `examples`, and save the model at the new `path`.
 
+    Examples with equal features are first merged into one weighted row, which gives the same fit. Each iteration
+    then reads the combinations that occur, however many patients share them.
+
     `shrinkage` is an L2 penalty on the total loss, not on the mean, so rare categories stay near the average
     and the penalty fades as data grows. If the labels do not vary, the model is a constant.
     """
-    count, least, greatest = examples.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+    features = [column for column in examples.columns if column.startswith(_FEATURE_PREFIX)]
+    alike = [*features, F.col(LABEL).alias("class")] if isinstance(learner, LogisticRegression) else features
+    merged = examples.groupBy(*alike).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
+    merged = checkpointed(merged, "training")
+    count, least, greatest = merged.agg(F.sum("weight"), F.min(LABEL), F.max(LABEL)).first()
     if least == greatest:
         stages = [SQLTransformer(statement=f"SELECT *, double({least or 0}) AS prediction FROM __THIS__")]
     else:
-        features = [column for column in examples.columns if column.startswith(_FEATURE_PREFIX)]
         hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-        settings = {learner.regParam: shrinkage / count, learner.standardization: False}
-        stages = [hasher, learner.fit(hasher.transform(examples), settings)]
+        settings = {learner.weightCol: "weight", learner.regParam: shrinkage / count, learner.standardization: False}
+        stages = [hasher, learner.fit(hasher.transform(merged), settings)]
     PipelineModel(stages).save(path)
 
 

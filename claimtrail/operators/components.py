@@ -7,6 +7,7 @@ Each pass is an aggregate and two joins over what is left; a hub never has its n
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,7 @@ from claimtrail.session import checkpointed
 def _simple_graph(edges: DataFrame) -> DataFrame:
     """The edges without loops, directions and repeats."""
     links = edges.where(F.col("a") != F.col("b"))
-    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(links.distinct(), "edges")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -36,24 +36,45 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what they merged into, if anything."""
-    joined = lookup_join(rows, merges.select(F.col("node").alias(column), F.col("into").alias("_to")), [column], "left")
+    joined = lookup_join(rows, merges.toDF(column, "_to"), [column], "left")
     return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _final_merges(edges: DataFrame) -> DataFrame:
+    """Merge each component of a graph that is known to be small into one node, by union-find in one task."""
+
+    def merge(links: pd.DataFrame) -> pd.DataFrame:
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for a, b in zip(links["a"], links["b"]):
+            parent[root(a)] = root(b)
+        return pd.DataFrame({"node": list(parent), "into": list(map(root, parent))})
+
+    return checkpointed(edges.groupBy().applyInPandas(merge, edges.toDF("node", "into").schema), "merges")
+
+
+def connected_components(edges: DataFrame, finish_at: int = 100_000) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of node ids.
 
     Returns `node` and `component` for every node linked to another. A label is the id of some member.
+    Contraction stops once it has left at most `finish_at` edges: shrinking those to nothing would take twenty
+    more passes of almost empty jobs.
     """
     edges = _simple_graph(edges.toDF("a", "b"))
     passes = []
-    while not edges.isEmpty():
+    while not passes or edges.count() > finish_at:
         merges = _merge_targets(edges, seed=len(passes))
         passes.append(merges)
-        edges = _simple_graph(_relabel(_relabel(edges, "a", merges), "b", merges))
+        edges = checkpointed(_simple_graph(_relabel(_relabel(edges, "a", merges), "b", merges)), "edges")
 
     # Composing from the last, smallest pass backwards touches the full node list only once.
-    labels = passes.pop() if passes else edges.toDF("node", "into")
-    for merges in reversed(passes):
+    labels = _final_merges(edges)
+    for merges in reversed(passes[1:]):
         labels = checkpointed(_relabel(merges, "into", labels), "labels")
-    return labels.withColumnRenamed("into", "component")
+    return _relabel(passes[0], "into", labels).withColumnRenamed("into", "component")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.session import shuffle_partitions
+from claimtrail.study import PATIENT
 
 _ROWS_PER_PIECE = 10_000
 
@@ -28,9 +29,8 @@ def detail_repeats(prefix: str = "") -> Column:
 
 
 def repeat_rows(rows: DataFrame, times: Column, rows_per_piece: int = _ROWS_PER_PIECE) -> DataFrame:
-    """Each row `times` times (at least one). A large count is cut into pieces that different tasks emit."""
-    partitions = shuffle_partitions(rows.sparkSession)
+    """Each patient's row `times` times (at least one). A large count is cut into pieces for different tasks."""
     one, step = F.lit(1).cast("long"), F.lit(rows_per_piece).cast("long")
-    pieces = rows.withColumn("_left", F.explode(F.sequence(times.cast("long"), one, -step)))
-    piece = F.sequence(one, F.least("_left", step))
-    return pieces.repartition(partitions).withColumn("_copy", F.explode(piece)).drop("_left", "_copy")
+    pieces = rows.select("*", F.posexplode(F.sequence(times.cast("long"), one, -step)).alias("_piece", "_left"))
+    spread = pieces.repartition(shuffle_partitions(rows.sparkSession), PATIENT, "_piece")
+    return spread.select(*rows.columns, F.explode(F.sequence(one, F.least("_left", step))).alias("_copy")).drop("_copy")

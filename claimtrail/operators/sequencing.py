@@ -37,7 +37,9 @@ def with_row_number(rows: DataFrame, by: Sequence[str], order: Sequence[str], na
     return (
         sliced.repartitionById(shuffle_partitions(rows.sparkSession), F.col(_SLICE))
         .join(F.broadcast(carried), [_SLICE, *by], "left")
-        .select(*rows.columns, (F.coalesce("_before", F.lit(0)) + position).alias(name))
+        .withColumn(name, F.coalesce("_before", F.lit(0)) + position)
+        .sortWithinPartitions(_SLICE, *by, *order)
+        .select(*rows.columns, name)
     )
 
 

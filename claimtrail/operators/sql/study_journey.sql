@@ -16,7 +16,9 @@ chosen AS (
        OR if(reject_cd IS NULL, keep_null_reject, NOT list_contains(exclude_reject_codes, reject_cd))
     QUALIFY row_number() OVER (PARTITION BY patient_id, product, milestone ORDER BY seq) = 1
 ),
-details AS (SELECT *, if(seq = class_seq, 'Y', 'N') AS flag FROM {{detail_fields}} WHERE list_contains(basket, product)),
+details AS (
+    SELECT *, if(seq = class_seq, 'Y', 'N') AS flag FROM {{detail_fields}} WHERE list_contains(basket, product)
+),
 rx AS (
     SELECT patient_id, pharmacy_id, provider_id, product AS product_group, ndc_cd,
            COLUMNS('^f_(.*)') AS "first_rx_\1", flag

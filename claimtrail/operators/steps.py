@@ -72,8 +72,7 @@ class ClassStep(Step):
     """The new-to-class flag of a milestone."""
 
     def rows(self, winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
-        seq = winning_seq(self.milestone).alias(self.milestone.column("seq"))
-        return winners.where(has_key_row(self.milestone)).select(PATIENT, seq, self.milestone.class_flag)
+        return winners.where(has_key_row(self.milestone)).select(*self.order(study), self.milestone.class_flag)
 
     def order(self, study: Study) -> list[str]:
         return [PATIENT, self.milestone.column("seq")]

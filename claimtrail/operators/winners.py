@@ -12,6 +12,7 @@ the claim qualifies for, so a paid claim is shipped once and not three times. Th
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ def _winners(
     claims = candidates.select(*[name for name in candidates.columns if name in carried or name in _CONTEST])
     contenders = enrich(first_claim(with_copies(claims) if count_repeats else claims, _CONTEST), inputs)
     claim = ordered_claim([name for name in contenders.columns if name not in _CONTEST])
-    firsts = [F.min(F.when(F.col(milestone.qualifier), claim)).alias(milestone.tag) for milestone in MILESTONES]
-    winners = contenders.repartition(PATIENT).groupBy(*JOURNEY_KEY).agg(*firsts)
+    by_patient = contenders.select(*_CONTEST, claim.alias("claim")).repartition(PATIENT)
+    winners = by_patient.groupBy(*JOURNEY_KEY).agg(*chain.from_iterable(map(_winner_columns, MILESTONES)))
     if not count_repeats:
         return winners
     sharing = {
@@ -60,14 +61,24 @@ def _winners(
     return winners.withColumns(sharing)
 
 
+def _winner_columns(milestone: Milestone) -> list[Column]:
+    """The winning claim, with its presence and key beside it so that the narrow tables need not read it."""
+    winner = F.min(F.when(F.col(milestone.qualifier), F.col("claim")))
+    return [
+        winner.alias(milestone.tag),
+        winner.isNotNull().alias(f"has_{milestone.tag}"),
+        winner["seq"].alias(milestone.column("seq")),
+    ]
+
+
 def winning_seq(milestone: Milestone) -> Column:
     """The sequence key of the milestone's winning claim."""
-    return F.col(f"{milestone.tag}.seq")
+    return F.col(milestone.column("seq"))
 
 
 def has_key_row(milestone: Milestone) -> Column:
     """Whether any claim qualified, which earns a row in the milestone's key and class tables."""
-    return F.col(milestone.tag).isNotNull()
+    return F.col(f"has_{milestone.tag}")
 
 
 def reached(milestone: Milestone) -> Column:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import uuid
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import asdict
 
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP, STEPS, Step
 from claimtrail.operators.winners import winning_claims
 from claimtrail.plans.tracker import TRACKER_TABLE, Tracker
 from claimtrail.quality import checks
-from claimtrail.session import cached
+from claimtrail.session import cached, side_by_side
 from claimtrail.sources.inputs import Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import Study
@@ -41,49 +42,56 @@ class JourneyBuild:
         """Write and track every step. Unless `overwrite` is set, any existing output fails the whole build."""
         if not overwrite:
             self.warehouse.refuse_existing([*self._tables(), *CHECK_TABLES])
-        return self._write(self.steps, uuid.uuid4().hex, overwrite)
+        self.tracker.start_build(self._settings())
+        return self._write(self.steps, overwrite)
 
     def resume(self) -> Sequence[Step]:
-        """Complete the build that was started last, and return the steps that were still to do.
+        """Complete the build that was started last, if any, and return the steps that were still to do.
 
-        Finished steps and their tracker rows stay as they are. A table that was written but not tracked, or is
-        left over from the build before, is replaced. The inputs must not have changed in the meantime.
+        Finished steps and their tracker rows stay as they are. A table that was written but not tracked, or that
+        the stopped build had leave to overwrite, is replaced. The inputs must not have changed in the meantime.
         """
-        started = self.tracker.receipt(self.steps[0].table)
-        if started is None:
-            return self.run(overwrite=True)
-        if started.settings != repr(self.study):
-            raise ValueError(f"the stopped build had other settings: {started.settings}")
-        entries = self.tracker.entries_of(started.build_id, self._tables())
-        finished = {row.step for row in entries.select("step").distinct().take(len(self.steps))}
-        remaining = [step for step in self.steps if step.label not in finished]
-        return self._write(remaining, started.build_id, overwrite=True)
+        settings = self.tracker.latest_settings()
+        if settings is None:
+            return self.run()
+        if settings != self._settings():
+            raise ValueError(f"the stopped build had other settings: {settings}")
+        return self._write(self._unfinished_steps(), overwrite=True)
 
     def publish_checks(self) -> None:
         """Store the step-count, grain and distribution reports of the finished build beside its tables."""
-        finished = self.tracker.receipt(JOURNEY_STEP.table)
-        if finished is None:
-            raise ValueError(f"{self.warehouse.location} holds no finished build")
+        if self.tracker.latest_settings() != self._settings() or self._unfinished_steps():
+            raise ValueError(f"{self.warehouse.location} holds no finished build with these settings")
         journey = self.warehouse.read(JOURNEY_STEP.table)
         reports = (
-            checks.tracked_step_counts(self.tracker.entries_of(finished.build_id, self._tables())),
+            checks.tracked_step_counts(self.tracker.finished(self._tables())),
             checks.journey_grain(journey, self.study),
             checks.distribution(journey),
         )
-        for table, report in zip(CHECK_TABLES, reports):
-            self.warehouse.write(table, report, overwrite=True)
+        named = zip(CHECK_TABLES, reports)
+        side_by_side(self.warehouse.spark, lambda report: self.warehouse.write(*report, overwrite=True), named)
 
     def _tables(self) -> list[str]:
         return [step.table for step in self.steps]
 
-    def _write(self, steps: Sequence[Step], build_id: str, overwrite: bool) -> Sequence[Step]:
-        self.tracker.ensure()
-        with cached(self._winners) if len(steps) > 1 else nullcontext(self._winners) as winners:
-            for step in steps:
-                rows = step.rows(winners, self._claims, self.study)
-                self.warehouse.write(step.table, rows, cluster_by=step.order(self.study), overwrite=overwrite)
-                row_count = self.tracker.record(step.label, step.table, build_id, repr(self.study))
-                logger.info("step %s stored %d rows in %s", step.label, row_count, step.table)
+    def _settings(self) -> str:
+        return json.dumps({**asdict(self.study), "tables": self._tables()})
+
+    def _unfinished_steps(self) -> list[Step]:
+        finished = {row.step for row in self.tracker.finished(self._tables()).distinct().take(len(self.steps))}
+        return [step for step in self.steps if step.label not in finished]
+
+    def _write(self, steps: Sequence[Step], overwrite: bool) -> Sequence[Step]:
+        def store(step: Step) -> None:
+            rows = step.rows(self._winners, self._claims, self.study)
+            self.warehouse.write(step.table, rows, cluster_by=step.order(self.study), overwrite=overwrite)
+            row_count = self.tracker.record(step.label, step.table)
+            logger.info("step %s stored %d rows in %s", step.label, row_count, step.table)
+
+        with cached(self._winners) if len(steps) > 1 else nullcontext():
+            # The first step fills the cache, so the others start only when they can all read it.
+            for wave in (steps[:1], steps[1:]):
+                side_by_side(self.warehouse.spark, store, wave)
         return steps
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.operators.updates import CLAIM_ID, added_claims, latest_updates, unusable_updates
+from claimtrail.operators.updates import CLAIM_ID, WITHDRAW, latest_updates, unusable_updates
 from claimtrail.session import cached
 from claimtrail.sources import schemas
 from claimtrail.sources.extract import OK, parse_extract
-from claimtrail.sources.versioned import VersionedTable
+from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.sources.warehouse import Warehouse
 
 EXTRACT_CLAIMS_TABLE = "extract_claims"
@@ -50,5 +50,5 @@ class StoredFact:
         Only the delivery is written, not the fact. Deliveries must be merged in the order they were issued.
         """
         self.quarantine.upsert(unusable_updates(updates).distinct())
-        with cached(latest_updates(updates)) as latest:
-            self.claims.upsert(added_claims(latest), delete=latest)
+        changes = latest_updates(updates).withColumn(DELETED, F.col("change_cd") == WITHDRAW)
+        self.claims.upsert(changes.drop("update_id", "change_cd"))

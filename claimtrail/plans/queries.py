@@ -151,7 +151,7 @@ def tracker_append(
 ) -> DataFrame:
     """Store the three key tables one by one, tracking each, and return the logged counts."""
     inputs, tracker = Inputs(spark, data_dir), Tracker(Warehouse.at(spark, target))
-    tracker.ensure()
+    tracker.start_build("key tables only")
     for step in STEPS:
         if isinstance(step, KeyStep):
             tracker.warehouse.write(step.table, milestone_keys(inputs, study, step.milestone))

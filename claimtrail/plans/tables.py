@@ -79,9 +79,10 @@ def store_basket_claims(
     claims = basket_claims(inputs.claims, inputs.products, study)
     claims = claims.withColumnRenamed("resolved_reject_cd", "rej_code")
     distinct = distinct_claims(claims, *JOURNEY_KEY, "seq", "data_grade", *_BASKET_CLAIM_COLUMNS)
-    numbered = enrich(with_row_number(distinct, JOURNEY_KEY, ["seq"], "claim_no"), inputs)
-    columns = [*JOURNEY_KEY, "seq", "claim_no", *_BASKET_CLAIM_COLUMNS, "lifecycle_status", "chnl_cd"]
-    table = numbered.select(*columns).sortWithinPartitions(*JOURNEY_KEY, "seq")
+    details = [*_BASKET_CLAIM_COLUMNS, "lifecycle_status", "chnl_cd"]
+    enriched = enrich(distinct, inputs).select(*JOURNEY_KEY, "seq", *details)
+    numbered = with_row_number(enriched, JOURNEY_KEY, ["seq"], "claim_no")
+    table = numbered.select(*JOURNEY_KEY, "seq", "claim_no", *details)
     return warehouse.write(BASKET_CLAIMS_TABLE, table, overwrite=overwrite)
 
 

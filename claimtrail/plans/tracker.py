@@ -1,16 +1,16 @@
 """The tracker: an append-only log of how many rows each step stored, kept across builds.
 
-The tracker has no run id, so its rows alone cannot say which build a stored table belongs to. Each finished
-table therefore gets a small receipt in its own folder, which disappears when the table is replaced. A step is
-finished when its receipt and a tracker row agree.
+The tracker has no run id, so its rows alone cannot say which build a stored table belongs to. Two kinds of
+small file do. Each build announces itself in `_builds/` before it writes, and each finished table gets a
+receipt in its own folder, which goes when the table is replaced. A step is finished when its receipt names the
+latest build and a tracker row bears the receipt's time.
 """
 
 from __future__ import annotations
 
-import json
 import operator
+import threading
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,58 +24,54 @@ from claimtrail.sources.warehouse import Warehouse
 TRACKER_TABLE = "qc_tracker"
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """Which build wrote a table, with which settings, and when."""
-
-    build_id: str
-    settings: str
-    completed_time: str
-
-
 class Tracker:
-    """The tracker of one warehouse."""
+    """The tracker of one warehouse. Steps may be recorded from several threads, but by one job at a time."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self._appending = threading.Lock()
 
-    def ensure(self) -> None:
-        """Create the tracker if it is absent; an existing one keeps its history."""
+    def start_build(self, settings: str) -> None:
+        """Announce a new build. The tracker is created if it is absent; an existing one keeps its history."""
         if not self.warehouse.exists(TRACKER_TABLE):
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.TRACKER]
-            self.warehouse.write(TRACKER_TABLE, self.spark.range(0).select(*columns))
+            self.warehouse.write(TRACKER_TABLE, schemas.empty_table(self.spark, schemas.TRACKER))
+        self._build_file(self._latest_build() + 1).create(settings)
+
+    def latest_settings(self) -> str | None:
+        """The settings with which the latest build was started, or None if there has been none."""
+        latest = self._latest_build()
+        return self._build_file(latest).read() if latest else None
 
     def read(self) -> DataFrame:
         """Every row logged so far."""
-        return self.warehouse.read(TRACKER_TABLE)
+        return self.spark.read.schema(schemas.TRACKER).parquet(self.warehouse.path(TRACKER_TABLE))
 
-    def record(self, step: str, table: str, build_id: str = "", settings: str = "") -> int:
-        """Count the rows of a table that has just been stored, log them, and return the count."""
+    def record(self, step: str, table: str) -> int:
+        """Count the rows of a table that the latest build has just stored, log them, and return the count."""
         row_count, now = self.warehouse.read(table).agg(F.count("*"), clock_time().cast("string")).first()
-        self._receipt_file(table).create(json.dumps(asdict(Receipt(build_id, settings, now))))
+        self._receipt(table).create(now)
         values = zip(schemas.TRACKER, (step, table, now, row_count))
         entry = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in values]
-        self.warehouse.append(TRACKER_TABLE, self.spark.range(1, numPartitions=1).select(*entry))
+        with self._appending:
+            self.warehouse.append(TRACKER_TABLE, self.spark.range(1, numPartitions=1).select(*entry))
         return row_count
 
-    def receipt(self, table: str) -> Receipt | None:
-        """The receipt of a stored table; None if its write, or that of the receipt, did not finish."""
-        file = self._receipt_file(table)
-        try:
-            return Receipt(**json.loads(file.read())) if file.exists() else None
-        except json.JSONDecodeError:
-            return None
-
-    def entries_of(self, build_id: str, tables: Sequence[str]) -> DataFrame:
-        """The tracker rows of those `tables` that the build finished and that have not been replaced since."""
+    def finished(self, tables: Sequence[str]) -> DataFrame:
+        """The tracker rows of those `tables` that the latest build finished and that are still there."""
         matches = [
             (F.col("table_name") == table)
-            & (F.col("completed_time") == F.lit(receipt.completed_time).cast("timestamp_ntz"))
+            & (F.col("completed_time") == F.lit(receipt.read()).try_cast("timestamp_ntz"))
             for table in tables
-            if (receipt := self.receipt(table)) and receipt.build_id == build_id
+            if (receipt := self._receipt(table)).exists()
         ]
         return self.read().where(reduce(operator.or_, matches, F.lit(False)))
 
-    def _receipt_file(self, table: str) -> Location:
-        return Location(self.spark, f"{self.warehouse.path(table)}/_receipt.json")
+    def _latest_build(self) -> int:
+        return max(map(int, Location(self.spark, f"{self.warehouse.location}/_builds").children()), default=0)
+
+    def _build_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.warehouse.location}/_builds/{number}")
+
+    def _receipt(self, table: str) -> Location:
+        return Location(self.spark, f"{self.warehouse.path(table)}/_finished_by_build_{self._latest_build()}")

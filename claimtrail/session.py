@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -66,3 +68,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session was sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 5) -> list:
+    """Run the Spark jobs of `action(item)` for several items at once, so that one's last tasks idle nobody.
+
+    The jobs inherit the caller's job group and tags. If one fails, items that have not started are given up.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]
+    finally:
+        pool.shutdown(cancel_futures=True)

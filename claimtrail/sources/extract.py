@@ -1,6 +1,6 @@
 """Typing the lines of delivered text extracts: the 27 claim columns, split by `|`, unquoted, empty for null.
 
-Spark's CSV reader trims, rounds and guesses, and does not say which field it choked on. A supplier has to be
+Spark's CSV reader is lenient about numbers and dates, and does not say which field failed. A supplier has to be
 told exactly that, so each field is checked against the written form of its declared type.
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _TEXT, _LONG, _INT, _DATE = T.StringType(), T.LongType(), T.IntegerType(), T.DateType()
@@ -67,6 +67,12 @@ IDENTIFIERS = frozenset(
 )
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table with `schema` that the optimizer knows to have no rows."""
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*columns).where("false")
+
+
 def require_columns(table: DataFrame, columns: Iterable[str], name: str) -> None:
     """Raise `SchemaError` unless `table` has all `columns`, in any letter case."""
     present = {column.lower() for column in table.columns}

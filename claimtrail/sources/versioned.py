@@ -14,10 +14,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from claimtrail.operators.joins import lookup_join
 from claimtrail.sources.files import Location
 
+DELETED = "_deleted"
+
 # Kinds of commit. A snapshot sorts after the changes of the same version, which it includes.
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -45,13 +48,17 @@ class VersionedTable:
         """The latest published version, or None if nothing has been stored yet."""
         return max((commit.version for commit in self._commits()), default=None)
 
+    def has_version(self, version: int) -> bool:
+        """Whether `version`, or a later one, has been published."""
+        return any(commit.version >= version for commit in self._commits())
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the latest."""
         snapshot, *upserts = self._live_commits(version)
         rows = self._open(snapshot)
         if not upserts:
             return rows
-        schema = rows.withColumn("_deleted", F.lit(None).cast("boolean")).schema
+        schema = StructType([*rows.schema, StructField(DELETED, BooleanType())])
         changes = reduce(
             DataFrame.unionByName,
             [self._open(commit, schema).withColumn("_version", F.lit(commit.version)) for commit in upserts],
@@ -60,26 +67,31 @@ class VersionedTable:
         if len(upserts) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        return changes.where("NOT _deleted").select(*rows.columns).unionByName(untouched)
+        return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
         self._write_version(rows, _SNAPSHOT, version)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, version: int | None = None) -> None:
-        """Remove the stored rows, if any, whose key occurs in `rows` or in `delete`, and add `rows`."""
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Replace the stored rows of every key in `changes` by those of its changes that are not tombstones.
+
+        A tombstone is a row whose `DELETED` column is true; `changes` need not have that column.
+        """
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
         if self.version() is None:
-            self.replace(rows, version)
+            self.replace(changes.where(~F.col(DELETED)).drop(DELETED), version)
             return
-        pending = len(self._live_commits())
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            tombstones = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._write_version(changes, _CHANGES, version)
-        if pending >= self.compact_after:
+        if len(self._live_commits()) > self.compact_after:
             self.compact()
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Upsert `rows`, and delete the distinct `keys` that have none."""
+        tombstones = keys.select(*self.keys, F.lit(True).alias(DELETED))
+        self.upsert(rows.withColumn(DELETED, F.lit(False)).unionByName(tombstones, allowMissingColumns=True), version)
+
     def compact(self) -> None:
         """Fold the upserts into a snapshot, so that reading is a plain scan again."""
         latest = self._live_commits()[-1]
@@ -92,17 +104,17 @@ class VersionedTable:
         return [f"{self.path}/{commit.folder}" for commit in self._commits() if commit < oldest]
 
     def _write_version(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        latest = self.version()
-        following = 0 if latest is None else latest + 1
-        if version is None or version >= following:
-            self._publish(rows, kind, following if version is None else version)
+        if version is None:
+            version = max((commit.version + 1 for commit in self._commits()), default=0)
+        if not self.has_version(version):
+            self._publish(rows, kind, version)
 
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         Location(self.spark, f"{self.path}/_published/{folder}").create()
 
-    def _open(self, commit: _Commit, schema=None) -> DataFrame:
+    def _open(self, commit: _Commit, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{commit.folder}")
 

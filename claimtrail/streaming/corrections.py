@@ -44,13 +44,19 @@ class FirstFillCorrections(BasketMonitor):
         return latest_updates(stream.drop("loaded_ts", "payer_msg"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        added = self._paid_claims(added_claims(batch))
-        displaced = displaced_claims(self.paid.read(version - 1), batch)
-        self.paid.upsert(added, delete=batch, version=version)
+        # Spark 4.1 cannot cache an aggregate's batch while it claims a sort order. This coalesce merges no
+        # partitions; it only drops that claim.
+        with cached(batch.coalesce(2**31 - 1)) as latest:
+            latest.count()
+            self._apply(latest, version=batch_id + 1)
+
+    def _apply(self, latest: DataFrame, version: int) -> None:
+        added = self._paid_claims(added_claims(latest))
+        displaced = displaced_claims(self.paid.read(version - 1), latest)
+        self.paid.replace_keys(latest, added, version)
         with cached(displaced.select(*JOURNEY_KEY).union(added.select(*JOURNEY_KEY)).distinct()) as touched:
             remaining = lookup_join(self.paid.read(version), touched, JOURNEY_KEY, "left_semi")
-            self.table.upsert(_first_fills(remaining), delete=touched, version=version)
+            self.table.replace_keys(touched, _first_fills(remaining), version)
 
     def _paid_claims(self, claims: DataFrame) -> DataFrame:
         paid = basket_claims(claims, self.products, self.study).where(FILL.qualifier)

@@ -34,6 +34,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, work_folder: str,
         path, files = f"{work_folder}/replay", batches * spark.sparkContext.defaultParallelism
         done = Location(spark, f"{path}/_dealt")
         if not done.exists():
+            # An interrupted attempt may have left some files. They only add copies, which every job counts once.
             table.repartition(files).write.parquet(path, mode="append")
             done.create()
     return read_inbox(spark, path, schema, math.ceil(files / batches))

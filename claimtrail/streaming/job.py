@@ -13,8 +13,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimtrail.session import cached
-
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,7 +51,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of the prepared stream."""
+        """Store one batch. Computing an aggregate's batch saves its state, so do that in full and only once."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -64,7 +62,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self._run_batch)
+            .foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -75,11 +73,3 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the job's table."""
         self.start(stream).awaitTermination()
         return self.read()
-
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot cache an aggregate's batch that still claims a sort order. This coalesce merges no
-        # partitions; it only drops that claim.
-        with cached(batch.coalesce(2**31 - 1)) as rows:
-            # Computing the batch is what saves the state, so it must happen in full even for a repeated batch.
-            rows.count()
-            self.apply_batch(rows, batch_id)

@@ -2,48 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimtrail.functions.claims import CLAIM_KEY, missing_key_reason, unknown_status_reason
+from claimtrail.session import cached
 from claimtrail.sources import schemas
 from claimtrail.sources.files import Location
 from claimtrail.streaming.job import StreamJob
 
-_BATCH = T.StructField("batch_id", T.LongType())
-_REASON = T.StructField("reason", T.StringType())
+_LANDED, _QUARANTINE = "rx_claims", "quarantine"
+_SCHEMAS = {
+    _LANDED: schemas.LOADED_CLAIMS,
+    _QUARANTINE: T.StructType([*schemas.LOADED_CLAIMS, T.StructField("reason", T.StringType())]),
+}
+
+
+def _within_load_times(batch: DataFrame) -> Column:
+    # The bounds travel as text, which no time zone can shift.
+    bounds = batch.agg(F.min("loaded_ts").cast("string"), F.max("loaded_ts").cast("string")).first()
+    return F.col("loaded_ts").between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
 
 
 class ClaimsLanding(StreamJob):
-    """Appends new claims to `<folder>/rx_claims` and rows that can never be sequenced to `<folder>/quarantine`.
+    """Appends new claims to `<folder>/rx_claims`, and those that can never be sequenced to `<folder>/quarantine`.
 
-    Both are plain Parquet tables with a partition for each batch, so a repeated batch replaces its own rows.
-    Copies are recognised by looking at the landed table, since streaming state would have to hold the key of
-    every claim ever seen. A redelivered copy keeps the `loaded_ts` of the original, so only files whose load
-    times overlap the batch's are read.
+    Both are plain Parquet tables, and a row is added only if the table lacks it. That drops redelivered copies
+    and makes a repeated batch harmless, without streaming state that would hold every claim ever seen. A copy
+    keeps the `loaded_ts` of its original, so only stored files whose load times overlap the batch's are read.
     """
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        judged = batch.withColumn(_REASON.name, F.coalesce(unknown_status_reason(), missing_key_reason()))
-        fresh = judged.where(F.col(_REASON.name).isNull()).drop(_REASON.name).distinct()
-        if batch_id > 0:
-            earliest, latest = batch.agg(*[bound("loaded_ts").cast("string") for bound in (F.min, F.max)]).first()
-            overlapping = F.col("loaded_ts").between(*[F.lit(at).cast("timestamp_ntz") for at in (earliest, latest)])
-            landed = self._table("rx_claims").where((F.col(_BATCH.name) < batch_id) & overlapping)
-            fresh = fresh.join(landed.select(*CLAIM_KEY), list(CLAIM_KEY), "left_anti").select(*batch.columns)
-        for table, rows in {"rx_claims": fresh, "quarantine": judged.dropna(subset=[_REASON.name])}.items():
-            rows.write.parquet(f"{self.folder}/{table}/{_BATCH.name}={batch_id}", mode="overwrite")
+        reason = F.coalesce(unknown_status_reason(), missing_key_reason())
+        with cached(batch.distinct().withColumn("reason", reason)) as judged:
+            overlapping = _within_load_times(judged)
+            self._add_absent(_LANDED, judged.where("reason IS NULL").drop("reason"), overlapping, batch_id)
+            self._add_absent(_QUARANTINE, judged.where("reason IS NOT NULL"), overlapping, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table("rx_claims").drop(_BATCH.name)
+        return self._table(_LANDED)
 
     def quarantine(self) -> DataFrame:
-        """The rows that were not landed, copies included, with their `reason` and `batch_id`."""
-        return self._table("quarantine", _REASON)
+        """The distinct rows that were not landed, with their `reason`."""
+        return self._table(_QUARANTINE)
+
+    def _add_absent(self, table: str, rows: DataFrame, overlapping: Column, batch_id: int) -> None:
+        stored = self._table(table).where(overlapping).select(*CLAIM_KEY)
+        absent = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in CLAIM_KEY], "left_anti")
+        # Each attempt has its own folder, so it cannot pick up the unfinished files of one that failed.
+        absent.write.parquet(f"{self.folder}/{table}/load=batch-{batch_id}-{uuid.uuid4().hex}")
 
-    def _table(self, name: str, *extra: T.StructField) -> DataFrame:
-        schema, path = T.StructType([*schemas.LOADED_CLAIMS, *extra, _BATCH]), f"{self.folder}/{name}"
+    def _table(self, table: str) -> DataFrame:
+        path = f"{self.folder}/{table}"
         if not Location(self.spark, path).exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+            return schemas.empty_table(self.spark, _SCHEMAS[table])
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(path).drop("load")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable
 from claimtrail.operators.basket import basket_claims, class_candidates
 from claimtrail.operators.timeline import as_timeline, first_seq
-from claimtrail.sources.versioned import VersionedTable
+from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.streaming.job import StreamJob
 from claimtrail.study import JOURNEY_KEY, MILESTONES, PAID, PATIENT, PRODUCT, REJECTED, REVERSED, Milestone, Study
 
@@ -47,7 +47,11 @@ class BasketMonitor(StreamJob):
         self.table = VersionedTable(spark, f"{folder}/table", self.key)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, version=batch_id)
+        if self.table.has_version(batch_id):
+            # A repeated batch has nothing to store, but its state may not have been saved.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, version=batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -111,14 +115,11 @@ class OpenRejections(BasketMonitor):
         events = claims.select(*JOURNEY_KEY, F.when(has_status(REJECTED), rejection).alias("rejection"))
         events = drop_copies(events.select(*JOURNEY_KEY, "rejection.*"))
         latest = F.min(F.when(F.col("seq").isNotNull(), rejection))
-        return events.groupBy(*JOURNEY_KEY).agg(
-            F.bool_or(F.col("seq").isNull()).alias("approved"),
+        cases = events.groupBy(*JOURNEY_KEY).agg(
             F.count("seq").alias("rejections"),
             F.min("svc_dt").alias("first_rx_date"),
             F.max("svc_dt").alias("last_reject_date"),
             *[latest[column].alias(column) for column in ("reject_cd", "prim_plan_key", "provider_id")],
+            F.bool_or(F.col("seq").isNull()).alias(DELETED),
         )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        closed = batch.where(F.col("approved") & (F.col("rejections") > 0))
-        self.table.upsert(batch.where(~F.col("approved")).drop("approved"), delete=closed, version=batch_id)
+        return cases.where(F.col("rejections") > 0)

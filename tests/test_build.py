@@ -119,7 +119,7 @@ def test_a_stopped_rerun_is_completed_without_keeping_old_tables(
     append = stopping.warehouse.append
 
     def append_until_the_fill(name, rows):
-        if rows.first().step == "3A":
+        if rows.first().step >= "3A":
             raise OSError("the storage went away")
         append(name, rows)
 
@@ -138,6 +138,13 @@ def test_a_stopped_rerun_is_completed_without_keeping_old_tables(
     assert_matches_statement(resuming.warehouse.read("patient_journey"), "sort_journey", sample_data)
 
 
+def test_resuming_where_no_build_was_started_replaces_nothing(spark, awkward_data):
+    warehouse = Warehouse.at(spark, None)
+    warehouse.write("patient_journey", spark.range(1))
+    with pytest.raises(TableExistsError):
+        JourneyBuild(Inputs(spark, awkward_data), DEFAULT_STUDY, warehouse).resume()
+
+
 def test_resuming_with_other_settings_is_refused(spark, awkward_data, earlier_target):
     study = replace(DEFAULT_STUDY, basket=["QUORVEX"])
     with pytest.raises(ValueError, match="other settings"):

@@ -73,13 +73,14 @@ def test_next_values_equal_a_window(skewed):
 
 def test_a_much_repeated_row_is_emitted_by_several_tasks(spark):
     counts = [1, 9, 10, 11, 20, 1001]
-    rows = spark.createDataFrame([(count,) for count in counts], "times long")
+    rows = spark.createDataFrame([(1, count) for count in counts], "patient_id long, times long")
     repeated = repeat_rows(rows, F.col("times"), rows_per_piece=10)
-    assert Counter(times for (times,) in rows_of(repeated)) == {count: count for count in counts}
+    assert Counter(times for _, times in rows_of(repeated)) == {count: count for count in counts}
     assert largest_partition(repeated) < 250
 
 
-def test_components_equal_a_search_on_chains_hubs_and_random_links(spark):
+@pytest.mark.parametrize("finish_at", [0, 150])
+def test_components_equal_a_search_on_chains_hubs_and_random_links(spark, finish_at):
     rng = random.Random(1)
     edges = [(node, node + 1) for node in range(60)] + [(1000, leaf) for leaf in range(1001, 1400)]
     edges += [(rng.randrange(-300, 0), rng.randrange(-300, 0)) for _ in range(170)] + [(7, 7), (5000, 5000), (1, 0)]
@@ -89,7 +90,7 @@ def test_components_equal_a_search_on_chains_hubs_and_random_links(spark):
         groups.update(dict.fromkeys(merged, merged))
 
     found = {}
-    for node, label in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    for node, label in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), finish_at)):
         found.setdefault(label, set()).add(node)
     assert {frozenset(group) for group in found.values()} == {frozenset(g) for g in groups.values() if len(g) > 1}
     assert all(label in group for label, group in found.items())

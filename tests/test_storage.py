@@ -10,7 +10,7 @@ from claimtrail.plans import tables
 from claimtrail.plans.loading import StoredFact, load_extract
 from claimtrail.plans.refresh import MaintainedJourney
 from claimtrail.session import CHECKPOINT_SETTING, checkpointed
-from claimtrail.sources.versioned import VersionedTable
+from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.sources.warehouse import TableExistsError
 from claimtrail.study import DEFAULT_STUDY
 from tests.support import claim, rows_of, update, write_tables
@@ -49,9 +49,9 @@ def test_a_database_cannot_be_claimed_for_another_folder(spark, tmp_path):
 def test_upserts_replace_and_delete_by_key(spark, tmp_path, compact_after):
     table = VersionedTable(spark, str(tmp_path), ["key"], compact_after)
     table.replace(pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd'), (NULL, 'e')"))
-    table.upsert(pairs(spark, "(1, 'f')"), delete=pairs(spark, "(1, ''), (2, ''), (9, '')"))
+    table.replace_keys(pairs(spark, "(1, ''), (2, ''), (9, '')"), pairs(spark, "(1, 'f')"))
     table.upsert(pairs(spark, "(2, 'g'), (4, 'h')"))
-    table.upsert(pairs(spark, "(5, 'i')"), delete=pairs(spark, "(4, '')"))
+    table.upsert(pairs(spark, "(5, 'i'), (4, '')").withColumn(DELETED, F.col("key") == 4))
     table.upsert(pairs(spark, "(5, 'replayed')"), version=3)
     assert table.version() == 3
     assert rows_of(table.read()) == [(None, "e"), (1, "f"), (2, "g"), (3, "d"), (5, "i")]

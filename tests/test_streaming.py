@@ -117,4 +117,4 @@ def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
     job = ClaimsLanding(spark, str(tmp_path / "job"))
     landed = job.catch_up(replay(spark, str(tmp_path / "claims"), schemas.LOADED_CLAIMS, job.folder, batches=2))
     assert landed.count() == 4
-    assert len(list(tmp_path.glob("job/rx_claims/batch_id=*"))) == 2 and not (tmp_path / "job/replay").exists()
+    assert len(list(tmp_path.glob("job/rx_claims/load=*"))) == 2 and not (tmp_path / "job/replay").exists()
