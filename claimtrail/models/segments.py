@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,12 @@ def segment_plans(rates: DataFrame, segments: int = 4, starts: int = 3) -> DataF
     plans = checkpointed(rates, "plan-rates").withColumn("features", array_to_vector(F.array(*_RATES)))
     if plans.isEmpty():
         return plans.select(*rates.columns, F.lit(0).alias("segment"))
-    learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(starts)]
-    runs = side_by_side(plans.sparkSession, lambda learner: learner.fit(plans), learners)
-    best = min(runs, key=lambda run: (-len(run.clusterCenters()), run.summary.trainingCost))
+
+    def run(seed: int) -> tuple[int, float, int, KMeansModel]:
+        # One seeding step for each further centre finds them all, even among very few distinct points.
+        model = KMeans(k=segments, initSteps=segments - 1, seed=seed, predictionCol="segment").fit(plans)
+        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost, seed, model
+
+    *_, best = min(side_by_side(plans.sparkSession, run, range(starts)))
     return best.transform(plans).drop("features")

@@ -17,7 +17,11 @@ _SALTS = 8
 
 
 def _estimated_bytes(side: DataFrame) -> int:
-    return int(str(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * _EXPANSION
+    """A generous size, from everything that `side` reads; no credit is given for pruned columns or filters."""
+    plan = side._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    read = sum(leaves.apply(position).stats().sizeInBytes() for position in range(leaves.size()))
+    return max(read, plan.stats().sizeInBytes()) * _EXPANSION
 
 
 def _measured_bytes(side: DataFrame) -> int:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import is_traceable
 from claimtrail.operators import updates as delivery
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.joins import lookup_join
-from claimtrail.operators.journey import journey_rows, patient_journey, with_fact_dates
+from claimtrail.operators.journey import journey_rows, patient_journey
 from claimtrail.operators.layout import FACT_DATE_COLUMNS, journey_columns
 from claimtrail.operators.winners import winning_claims
 from claimtrail.session import checkpointed
@@ -36,21 +37,33 @@ class MaintainedJourney:
         """Bring the journey up to date with `updates`. Doing so again changes nothing.
 
         `inputs` holds the fact *before* the delivery, which is what tells whose claims were withdrawn or moved:
-        refresh first, then merge. Untouched patients' rows are copied, not derived; they are written again
-        only because every row carries the fact's dates, which almost every delivery moves.
+        refresh first, then merge. Only the touched patients' rows are written, unless the delivery moves the
+        fact's first or last date. Every row carries those, so the other rows are then copied with the new dates.
         """
         narrow = updates.select("update_id", "change_cd", *schemas.CLAIMS.names)
         latest = checkpointed(delivery.latest_updates(narrow), "latest-updates")
+        touched, derived = self._derive_touched(inputs, latest)
+        merged = delivery.apply_updates(inputs.claims, latest)
+        period = merged.agg(F.min("svc_dt").cast("string"), F.max("svc_dt").cast("string")).first()
+        dates = {name: F.lit(day).cast("timestamp_ntz") for name, day in zip(FACT_DATE_COLUMNS, period)}
+        columns = journey_columns(self.study.group_col)
+
+        stored = self.table.read()
+        if stored.select(*[F.to_date(name).cast("string") for name in FACT_DATE_COLUMNS]).first() == period:
+            self.table.replace_keys(touched, derived.withColumns(dates).select(*columns))
+        else:
+            kept = lookup_join(stored.drop(*FACT_DATE_COLUMNS), touched, [PATIENT], "left_anti")
+            self.table.replace(kept.unionByName(derived).withColumns(dates).select(*columns))
+
+    def _derive_touched(self, inputs: Inputs, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The patients who gain or lose a claim of the study, and their journey rows after the updates."""
         before = self._candidates(inputs.claims, inputs)
         added = self._candidates(delivery.added_claims(latest), inputs)
         losing = delivery.displaced_claims(before, latest)
         touched = checkpointed(losing.select(PATIENT).union(added.select(PATIENT)).distinct(), "patients")
 
         histories = delivery.surviving_claims(lookup_join(before, touched, [PATIENT], "left_semi"), latest)
-        derived = journey_rows(winning_claims(histories.unionByName(added), inputs, self.study), self.study)
-        kept = lookup_join(self.table.read().drop(*FACT_DATE_COLUMNS), touched, [PATIENT], "left_anti")
-        journey = with_fact_dates(kept.unionByName(derived), delivery.apply_updates(inputs.claims, latest))
-        self.table.replace(journey.select(*journey_columns(self.study.group_col)))
+        return touched, journey_rows(winning_claims(histories.unionByName(added), inputs, self.study), self.study)
 
     def _candidates(self, claims: DataFrame, inputs: Inputs) -> DataFrame:
         return class_candidates(claims.where(is_traceable()), inputs.products, self.study)

@@ -42,12 +42,15 @@ def parse_extract(lines: DataFrame, schema: T.StructType = schemas.CLAIMS) -> Da
     """
     line = F.col("line_txt")
     body = lines.where(line.isNull() | ~line.startswith(schema.names[0] + SEPARATOR))
-    texts = {field.name: F.get("_fields", position) for position, field in enumerate(schema)}
-    typed = body.withColumn("_fields", F.split(line, re.escape(SEPARATOR), len(schema) + 1)).withColumns(
-        {field.name: _typed(texts[field.name], field.dataType) for field in schema}
-    )
-    complete = F.array_size("_fields").eqNullSafe(len(schema))
-    misfits = [F.when((text != "") & F.col(name).isNull(), name) for name, text in texts.items()]
+    values = {field.name: _typed(F.get("_fields", place), field.dataType) for place, field in enumerate(schema)}
+    # The lambda also keeps this projection out of whole-stage code generation, which would put all the columns
+    # into one method that is too long for the JVM to compile.
+    given = F.transform("_fields", lambda text: text != "")
+    fields = body.withColumn("_fields", F.split(line, re.escape(SEPARATOR), len(schema) + 1))
+    typed = fields.withColumns({"_given": given, **values})
+
+    complete = F.array_size("_given").eqNullSafe(len(schema))
+    misfits = [F.when(F.col(name).isNull() & F.get("_given", place), name) for place, name in enumerate(values)]
     outcome = F.when(~complete, FIELD_COUNT).when(F.col("bad_column").isNotNull(), BAD_VALUE).otherwise(OK)
     judged = typed.withColumn("bad_column", F.when(complete, F.coalesce(*misfits)))
     return judged.select(*lines.columns, outcome.alias("outcome"), "bad_column", *schema.names)

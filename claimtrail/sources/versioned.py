@@ -43,6 +43,7 @@ class VersionedTable:
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._written_schemas: dict[str, StructType] = {}
 
     def version(self) -> int | None:
         """The latest published version, or None if nothing has been stored yet."""
@@ -55,7 +56,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the latest."""
         snapshot, *upserts = self._live_commits(version)
-        rows = self._open(snapshot)
+        rows = self._open(snapshot, self._written_schemas.get(snapshot.folder))
         if not upserts:
             return rows
         schema = StructType([*rows.schema, StructField(DELETED, BooleanType())])
@@ -112,9 +113,10 @@ class VersionedTable:
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
+        self._written_schemas[folder] = rows.schema
         Location(self.spark, f"{self.path}/_published/{folder}").create()
 
-    def _open(self, commit: _Commit, schema: StructType | None = None) -> DataFrame:
+    def _open(self, commit: _Commit, schema: StructType | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{commit.folder}")
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimtrail.functions.claims import CLAIM_KEY, missing_key_reason, unknown_status_reason
-from claimtrail.session import cached
+from claimtrail.session import cached, side_by_side
 from claimtrail.sources import schemas
 from claimtrail.sources.files import Location
 from claimtrail.streaming.job import StreamJob
@@ -21,10 +21,10 @@ _SCHEMAS = {
 }
 
 
-def _within_load_times(batch: DataFrame) -> Column:
-    # The bounds travel as text, which no time zone can shift.
-    bounds = batch.agg(F.min("loaded_ts").cast("string"), F.max("loaded_ts").cast("string")).first()
-    return F.col("loaded_ts").between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
+def _load_days(claims: DataFrame) -> list[str]:
+    """The distinct days on which `claims` were loaded, as text. The calendar bounds their number."""
+    day = F.coalesce(F.to_date("loaded_ts").cast("string"), F.lit("0000-00-00"))
+    return claims.agg(F.collect_set(day)).first()[0]
 
 
 class ClaimsLanding(StreamJob):
@@ -32,31 +32,40 @@ class ClaimsLanding(StreamJob):
 
     Both are plain Parquet tables, and a row is added only if the table lacks it. That drops redelivered copies
     and makes a repeated batch harmless, without streaming state that would hold every claim ever seen. A copy
-    keeps the `loaded_ts` of its original, so only stored files whose load times overlap the batch's are read.
+    keeps the `loaded_ts` of its original, and each batch's partition is named for the load days that it spans,
+    so a batch is compared only with the partitions that could hold its copies.
     """
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce(unknown_status_reason(), missing_key_reason())
         with cached(batch.distinct().withColumn("reason", reason)) as judged:
-            overlapping = _within_load_times(judged)
-            self._add_absent(_LANDED, judged.where("reason IS NULL").drop("reason"), overlapping, batch_id)
-            self._add_absent(_QUARANTINE, judged.where("reason IS NOT NULL"), overlapping, batch_id)
+            if days := _load_days(judged):
+                rows = {_LANDED: judged.where("reason IS NULL"), _QUARANTINE: judged.where("reason IS NOT NULL")}
+                side_by_side(self.spark, lambda table: self._add_absent(table, rows[table], days), rows)
 
     def read(self) -> DataFrame:
-        return self._table(_LANDED)
+        return self._open(_LANDED, self._partitions(_LANDED))
 
     def quarantine(self) -> DataFrame:
         """The distinct rows that were not landed, with their `reason`."""
-        return self._table(_QUARANTINE)
+        return self._open(_QUARANTINE, self._partitions(_QUARANTINE))
 
-    def _add_absent(self, table: str, rows: DataFrame, overlapping: Column, batch_id: int) -> None:
-        stored = self._table(table).where(overlapping).select(*CLAIM_KEY)
+    def _add_absent(self, table: str, rows: DataFrame, days: list[str]) -> None:
+        def may_hold_copies(partition: str) -> bool:
+            first, last, _ = partition.removeprefix("load=").split("_")
+            return any(first <= day <= last for day in days)
+
+        stored = self._open(table, list(filter(may_hold_copies, self._partitions(table))))
         absent = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in CLAIM_KEY], "left_anti")
         # Each attempt has its own folder, so it cannot pick up the unfinished files of one that failed.
-        absent.write.parquet(f"{self.folder}/{table}/load=batch-{batch_id}-{uuid.uuid4().hex}")
+        partition = f"load={min(days)}_{max(days)}_{uuid.uuid4().hex}"
+        absent.select(*_SCHEMAS[table].names).write.parquet(f"{self.folder}/{table}/{partition}")
+
+    def _partitions(self, table: str) -> list[str]:
+        return Location(self.spark, f"{self.folder}/{table}").children()
 
-    def _table(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{table}"
-        if not Location(self.spark, path).exists():
+    def _open(self, table: str, partitions: list[str]) -> DataFrame:
+        if not partitions:
             return schemas.empty_table(self.spark, _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(path).drop("load")
+        folders = [f"{self.folder}/{table}/{partition}" for partition in partitions]
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(*folders)

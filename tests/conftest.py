@@ -9,10 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from claimtrail.operators.joins import BROADCAST_SETTING
 from claimtrail.session import CHECKPOINT_SETTING, local_session
 from tests.awkward_data import write_awkward_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,11 +32,10 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def without_broadcasts(spark) -> Iterator[None]:
     """Makes every lookup side count as too large to broadcast."""
-    settings = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in NO_BROADCASTS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in NO_BROADCASTS:
         spark.conf.unset(name)
 
 

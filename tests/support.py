@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimtrail.catalogue import sql_statement
+from claimtrail.operators.joins import BROADCAST_SETTING
 from claimtrail.sources import schemas
 
 _PRODUCT_COLUMNS = ("ndc", "product_group", "mkted_prod_nm", "mkted_prod_typ_cd")
@@ -38,6 +39,9 @@ PRODUCTS = [
     {"ndc": "V1", "product_group": "VUNTORIX"},
 ]
 
+# Settings under which every lookup side counts as too large to broadcast.
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -1,34 +1,51 @@
 """Every query that has a SQL statement returns exactly its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimtrail.catalogue import all_queries, sql_statement
-from tests.support import assert_matches_statement
+from tests.support import NO_BROADCASTS, assert_matches_statement
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_statement(name)}
 
-
-@pytest.mark.parametrize("data", ["awkward_data", "sample_data", "empty_data"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "patient_journey_all_ties",
-        "journey_all_baskets",
-        "journey_incremental_refresh",
-        "claims_merge_updates",
-        "claims_exclusion_audit",
-        "basket_claims_table",
-        "brand_generic_conversion",
-        "prescriber_handoff_networks",
-        "stream_journey_upsert",
-        "stream_first_fill_corrections",
-    ],
+# Between them, these use every kind of lookup.
+LOOKUP_QUERIES = (
+    "patient_journey_all_ties",
+    "journey_all_baskets",
+    "journey_incremental_refresh",
+    "claims_merge_updates",
+    "claims_exclusion_audit",
+    "basket_claims_table",
+    "brand_generic_conversion",
+    "prescriber_handoff_networks",
+    "stream_journey_upsert",
+    "stream_first_fill_corrections",
 )
-def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkward_data, without_broadcasts, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_data), name, awkward_data)
+SETTINGS = {"default": {}, "no_broadcasts": NO_BROADCASTS}
+CASES = [(name, data, "default") for data in ("awkward_data", "sample_data", "empty_data") for name in QUERIES]
+CASES += [(name, "awkward_data", "no_broadcasts") for name in LOOKUP_QUERIES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, running side by side in sessions of their own: one alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str, settings: str) -> None:
+        session = spark.newSession()
+        for setting, value in SETTINGS[settings].items():
+            session.conf.set(setting, value)
+        assert_matches_statement(QUERIES[name](session, data_dir), name, data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data, settings): pool.submit(compare, name, request.getfixturevalue(data), settings)
+        for name, data, settings in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()

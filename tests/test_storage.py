@@ -116,6 +116,18 @@ def test_a_refresh_copies_untouched_patients_and_redates_them(spark, tmp_path):
     assert rows_of(result) == [(3, "as stored", 3, 2024), (4, "Q1", 3, 2024)]
 
 
+def test_a_refresh_within_the_fact_dates_writes_only_the_touched_patients(spark, tmp_path):
+    claims = [claim(n, n, f"2023-0{n}-01") for n in (1, 2, 3, 4)]
+    delivery = [update(1, "D", {"prim_claim_id": 2}), update(2, "U", claim(9, 3, "2023-01-15", "RJ"))]
+    inputs = Inputs(spark, write_tables(tmp_path, rx_claims=claims, claim_updates=delivery))
+    journey = MaintainedJourney(spark, str(tmp_path), DEFAULT_STUDY)
+    journey.build(inputs)
+    journey.refresh(inputs, inputs.claim_updates)
+    assert rows_of(journey.table.read(), "patient_id", "days_rx_to_fill") == [(1, 0), (3, 45), (4, 0)]
+    (written,) = tmp_path.glob("patient_journey/*-changes-*")
+    assert set(rows_of(spark.read.parquet(str(written)), "patient_id")) == {(2,), (3,)}
+
+
 def test_quarantined_lines_keep_their_text(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     texts = ["7|8|Q1|2023-01-04" + "|" * 23, "7|8|Q1|2023-02-30" + "|" * 22 + "|x", "7|8|Q1", None]
