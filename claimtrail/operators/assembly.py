@@ -11,8 +11,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from claimtrail.functions.claims import sequence_key
+from claimtrail.functions.claims import is_traceable, sequence_key
 from claimtrail.functions.dates import day_gaps
+from claimtrail.operators.joins import salted_join
 from claimtrail.operators.journey import with_fact_dates
 from claimtrail.operators.layout import JOURNEY_FIELDS, journey_columns
 from claimtrail.study import APPROVAL, ATTEMPT, FILL, PATIENT, Milestone, Study
@@ -23,7 +24,8 @@ StepTables = Mapping[Milestone, DataFrame]
 def claims_for_keys(keys: DataFrame, claims: DataFrame, milestone: Milestone) -> DataFrame:
     """Every claim row, copies included, that has the patient and sequence key of a row of a key table."""
     seq = milestone.column("seq")
-    return keys.join(claims.withColumn(seq, sequence_key()), [PATIENT, seq])
+    matches = salted_join(claims.where(is_traceable()).withColumn(seq, sequence_key()), keys, [PATIENT, seq])
+    return matches.select(*dict.fromkeys([*keys.columns, *claims.columns]))
 
 
 def stitch_details(details: StepTables, group_col: str) -> DataFrame:

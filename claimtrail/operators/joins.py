@@ -36,16 +36,24 @@ def fits_broadcast(side: DataFrame) -> bool:
     return _estimated_bytes(side) <= limit or _measured_bytes(side) <= limit
 
 
+def salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join in which `side` is repeated under a few salts and each partition of `rows` takes one.
+
+    A hot key of `rows` is thus spread over several tasks, even if its rows are identical. As no other operator
+    shares the salted partitioning, adaptive execution is free to split it further. The salt does not depend on
+    the order of rows, so a task that is run again sends each row to the same place.
+    """
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    salted_side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted_rows.join(salted_side, [*on, "_salt"], how).drop("_salt")
+
+
 def lookup_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `side`, as an `inner`, `left`, `left_semi` or `left_anti` join.
 
-    A side that passes the size check is broadcast, so `rows` do not move. A larger one is repeated under a
-    few salts and each partition of `rows` takes one of them. A hot key is then spread over several tasks,
-    and as no other operator shares the salted partitioning, adaptive execution is free to split it further.
+    A side that passes the size check is broadcast, so `rows` do not move; a larger one is joined with salts.
     The check may evaluate `side`, so pass a stored table or something cheap to derive from one.
     """
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    salted_side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted_rows.join(salted_side, [*on, "_salt"], how).drop("_salt")
+    return salted_join(rows, side, on, how)

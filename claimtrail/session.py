@@ -12,29 +12,35 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the library the session that spark-submit configures."""
     defaults = {
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.shuffle.partitions": "8",
+        SHUFFLE_SETTING: "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # On small data, tracing Python call sites and compiling the same code again take longer than the work.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("claimtrail")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="claimtrail-"))
     return context.getCheckpointDir()
@@ -66,8 +72,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session was sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many buckets, ranges or state stores to use: counts that adaptive execution cannot correct later.
+
+    This is the session's shuffle setting. If a local session has none, its cores are a better guess than 200.
+    """
+    if _is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 5) -> list:

@@ -113,8 +113,11 @@ class Warehouse:
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to an existing table that is neither clustered nor partitioned."""
-        rows.write.mode("append").parquet(self.path(name))
+        """Add one partition of `rows`, in one step, to a table that is neither clustered nor partitioned."""
+        # The task moves its file straight into place. With a separate job commit, a file that an interrupted
+        # append left behind would be published by the next one.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.mode("append").parquet(self.path(name))
         if self._in_catalog(name):
             self.spark.catalog.refreshTable(self._identifier(name))
 

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimtrail.session import SHUFFLE_SETTING, shuffle_partitions
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _default_settings(self.spark, {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(self.spark))}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
