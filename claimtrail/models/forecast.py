@@ -80,7 +80,8 @@ def forecast_first_fills(
     """Expected first fills for each product, plan and each of the `horizon` months after the calendar's last.
 
     `fills` is an outline with the fill's `prim_plan_key` and `loaded_ts`. `low_fills` and `high_fills` span 80%
-    of the Poisson variation around the forecast; `unloaded_fills` are the past fills still expected to arrive.
+    of the Poisson variation around the forecast. `unloaded_fills`, the past fills of the product and plan that are
+    still expected to arrive, is the same on each of its months.
     """
     months = min(history_months, max(calendar.months - _WARM_UP_MONTHS, min(calendar.months, 3), 1))
     triangle = checkpointed(load_triangle(fills, calendar).where(F.col("age") < months), "triangle")
@@ -108,14 +109,15 @@ def forecast_first_fills(
 
     trend = F.col("level") + F.col("slope") * (middle_age + F.col("months_ahead"))
     expected = F.greatest(trend, F.lit(0.0)) * F.col("plan_share")
-    spread = _Z_80 * F.sqrt(expected)
+    # The square root of a Poisson count has a standard deviation of about a half, even when the count is small.
+    root, spread = F.sqrt(expected), _Z_80 / 2
     return plans.select(
         PRODUCT,
         "prim_plan_key",
         F.add_months(F.lit(calendar.month_end.replace(day=1)), "months_ahead").alias("month_start"),
         "months_ahead",
         expected.alias("forecast_fills"),
-        F.greatest(expected - spread, F.lit(0.0)).alias("low_fills"),
-        (expected + spread).alias("high_fills"),
+        (F.greatest(root - spread, F.lit(0.0)) ** 2).alias("low_fills"),
+        ((root + spread) ** 2).alias("high_fills"),
         "unloaded_fills",
     )

@@ -25,7 +25,7 @@ def claims_for_keys(keys: DataFrame, claims: DataFrame, milestone: Milestone) ->
     """Every claim row, copies included, that has the patient and sequence key of a row of a key table."""
     seq = milestone.column("seq")
     matches = salted_join(claims.where(is_traceable()).withColumn(seq, sequence_key()), keys, [PATIENT, seq])
-    return matches.select(*dict.fromkeys([*keys.columns, *claims.columns]))
+    return matches.select(*dict.fromkeys([PATIENT, seq, *keys.columns, *claims.columns]))
 
 
 def stitch_details(details: StepTables, group_col: str) -> DataFrame:

@@ -36,9 +36,13 @@ class Step(ABC):
         """The table, given the winners and the fact that they came from."""
 
     def order(self, study: Study) -> list[str]:
-        """The columns by which the stored table is organised."""
+        """The columns that identify and order the table's rows."""
         return [PATIENT, study.group_col]
 
+    def clustering(self, study: Study) -> list[str]:
+        """The order, unless repeats are kept: one patient's may then be too many for a bucket."""
+        return [] if study.keep_repeats else self.order(study)
+
     def rows_per_winner(self) -> Column:
         """How many rows one winner has in the table when repeats are kept; null for none."""
         return F.when(has_key_row(self.milestone), 1)

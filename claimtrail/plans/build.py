@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import asdict
 
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP, STEPS, Step
@@ -75,7 +73,7 @@ class JourneyBuild:
         return [step.table for step in self.steps]
 
     def _settings(self) -> str:
-        return json.dumps({**asdict(self.study), "tables": self._tables()})
+        return self.study.to_json(tables=self._tables())
 
     def _unfinished_steps(self) -> list[Step]:
         finished = {row.step for row in self.tracker.finished(self._tables()).distinct().take(len(self.steps))}
@@ -84,7 +82,7 @@ class JourneyBuild:
     def _write(self, steps: Sequence[Step], overwrite: bool) -> Sequence[Step]:
         def store(step: Step) -> None:
             rows = step.rows(self._winners, self._claims, self.study)
-            self.warehouse.write(step.table, rows, cluster_by=step.order(self.study), overwrite=overwrite)
+            self.warehouse.write(step.table, rows, cluster_by=step.clustering(self.study), overwrite=overwrite)
             row_count = self.tracker.record(step.label, step.table)
             logger.info("step %s stored %d rows in %s", step.label, row_count, step.table)
 

@@ -14,6 +14,7 @@ from claimtrail.operators.layout import FACT_DATE_COLUMNS, journey_columns
 from claimtrail.operators.winners import winning_claims
 from claimtrail.session import checkpointed
 from claimtrail.sources import schemas
+from claimtrail.sources.files import pin_settings
 from claimtrail.sources.inputs import Inputs
 from claimtrail.sources.versioned import VersionedTable
 from claimtrail.study import PATIENT, Study
@@ -28,6 +29,7 @@ class MaintainedJourney:
     def __init__(self, spark: SparkSession, folder: str, study: Study) -> None:
         self.study = study
         self.table = VersionedTable(spark, f"{folder}/patient_journey", [PATIENT])
+        pin_settings(spark, self.table.path, study.to_json())
 
     def build(self, inputs: Inputs) -> None:
         """Store the journey of all the claims."""

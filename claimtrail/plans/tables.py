@@ -35,13 +35,9 @@ _BASKET_CLAIM_COLUMNS = (
 
 
 def store_journey(inputs: Inputs, study: Study, warehouse: Warehouse, overwrite: bool = False) -> DataFrame:
-    """Store the 88-column journey alone, untracked, and return it as read back.
-
-    It is clustered by patient and product, unless it keeps repeats: one patient's may be too many for a bucket.
-    """
-    order = () if study.keep_repeats else JOURNEY_STEP.order(study)
+    """Store the 88-column journey alone and untracked, by patient and product, and return it as read back."""
     journey = patient_journey(inputs, study)
-    return warehouse.write(JOURNEY_STEP.table, journey, cluster_by=order, overwrite=overwrite)
+    return warehouse.write(JOURNEY_STEP.table, journey, cluster_by=JOURNEY_STEP.clustering(study), overwrite=overwrite)
 
 
 def _basket_folder(name: Column) -> Column:

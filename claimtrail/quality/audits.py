@@ -55,6 +55,28 @@ def exclusions_by_supplier(judged: DataFrame) -> DataFrame:
     )
 
 
+def copies_by_supplier(claims: DataFrame) -> DataFrame:
+    """How often each supplier repeats a claim, and whether the repeats really are copies.
+
+    The jobs take rows with the same claim key to be exact copies. `conflicting_claims` counts the keys for which
+    that is untrue; of such rows a journey keeps one and a count may take several. A key is put down to the least
+    of its suppliers. Rows are compared by a hash, so that only the key is shuffled.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*claims.columns)))
+    keys = claims.groupBy(*CLAIM_KEY).agg(
+        F.min("supplier_id").alias("supplier_id"),
+        F.count("*").alias("copies"),
+        (F.min(content) != F.max(content)).alias("conflicting"),
+    )
+    return keys.groupBy("supplier_id").agg(
+        F.count("*").alias("claims"),
+        F.count_if(F.col("copies") > 1).alias("repeated_claims"),
+        F.count_if("conflicting").alias("conflicting_claims"),
+        F.sum(F.col("copies") - 1).alias("surplus_rows"),
+        F.max("copies").alias("most_copies"),
+    )
+
+
 def dimension_key_problems(inputs: Inputs, group_col: str) -> DataFrame:
     """Dimension keys that are `missing`, `conflicting` (a drug code in several products) or `repeated`.
 

@@ -1,4 +1,4 @@
-"""The three checks that follow a build (step counts, grain and distribution), and the tracker's history."""
+"""The three checks that follow a build (step counts, grain and distribution), and comparisons between builds."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from claimtrail.functions.dates import milestone_year
 from claimtrail.operators.repeats import with_copies
 from claimtrail.operators.steps import STEPS
 from claimtrail.operators.winners import journey_repeats, reached
-from claimtrail.study import APPROVAL, ATTEMPT, FILL, JOURNEY_KEY, MILESTONES, PATIENT, Milestone, Study
+from claimtrail.study import APPROVAL, ATTEMPT, FILL, JOURNEY_KEY, MILESTONES, PATIENT, PRODUCT, Milestone, Study
 
 # Category labels of the distribution report.
 CATEGORIES = {ATTEMPT: "1-FIRST RX", APPROVAL: "2-FIRST APPR", FILL: "3-FIRST FILL"}
@@ -100,6 +100,33 @@ def distribution(journey: DataFrame) -> DataFrame:
     return numbered_report(milestone_counts(journey), "category", "first_rx_year", "first_rx_lifecycle_status")
 
 
+def journey_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each product's milestones between two journey tables with one row per patient and product.
+
+    Equal row counts can hide a lot of movement. A milestone is `gained`, `lost`, moved `earlier` or `later`, or
+    `replaced` by another claim of the same day; all others are `unchanged`.
+    """
+
+    def fate(milestone: Milestone) -> Column:
+        old, new = (F.col(f"{side}.{milestone.column('seq')}") for side in ("old", "new"))
+        moved = F.datediff(*(f"{side}.{milestone.column('date')}" for side in ("new", "old")))
+        change = (
+            F.when(old == new, "unchanged")
+            .when(moved < 0, "earlier")
+            .when(moved > 0, "later")
+            .when(moved == 0, "replaced")
+            .when(new.isNotNull(), "gained")
+            .when(old.isNotNull(), "lost")
+        )
+        return F.struct(F.lit(milestone.tag).alias("milestone"), change.alias("change"), moved.alias("moved"))
+
+    pairs = before.alias("old").join(after.alias("new"), list(JOURNEY_KEY), "full")
+    fates = pairs.select(PRODUCT, F.inline(F.array(*map(fate, MILESTONES)))).dropna(subset=["change"])
+    return fates.groupBy(PRODUCT, "milestone", "change").agg(
+        F.count("*").alias("journeys"), F.avg("moved").alias("mean_days_moved")
+    )
+
+
 def tracker_history(tracker: DataFrame) -> DataFrame:
     """The distinct tracker rows in step order, each with the change from the step's run before."""
     runs = Window.partitionBy("step").orderBy("completed_time", "row_count", "table_name")

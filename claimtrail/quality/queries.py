@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.milestones import milestone_keys
 from claimtrail.operators.outline import journey_outline
+from claimtrail.operators.updates import apply_updates, latest_updates
 from claimtrail.operators.winners import counted_winners
 from claimtrail.quality import audits, checks
+from claimtrail.session import checkpointed
 from claimtrail.sources.inputs import Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import ATTEMPT, DEFAULT_STUDY, FILL, Study
@@ -39,6 +41,22 @@ def tracker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.tracker_history(Inputs(spark, data_dir).qc_tracker)
 
 
+def delivery_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """A dry run of the delivery: how many milestones it would add, remove, move or replace."""
+    inputs = Inputs(spark, data_dir)
+    merged = apply_updates(inputs.claims, checkpointed(latest_updates(inputs.claim_updates), "latest-updates"))
+    before, after = (
+        journey_outline(state, study, rx=["seq"], appr=["seq"], fill=["seq"])
+        for state in (inputs, Inputs(spark, data_dir, rx_claims=merged))
+    )
+    return checks.journey_changes(before, after)
+
+
+def claim_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's repeated claims, and how many of them differ although they should be exact copies."""
+    return audits.copies_by_supplier(Inputs(spark, data_dir).loaded_claims)
+
+
 def claims_exclusion_audit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:

@@ -41,3 +41,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
+    """Note the `settings` under which the tables in `folder` are kept, and refuse other ones from then on."""
+    file = Location(spark, f"{folder}/_settings.json")
+    if not file.exists():
+        file.create(settings)
+    elif (pinned := file.read()) != settings:
+        raise ValueError(f"{folder} is kept under other settings: {pinned}")

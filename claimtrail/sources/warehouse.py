@@ -108,7 +108,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if overwrite and self.exists(name) and not self._owned_by_catalog(name):
-            writer = writer.option("path", self.path(name))
+            writer = writer.options(path=self.path(name), partitionOverwriteMode="static")
         writer.saveAsTable(self._identifier(name), "parquet", "overwrite" if overwrite else "error")
         return self.read(name)
 

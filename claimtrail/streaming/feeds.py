@@ -15,7 +15,8 @@ def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in `folder` or arrive there, as a stream with the declared `schema`."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that is dated a week before the newest, as a late copy from an archive may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

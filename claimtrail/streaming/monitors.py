@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable
 from claimtrail.operators.basket import basket_claims, class_candidates
 from claimtrail.operators.timeline import as_timeline, first_seq
+from claimtrail.sources.files import pin_settings
 from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.streaming.job import StreamJob
 from claimtrail.study import JOURNEY_KEY, MILESTONES, PAID, PATIENT, PRODUCT, REJECTED, REVERSED, Milestone, Study
@@ -42,6 +43,7 @@ class BasketMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, study: Study) -> None:
         super().__init__(spark, folder)
+        pin_settings(spark, folder, study.to_json(job=type(self).__name__))
         self.products = products
         self.study = study
         self.table = VersionedTable(spark, f"{folder}/table", self.key)

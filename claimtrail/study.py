@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 # Claim statuses. A reversed claim was approved by the plan but never collected by the patient.
 REJECTED, REVERSED, PAID = "RJ", "RV", "PD"
@@ -84,6 +85,10 @@ class Study:
         if unknown:
             raise ValueError(f"final_only names unknown milestones: {sorted(unknown)}")
 
+    def to_json(self, **extra: object) -> str:
+        """The settings, and any `extra` ones of a job, as text that is the same for equal studies."""
+        return json.dumps(asdict(self) | extra, sort_keys=True)
+
     @property
     def drug_class(self) -> tuple[str, ...]:
         """The products that compete for a patient's new-to-class flags."""

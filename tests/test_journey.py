@@ -10,7 +10,7 @@ from claimtrail import FILL, Inputs, Study, journey_outline, patient_journey
 from claimtrail.operators.layout import journey_columns
 from claimtrail.operators.milestones import milestone_detail
 from claimtrail.operators.winners import counted_winners
-from claimtrail.quality import checks
+from claimtrail.quality import audits, checks
 from claimtrail.sources.schemas import SchemaError
 from tests.support import claim, rows_of, write_tables
 
@@ -151,6 +151,14 @@ def test_the_checks_count_a_flood_of_copies_without_producing_it(spark, tmp_path
     assert rows_of(checks.projected_grain(counted_winners(inputs, STUDY)))[0] == ("all", 50_000**3, 1, False)
 
 
+def test_rows_that_share_a_key_but_differ_are_reported_and_give_one_journey(spark, tmp_path):
+    versions = [PAID_TO_PATIENT_7 | {"pharmacy_id": 5}, PAID_TO_PATIENT_7 | {"provider_id": 5}]
+    inputs = Inputs(spark, write_tables(tmp_path, rx_claims=versions + CLAIMS[:1] * 3, products=PRODUCTS))
+    (audit,) = audits.copies_by_supplier(inputs.claims).collect()
+    assert (audit.repeated_claims, audit.conflicting_claims, audit.surplus_rows) == (2, 1, 3)
+    assert rows_of(patient_journey(inputs, STUDY), "patient_id", "pharmacy_id", "provider_id")[1:] == [(7, None, 5)]
+
+
 def test_upper_case_columns_text_ids_and_timestamps_are_accepted(spark, data_dir, inputs):
     other_types = {"prim_claim_id": F.col("prim_claim_id").cast("string"), "svc_dt": F.to_timestamp_ntz("svc_dt")}
     claims = inputs.claims.withColumns(other_types)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from claimtrail import Inputs
+from claimtrail import Inputs, Study
 from claimtrail.sources import schemas
 from claimtrail.streaming.corrections import FirstFillCorrections
 from claimtrail.streaming.feeds import read_inbox, replay
@@ -35,11 +35,11 @@ class Feed:
             job.seed(self.inputs.claims)
         return job
 
-    def add_file(self, rows) -> None:
+    def add_file(self, rows, dated: int | None = None) -> None:
         self.files += 1
         path = self.folder / "inbox" / f"{self.files}.parquet"
         write_table(path, self.table, rows)
-        os.utime(path, (self.files, self.files))
+        os.utime(path, (dated or self.files,) * 2)
 
     def stream(self):
         return read_inbox(self.inputs.spark, str(self.folder / "inbox"), TABLE_SCHEMAS[self.table], files_per_batch=1)
@@ -86,6 +86,19 @@ def test_redelivered_copies_land_once_and_untraceable_rows_are_quarantined(spark
     assert rows_of(feed.job().quarantine(), "prim_claim_id", "reason") == [(2, "null_patient"), (3, "unknown_status")]
 
 
+def test_a_file_dated_long_before_the_newest_is_not_skipped(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ClaimsLanding, write_tables(tmp_path))
+    feed.add_file([claim(1, 1, "2023-01-01")], dated=10**9)
+    feed.job().catch_up(feed.stream())
+    assert feed.deliver(claim(2, 1, "2023-01-01")).count() == 2
+
+
+def test_a_job_cannot_be_continued_under_another_study(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
+    with pytest.raises(ValueError, match="other settings"):
+        LiveJourneys(spark, feed.job().folder, feed.inputs.products, Study(basket=["TELBRANO"]))
+
+
 def test_a_late_claim_takes_the_class_flag_from_another_product(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
     flags = ("product_group", "new_to_class_rx_flag", "new_to_class_fill_flag")
