@@ -14,7 +14,7 @@ from claimtrail.plans.build import CHECK_TABLES, JourneyBuild, clean_up
 from claimtrail.plans.loading import StoredFact
 from claimtrail.plans.refresh import MaintainedJourney
 from claimtrail.sources import schemas
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import TABLE_NAMES, Inputs
 from claimtrail.sources.warehouse import TableExistsError, Warehouse
 from claimtrail.streaming.corrections import FirstFillCorrections
 from claimtrail.streaming.feeds import read_inbox
@@ -39,7 +39,8 @@ def _study(args: argparse.Namespace) -> Study:
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
-    return Inputs(_session(), args.data, **({"rx_claims": args.claims} if args.claims else {}))
+    sources = {table: getattr(args, table) for table in TABLE_NAMES if getattr(args, table)}
+    return Inputs(_session(), args.data, **sources)
 
 
 def _build(args: argparse.Namespace) -> None:
@@ -65,7 +66,7 @@ def _clean_up(args: argparse.Namespace) -> None:
 
 def _report_leftovers(folders: Sequence[str]) -> None:
     if folders:
-        raise SystemExit("\n".join(["The catalog does not own these folders, so they were left:", *folders]))
+        raise SystemExit("\n".join(["These folders are not catalog tables of a build, so they were left:", *folders]))
 
 
 def _deliver(args: argparse.Namespace) -> None:
@@ -73,10 +74,10 @@ def _deliver(args: argparse.Namespace) -> None:
     inputs = _inputs(args)
     spark = inputs.spark
     fact, journey = StoredFact(spark, args.target), MaintainedJourney(spark, args.target, _study(args))
-    updates = Inputs(spark, claim_updates=args.updates).claim_updates
+    updates = inputs.claim_updates
     if fact.claims.version() is None:
         fact.store(inputs.loaded_claims)
-    before = Inputs(spark, args.data, rx_claims=fact.claims.read())
+    before = Inputs(spark, inputs, rx_claims=fact.claims.read())
     if journey.table.version() is None:
         journey.build(before)
     journey.refresh(before, updates)
@@ -104,7 +105,7 @@ def _query(args: argparse.Namespace) -> None:
     unsupported = options.keys() - inspect.signature(query).parameters.keys()
     if unsupported:
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unsupported))}")
-    result = query(_session(), args.data, **options)
+    result = query(_session(), _inputs(args), **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -131,11 +132,17 @@ def _study_options() -> argparse.ArgumentParser:
     return parser
 
 
+def _input_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument_group("inputs", "Any table may instead be given as a path or catalog table.").add_argument
+    add("--data", metavar="FOLDER", help="holds each input table as <name>.parquet")
+    for table in TABLE_NAMES:
+        add("--" + table.removeprefix("rx_").replace("_", "-"), dest=table, metavar="SOURCE")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
-    data = argparse.ArgumentParser(add_help=False, parents=[_study_options()])
-    data.add_argument("--data", help="folder with the input tables, each as <name>.parquet")
-    claims = argparse.ArgumentParser(add_help=False, parents=[data])
-    claims.add_argument("--claims", help="path or catalog table of the claims, if they are not in the data folder")
+    data = argparse.ArgumentParser(add_help=False, parents=[_input_options(), _study_options()])
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--target", help="folder of the project's tables")
     warehouse.add_argument("--database", help="catalog database of the project's tables")
@@ -148,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    build = command("build", _build, claims, warehouse)
+    build = command("build", _build, data, warehouse)
     mode = build.add_mutually_exclusive_group()
     mode.add_argument("--overwrite", action="store_true", help="replace the tables of an earlier build")
     mode.add_argument("--resume", action="store_true", help="complete a build that stopped")
@@ -159,11 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     drop.add_argument("--journey", action="store_true", help="drop the journey too")
     drop.add_argument("--tracker", action="store_true", help="drop the tracker too")
 
-    deliver = command("deliver", _deliver, claims)
-    deliver.add_argument("--updates", required=True, help="path or catalog table of the delivery")
+    deliver = command("deliver", _deliver, data)
     deliver.add_argument("--target", required=True, help="folder of the maintained fact and journey")
 
-    stream = command("stream", _stream, claims)
+    stream = command("stream", _stream, data)
     stream.add_argument("job", choices=["landing", *_MONITORS])
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--target", required=True, help="folder of the job's tables and checkpoint")

@@ -6,40 +6,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions import claims as rules
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.study import APPROVAL
 
 
-def _per_claim(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+def _per_claim(spark: SparkSession, data_dir: Data, *columns: Column | str) -> DataFrame:
     return Inputs(spark, data_dir).claims.select(*rules.CLAIM_KEY, *columns)
 
 
-def status_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_rank(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with its status's place in the order of a day."""
     return _per_claim(spark, data_dir, rules.status_rank(F.col("claim_typ")).alias("status_rank"))
 
 
-def finality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def finality_rank(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with its final flag's place in the order of a day."""
     rank = rules.finality_rank(F.col(rules.FINAL_FLAG)).alias("finality_rank")
     return _per_claim(spark, data_dir, rules.FINAL_FLAG, rank)
 
 
-def claim_sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_sequence_key(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with its sequence key."""
     return _per_claim(spark, data_dir, rules.sequence_key().alias("seq"))
 
 
-def resolve_reject_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_reject_code(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with its first reject code and the code that a journey would report."""
     return _per_claim(spark, data_dir, "reject_cd", rules.resolved_reject_code().alias("rej_code"))
 
 
-def filter_claim_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_claim_status(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The claim rows whose status counts as an approval."""
     return _per_claim(spark, data_dir).where(rules.has_status(*APPROVAL.statuses))
 
 
-def filter_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_encounter(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The claim rows that belong to a pharmacy visit."""
     return _per_claim(spark, data_dir, rules.FINAL_FLAG).where(rules.in_encounter())

@@ -11,12 +11,12 @@ from claimtrail.functions.dates import service_period
 from claimtrail.models import cost, effects, forecast, risk, segments
 from claimtrail.operators.outline import journey_outline
 from claimtrail.session import scratch_path
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.study import DEFAULT_STUDY, Study
 
 
 def rejection_risk_model(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Learn from earlier attempts how likely one is to be rejected, and score the recent ones."""
     outline = journey_outline(Inputs(spark, data_dir), study, rx=risk.REJECTION_FIELDS)
@@ -24,7 +24,7 @@ def rejection_risk_model(
 
 
 def abandonment_risk_model(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Learn from earlier approvals which patients will not fill, and score the recent ones."""
     outline = journey_outline(Inputs(spark, data_dir), study, appr=risk.ABANDONMENT_FIELDS)
@@ -32,27 +32,27 @@ def abandonment_risk_model(
 
 
 def first_fill_cost_imputation(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Learn the 30-day cost of first fills, and estimate it where the source reports none."""
     outline = journey_outline(Inputs(spark, data_dir), study, fill=cost.COST_FIELDS)
     return cost.impute_fill_cost(outline, target or scratch_path(spark, "cost-model"))
 
 
-def plan_access_segments(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def plan_access_segments(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Plans in four segments, by how often their new patients are rejected or never fill."""
     outline = journey_outline(Inputs(spark, data_dir), study, rx=["status", "prim_plan_key"])
     return segments.segment_plans(segments.plan_rates(outline))
 
 
-def new_start_forecast(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def new_start_forecast(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The next six months of first fills by product and plan, allowing for claims that are not loaded yet."""
     inputs = Inputs(spark, data_dir)
     outline = journey_outline(inputs, study, fill=["prim_plan_key", "loaded_ts"])
     return forecast.forecast_first_fills(outline, forecast.DataCalendar.of(inputs.loaded_claims))
 
 
-def rejection_effect_on_fills(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def rejection_effect_on_fills(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The first fills that each product loses to rejections, from rejected patients and similar approved ones."""
     inputs = Inputs(spark, data_dir)
     outline = journey_outline(inputs, study, rx=effects.EFFECT_FIELDS)

@@ -13,122 +13,122 @@ from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.outline import journey_outline
 from claimtrail.sources import schemas
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.study import APPROVAL, ATTEMPT, DEFAULT_STUDY, FILL, JOURNEY_KEY, MILESTONES, PATIENT, PRODUCT, Study
 
 
-def first_attempt(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_attempt(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The sequence key of each patient's first rejected, reversed or paid claim for each product."""
     return milestones.milestone_keys(Inputs(spark, data_dir), study, ATTEMPT)
 
 
-def first_approval(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_approval(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The sequence key of each patient's first reversed or paid claim for each product."""
     return milestones.milestone_keys(Inputs(spark, data_dir), study, APPROVAL)
 
 
-def first_fill(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_fill(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The sequence key of each patient's first paid claim for each product."""
     return milestones.milestone_keys(Inputs(spark, data_dir), study, FILL)
 
 
-def first_attempt_detail(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_attempt_detail(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The plan, cost, grade and channel of each first attempt, with its reject code resolved."""
     return milestones.milestone_detail(Inputs(spark, data_dir), study, ATTEMPT)
 
 
-def first_approval_detail(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_approval_detail(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The plan, cost, grade and channel of each first approval."""
     return milestones.milestone_detail(Inputs(spark, data_dir), study, APPROVAL)
 
 
-def first_fill_detail(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_fill_detail(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The plan, cost, grade and channel of each first fill."""
     return milestones.milestone_detail(Inputs(spark, data_dir), study, FILL)
 
 
-def new_to_class_attempt(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def new_to_class_attempt(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whether each first attempt of a product was also the patient's first in the drug class."""
     return milestones.new_to_class(Inputs(spark, data_dir), study, ATTEMPT)
 
 
-def new_to_class_approval(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def new_to_class_approval(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whether each first approval of a product was also the patient's first in the drug class."""
     return milestones.new_to_class(Inputs(spark, data_dir), study, APPROVAL)
 
 
-def new_to_class_fill(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def new_to_class_fill(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whether each first fill of a product was also the patient's first in the drug class."""
     return milestones.new_to_class(Inputs(spark, data_dir), study, FILL)
 
 
-def filter_basket(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def filter_basket(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The claim rows whose drug code is in the basket, once each."""
     inputs = Inputs(spark, data_dir)
     codes = dimensions.product_codes(inputs.products, study.group_col, study.basket)
     return lookup_join(inputs.claims, codes, ["ndc_cd"], "left_semi").select(*CLAIM_KEY, "ndc_cd")
 
 
-def join_product(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def join_product(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The claim rows with their basket product, once for each product of their drug code."""
     inputs = Inputs(spark, data_dir)
     codes = dimensions.product_codes(inputs.products, study.group_col, study.basket)
     return dimensions.with_product(inputs.claims, codes).select(*CLAIM_KEY, "ndc_cd", PRODUCT)
 
 
-def lookup_data_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_data_grade(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with the attributes of its data grade."""
     inputs = Inputs(spark, data_dir)
     graded = dimensions.with_data_grade(inputs.claims, inputs.data_grades)
     return graded.select(*CLAIM_KEY, *schemas.DATA_GRADES.names)
 
 
-def lookup_pharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_pharmacy(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with the channel of its pharmacy."""
     inputs = Inputs(spark, data_dir)
     return dimensions.with_channel(inputs.claims, inputs.pharmacies).select(*CLAIM_KEY, *schemas.PHARMACIES.names)
 
 
-def project_milestone(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def project_milestone(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every claim row that competes to be an attempt, in the columns of the attempt's detail table."""
     inputs = Inputs(spark, data_dir)
     claims = basket_claims(inputs.claims, inputs.products, study).where(ATTEMPT.qualifier)
     return milestones.as_detail(milestones.enrich(claims, inputs), ATTEMPT, study)
 
 
-def earliest_per_product(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def earliest_per_product(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The least attempt key of each known patient and product that has one."""
     inputs = Inputs(spark, data_dir)
     return milestones.first_key(basket_claims(inputs.claims, inputs.products, study), ATTEMPT)
 
 
-def earliest_per_patient(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def earliest_per_patient(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The least attempt key of each known patient over the whole basket."""
     inputs = Inputs(spark, data_dir)
     return milestones.first_key(basket_claims(inputs.claims, inputs.products, study), ATTEMPT, by=[PATIENT])
 
 
-def mark_class_first(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def mark_class_first(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each attempt key, with `class_first_seq` set on the patient's least in the basket and null elsewhere."""
     seq = F.col(ATTEMPT.column("seq"))
     marked = F.when(seq == milestones.class_first_key(seq, milestones.in_basket(study)), seq)
     return earliest_per_product(spark, data_dir, study).withColumn("class_first_seq", marked)
 
 
-def join_winning_claim(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def join_winning_claim(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The claim rows, copies included, behind each first-attempt key."""
     inputs = Inputs(spark, data_dir)
     return assembly.claims_for_keys(milestones.milestone_keys(inputs, study, ATTEMPT), inputs.claims, ATTEMPT)
 
 
-def join_milestones(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def join_milestones(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The attempt details with the approval and fill details joined on."""
     inputs = Inputs(spark, data_dir)
     details = {milestone: milestones.milestone_detail(inputs, study, milestone) for milestone in MILESTONES}
     return assembly.stitch_details(details, study.group_col)
 
 
-def join_class_flags(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def join_class_flags(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each journey's three keys with the class tables joined on. A claim shared by products multiplies rows."""
     inputs = Inputs(spark, data_dir)
     outline = journey_outline(inputs, study, rx=["seq"], appr=["seq"], fill=["seq"])
@@ -138,24 +138,24 @@ def join_class_flags(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     return flagged.select(*keys.columns, *[milestone.class_flag for milestone in MILESTONES])
 
 
-def fact_date_bounds(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def fact_date_bounds(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each first-attempt key with the first and last service date of the whole fact."""
     inputs = Inputs(spark, data_dir)
     return journey.with_fact_dates(milestones.milestone_keys(inputs, study, ATTEMPT), inputs.claims)
 
 
-def milestone_day_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def milestone_day_gaps(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each journey's three dates and the days between them."""
     return journey_outline(Inputs(spark, data_dir), study)
 
 
-def milestone_year(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def milestone_year(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The year in which each journey reached each milestone."""
     years = [dates.milestone_year(milestone).alias(milestone.column("year")) for milestone in MILESTONES]
     return journey_outline(Inputs(spark, data_dir), study).select(*JOURNEY_KEY, *years)
 
 
-def match_flag(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def match_flag(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """`Y` or `N` for whether each attempt was matched by an approval, and by a fill."""
     flags = [
         yes_no(F.col(milestone.column("date")).isNotNull()).alias(f"{milestone.tag}_flag")
@@ -164,6 +164,6 @@ def match_flag(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY)
     return journey_outline(Inputs(spark, data_dir), study).select(*JOURNEY_KEY, *flags)
 
 
-def sort_journey(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def sort_journey(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The whole 88-column journey in patient and product order, without storing it."""
     return journey.in_patient_order(journey.patient_journey(Inputs(spark, data_dir), study), study)

@@ -25,7 +25,10 @@ from claimtrail.sources.inputs import Inputs
 from claimtrail.study import JOURNEY_KEY, MILESTONES, PATIENT, Milestone, Study
 
 _CONTEST = (*JOURNEY_KEY, *(milestone.qualifier for milestone in MILESTONES))
-_TABLE_COLUMNS = {*LEADING_COLUMNS, *DETAIL_FIELDS.values(), "resolved_reject_cd"}
+
+# What a winning claim carries along. The optimizer cannot prune fields inside an aggregated struct.
+_REPEAT_COUNTS = {"copies", "grade_rows", "pharmacy_rows"}
+_TABLE_COLUMNS = {*LEADING_COLUMNS, *DETAIL_FIELDS.values(), "resolved_reject_cd"} - set(JOURNEY_KEY)
 _COUNTING_COLUMNS = {"seq", "prim_claim_id", "pharmacy_id", "data_grade"}
 
 
@@ -45,20 +48,20 @@ def counted_winners(inputs: Inputs, study: Study) -> DataFrame:
 def _winners(
     candidates: DataFrame, carried: set[str], inputs: Inputs, study: Study, count_repeats: bool
 ) -> DataFrame:
-    claims = candidates.select(*[name for name in candidates.columns if name in carried or name in _CONTEST])
-    contenders = enrich(first_claim(with_copies(claims) if count_repeats else claims, _CONTEST), inputs)
-    claim = ordered_claim([name for name in contenders.columns if name not in _CONTEST])
+    claims = candidates.select(*_CONTEST, *sorted(carried.intersection(candidates.columns)))
+    if count_repeats:
+        claims, carried = with_copies(claims), carried | _REPEAT_COUNTS
+    contenders = enrich(first_claim(claims, _CONTEST), inputs)
+    claim = ordered_claim(sorted(carried.intersection(contenders.columns)))
     by_patient = contenders.select(*_CONTEST, claim.alias("claim")).repartition(PATIENT)
     winners = by_patient.groupBy(*JOURNEY_KEY).agg(*chain.from_iterable(map(_winner_columns, MILESTONES)))
     if not count_repeats:
         return winners
-    sharing = {
-        f"{milestone.tag}_products": F.count_if(in_basket(study)).over(
-            Window.partitionBy(PATIENT, winning_seq(milestone))
-        )
+    basket_keys = {
+        f"{milestone.tag}_keys": F.collect_list(F.when(in_basket(study), winning_seq(milestone)))
         for milestone in MILESTONES
     }
-    return winners.withColumns(sharing)
+    return winners.withColumns({name: keys.over(Window.partitionBy(PATIENT)) for name, keys in basket_keys.items()})
 
 
 def _winner_columns(milestone: Milestone) -> list[Column]:
@@ -88,7 +91,8 @@ def reached(milestone: Milestone) -> Column:
 
 def sharing_products(milestone: Milestone) -> Column:
     """In how many of the patient's products this same claim is the milestone."""
-    return F.col(f"{milestone.tag}_products")
+    keys = F.col(f"{milestone.tag}_keys")
+    return (F.array_size(keys) - F.array_size(F.array_remove(keys, winning_seq(milestone)))).cast("long")
 
 
 def winner_repeats(milestone: Milestone) -> Column:

@@ -38,8 +38,7 @@ class JourneyBuild:
 
     def run(self, overwrite: bool = False) -> Sequence[Step]:
         """Write and track every step. Unless `overwrite` is set, any existing output fails the whole build."""
-        if not overwrite:
-            self.warehouse.refuse_existing([*self._tables(), *CHECK_TABLES])
+        self.warehouse.check_writable([*self._tables(), *CHECK_TABLES], overwrite)
         self.tracker.start_build(self._settings())
         return self._write(self.steps, overwrite)
 
@@ -96,7 +95,7 @@ class JourneyBuild:
 def clean_up(warehouse: Warehouse, journey: bool = False, tracker: bool = False) -> list[str]:
     """Drop the nine intermediate tables, and the journey or the tracker only on request.
 
-    Returns the folders that had to be left, because the catalog does not own them.
+    Returns the folders that had to be left, because no build wrote them or the catalog does not own them.
     """
     tables = [step.table for step in (STEPS if journey else INTERMEDIATE_STEPS)]
     if tracker:

@@ -23,8 +23,7 @@ def load_extract(
 
     Returns the claims and the quarantine as read back. Both keep the line's id and file.
     """
-    if not overwrite:
-        warehouse.refuse_existing([EXTRACT_CLAIMS_TABLE, EXTRACT_QUARANTINE_TABLE])
+    warehouse.check_writable([EXTRACT_CLAIMS_TABLE, EXTRACT_QUARANTINE_TABLE], overwrite)
     with cached(parse_extract(lines)) as parsed:
         good = parsed.where(F.col("outcome") == OK).drop("line_txt", "outcome", "bad_column")
         bad = parsed.where(F.col("outcome") != OK).drop(*schemas.CLAIMS.names)

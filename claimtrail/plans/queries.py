@@ -23,7 +23,7 @@ from claimtrail.plans.tracker import TRACKER_TABLE, Tracker
 from claimtrail.session import scratch_path
 from claimtrail.sources import schemas
 from claimtrail.sources.extract import OK
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import DEFAULT_STUDY, DISTRIBUTION_REJECT_CODES, MILESTONES, PATIENT, Study
 
@@ -38,59 +38,59 @@ BY_MARKETED_NAME = Study(("QUORVEX", "TELBRANO", "TELBRANO PEN", "DULKAPRENE"),
 
 
 def patient_journey(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Each patient's first attempt, approval and fill of each product, with details, day gaps and class flags."""
     stored = tables.store_journey(Inputs(spark, data_dir), study, Warehouse.at(spark, target))
     return journey.summary(stored, study)
 
 
-def patient_journey_all_ties(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def patient_journey_all_ties(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """The journey with every repeated claim and dimension row multiplying its rows."""
     return patient_journey(spark, data_dir, ALL_TIES, target)
 
 
-def journey_final_claims_only(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def journey_final_claims_only(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """The journey from the final claims of pharmacy visits, which hides same-day rejections."""
     return patient_journey(spark, data_dir, FINAL_CLAIMS_ONLY, target)
 
 
 def journey_without_distribution_rejects(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: Data, target: str | None = None
 ) -> DataFrame:
     """The journey in which a distribution rejection cannot be the attempt."""
     return patient_journey(spark, data_dir, NO_DISTRIBUTION_REJECTS, target)
 
 
 def journey_without_distribution_rejects_strict(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: Data, target: str | None = None
 ) -> DataFrame:
     """The journey in which the attempt must carry a reject code, and not a distribution code."""
     return patient_journey(spark, data_dir, NO_DISTRIBUTION_REJECTS_STRICT, target)
 
 
-def journey_narrow_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def journey_narrow_class(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """The journey with "new to class" judged within three of the basket's products."""
     return patient_journey(spark, data_dir, NARROW_CLASS, target)
 
 
-def journey_broad_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def journey_broad_class(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """The journey with "new to class" judged against two products outside the basket as well."""
     return patient_journey(spark, data_dir, BROAD_CLASS, target)
 
 
-def journey_by_other_grouping(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def journey_by_other_grouping(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """The journey with drug codes grouped by marketed name."""
     return patient_journey(spark, data_dir, BY_MARKETED_NAME, target)
 
 
-def journey_all_baskets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def journey_all_baskets(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Milestones, day gaps and class flags for every market basket, stored so that each can be read alone."""
     return tables.store_basket_journeys(Inputs(spark, data_dir), DEFAULT_STUDY, Warehouse.at(spark, target))
 
 
 def preview_journey(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """The first 1,000 journeys by patient and product, stored in full as `journey_preview`."""
     first_rows = journey.preview(journey.patient_journey(Inputs(spark, data_dir), study), study)
@@ -99,13 +99,13 @@ def preview_journey(
 
 
 def basket_claims_table(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Every distinct basket claim, numbered within its journey and enriched, stored in patient order."""
     return tables.store_basket_claims(Inputs(spark, data_dir), study, Warehouse.at(spark, target))
 
 
-def patient_panel_sample(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def patient_panel_sample(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Store all claims of a repeatable tenth of the patients, and list those patients with their histories' extent."""
     panel = tables.store_panel(Inputs(spark, data_dir).loaded_claims, Warehouse.at(spark, target))
     return panel.groupBy(PATIENT).agg(
@@ -114,7 +114,7 @@ def patient_panel_sample(spark: SparkSession, data_dir: str, target: str | None
 
 
 def journey_build_run(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """The whole job: store the ten tables and the three quality reports, and return the tracker."""
     build = JourneyBuild(Inputs(spark, data_dir), study, Warehouse.at(spark, target))
@@ -124,7 +124,7 @@ def journey_build_run(
 
 
 def drop_intermediates(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Build, clean up, and list which of the eleven tables remain and with how many rows.
 
@@ -147,7 +147,7 @@ def _inventory(warehouse: Warehouse, names: list[str]) -> DataFrame:
 
 
 def tracker_append(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Store the three key tables one by one, tracking each, and return the logged counts."""
     inputs, tracker = Inputs(spark, data_dir), Tracker(Warehouse.at(spark, target))
@@ -160,7 +160,7 @@ def tracker_append(
 
 
 def tracker_create(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Carry an earlier tracker into a new warehouse and build the journey there; the history gains one row."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
@@ -171,7 +171,7 @@ def tracker_create(
 
 
 def completion_time(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Build the journey alone, and return its tracker row with whether the completion time was recorded."""
     build = JourneyBuild(Inputs(spark, data_dir), study, Warehouse.at(spark, target), intermediates=False)
@@ -179,14 +179,14 @@ def completion_time(
     return build.tracker.read().withColumn("is_timed", F.col("completed_time").isNotNull()).drop("completed_time")
 
 
-def claim_extract_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def claim_extract_load(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Load the text extract, and account for each line: its typed claim, or why it was quarantined."""
     claims, quarantine = load_extract(Inputs(spark, data_dir).claim_extract, Warehouse.at(spark, target))
     lines = claims.withColumn("outcome", F.lit(OK)).unionByName(quarantine, allowMissingColumns=True)
     return lines.select("line_id", "file_nm", "outcome", "bad_column", *schemas.CLAIMS.names)
 
 
-def claims_merge_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def claims_merge_updates(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Store the fact, merge the delivery of new, restated and withdrawn claims into it, and return it."""
     inputs, fact = Inputs(spark, data_dir), StoredFact(spark, target or scratch_path(spark, "fact"))
     fact.store(inputs.loaded_claims)
@@ -195,7 +195,7 @@ def claims_merge_updates(spark: SparkSession, data_dir: str, target: str | None
 
 
 def journey_incremental_refresh(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Store the journey, then bring it up to date with the delivery by deriving only the touched patients."""
     inputs = Inputs(spark, data_dir)

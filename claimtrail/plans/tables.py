@@ -70,8 +70,7 @@ def store_basket_claims(
     Each file holds one sorted range of patient, product and sequence key, so a lookup by patient skips the
     others. Unlike buckets, ranges stay even when one patient has a third of the claims.
     """
-    if not overwrite:
-        warehouse.refuse_existing([BASKET_CLAIMS_TABLE])
+    warehouse.check_writable([BASKET_CLAIMS_TABLE], overwrite)
     claims = basket_claims(inputs.claims, inputs.products, study)
     claims = claims.withColumnRenamed("resolved_reject_cd", "rej_code")
     distinct = distinct_claims(claims, *JOURNEY_KEY, "seq", "data_grade", *_BASKET_CLAIM_COLUMNS)

@@ -11,37 +11,37 @@ from claimtrail.operators.updates import apply_updates, latest_updates
 from claimtrail.operators.winners import counted_winners
 from claimtrail.quality import audits, checks
 from claimtrail.session import checkpointed
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import ATTEMPT, DEFAULT_STUDY, FILL, Study
 
 
-def _graded_outline(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def _graded_outline(spark: SparkSession, data_dir: Data, study: Study) -> DataFrame:
     status = ["lifecycle_status"]
     return journey_outline(Inputs(spark, data_dir), study, rx=status, appr=status, fill=status)
 
 
-def qc_step_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def qc_step_counts(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The ten row counts of a build that keeps repeats, showing at which step rows multiply or vanish."""
     return checks.projected_step_counts(counted_winners(Inputs(spark, data_dir), study))
 
 
-def qc_unique_grain(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def qc_unique_grain(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Journey rows against distinct patient and product pairs, with repeats counted once and with all kept."""
     return checks.projected_grain(counted_winners(Inputs(spark, data_dir), study))
 
 
-def qc_distribution(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def qc_distribution(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Journeys by milestone, year and lifecycle status of the source, as a numbered report."""
     return checks.distribution(_graded_outline(spark, data_dir, study))
 
 
-def tracker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_history(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The tracker in step order, with each step's change in row count from one run to the next."""
     return checks.tracker_history(Inputs(spark, data_dir).qc_tracker)
 
 
-def delivery_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def delivery_impact(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """A dry run of the delivery: how many milestones it would add, remove, move or replace."""
     inputs = Inputs(spark, data_dir)
     merged = apply_updates(inputs.claims, checkpointed(latest_updates(inputs.claim_updates), "latest-updates"))
@@ -52,13 +52,13 @@ def delivery_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return checks.journey_changes(before, after)
 
 
-def claim_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_copy_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each supplier's repeated claims, and how many of them differ although they should be exact copies."""
     return audits.copies_by_supplier(Inputs(spark, data_dir).loaded_claims)
 
 
 def claims_exclusion_audit(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Account for every claim row by supplier and reason, and store the faulty rows as `claim_quarantine`."""
     inputs = Inputs(spark, data_dir)
@@ -67,50 +67,50 @@ def claims_exclusion_audit(
     return audits.exclusions_by_supplier(judged)
 
 
-def dimension_key_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def dimension_key_audit(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Dimension keys that are missing, repeated or conflicting, with the claim rows that each touches."""
     return audits.dimension_key_problems(Inputs(spark, data_dir), study.group_col)
 
 
-def journey_duplication_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def journey_duplication_audit(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The winning claims behind a failed grain check, and what repeats each."""
     return audits.duplication_causes(counted_winners(Inputs(spark, data_dir), study))
 
 
-def journey_late_claim_changes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def journey_late_claim_changes(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Milestones whose date moved earlier because an older claim was loaded late."""
     inputs = Inputs(spark, data_dir)
     return audits.late_claim_changes(basket_claims(inputs.loaded_claims, inputs.products, study))
 
 
-def supplier_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_monthly_coverage(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each supplier's monthly volume, completeness and lateness, silent months included."""
     inputs = Inputs(spark, data_dir)
     return audits.supplier_coverage(inputs.loaded_claims, inputs.data_grades)
 
 
-def row_count(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def row_count(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The number of rows in the first-attempt key table."""
     return milestone_keys(Inputs(spark, data_dir), study, ATTEMPT).groupBy().count().toDF("row_count")
 
 
-def distinct_key_count(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def distinct_key_count(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The grain check on the first-attempt key table, whose keys include the null patient."""
     keys = milestone_keys(Inputs(spark, data_dir), study, ATTEMPT)
     return checks.journey_grain(keys, study).drop("tie_mode")
 
 
-def count_by_year_status(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def count_by_year_status(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Journeys by the year and lifecycle status of their fill alone."""
     return checks.milestone_counts(_graded_outline(spark, data_dir, study), [FILL])
 
 
-def union_milestone_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def union_milestone_counts(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The counts by year and lifecycle status of all three milestones, stacked and unordered."""
     return checks.milestone_counts(_graded_outline(spark, data_dir, study))
 
 
-def sort_report(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def sort_report(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The stacked milestone counts ordered by year and status first, to compare the milestones side by side."""
     counts = union_milestone_counts(spark, data_dir, study)
     return checks.numbered_report(counts, "first_rx_year", "first_rx_lifecycle_status", "category")

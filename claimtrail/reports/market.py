@@ -20,13 +20,16 @@ _TYPE_CODE = "mkted_prod_typ_cd"
 
 def funnel(journey: DataFrame) -> DataFrame:
     """Attempts, approvals and fills by product and attempt year (level 0), by product (1) and overall (2)."""
-    levels = journey.withColumn("attempt_year", milestone_year(ATTEMPT)).rollup(PRODUCT, "attempt_year")
+    # Within a product every journey is another patient; overall, one journey of each patient stands for them.
+    stands_for_patient = F.col(PRODUCT) == F.min(PRODUCT).over(Window.partitionBy(PATIENT))
+    marked = journey.withColumns({"attempt_year": milestone_year(ATTEMPT), "stands_for_patient": stands_for_patient})
+    levels = marked.rollup(PRODUCT, "attempt_year")
     counts = {
         "attempts": F.count("*"),
         "rejected_first": F.count_if(rejected_first()),
         "approved": F.count("first_appr_date"),
         "filled": F.count("first_fill_date"),
-        "patients": F.count_distinct(PATIENT),
+        "patients": F.when(F.grouping(PRODUCT) == 1, F.count_if("stands_for_patient")).otherwise(F.count("*")),
     }
     level = F.bit_count(F.grouping_id()).alias("total_level")
     totals = levels.agg(level, *[count.alias(name) for name, count in counts.items()])

@@ -9,7 +9,7 @@ from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.dimensions import product_codes
 from claimtrail.operators.outline import journey_outline
 from claimtrail.reports import access, market, prescribers, sketches, therapy, timing
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.study import DEFAULT_STUDY, Study
 
 
@@ -17,117 +17,117 @@ def _basket(inputs: Inputs, study: Study) -> DataFrame:
     return basket_claims(inputs.claims, inputs.products, study)
 
 
-def plan_access_scorecard(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def plan_access_scorecard(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How often each plan rejects a first attempt, and how its patients get past the rejection."""
     outline = journey_outline(Inputs(spark, data_dir), study, rx=["status", "prim_plan_key"], appr=["prim_plan_key"])
     return access.plan_scorecard(outline)
 
 
-def reject_reason_recovery(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def reject_reason_recovery(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Why first attempts are rejected, and how often and how fast those patients still fill."""
     outline = journey_outline(Inputs(spark, data_dir), study, rx=["status", "rej_code", "reject_cd"])
     return access.reject_recovery(outline)
 
 
-def abandonment_by_cost_band(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def abandonment_by_cost_band(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How often approved new patients walk away, by out-of-pocket cost band."""
     outline = journey_outline(Inputs(spark, data_dir), study, appr=["status", "opc_30", "opc_30_index"])
     return access.abandonment_by_cost(outline)
 
 
-def secondary_payer_savings(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def secondary_payer_savings(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How much secondary plans cut the patient's cost at the first fill."""
     outline = journey_outline(Inputs(spark, data_dir), study, fill=["prim_copay", "opc", "sec_plan_key", "cob_yn"])
     return access.secondary_savings(outline)
 
 
-def channel_shift(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def channel_shift(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The pharmacy channel in which patients fill, by the one in which they first tried."""
     place = ["pharmacy_id", "chnl_cd"]
     return access.channel_shift(journey_outline(Inputs(spark, data_dir), study, rx=place, fill=place))
 
 
-def hidden_rejection_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def hidden_rejection_impact(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How counting hidden same-day rejections changes first attempts, against final claims only."""
     return access.hidden_rejection_impact(_basket(Inputs(spark, data_dir), study))
 
 
-def claims_before_fill(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def claims_before_fill(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The rejections, reversals, days, plans and pharmacies that it took to reach each first fill."""
     return access.effort_before_fill(_basket(Inputs(spark, data_dir), study))
 
 
-def journey_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def journey_funnel(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """New patients from attempt to approval to fill, by product and year, with subtotals."""
     return market.funnel(journey_outline(Inputs(spark, data_dir), study, rx=["status"]))
 
 
-def new_start_monthly_share(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def new_start_monthly_share(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Monthly new-to-brand volume and market share of each product."""
     return market.monthly_share(journey_outline(Inputs(spark, data_dir), study))
 
 
-def brand_generic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_generic_flag(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each drug code labelled as brand, generic or branded generic, with its paid volume."""
     inputs = Inputs(spark, data_dir)
     return market.product_types(inputs.claims, inputs.products)
 
 
-def brand_generic_conversion(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def brand_generic_conversion(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How often a journey that starts on the brand is filled with a generic, and the reverse."""
     inputs = Inputs(spark, data_dir)
     outline = journey_outline(inputs, study, rx=["ndc_cd"], fill=["ndc_cd"])
     return market.brand_generic_conversion(outline, inputs.products)
 
 
-def class_attempt_to_fill_flow(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def class_attempt_to_fill_flow(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The product that patients new to the class first tried, against the one they first filled."""
     return market.class_flow(journey_outline(Inputs(spark, data_dir), study, rx=["seq", "status"], fill=["seq"]))
 
 
-def source_of_business(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def source_of_business(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each first fill as a new patient, a switch or an add-on, with the product that it came from."""
     return market.source_of_business(_basket(Inputs(spark, data_dir), study))
 
 
-def product_share_projection(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def product_share_projection(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Patient share over the next 24 fills, if today's switching between products continues."""
     return market.share_projection(market.fill_moves(_basket(Inputs(spark, data_dir), study)))
 
 
-def milestone_gap_percentiles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def milestone_gap_percentiles(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Exact percentiles of the three day gaps, by product and status of the attempt."""
     return timing.gap_percentiles(journey_outline(Inputs(spark, data_dir), study, rx=["status"]))
 
 
-def time_to_fill_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def time_to_fill_curve(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The share of new patients still unfilled by day, allowing for journeys cut off by the data's end."""
     inputs = Inputs(spark, data_dir)
     return timing.time_to_fill_curve(journey_outline(inputs, study), service_period(inputs.claims)["last"])
 
 
-def cohort_fill_conversion(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def cohort_fill_conversion(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Fill rates of monthly attempt cohorts after 0, 7, 30 and 90 days."""
     inputs = Inputs(spark, data_dir)
     return timing.cohort_conversion(journey_outline(inputs, study), service_period(inputs.claims)["last"])
 
 
-def top_prescribers(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def top_prescribers(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The twenty prescribers who start the most new patients, for each product and year."""
     return prescribers.top_prescribers(journey_outline(Inputs(spark, data_dir), study, rx=["provider_id"]))
 
 
-def prescriber_deciles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def prescriber_deciles(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """All prescribers in ten tiers of equal new-to-brand volume."""
     return prescribers.prescriber_deciles(journey_outline(Inputs(spark, data_dir), study, rx=["provider_id"]))
 
 
-def prescriber_adoption(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def prescriber_adoption(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Active, first-time and cumulative prescribers of new patients, by product and month."""
     return prescribers.prescriber_adoption(journey_outline(Inputs(spark, data_dir), study, rx=["provider_id"]))
 
 
-def prescriber_handoff_networks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def prescriber_handoff_networks(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Prescribers grouped into care networks by the patients whose milestones pass between them."""
     provider = ["provider_id"]
     outline = journey_outline(Inputs(spark, data_dir), study, rx=provider, appr=provider, fill=provider)
@@ -136,7 +136,7 @@ def prescriber_handoff_networks(spark: SparkSession, data_dir: str, study: Study
 
 def journey_eligibility_flags(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     study: Study = DEFAULT_STUDY,
     lookback_days: int = 365,
     lookforward_days: int = 90,
@@ -147,35 +147,35 @@ def journey_eligibility_flags(
     return therapy.eligibility_flags(outline, inputs.patient_activity, data_end, lookback_days, lookforward_days)
 
 
-def new_starts_with_lookback(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def new_starts_with_lookback(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """True new starts and restarts: attempts after a full year without a claim for the product."""
     inputs = Inputs(spark, data_dir)
     return therapy.new_starts(_basket(inputs, study), service_period(inputs.claims)["first"])
 
 
-def first_fill_persistence(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def first_fill_persistence(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How long each patient stays on the product after the first fill, and how much of that year is covered."""
     inputs = Inputs(spark, data_dir)
     return therapy.persistence(_basket(inputs, study), service_period(inputs.claims)["last"])
 
 
-def repeat_attempt_episodes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def repeat_attempt_episodes(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each patient's tries up to the first fill, cut into 30-day episodes with their outcomes."""
     return therapy.attempt_episodes(_basket(Inputs(spark, data_dir), study))
 
 
-def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patient_reach(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimated distinct treated patients and prescribers for every product and year, with totals."""
     inputs = Inputs(spark, data_dir)
     return sketches.patient_reach(inputs.claims, product_codes(inputs.products))
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cost_quantiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The estimated spread of 30-day out-of-pocket cost for every product and pharmacy channel."""
     inputs = Inputs(spark, data_dir)
     return sketches.cost_quantiles(inputs.claims, product_codes(inputs.products), inputs.pharmacies)
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Catch-all patient ids, and pharmacies, prescribers and plans dominant enough to distort a study."""
     return sketches.heavy_keys(Inputs(spark, data_dir).claims)

@@ -24,12 +24,16 @@ TABLE_NAMES = (
 )
 
 
+def is_path(source: Source) -> bool:
+    """Whether `source` names Parquet files: it has a slash or ends in `.parquet`."""
+    return isinstance(source, str) and ("/" in source or source.endswith(".parquet"))
+
+
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Open a DataFrame, a Parquet path (it has a slash or ends in `.parquet`) or a catalog table."""
+    """Open a DataFrame, a Parquet path or a catalog table."""
     if isinstance(source, DataFrame):
         return source
-    is_path = "/" in source or source.endswith(".parquet")
-    return spark.read.parquet(source) if is_path else spark.table(source)
+    return spark.read.parquet(source) if is_path(source) else spark.table(source)
 
 
 class Inputs:
@@ -38,9 +42,11 @@ class Inputs:
     A table is looked for at `<folder>/<name>.parquet`, unless a keyword of its name gives another source:
 
         Inputs(spark, "s3a://lake/dimensions", rx_claims="pharmacy.claims")
+
+    Other `Inputs` may stand in for the folder, here and in every ready-made query.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **sources: Source) -> None:
+    def __init__(self, spark: SparkSession, folder: str | Inputs | None = None, **sources: Source) -> None:
         unknown = set(sources) - set(TABLE_NAMES)
         if unknown:
             raise ValueError(f"unknown input tables: {sorted(unknown)}")
@@ -52,6 +58,8 @@ class Inputs:
         """Where the table `name` comes from."""
         if name in self._sources:
             return self._sources[name]
+        if isinstance(self._folder, Inputs):
+            return self._folder.source(name)
         if self._folder is None:
             raise ValueError(f"no folder and no source was given for {name}")
         return f"{self._folder}/{name}.parquet"
@@ -108,3 +116,7 @@ class Inputs:
     def qc_tracker(self) -> DataFrame:
         """The row counts that earlier builds logged."""
         return self._open("qc_tracker", schemas.TRACKER)
+
+
+# Where a ready-made query finds its tables.
+Data = str | Inputs

@@ -9,30 +9,30 @@ from claimtrail.operators.dimensions import product_codes
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.milestones import enrich, milestone_keys
 from claimtrail.sources import schemas
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import ATTEMPT, DEFAULT_STUDY, FILL, PRODUCT
 
 
-def scan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_claims(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The fact in its 27 declared columns and types."""
     return Inputs(spark, data_dir).claims
 
 
-def scan_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_dimensions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every claim row with what the three dimensions say about it, once for each product of its drug code."""
     inputs = Inputs(spark, data_dir)
     described = enrich(lookup_join(inputs.claims, product_codes(inputs.products), ["ndc_cd"], "left"), inputs)
     return described.select(*CLAIM_KEY, "ndc_cd", PRODUCT, *schemas.DATA_GRADES.names, *schemas.PHARMACIES.names)
 
 
-def materialize_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def materialize_table(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Store the first-attempt keys as a new table, failing if it exists, and read them back."""
     keys = milestone_keys(Inputs(spark, data_dir), DEFAULT_STUDY, ATTEMPT)
     return Warehouse.at(spark, target).write("first_attempt", keys)
 
 
-def clustered_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def clustered_write(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Store the first-fill keys bucketed by patient and sorted by all their columns, and read them back."""
     keys = milestone_keys(Inputs(spark, data_dir), DEFAULT_STUDY, FILL)
     return Warehouse.at(spark, target).write("first_fill", keys, cluster_by=keys.columns)

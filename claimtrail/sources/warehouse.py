@@ -14,7 +14,7 @@ from claimtrail.sources.files import Location
 
 
 class TableExistsError(RuntimeError):
-    """A job would replace a table without having been asked to."""
+    """A job would replace a table without having been asked to, or one that is not its own."""
 
 
 def _checked_name(name: str) -> str:
@@ -29,6 +29,8 @@ class Warehouse:
     Give a `location`, the name of a `database`, or both. The catalog keeps each table's bucketing and owns
     its files. Without a metastore the catalog forgets its tables when the session ends; a later session
     still finds them by their folders, and can read, append to and replace them.
+
+    The warehouse lists the tables that it has written in `_tables/`, and never replaces or drops any other.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None) -> None:
@@ -64,15 +66,21 @@ class Warehouse:
         catalog = self.spark.catalog
         return self._in_catalog(name) and catalog.getTable(self._identifier(name)).tableType == "MANAGED"
 
+    def _listing(self, name: str) -> Location:
+        return Location(self.spark, f"{self.location}/_tables/{_checked_name(name)}")
+
     def exists(self, name: str) -> bool:
         """Whether the warehouse holds the table, complete or not."""
         return self._in_catalog(name) or Location(self.spark, self.path(name)).exists()
 
-    def refuse_existing(self, names: Sequence[str]) -> None:
-        """Raise `TableExistsError` if the warehouse holds any of these tables."""
+    def check_writable(self, names: Sequence[str], overwrite: bool = False) -> None:
+        """Raise `TableExistsError` unless each table is absent, or is the warehouse's own and may be overwritten."""
         existing = [name for name in names if self.exists(name)]
-        if existing:
+        if existing and not overwrite:
             raise TableExistsError(f"{self.location} already holds {', '.join(existing)}")
+        foreign = [name for name in existing if not self._listing(name).exists()]
+        if foreign:
+            raise TableExistsError(f"{self.location} holds {', '.join(foreign)}, which something else wrote")
 
     def read(self, name: str) -> DataFrame:
         """The stored table."""
@@ -98,8 +106,9 @@ class Warehouse:
             partition_by: Columns whose values each get a folder that can be read alone.
             overwrite: Replace the table if it exists, instead of failing.
         """
-        if not overwrite:
-            self.refuse_existing([name])
+        self.check_writable([name], overwrite)
+        if not self._listing(name).exists():
+            self._listing(name).create()
         writer = rows.write
         if cluster_by:
             buckets = shuffle_partitions(self.spark)
@@ -126,5 +135,6 @@ class Warehouse:
 
         Only the catalog removes data, and only of tables that it owns. A folder that it does not own stays.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
+        if self._listing(name).exists() and self._owned_by_catalog(name):
+            self.spark.sql(f"DROP TABLE {self._identifier(name)}")
         return not self.exists(name)

@@ -7,8 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimtrail.session import shuffle_partitions
 from claimtrail.sources.files import Location
-from claimtrail.sources.schemas import require_columns
+from claimtrail.sources.inputs import Source, is_path, read_source
+from claimtrail.sources.schemas import conform
 
 
 def read_inbox(
@@ -22,20 +24,21 @@ def read_inbox(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, work_folder: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, source: Source, schema: StructType, work_folder: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill a streaming job from history.
 
-    A table of enough files is streamed where it lies. Any other is first dealt out into files under
+    A folder of enough files is streamed where it lies. Any other source is first dealt out into files under
     `work_folder`, once, so that a restarted job finds the same files.
     """
-    table = spark.read.parquet(path)
-    require_columns(table, schema.names, path)
+    table = conform(read_source(spark, source), schema, "the replayed table")
     files = len(table.inputFiles())
-    if files < batches:
-        path, files = f"{work_folder}/replay", batches * spark.sparkContext.defaultParallelism
-        done = Location(spark, f"{path}/_dealt")
-        if not done.exists():
-            # An interrupted attempt may have left some files. They only add copies, which every job counts once.
-            table.repartition(files).write.parquet(path, mode="append")
-            done.create()
-    return read_inbox(spark, path, schema, math.ceil(files / batches))
+    if is_path(source) and files >= batches:
+        return read_inbox(spark, source, schema, math.ceil(files / batches))
+
+    folder, files_per_batch = f"{work_folder}/replay", shuffle_partitions(spark)
+    done = Location(spark, f"{folder}/_dealt")
+    if not done.exists():
+        # An interrupted attempt may have left some files. They only add copies, which every job counts once.
+        table.repartition(batches * files_per_batch).write.parquet(folder, mode="append")
+        done.create()
+    return read_inbox(spark, folder, schema, files_per_batch)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.session import scratch_path
 from claimtrail.sources import schemas
-from claimtrail.sources.inputs import Inputs
+from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.streaming.corrections import FirstFillCorrections
 from claimtrail.streaming.feeds import replay
 from claimtrail.streaming.landing import ClaimsLanding
@@ -19,14 +19,14 @@ from claimtrail.study import DEFAULT_STUDY, Study
 
 
 def _backfill(
-    monitor: type[BasketMonitor], spark: SparkSession, data_dir: str, study: Study, target: str | None
+    monitor: type[BasketMonitor], spark: SparkSession, data_dir: Data, study: Study, target: str | None
 ) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = monitor(spark, target or scratch_path(spark, "stream"), inputs.products, study)
     return job.catch_up(replay(spark, inputs.source("rx_claims"), schemas.LOADED_CLAIMS, job.folder))
 
 
-def stream_claims_landing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_claims_landing(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Land each arriving claim exactly once, and quarantine those that can never be sequenced."""
     job = ClaimsLanding(spark, target or scratch_path(spark, "stream"))
     source = Inputs(spark, data_dir).source("rx_claims")
@@ -34,28 +34,28 @@ def stream_claims_landing(spark: SparkSession, data_dir: str, target: str | None
 
 
 def stream_journey_upsert(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Keep milestones, day gaps and class flags current as claims arrive, however late."""
     return _backfill(LiveJourneys, spark, data_dir, study, target)
 
 
 def stream_weekly_claim_status(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Keep each product's weekly rejected, reversed and paid claims current as claims arrive."""
     return _backfill(WeeklyClaimStatus, spark, data_dir, study, target)
 
 
 def stream_open_rejections(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Keep a worklist of the patients who were rejected for a product and are not yet approved."""
     return _backfill(OpenRejections, spark, data_dir, study, target)
 
 
 def stream_first_fill_corrections(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, target: str | None = None
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
     """Keep first fills right while restatements and withdrawals arrive, falling back to the next paid claim."""
     inputs = Inputs(spark, data_dir)

@@ -156,9 +156,9 @@ def test_clean_up_drops_only_what_it_is_asked_to(spark, tmp_path):
     for table in ("first_fill", "new_to_class_fill", "patient_journey", TRACKER_TABLE, "analyst_notes"):
         warehouse.write(table, spark.range(1))
     assert clean_up(warehouse) == clean_up(warehouse) == []
-    assert {path.name for path in tmp_path.iterdir()} == {"patient_journey", TRACKER_TABLE, "analyst_notes"}
+    assert {path.name for path in tmp_path.iterdir()} == {"_tables", "patient_journey", TRACKER_TABLE, "analyst_notes"}
     assert clean_up(warehouse, journey=True, tracker=True) == []
-    assert {path.name for path in tmp_path.iterdir()} == {"analyst_notes"}
+    assert {path.name for path in tmp_path.iterdir()} == {"_tables", "analyst_notes"}
 
 
 def test_clean_up_leaves_and_reports_folders_that_the_catalog_does_not_own(spark, earlier_target):

@@ -30,7 +30,7 @@ def test_deliveries_build_on_each_other(spark, data_dir, tmp_path):
     for number, patient in enumerate([5, 6]):
         delivery = tmp_path / f"delivery_{number}.parquet"
         write_table(delivery, "claim_updates", [update(number, "U", claim(1, patient, "2023-01-01"))])
-        main(["deliver", "--data", data_dir, "--updates", str(delivery), "--target", target])
+        main(["deliver", "--data", data_dir, "--claim-updates", str(delivery), "--target", target])
         assert rows_of(MaintainedJourney(spark, target, DEFAULT_STUDY).table.read(), "patient_id") == [(patient,)]
 
 
@@ -47,6 +47,13 @@ def test_query_writes_its_result_and_refuses_options_it_would_ignore(spark, data
         main(["query", "approx_heavy_keys", "--data", data_dir, "--basket", "VUNTORIX"])
 
 
+def test_inputs_may_come_from_the_catalog(spark, data_dir, capsys):
+    for table in ("rx_claims", "products"):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").createOrReplaceTempView(f"listed_{table}")
+    main(["query", "stream_weekly_claim_status", "--claims", "listed_rx_claims", "--products", "listed_products"])
+    assert "QUORVEX|2022-12-26" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_and_in_the_readme(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimtrail import Inputs, patient_journey
+from claimtrail import Inputs, Warehouse, patient_journey
 from claimtrail.catalogue import all_queries
 from claimtrail.operators.components import connected_components
 from claimtrail.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
@@ -106,6 +106,12 @@ def test_the_journey_scans_the_fact_twice_and_shuffles_claims_twice(spark, sampl
     assert not re.search("payer_msg|SortMergeJoin|NestedLoop|Cartesian|Python", plan)
 
 
+def test_claims_bucketed_by_patient_are_not_shuffled_at_all(spark, sample_data, plan_of):
+    claims = Warehouse.at(spark, None).write("claims", Inputs(spark, sample_data).claims, cluster_by=["patient_id"])
+    plan = plan_of(patient_journey(Inputs(spark, sample_data, rx_claims=claims), DEFAULT_STUDY))
+    assert "Exchange hashpartitioning(patient_id" not in plan
+
+
 def test_a_report_reads_and_shuffles_only_the_columns_it_uses(spark, sample_data, plan_of):
     plan = plan_of(all_queries()["journey_funnel"](spark, sample_data))
     assert plan.count("rx_claims.parquet") == 1

@@ -34,6 +34,17 @@ def test_a_table_is_replaced_only_on_request(spark):
     assert warehouse.drop("numbers")
 
 
+def test_tables_that_something_else_wrote_are_never_replaced_or_dropped(spark):
+    warehouse = Warehouse.at(spark, None)
+    spark.range(3).write.parquet(warehouse.path("a_folder"))
+    spark.range(3).write.saveAsTable(f"{warehouse.database}.a_table")
+    for name in ("a_folder", "a_table"):
+        with pytest.raises(TableExistsError, match="something else wrote"):
+            warehouse.write(name, spark.range(1), overwrite=True)
+        assert not warehouse.drop(name)
+        assert warehouse.read(name).count() == 3
+
+
 def test_names_cannot_lead_out_of_the_warehouse(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path)).write("../elsewhere", spark.range(1), overwrite=True)
