@@ -7,53 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.session import shuffle_partitions
+
 BROADCAST_SETTING = "spark.claimtrail.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # How much larger than its compressed files a table is taken to be in memory.
 _EXPANSION = 16
 _BYTES_PER_VALUE = 16
-_SALTS = 8
+_MIN_SALTS, _MAX_SALTS = 8, 1024
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of everything that `table` reads; no credit is given for pruned columns or filters."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(leaves.apply(position).stats().sizeInBytes() for position in range(leaves.size()))
 
 
-def _estimated_bytes(side: DataFrame) -> int:
-    """A generous size, from everything that `side` reads; no credit is given for pruned columns or filters."""
-    plan = side._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    read = sum(leaves.apply(position).stats().sizeInBytes() for position in range(leaves.size()))
-    return max(read, plan.stats().sizeInBytes()) * _EXPANSION
+def _broadcast_limit(side: DataFrame) -> int:
+    return int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _measured_bytes(side: DataFrame) -> int:
+def checked_size(side: DataFrame) -> int:
+    """The bytes that `side` takes in memory. They are counted, unless it is far below the broadcast limit."""
+    planned = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    generous = max(planned, _stored_bytes(side)) * _EXPANSION
+    if generous <= _broadcast_limit(side):
+        return generous
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * (len(side.columns) + 1)).cast("long"))
     return side.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def fits_broadcast(side: DataFrame) -> bool:
-    """Whether `side` is within the broadcast limit. It is measured unless its files are far smaller."""
-    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return _estimated_bytes(side) <= limit or _measured_bytes(side) <= limit
-
-
-def salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join in which `side` is repeated under a few salts and each partition of `rows` takes one.
+def salted_join(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", salts: int = _MIN_SALTS
+) -> DataFrame:
+    """A shuffle join in which `side` is repeated under each salt and each partition of `rows` takes one salt.
 
-    A hot key of `rows` is thus spread over several tasks, even if its rows are identical. As no other operator
+    A hot key of `rows` is thus spread over many tasks, even if its rows are identical. As no other operator
     shares the salted partitioning, adaptive execution is free to split it further. The salt does not depend on
     the order of rows, so a task that is run again sends each row to the same place.
     """
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    salted_side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted_rows.join(salted_side, [*on, "_salt"], how).drop("_salt")
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The hint keeps a low size estimate from turning this into an unchecked broadcast.
+    return salted_rows.join(salted_side.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `side`, as an `inner`, `left`, `left_semi` or `left_anti` join.
 
-    A side that passes the size check is broadcast, so `rows` do not move; a larger one is joined with salts.
-    The check may evaluate `side`, so pass a stored table or something cheap to derive from one.
+    A side that passes the size check is broadcast, so `rows` do not move. A larger one is joined with as many
+    salts as keep all its repeats together smaller than `rows`. The check may evaluate `side`, so pass a stored
+    table or something cheap to derive from one.
     """
-    if fits_broadcast(side):
+    size = checked_size(side)
+    if size <= _broadcast_limit(side):
         return rows.join(F.broadcast(side), list(on), how)
-    return salted_join(rows, side, on, how)
+    affordable = 0 if rows.isStreaming else _stored_bytes(rows) // max(size, 1)
+    salts = max(_MIN_SALTS, min(affordable, shuffle_partitions(side.sparkSession), _MAX_SALTS))
+    return salted_join(rows, side, on, how, salts)

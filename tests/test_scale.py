@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimtrail import Inputs, Warehouse, patient_journey
 from claimtrail.catalogue import all_queries
 from claimtrail.operators.components import connected_components
-from claimtrail.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
+from claimtrail.operators.joins import BROADCAST_SETTING, checked_size, lookup_join
 from claimtrail.operators.repeats import repeat_rows
 from claimtrail.operators.sequencing import with_next_value, with_row_number
 from claimtrail.study import DEFAULT_STUDY
@@ -51,8 +51,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts,
 def test_a_side_is_measured_when_its_estimate_is_not_clearly_small(spark):
     spark.conf.set(BROADCAST_SETTING, 100_000)
     try:
-        assert fits_broadcast(spark.range(10**6).where("id < 10"))
-        assert not fits_broadcast(spark.range(1000).selectExpr("repeat(string(id), 500)"))
+        assert checked_size(spark.range(10**6).where("id < 10")) < 1000
+        assert checked_size(spark.range(1000).selectExpr("repeat(string(id), 500)")) > 1_000_000
     finally:
         spark.conf.unset(BROADCAST_SETTING)
 
