@@ -46,7 +46,8 @@ class StoredFact:
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery and quarantine its unusable updates. Applying it again changes nothing.
 
-        Only the delivery is written, not the fact. Deliveries must be merged in the order they were issued.
+        Only the delivery is written, until enough of them have piled up for a compaction to rewrite the fact.
+        Deliveries must be merged in the order they were issued.
         """
         self.quarantine.upsert(unusable_updates(updates).distinct())
         changes = latest_updates(updates).withColumn(DELETED, F.col("change_cd") == WITHDRAW)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.basket import basket_claims
@@ -11,7 +13,7 @@ from claimtrail.operators.updates import CLAIM_ID, added_claims, displaced_claim
 from claimtrail.session import cached
 from claimtrail.sources.versioned import VersionedTable
 from claimtrail.streaming.monitors import BasketMonitor
-from claimtrail.study import FILL, JOURNEY_KEY, Study
+from claimtrail.study import FILL, JOURNEY_KEY
 
 
 def _first_fills(paid: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ class FirstFillCorrections(BasketMonitor):
     late only makes the newer one apply again. Version 0 of both tables is the seed and batch n makes version n + 1.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, study: Study) -> None:
-        super().__init__(spark, folder, products, study)
-        self.paid = VersionedTable(spark, f"{folder}/paid_claims", [CLAIM_ID])
+    @cached_property
+    def paid(self) -> VersionedTable:
+        """The basket's distinct paid claims, by claim id."""
+        return VersionedTable(self.spark, f"{self.folder}/paid_claims", [CLAIM_ID], self.table.compact_after)
 
     def seed(self, claims: DataFrame) -> None:
         """Start from the fact `claims`. Call it before the first batch; later calls do nothing."""

@@ -1,7 +1,7 @@
 """Live tables over arriving claims: journeys, weekly claim counts and open rejections.
 
-Each is a streaming aggregate whose changed groups are upserted, so a batch costs what it brings, not what the
-table holds. All the aggregates are indifferent to order, which makes the result independent of the batching.
+Each is a streaming aggregate whose changed groups are upserted, so between compactions a batch costs what it
+brings, not what the table holds. The aggregates are indifferent to order, so the batching cannot change the result.
 """
 
 from __future__ import annotations
@@ -37,16 +37,21 @@ def drop_copies(stream: DataFrame) -> DataFrame:
 
 
 class BasketMonitor(StreamJob):
-    """A streaming job that keeps one table about a study's basket in `<folder>/table`."""
+    """A streaming job that keeps one table about a study's basket in `<folder>/table`.
+
+    The table is rewritten every `compact_after` batches. Raise that if it is large and seldom read.
+    """
 
     key: Sequence[str] = JOURNEY_KEY
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, study: Study) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, products: DataFrame, study: Study, compact_after: int = 24
+    ) -> None:
         super().__init__(spark, folder)
         pin_settings(spark, folder, study.to_json(job=type(self).__name__))
         self.products = products
         self.study = study
-        self.table = VersionedTable(spark, f"{folder}/table", self.key)
+        self.table = VersionedTable(spark, f"{folder}/table", self.key, compact_after)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_version(batch_id):

@@ -26,11 +26,11 @@ class Feed:
         self.table = "claim_updates" if job_type is FirstFillCorrections else "rx_claims"
         self.files = 0
 
-    def job(self):
+    def job(self, **options):
         spark, target = self.inputs.spark, str(self.folder / "job")
         if self.job_type is ClaimsLanding:
             return ClaimsLanding(spark, target)
-        job = self.job_type(spark, target, self.inputs.products, DEFAULT_STUDY)
+        job = self.job_type(spark, target, self.inputs.products, DEFAULT_STUDY, **options)
         if self.job_type is FirstFillCorrections:
             job.seed(self.inputs.claims)
         return job
@@ -64,7 +64,7 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_da
     rows = pq.read_table(f"{awkward_data}/{feed.table}.parquet").to_pylist()
     for start in range(3):
         feed.add_file(rows[start::3])
-    failing = feed.job()
+    failing = feed.job(compact_after=1)
     apply_batch = failing.apply_batch
 
     def store_then_fail(batch, batch_id):
