@@ -1,80 +1,65 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, with the least hash. The graph shrinks by a
-constant factor on average whatever its shape, so even a long chain needs only logarithmically many passes.
-Each pass is an aggregate and two joins over what is left; a hub never has its neighbours gathered anywhere.
+In each pass every node merges into the neighbour, or itself, that comes first in some order, until no edge is left.
+The first pass orders nodes by id, which settles cliques at once. Later ones order them by a fresh hash, so the
+graph shrinks by a constant factor on average whatever its shape, and even a long chain needs only logarithmically
+many passes. Each pass is an aggregate and two joins; a hub never has its neighbours gathered anywhere.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    """The edges without loops, directions and repeats."""
-    links = edges.where(F.col("a") != F.col("b"))
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _merge_targets(edges: DataFrame, number: int) -> DataFrame:
+    """For each `node` with an edge, the node that it merges `into` in the pass of this number."""
 
+    def place(end: str) -> Column:
+        return F.xxhash64(end, F.lit(number)) if number else F.col(end)
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node` with an edge, the node that it merges `into`."""
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
     )
-    ends = edges.select(F.inline(both_ways))
-    own_hash, other_hash = (F.xxhash64(end, F.lit(seed)) for end in ("node", "other"))
-    choice = F.when(own_hash <= other_hash, F.col("node")).otherwise(F.col("other"))
-    targets = ends.groupBy("node").agg(F.min_by(choice, F.least(own_hash, other_hash)).alias("into"))
-    return checkpointed(targets, "merges")
+    choice = F.when(place("node") <= place("other"), F.col("node")).otherwise(F.col("other"))
+    first = F.min_by(choice, F.least(place("node"), place("other")))
+    return checkpointed(edges.select(F.inline(both_ways)).groupBy("node").agg(first.alias("into")), "merges")
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by what they merged into, if anything."""
+def relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by what they merged into, if anything. `merges` has those two columns."""
     joined = lookup_join(rows, merges.toDF(column, "_to"), [column], "left")
     return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
 
 
-def _final_merges(edges: DataFrame) -> DataFrame:
-    """Merge each component of a graph that is known to be small into one node, by union-find in one task."""
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges between the merged nodes, without loops, directions and repeats."""
+    links = relabel(relabel(edges, "a", merges), "b", merges).where("a != b")
+    return checkpointed(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
 
-    def merge(links: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of an undirected graph, given as two columns of node ids. `edges` is read twice.
 
-        for a, b in zip(links["a"], links["b"]):
-            parent[root(a)] = root(b)
-        return pd.DataFrame({"node": list(parent), "into": list(map(root, parent))})
-
-    return checkpointed(edges.groupBy().applyInPandas(merge, edges.toDF("node", "into").schema), "merges")
-
-
-def connected_components(edges: DataFrame, finish_at: int = 100_000) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two columns of node ids.
-
-    Returns `node` and `component` for every node linked to another. A label is the id of some member.
-    Contraction stops once it has left at most `finish_at` edges: shrinking those to nothing would take twenty
-    more passes of almost empty jobs.
+    Returns `node` and `component`, the least id of its component, for every node linked to another.
     """
-    edges = _simple_graph(edges.toDF("a", "b"))
-    passes = []
-    while not passes or edges.count() > finish_at:
-        merges = _merge_targets(edges, seed=len(passes))
-        passes.append(merges)
-        edges = checkpointed(_simple_graph(_relabel(_relabel(edges, "a", merges), "b", merges)), "edges")
-
-    # Composing from the last, smallest pass backwards touches the full node list only once.
-    labels = _final_merges(edges)
-    for merges in reversed(passes[1:]):
-        labels = checkpointed(_relabel(merges, "into", labels), "labels")
-    return _relabel(passes[0], "into", labels).withColumnRenamed("into", "component")
+    edges = edges.toDF("a", "b").where("a != b")
+    first = _merge_targets(edges, 0)
+    edges, later = _contract(edges, first), []
+    while not edges.isEmpty():
+        later.append(_merge_targets(edges, len(later) + 1))
+        edges = _contract(edges, later[-1])
+
+    if later:
+        # Composing from the last, smallest pass backwards touches the full node list only once.
+        labels = later.pop()
+        while later:
+            labels = checkpointed(relabel(later.pop(), "into", labels), "labels")
+        # A component's least node outlives the first pass, so it is among these.
+        least = labels.groupBy("into").agg(F.min("node"))
+        first = relabel(first, "into", checkpointed(relabel(labels, "into", least), "labels"))
+    return first.withColumnRenamed("into", "component")

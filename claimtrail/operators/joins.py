@@ -34,7 +34,7 @@ def checked_size(side: DataFrame) -> int:
     generous = max(planned, _stored_bytes(side)) * _EXPANSION
     if generous <= _broadcast_limit(side):
         return generous
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind == "string"]
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind in ("string", "binary")]
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * (len(side.columns) + 1)).cast("long"))
     return side.agg(F.sum(row_bytes)).first()[0] or 0
 
@@ -67,3 +67,9 @@ def lookup_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str =
     affordable = 0 if rows.isStreaming else _stored_bytes(rows) // max(size, 1)
     salts = max(_MIN_SALTS, min(affordable, shuffle_partitions(side.sparkSession), _MAX_SALTS))
     return salted_join(rows, side, on, how, salts)
+
+
+def keyed_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """As `lookup_join`, for `rows` that hold each key only a few times, so that a large side needs no salts."""
+    small = checked_size(side) <= _broadcast_limit(side)
+    return rows.join(F.broadcast(side) if small else side.hint("merge"), list(on), how)

@@ -7,13 +7,11 @@ changes who was first, so state is kept for good, on disk in RocksDB.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimtrail.session import SHUFFLE_SETTING, shuffle_partitions
+from claimtrail.session import SHUFFLE_SETTING, default_settings, shuffle_partitions
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,19 +21,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the user has not made."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job that folds a stream into tables under `folder`.
 
@@ -68,7 +53,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _default_settings(self.spark, {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(self.spark))}):
+        with default_settings(self.spark, {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(self.spark))}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

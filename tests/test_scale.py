@@ -79,8 +79,7 @@ def test_a_much_repeated_row_is_emitted_by_several_tasks(spark):
     assert largest_partition(repeated) < 250
 
 
-@pytest.mark.parametrize("finish_at", [0, 150])
-def test_components_equal_a_search_on_chains_hubs_and_random_links(spark, finish_at):
+def test_components_equal_a_search_on_chains_hubs_and_random_links(spark):
     rng = random.Random(1)
     edges = [(node, node + 1) for node in range(60)] + [(1000, leaf) for leaf in range(1001, 1400)]
     edges += [(rng.randrange(-300, 0), rng.randrange(-300, 0)) for _ in range(170)] + [(7, 7), (5000, 5000), (1, 0)]
@@ -90,10 +89,10 @@ def test_components_equal_a_search_on_chains_hubs_and_random_links(spark, finish
         groups.update(dict.fromkeys(merged, merged))
 
     found = {}
-    for node, label in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), finish_at)):
+    for node, label in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))):
         found.setdefault(label, set()).add(node)
     assert {frozenset(group) for group in found.values()} == {frozenset(g) for g in groups.values() if len(g) > 1}
-    assert all(label in group for label, group in found.items())
+    assert all(label == min(group) for label, group in found.items())
 
 
 def test_the_journey_scans_the_fact_twice_and_shuffles_claims_twice(spark, sample_data, plan_of):
