@@ -93,7 +93,7 @@ class SuffixArray:
         """
         above = np.empty_like(self.order)
         above[self.order] = np.roll(self.order, 1)
-        match_ends = np.zeros_like(self.order)
+        match_ends = np.arange(len(self.order))
         starts = np.flatnonzero(np.roll(self._text, 1) != self._text[above - 1])
         here, there = starts, above[starts]
         places = 1 << (self._bits * np.arange(self._width))
