@@ -33,46 +33,30 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence of integers from 0, as one bit vector for each bit of a symbol, the highest first.
+    """A sequence of integers from 0, as one bit vector for each bit of a symbol.
 
-    A level holds its nodes side by side, so going down one is a rank and the offset of the child node. Below the
-    last level the symbols stand in sorted order.
+    With words as symbols, pointers to the nodes would outweigh the bits. So each level holds all left children and
+    then all right ones (the matrix layout of Claude, Navarro and Ordóñez, 2015), and going down is a single rank.
+    The lowest bit is on top, so below the last level the symbols stand in sorted order.
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self._depth = max(int(symbols.max()).bit_length(), 1)
-        self._levels: list[tuple[BitVector, np.ndarray]] = []
-        for shift in reversed(range(self._depth)):
-            children = symbols >> shift
-            sizes = np.bincount(children, minlength=1 << (self._depth - shift))
-            offsets = bounds_of(sizes)[:-1]
-            for bit in (0, 1):
-                offsets[bit::2] -= bounds_of(sizes[bit::2])[:-1]
-            level = BitVector(children & 1), offsets.astype(np.int32)
-            self._levels.append(level)
-            below = np.empty_like(symbols)
-            below[self._descend(level, np.arange(len(symbols)), children)] = symbols
-            symbols = below
-        self.nbytes = sum(bits.nbytes + offsets.nbytes for bits, offsets in self._levels)
-
-    @staticmethod
-    def _descend(level: tuple[BitVector, np.ndarray], positions: np.ndarray, children: np.ndarray) -> np.ndarray:
-        bits, offsets = level
-        ones = bits.rank(positions)
-        return offsets[children] + np.where(children & 1, ones, positions - ones)
-
-    def sorted_rank(self, positions: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols anywhere, plus that of equal ones before the position."""
-        for shift, level in zip(reversed(range(self._depth)), self._levels):
-            positions = self._descend(level, positions, symbols >> shift)
-        return positions
+        self._levels: list[tuple[BitVector, int]] = []
+        for shift in range(max(int(symbols.max()).bit_length(), 1)):
+            goes_right = (symbols >> shift & 1).astype(bool)
+            self._levels.append((BitVector(goes_right), len(symbols) - np.count_nonzero(goes_right)))
+            symbols = np.concatenate([symbols[~goes_right], symbols[goes_right]])
+        self.nbytes = sum(bits.nbytes for bits, _ in self._levels)
+
+    def sorted_rank(self, positions: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
+        """The number of smaller symbols anywhere, plus that of equal ones before the position.
 
-    def sorted_position(self, positions: np.ndarray) -> np.ndarray:
-        """Where the symbol at each position goes in a stable sort."""
-        children = np.zeros_like(positions)
-        for level in self._levels:
-            children = children << 1 | level[0][positions]
-            positions = self._descend(level, positions, children)
+        `symbols` are by default those that stand at the positions.
+        """
+        for shift, (bits, left_size) in enumerate(self._levels):
+            goes_right, ones = bits[positions] if symbols is None else symbols >> shift & 1, bits.rank(positions)
+            left = positions - ones
+            positions = left + goes_right * (left_size + ones - left)
         return positions
 
 
@@ -133,7 +117,7 @@ class FMIndex:
         while len(rows):
             known = self._sampled[rows] == 1
             starts[waiting[known]] = self._samples[self._sampled.rank(rows[known])] + steps
-            waiting, rows, steps = waiting[~known], self._transform.sorted_position(rows[~known]), steps + 1
+            waiting, rows, steps = waiting[~known], self._transform.sorted_rank(rows[~known]), steps + 1
         return starts
 
 
