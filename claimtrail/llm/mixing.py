@@ -171,10 +171,11 @@ class Mix:
     def _with_texts(self, parts: Column) -> DataFrame:
         """One row for each document in the mix, so that a long text is split once and not once for each span."""
         used = self.spans.groupBy(*_DOCUMENT).agg(parts, F.sum("length").alias("taken"))
-        used = used.join(self.sizes.select(*_DOCUMENT, "size", "copies").hint("merge"), _DOCUMENT)
+        used = used.join(self.sizes.select(*_DOCUMENT, "size").hint("merge"), _DOCUMENT)
         texts = _identified(self.docs, "text", whole_row(self.docs, "text"))
-        rows = texts.join(used.hint("merge"), _DOCUMENT)
-        return rows if self.sizes.where("copies > 1").isEmpty() else rows.dropDuplicates(_DOCUMENT)
+        if not self.sizes.where("copies > 1").isEmpty():
+            texts = texts.groupBy(*_DOCUMENT).agg(F.first("text").alias("text"), F.first("row").alias("row"))
+        return texts.join(used.hint("merge"), _DOCUMENT)
 
 
 def mix_sources(

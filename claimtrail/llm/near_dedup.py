@@ -71,7 +71,9 @@ class NearDuplicates:
         kept = self._classified(docs).where("doc_id = class_id").select("doc_id", "digest", "rows")
         kept = checkpointed(kept, "kept")
         rows = keyed_join(_texts(docs).drop("text"), kept, ["doc_id", "digest"], "left_semi")
-        return (rows if kept.where("rows > 1").isEmpty() else rows.dropDuplicates(["doc_id"])).select("row.*")
+        if not kept.where("rows > 1").isEmpty():
+            rows = rows.groupBy("doc_id").agg(F.first("row").alias("row"))
+        return rows.select("row.*")
 
     @property
     def _max_drift(self) -> float:
