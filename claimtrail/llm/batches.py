@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from claimtrail.llm.ragged import group_starts
 
 Batches = Iterable[pa.RecordBatch]
+Kernel = Callable[[Batches], Iterable[Sequence]]
 
 # Kernels need some tens of bytes of memory for each byte of text, and are fastest while that fits in the cache.
 SLICE_BYTES = 2**20
@@ -30,7 +31,7 @@ def _make_importable(spark: SparkSession) -> None:
     settings["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
 
 
-def map_batches(rows: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str | StructType) -> DataFrame:
+def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> DataFrame:
     """Apply `kernel` to the batches of each partition. It yields lists of columns, in the order of `schema`."""
     _make_importable(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -48,6 +48,7 @@ _FURNITURE_WORDS = frozenset(
 # A class with one of these words, such as `has-sidebar`, says something about an element rather than what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)""",
     re.DOTALL,
@@ -154,7 +155,7 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).replace("﻿", "").split()):
+            if text := " ".join("".join(self._pieces).replace(_BYTE_ORDER_MARK, "").split()):
                 self.blocks.append(Block(self._stack[-1].box, text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 

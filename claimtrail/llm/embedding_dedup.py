@@ -41,7 +41,9 @@ def _hashed(distinct: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     return map_batches(distinct, add_keys, distinct.withColumn("keys", F.lit(None).cast("array<int>")).schema)
 
 
-def _new_links(units: np.ndarray, keys: np.ndarray, ids: np.ndarray, hosts: np.ndarray, guests: np.ndarray, cosine: float):
+def _new_links(
+    units: np.ndarray, keys: np.ndarray, ids: np.ndarray, hosts: np.ndarray, guests: np.ndarray, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The linked pairs of a tile that meet here for the first time. `keys` end with those of the tile's table."""
     host, guest = np.nonzero((units[hosts] @ units[guests].T >= cosine) & (ids[hosts, None] != ids[guests]))
     host, guest = hosts[host], guests[guest]
@@ -112,9 +114,9 @@ def link_near_vectors(
     )
     hashed = checkpointed(_hashed(distinct, index), "hashed")
     members = hashed.select("*", F.posexplode("keys").alias("position", "key"))
-    members = members.withColumns({"table": div("position", index.probes), "asks": F.col("position") % index.probes == 0})
-    bucket = F.xxhash64("group", "table", "key").alias("bucket")
-    tiles = in_tiles(members.select(bucket, "table", "asks", "vec_id", "copies", "embedding", "keys"), "vec_id", tile_side)
+    table, at_home = div("position", index.probes), F.col("position") % index.probes == 0
+    places = [F.xxhash64("group", table, "key").alias("bucket"), table.alias("table"), at_home.alias("asks")]
+    tiles = in_tiles(members.select(*places, "vec_id", "copies", "embedding", "keys"), "vec_id", tile_side)
     kernel, schema = partial(_link_tiles, index=index, cosine=cosine), "vec_id long, gained long, root long"
     links = checkpointed(map_groups(tiles, ["bucket", "tile"], kernel, schema, min_rows=tile_side), "links")
 

@@ -29,7 +29,8 @@ _CHARACTERS = {
     STOP: b".!?",
     PAUSE: b",;:'\"()-",
 }
-_KINDS = np.array([next((k for k, held in _CHARACTERS.items() if byte in held), SYMBOL) for byte in range(256)], np.uint8)
+_KIND_OF = {byte: kind for kind, characters in _CHARACTERS.items() for byte in characters}
+_KINDS = np.array([_KIND_OF.get(byte, SYMBOL) for byte in range(256)], np.uint8)
 
 
 class Features(NamedTuple):
@@ -82,15 +83,15 @@ class WordProfile:
         return np.bincount(self.text, flags, len(self.counts)) / np.maximum(self.counts, 1)
 
     def features(self, bits: int) -> Features:
-        """The roots of the shares of each word, of its shape, and of how it repeats, hashed into `2 ** bits` columns."""
+        """The roots of the shares of words, word shapes and kinds of repetition, hashed into `2 ** bits` columns."""
         shapes = self.kinds.astype(np.uint64) << 16 | self.last_kind.astype(np.uint64) << 8
         shapes |= np.minimum(self.sizes // 2, 8).astype(np.uint64)
         repeats = (self.stutters + 2 * self.old_word + 4 * self.old_phrase).astype(np.uint64)
         columns = scramble(np.stack([self.hashes, shapes, repeats]) + GOLDEN) >> (64 - bits)
         cells = np.sort(self.text << bits | columns.view(np.int64), axis=None)
         firsts = group_starts(cells)
-        rows = cells[firsts] >> bits
-        return Features(rows, cells[firsts] & (2**bits - 1), np.sqrt(np.diff(firsts, append=len(cells)) / self.counts[rows]))
+        rows, counts = cells[firsts] >> bits, np.diff(firsts, append=len(cells))
+        return Features(rows, cells[firsts] & (2**bits - 1), np.sqrt(counts / self.counts[rows]))
 
 
 class Labeller(NamedTuple):

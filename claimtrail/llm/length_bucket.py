@@ -33,7 +33,9 @@ class LengthBucket:
         order = np.argsort(-lengths)
         self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, coordinates_from: float) -> Found:
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, coordinates_from: float
+    ) -> Found:
         """Query ids, vector ids and scores: each query's best `k` other vectors, of those that reach its floor."""
         query_lengths = np.linalg.norm(queries, axis=1)
         floors = floors - np.abs(floors) * SLACK

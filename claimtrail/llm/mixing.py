@@ -92,7 +92,8 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     # Draws are listed in two steps, so that those of a large source are spread over many tasks.
     firsts = sources.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("draws") - 1, F.lit(_DRAWS_PER_ROW))))
     firsts = firsts.repartition(shuffle_partitions(sources.sparkSession), "stream", "first")
-    drawn = firsts.withColumn("draw", F.explode(F.sequence("first", F.least(F.col("first") + _DRAWS_PER_ROW, "draws") - 1)))
+    last = F.least(F.col("first") + _DRAWS_PER_ROW, "draws") - 1
+    drawn = firsts.withColumn("draw", F.explode(F.sequence("first", last)))
     shard = F.pmod(F.xxhash64("stream", "draw", F.lit(seed)), shards).alias("shard")
     counts = drawn.groupBy("stream", "source_size", "target", shard).count()
 
@@ -141,10 +142,10 @@ class Mix:
         """For each document its `size`, its `source` with `source_size` and `target`, and the words `taken`."""
         taken = self.spans.groupBy(*_DOCUMENT).agg(F.sum("length").alias("taken"))
         documents = lookup_join(self.sizes.join(taken, _DOCUMENT, "left"), self.sources.drop("source"), ["stream"])
-        return documents.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
+        return documents.select("doc_id", "size", "source_size", "target", "taken", "source").fillna(0, ["taken"])
 
     def documents(self) -> DataFrame:
-        """The mix in the columns of the input: a row for each document and epoch, with just the words that are taken."""
+        """The mix in the columns of the input: a row for each document and epoch, with just the words taken."""
         parts = F.sort_array(F.collect_list(F.struct("start", "length", "epoch"))).alias("parts")
         rows = self._with_texts(parts).withColumn("epochs", F.array_distinct("parts.epoch"))
 
@@ -164,7 +165,8 @@ class Mix:
         """The `text` and `source` of each `slot` of each `shard`. A line feed parts the documents of a block."""
         parts = F.collect_list(F.struct("shard", "slot", "source", "offset", "start", "length")).alias("parts")
         rows = self._with_texts(parts).select("parts", F.explode(F.array(_spaced_words())).alias("words"))
-        spans = rows.select(F.inline(F.transform("parts", lambda part: part.withField("text", _excerpt("words", part)))))
+        with_text = F.transform("parts", lambda part: part.withField("text", _excerpt("words", part)))
+        spans = rows.select(F.inline(with_text))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
         return spans.groupBy("shard", "slot", "source").agg(F.array_join(in_order["text"], "\n").alias("text"))
 
@@ -213,7 +215,7 @@ def mix_sources(
     sources = checkpointed(_source_targets(sizes, weights, share, max_epochs), "targets")
 
     slots = _slots(sources, block_words, shard_blocks, seed)
-    spans = slots.join(_block_spans(sizes, block_words, seed).hint("merge"), ["stream", "block"]).where("offset < words")
+    spans = slots.join(_block_spans(sizes, block_words, seed).hint("merge"), ["stream", "block"])
     length = F.least("length", F.col("words") - F.col("offset")).alias("length")
     spans = spans.select("shard", "slot", "source", "epoch", "block", "offset", *_DOCUMENT, "start", length)
-    return Mix(docs, sizes, sources, spans)
+    return Mix(docs, sizes, sources, spans.where("length > 0"))

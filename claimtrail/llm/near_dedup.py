@@ -87,9 +87,10 @@ class NearDuplicates:
             F.min("digest").alias("digest"), F.min_by("buckets", "digest").alias("buckets"), F.count("*").alias("rows")
         )
         sketches = checkpointed(sketches.withColumn("has_words", F.size("buckets") > 0), "sketches")
-        copied = sketches.where("has_words").groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-        copied = checkpointed(copied.where("n > 1").drop("n"), "copies")
-        sketches = lookup_join(sketches, copied, ["digest"], "left").withColumn("class_id", F.coalesce("original", "doc_id"))
+        original = F.when(F.count("*") > 1, F.min("doc_id")).alias("original")
+        copied = checkpointed(sketches.where("has_words").groupBy("digest").agg(original).dropna(), "copies")
+        sketches = lookup_join(sketches, copied, ["digest"], "left")
+        sketches = sketches.withColumn("class_id", F.coalesce("original", "doc_id"))
 
         members = sketches.where("doc_id = class_id").select(F.explode("buckets").alias("bucket"), "doc_id", "class_id")
         classified = sketches.select("doc_id", "digest", "rows", "class_id")
@@ -165,7 +166,8 @@ class NearDuplicates:
                 distinct = pa.concat_arrays([batch["text"], batch["hub_text"]]).dictionary_encode()
                 bags = shingle_bags(distinct.dictionary, self.shingle_words)
                 scores = [similarity(bags, *pair) for pair in distinct.indices.to_numpy().reshape(2, -1).T]
-                yield batch.select(["class_id", "hub_class"]).filter(np.array(scores) >= self.threshold - _ROUNDING).columns
+                alike = np.array(scores) >= self.threshold - _ROUNDING
+                yield [batch["class_id"].filter(alike), batch["hub_class"].filter(alike)]
 
         pairs = members.where("class_id != hub_class").select("doc_id", "class_id", "hub", "hub_class").distinct()
         # The hub's text is joined first: adaptive execution splits a busy hub, and the work is spread by member.

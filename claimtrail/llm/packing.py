@@ -112,7 +112,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, partition_pieces: int =
         certificates.append(placed.select(F.lit(attempt).alias("attempt"), "partition", "sequences", "lower_bound"))
 
         released, opens = F.expr("unfilled AND sequences > lower_bound"), F.col("offset") == 0
-        count, used, given_up = placed.agg(F.count_if(released), F.count_if(opens), F.count_if(released & opens)).first()
+        count, used, given_up = placed.agg(*map(F.count_if, (released, opens, released & opens))).first()
         if not count or used == sequences or partitions == 1 or attempt == exchanges:
             settled.append(placed)
             break

@@ -123,7 +123,8 @@ class RepeatSearch:
         lone = lone.select("owner", "anchor").repartition("owner")
         lone = lone.groupBy("owner").agg(F.collect_list("anchor").alias("lone"))
         informed = pieces.join(lone.hint("merge"), "owner", "left")
-        return checkpointed(map_batches(informed, list_shared, f"{_PLACE_SCHEMA}, anchor long, text binary"), "passages")
+        shared = map_batches(informed, list_shared, f"{_PLACE_SCHEMA}, anchor long, text binary")
+        return checkpointed(shared, "passages")
 
     def _sharded(self, passages: DataFrame) -> DataFrame:
         """Give the passages a `shard` key, and mark those of a crowded anchor as `salted`."""
@@ -176,7 +177,8 @@ class RepeatSearch:
             starts, ends = (field.to_numpy() + texts.bounds[text] for field in spans.flatten().flatten())
             text, starts, ends = merge_intervals(text, starts, ends)
             span_bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            removed = pa.StructArray.from_arrays([starts - texts.bounds[text], ends - texts.bounds[text]], ["start", "end"])
+            origins = texts.bounds[text]
+            removed = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
 
             low, high = texts.byte_spans(starts, ends)
             stretches = np.diff(np.column_stack([low, high]).ravel(), prepend=0, append=len(texts.data))

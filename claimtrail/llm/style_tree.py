@@ -62,7 +62,8 @@ def _observe(batches: Batches) -> Iterator[list]:
                 blocks_of[block.box.node].append(block)
             for box in page.boxes:
                 node, blocks = (host, box.node, box.parent and box.parent.node), blocks_of[box.node]
-                amounts = 1, bool(blocks), sum(len(block.text) for block in blocks), sum(block.linked for block in blocks)
+                chars, linked = sum(len(block.text) for block in blocks), sum(block.linked for block in blocks)
+                amounts = 1, bool(blocks), chars, linked
                 layout = (*node, box.style)
                 layouts[layout] = [*map(sum, zip(layouts[layout], amounts))]
                 phrases.update({(*node, name_hash(p)) for block in blocks for p in _PHRASE_END.split(block.text)})

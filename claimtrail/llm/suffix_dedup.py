@@ -30,5 +30,5 @@ def remove_repeated_bytes(
     """
     search = RepeatSearch(Bytes, suffix_array.first_occurrences, window, max(window // 5, 1), keep_first, crowd)
     kept = F.col("kept").cast("string")
-    repaired = F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))
+    repaired = F.replace(F.make_valid_utf8(kept), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
     return search.remove(docs, "n_bytes").withColumn("text", F.when(F.is_valid_utf8(kept), kept).otherwise(repaired))

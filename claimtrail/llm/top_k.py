@@ -45,7 +45,8 @@ def _search_tile(tile: pa.RecordBatch, k: int, coordinates_from: float, integral
     matrix = as_matrix(tile["embedding"], width, np.longdouble if wide else np.float64)
     if asks.all():
         return [ids[:0]]
-    *pairs, scores = LengthBucket(ids[~asks], matrix[~asks]).search(ids[asks], matrix[asks], floors[asks], k, coordinates_from)
+    bucket = LengthBucket(ids[~asks], matrix[~asks])
+    *pairs, scores = bucket.search(ids[asks], matrix[asks], floors[asks], k, coordinates_from)
     return [*pairs, scores.clip(-(2**63), 2**63 - 1).astype(np.int64) if integral else scores]
 
 
@@ -77,7 +78,8 @@ def top_inner_products(
     if min(k, bucket_vectors, block_queries) < 1 or coordinates_from <= 0:
         raise ValueError("k, the sizes and the threshold for coordinate pruning must be positive")
     vectors, queries = _with_lengths(vectors), _with_lengths(queries).drop("band")
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (vectors, queries))
+    components = [side.schema["embedding"].dataType.elementType for side in (vectors, queries)]
+    integral = all(isinstance(kind, IntegralType) for kind in components)
     blocks = max(math.ceil(queries.count() / block_queries), 1)
 
     longer = F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")

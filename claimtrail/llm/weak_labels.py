@@ -64,7 +64,9 @@ class LinearScorer(NamedTuple):
         return sigmoid(self.intercept + np.bincount(features.rows, terms, texts))
 
 
-def fit_scorer(features: Features, labels: np.ndarray, columns: int, prior: float, penalty: float = 0.1) -> LinearScorer:
+def fit_scorer(
+    features: Features, labels: np.ndarray, columns: int, prior: float, penalty: float = 0.1
+) -> LinearScorer:
     """Ridge logistic regression on probabilistic `labels`, by Newton steps that conjugate gradients solve.
 
     The intercept is held at the `prior` share of good texts, so that is the verdict on what was never seen.

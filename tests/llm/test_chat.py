@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from claimtrail.llm import queries
+from claimtrail.llm.__main__ import main
 from claimtrail.llm.chat import ChatTemplate, format_chats
 from tests.llm.corpus import frame, physical_plan, read_rows, with_clashing_columns
 from tests.support import rows_of
@@ -33,7 +34,8 @@ def whole_texts(chats):
 
 def test_the_query_renders_every_conversation_without_python(spark, sample_data):
     chats = queries.chat_formatting(spark, sample_data)
-    assert whole_texts(chats) == expected_chats(read_rows(sample_data, "conversations", "conv_id", "turn", "role", "text"))
+    turns = read_rows(sample_data, "conversations", "conv_id", "turn", "role", "text")
+    assert whole_texts(chats) == expected_chats(turns)
     assert "LeftAnti" in physical_plan(chats) and not re.search("Python|Arrow|Pandas", physical_plan(chats))
 
 
@@ -48,16 +50,23 @@ def test_snapshots_and_copies_collapse_but_branches_stay(spark):
 
 
 def test_learned_spans_are_what_the_assistant_says(spark):
-    rows = [(1, 0, "user", "héllo 😀"), (1, 1, "assistant", "hi"), (1, 2, "user", ""), (1, 3, "assistant", "x" * 10**6)]
+    rows = [(1, 0, "user", "héllo 😀"), (1, 1, "assistant", "hi"), (1, 2, "user", "")]
+    rows.append((1, 3, "assistant", "x" * 10**6))
     chat = format_chats(frame(spark, rows, LOG)).first()
     assert [chat.text[start:end] for start, end in chat.learned_spans] == ["hi<|im_end|>", "x" * 10**6 + "<|im_end|>"]
 
 
 def test_nulls_ties_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "assistant", None), (1, 0, "user", "q"), (1, 1, None, "who"), (None, 0, "a", "b")]
+    rows = [(1, None, "user", "last"), (1, 0, "assistant", None), (1, 0, "user", "q"), (1, 1, None, "who")]
+    rows.append((None, 0, "user", "no conversation"))
     chats = format_chats(with_clashing_columns(frame(spark, rows, LOG)), ChatTemplate("[", "]", "", ";"))
     assert rows_of(chats, "conv_id", "n_turns", "text") == [(1, 4, "[user]q;[assistant];[unknown]who;[user]last;")]
 
 
 def test_an_empty_log_gives_nothing(spark):
     assert format_chats(frame(spark, [], LOG)).isEmpty()
+
+
+def test_the_command_line_stores_a_query(spark, sample_data, tmp_path):
+    main(["chat_formatting", "--data", sample_data, "--output", str(tmp_path / "chats")])
+    assert spark.read.parquet(str(tmp_path / "chats")).first().text.startswith("<|im_start|>")

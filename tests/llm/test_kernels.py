@@ -143,8 +143,9 @@ def test_the_bound_sees_what_the_total_length_cannot():
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     tokenizer, rng = Tokenizer.from_file(default_tokenizer_file().replace("byte_bpe_50k", name)), random.Random(2)
-    pieces = [" ", " ", " ", "\n", "\t", "\xa0", "　", "\x85", "the", "'s", "'", "é", "漢", "42", "!", "<|endoftext|>"]
-    texts = [None, *("".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000))]
+    pieces = [*"   \n\n\t\xa0\u3000\x85'éíßà×Ж漢²!.,", "the", "A", "'s", "42", "<|endoftext|>"]
+    texts = [None, *("".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000))]
+    texts += [f"a{chr(point)}b {chr(point)}" for point in range(0x600)]
     encoder = Encoder(tokenizer.to_str())
     for batch in (texts[:1], texts[:1500], texts[1000:]):
         ids, bounds = encoder.encode(pa.array(batch, pa.string()))

@@ -67,7 +67,8 @@ def test_capped_sources_give_up_their_excess_and_reruns_agree(spark, uneven, mix
     assert_meets_targets(usage, uneven)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 3)
-    again = mix_sources(frame(session, uneven[::-1], SOURCED), cycling_weights([1, 2, 3]), block_words=16, shard_blocks=50)
+    reordered = frame(session, uneven[::-1], SOURCED)
+    again = mix_sources(reordered, cycling_weights([1, 2, 3]), block_words=16, shard_blocks=50)
     assert rows_of(again.usage()) == usage
 
 

@@ -70,11 +70,11 @@ def test_the_threshold_is_included_and_weights_count(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
-    rows = [(5, "same text"), (5, "same text"), (7, "same text"), (None, "no id"), (8, None), (9, "first"), (9, "other")]
+    rows = [(5, "same"), (5, "same"), (7, "same"), (None, "no id"), (8, None), (9, "first"), (9, "other")]
     docs = with_clashing_columns(frame(spark, rows))
     kept = NearDuplicates().drop(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text", "digest") == [(5, "same text", "digest"), (8, None, "digest"), (9, "first", "digest")]
+    assert rows_of(kept, "doc_id", "text", "rows") == [(5, "same", "rows"), (8, None, "rows"), (9, "first", "rows")]
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -69,7 +69,8 @@ def test_exchanges_save_sequences_and_bounds_hold(spark):
 
 
 def test_pieces_that_fit_nowhere_get_no_place(spark):
-    pieces = frame(spark, [(None, "a", 1), (0, "b", 1), (9, "c", 1), (8, "d", 1)], "length int, item string, offset int")
+    rows = [(None, "a", 1), (0, "b", 1), (9, "c", 1), (8, "d", 1)]
+    pieces = frame(spark, rows, "length int, item string, offset int")
     placed = pack_pieces(pieces, capacity=8).pieces
     assert rows_of(placed, "item", "offset") == [("a", None), ("b", None), ("c", None), ("d", 0)]
 

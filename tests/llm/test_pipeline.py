@@ -38,7 +38,8 @@ def results(spark, texts) -> dict:
 
 def test_all_stages_but_the_last_return_the_columns_of_their_input(results):
     assert all(rows.dtypes == results["input"].dtypes for rows in list(results.values())[:-1])
-    assert rows_of(results["source_mixing"].select("score", "kept", "`odd.name`").distinct()) == [("score", "kept", "odd.name")]
+    passed_through = results["source_mixing"].select("score", "kept", "`odd.name`").distinct()
+    assert rows_of(passed_through) == [("score", "kept", "odd.name")]
 
 
 def test_junk_and_then_copies_go(results):
@@ -64,7 +65,8 @@ def test_the_mix_follows_the_weights(results):
 
 def test_every_mixed_row_is_packed(results):
     packed, mixed = results["best_fit_packing"], rows_of(results["source_mixing"], "doc_id", "text")
-    assert Counter(rows_of(packed, "doc_id", "piece", "start", "length", "ids")) == Counter(expected_pieces(mixed, 1024))
+    pieces = rows_of(packed, "doc_id", "piece", "start", "length", "ids")
+    assert Counter(pieces) == Counter(expected_pieces(mixed, 1024))
     count_gapless_sequences(rows_of(packed, "sequence_id", "offset", "length"), 1024)
 
 

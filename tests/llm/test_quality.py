@@ -20,7 +20,8 @@ def test_the_query_agrees_with_the_labels(spark, sample_data):
 
 def test_a_classifier_from_a_bounded_sample_carries_over_to_other_documents(spark, sample_data, larger_data):
     classifier = QualityClassifier.fit(spark.read.parquet(f"{sample_data}/documents.parquet"), max_training_rows=500)
-    verdicts = dict(rows_of(classifier.classify(spark.read.parquet(f"{larger_data}/documents.parquet")), "doc_id", "kept"))
+    others = spark.read.parquet(f"{larger_data}/documents.parquet")
+    verdicts = dict(rows_of(classifier.classify(others), "doc_id", "kept"))
     assert share_kept(verdicts, larger_data, 1) >= 0.99 and share_kept(verdicts, larger_data, 0) <= 0.1
 
 

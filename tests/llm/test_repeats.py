@@ -41,10 +41,8 @@ def expected_bytes(rows, window, keep_first=False):
     texts = {key: (text or "").encode() for key, text in rows}
     marks = covered(texts, window, keep_first)
     runs = {key: sum(cut for cut, _ in itertools.groupby(marks[key])) for key in texts}
-    return [
-        (key, len(texts[key]), sum(marks[key]), runs[key], bytes(b for b, cut in zip(texts[key], marks[key]) if not cut))
-        for key in sorted(texts)
-    ]
+    kept = {key: bytes(byte for byte, cut in zip(texts[key], marks[key]) if not cut) for key in texts}
+    return [(key, len(texts[key]), sum(marks[key]), runs[key], kept[key]) for key in sorted(texts)]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +88,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     by_words = remove_repeated_words(docs, window=3)
     assert rows_of(by_words, "doc_id", "text") == [(1, "a b c d"), (1, "a b c d"), (2, "q "), (2, "w x y z")]
     by_bytes = remove_repeated_bytes(docs, window=5).select("doc_id", "text", "n_removed", "start", "`odd.name`")
-    assert rows_of(by_bytes) == [(*row, "start", "odd.name") for row in [(1, "", 7)] * 2 + [(2, "q ", 7), (2, "w x y z", 0)]]
+    expected = [(1, "", 7), (1, "", 7), (2, "q ", 7), (2, "w x y z", 0)]
+    assert rows_of(by_bytes) == [(*row, "start", "odd.name") for row in expected]
 
 
 def test_a_cut_through_a_character_leaves_valid_text(spark):

@@ -101,7 +101,8 @@ def test_either_pruning_alone_finds_every_score_above_the_floor(coordinates_from
 
 def test_search_with_huge_unusable_and_repeated_rows(spark):
     usable = [(1, [2**31 + 1, 1]), (2, [2**31 - 1, 2]), (3, [2**31 - 1, 3])]
-    rows = with_clashing_columns(frame(spark, [*usable, usable[1], (4, None), (5, [1, None]), (None, [1, 1])], INTEGERS))
+    odd = [usable[1], (4, None), (5, [1, None]), (None, [1, 1])]
+    rows = with_clashing_columns(frame(spark, usable + odd, INTEGERS))
     assert rows_of(top_inner_products(rows, rows)) == expected_top(usable, usable, 5)
     floats = frame(spark, [(1, [0.5, 1.0], 0), (2, [math.nan, 1.0], 0), (3, [0.5, 0.0], None)], LABELLED)
     assert rows_of(top_inner_products(floats, floats)) == [(1, 1, 3, 0.25), (3, 1, 1, 0.25)]
