@@ -52,43 +52,62 @@ def fills_lost_to_rejections(
 ) -> DataFrame:
     """For each product, the fills within `horizon_days` that its rejected patients fell short of their matches by.
 
-    Only attempts observed for the whole horizon count, and only sources that report every rejection and
-    reversal: in the others every visible patient fills. `lost_fills_low` and `lost_fills_high` bound a 95%
-    interval, `matched_on_plan` says how many rejected patients had controls in their own plan, and
-    `unadjusted_lost_fills` is what a comparison without matching would claim.
+    The effect is `measured` on the attempts that were observed for the whole horizon, in sources that report every
+    rejection and reversal: in the others every visible patient fills. It is then applied to all the product's
+    `rejected` journeys, the rest being `extrapolated`. A product with nothing to measure takes the effect over all
+    products. `lost_fills_low` and `lost_fills_high` bound a 95% interval, `matched_on_plan` says how many rejected
+    patients had controls in their own plan, and `unadjusted_lost_fills` is what no matching would claim.
     """
     rejected, filled = rejected_first(), F.col("days_rx_to_fill") <= horizon_days
+    observed = (F.col("first_rx_lifecycle_status") == FULL_LIFECYCLE) & (F.col("days_observed") >= horizon_days)
     cells = (
-        journey.where(F.col("first_rx_lifecycle_status") == FULL_LIFECYCLE)
-        .where(F.datediff(data_end, "first_rx_date") >= horizon_days)
-        .withColumn("attempt_year", F.year("first_rx_date"))
+        journey.withColumn("attempt_year", F.year("first_rx_date"))
+        .withColumn("days_observed", F.datediff(data_end, "first_rx_date"))
         .groupBy(*_TRAITS)
         .agg(
-            F.count_if(rejected).alias("rejected"),
-            F.count_if(rejected & filled).alias("rejected_fills"),
-            F.count_if(~rejected).alias("controls"),
-            F.count_if(~rejected & filled).alias("control_fills"),
+            F.count_if(rejected).alias("all_rejected"),
+            F.count_if(observed & rejected).alias("rejected"),
+            F.count_if(observed & rejected & filled).alias("rejected_fills"),
+            F.count_if(observed & ~rejected).alias("controls"),
+            F.count_if(observed & ~rejected & filled).alias("control_fills"),
         )
     )
-    patients, fills = F.sum("rejected"), F.sum("rejected_fills")
-    expected_fills = F.sum(F.col("rejected") * F.col("expected"))
-    fill_rate = F.try_divide(fills, patients)
-    control_rate = F.try_divide(F.sum("control_fills"), F.sum("controls"))
-    control_leverage = F.sum(F.col("controls") * F.col("weight") ** 2)
-    variance = patients * fill_rate * (1 - fill_rate) + control_leverage * control_rate * (1 - control_rate)
-    lost = expected_fills - fills
-    return (
-        _matched_cells(cells, min_controls)
-        .groupBy(PRODUCT)
-        .agg(
-            patients.alias("rejected"),
-            F.sum("controls").alias("controls"),
-            F.sum(F.when(F.col("depth") > 1, F.col("rejected")).otherwise(0)).alias("matched_on_plan"),
-            fill_rate.alias("rejected_fill_rate"),
-            F.try_divide(expected_fills, patients).alias("expected_fill_rate"),
-            lost.alias("lost_fills"),
-            (lost - _Z_95 * F.sqrt(variance)).alias("lost_fills_low"),
-            (lost + _Z_95 * F.sqrt(variance)).alias("lost_fills_high"),
-            (patients * control_rate - fills).alias("unadjusted_lost_fills"),
-        )
+
+    def among_matched(column: Column, min_depth: int = 1) -> Column:
+        return F.sum(F.when(F.col("depth") >= min_depth, column).otherwise(0))
+
+    products = _matched_cells(cells, min_controls).groupBy(PRODUCT)
+    products = products.agg(
+        F.sum("all_rejected").alias("rejected"),
+        among_matched(F.col("rejected")).alias("measured"),
+        among_matched(F.col("rejected"), min_depth=2).alias("matched_on_plan"),
+        among_matched(F.col("rejected_fills")).alias("fills"),
+        among_matched(F.col("rejected") * F.col("expected")).alias("expected_fills"),
+        F.sum("controls").alias("controls"),
+        F.sum("control_fills").alias("control_fills"),
+        F.sum(F.col("controls") * F.col("weight") ** 2).alias("control_leverage"),
+    )
+
+    def evidence(total: str) -> Column:
+        # The window runs over one row for each product of the basket.
+        return F.when(F.col("measured") > 0, F.col(total)).otherwise(F.sum(total).over(Window.partitionBy()))
+
+    patients, everyone = evidence("measured"), F.col("rejected")
+    fill_rate, expected_rate = (F.try_divide(evidence(total), patients) for total in ("fills", "expected_fills"))
+    control_rate = F.try_divide(evidence("control_fills"), evidence("controls"))
+    variance = patients * fill_rate * (1 - fill_rate) + evidence("control_leverage") * control_rate * (1 - control_rate)
+    lost, margin = everyone * (expected_rate - fill_rate), everyone * _Z_95 * F.try_divide(F.sqrt(variance), patients)
+    return products.select(
+        PRODUCT,
+        "rejected",
+        "measured",
+        (everyone - F.col("measured")).alias("extrapolated"),
+        "controls",
+        "matched_on_plan",
+        fill_rate.alias("rejected_fill_rate"),
+        expected_rate.alias("expected_fill_rate"),
+        lost.alias("lost_fills"),
+        (lost - margin).alias("lost_fills_low"),
+        (lost + margin).alias("lost_fills_high"),
+        (everyone * (control_rate - fill_rate)).alias("unadjusted_lost_fills"),
     )

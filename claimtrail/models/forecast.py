@@ -4,10 +4,14 @@ Recent months look too low because some of their claims have not been loaded yet
 claims reserving estimates, from how older months filled up, what part of each month is in. A straight line
 through each product's completed counts gives its forecast, which is split among plans by their recent shares:
 most plans have too few fills for a trend of their own.
+
+Every month takes part. Older ones weigh less, and so do the data's opening months, in which patients who were
+already on therapy all look new. A slope is shrunk towards zero by as much as it is uncertain.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -19,10 +23,11 @@ from claimtrail.functions.measures import share
 from claimtrail.session import checkpointed
 from claimtrail.study import PRODUCT
 
-# In the data's first months, patients who were already on therapy all look new.
-_WARM_UP_MONTHS = 6
-# A shorter history gives a level but no trend.
-_MONTHS_FOR_TREND = 12
+# A month has half its weight this long after the data begin, and the odds of that grow by e with each month.
+_OPENING_MONTHS = 6
+_TREND_HALF_LIFE_MONTHS = 24
+# A date is a stray if the claims within a month of it are fewer than this part of what is usual.
+_STRAY_SHARE = 0.05
 _SHARE_HALF_LIFE_MONTHS = 12
 # The normal quantile of an 80% interval.
 _Z_80 = 1.2816
@@ -37,29 +42,42 @@ class DataCalendar:
     loaded_until: date
 
     @classmethod
-    def of(cls, loaded_claims: DataFrame) -> DataCalendar:
-        """The calendar of a fact. Its last month is the last whole one that both service and loading reach."""
-        first, last, loaded = loaded_claims.agg(
-            F.min("svc_dt"), F.max("svc_dt"), F.to_date(F.max("loaded_ts"))
-        ).first()
+    def of(cls, loaded_claims: DataFrame, loaded_until: date | None = None) -> DataCalendar:
+        """The calendar of a fact. Its last month is the last whole one that both service and loading reach.
+
+        A few stray dates do not stretch it. Give `loaded_until` if the day of the last load is known.
+        """
+        dated = loaded_claims.select(F.posexplode(F.array("svc_dt", F.to_date("loaded_ts"))).alias("kind", "day"))
+        of_kind = Window.partitionBy("kind")
+        # One row for each day bounds these windows.
+        around = F.sum("count").over(of_kind.orderBy(F.unix_date("day")).rangeBetween(-31, 31))
+        days = dated.dropna().groupBy("kind", "day").count().withColumn("around", around.cast("double"))
+        usual = F.sum(F.col("around") * F.col("count")).over(of_kind) / F.sum("count").over(of_kind)
+        days = days.withColumn("usual", usual).where(F.col("around") >= _STRAY_SHARE * F.col("usual"))
+        served, taken_in = (F.when(F.col("kind") == kind, F.col("day")) for kind in (0, 1))
+        first, last, loaded = days.agg(F.min(served), F.max(served), F.max(taken_in)).first()
+        loaded = loaded_until or loaded
         if first is None:
-            return cls(0, date.today(), date.today())
+            return cls(1, date.today(), date.today())
         day = timedelta(days=1)
         month_end = (min(last, loaded) + day).replace(day=1) - day
-        return cls((month_end.year - first.year) * 12 + month_end.month - first.month + 1, month_end, loaded)
+        return cls(max((month_end.year - first.year) * 12 + month_end.month - first.month, 0) + 1, month_end, loaded)
 
 
 def load_triangle(fills: DataFrame, calendar: DataCalendar) -> DataFrame:
     """First fills by product, plan, `age` of their month (0 is the last) and `lag`, in months, of their load.
 
     Load dates are shifted so that the newest load closes a month; otherwise the latest lag would be a partial one.
+    A stray from before the calendar counts in its first month, and one loaded after it as loaded last.
     """
     head_start = (calendar.loaded_until - calendar.month_end).days
     served = month_number("first_fill_date")
     age = month_number(F.lit(calendar.month_end)) - served
     lag = F.greatest(month_number(F.date_sub(F.to_date("first_fill_loaded_ts"), head_start)) - served, F.lit(0))
     plan = F.col("first_fill_prim_plan_key").alias("prim_plan_key")
-    cells = fills.where(age >= 0).groupBy(PRODUCT, plan, age.alias("age"), lag.alias("lag"))
+    in_calendar = F.least(age, F.lit(calendar.months - 1))
+    lag = F.least(lag, in_calendar)
+    cells = fills.where(age >= 0).groupBy(PRODUCT, plan, in_calendar.alias("age"), lag.alias("lag"))
     return cells.agg(F.count("*").alias("fills"))
 
 
@@ -74,40 +92,47 @@ def completeness(triangle: DataFrame) -> DataFrame:
     return growth.select("age", F.coalesce(F.product("already_in").over(later_ages), F.lit(1.0)).alias("loaded"))
 
 
-def forecast_first_fills(
-    fills: DataFrame, calendar: DataCalendar, horizon: int = 6, history_months: int = 36
-) -> DataFrame:
+def _trends(cells: DataFrame, months: int) -> DataFrame:
+    """For each product, the `level` in the last month and the `slope` of a weighted line through `completed` fills."""
+    weights = [
+        0.5 ** (age / _TREND_HALF_LIFE_MONTHS) / (1 + math.exp(_OPENING_MONTHS - (months - 1 - age)))
+        for age in range(months)
+    ]
+    weights = [weight / math.fsum(weights) for weight in weights]
+    mean_age = sum(weight * age for age, weight in enumerate(weights))
+    spread = sum(weight * (mean_age - age) ** 2 for age, weight in enumerate(weights))
+    levers = [weight * (mean_age - age) / (spread or 1) for age, weight in enumerate(weights)]
+
+    # Months without fills have no row, and rightly add nothing to these sums.
+    fills, weight, lever = F.col("completed"), F.lit(weights)[F.col("age")], F.lit(levers)[F.col("age")]
+    mean, slope = F.sum(weight * fills), F.sum(lever * fills)
+    # A line through very few months has no residuals to speak of, so Poisson noise stands in for them and fades.
+    residual = F.greatest(F.sum(weight * fills**2) - mean**2 - slope**2 * spread, F.lit(0.0))
+    uncertainty = (residual + mean * math.exp(2 - months)) * sum(value**2 for value in levers)
+    shrunk = F.zeroifnull(F.try_divide(slope**3, slope**2 + uncertainty))
+    monthly = cells.groupBy(PRODUCT, "age").agg(F.sum(fills).alias("completed"))
+    return monthly.groupBy(PRODUCT).agg((mean + shrunk * mean_age).alias("level"), shrunk.alias("slope"))
+
+
+def forecast_first_fills(fills: DataFrame, calendar: DataCalendar, horizon: int = 6) -> DataFrame:
     """Expected first fills for each product, plan and each of the `horizon` months after the calendar's last.
 
     `fills` is an outline with the fill's `prim_plan_key` and `loaded_ts`. `low_fills` and `high_fills` span 80%
     of the Poisson variation around the forecast. `unloaded_fills`, the past fills of the product and plan that are
     still expected to arrive, is the same on each of its months.
     """
-    months = min(history_months, max(calendar.months - _WARM_UP_MONTHS, min(calendar.months, 3), 1))
-    triangle = checkpointed(load_triangle(fills, calendar).where(F.col("age") < months), "triangle")
+    triangle = checkpointed(load_triangle(fills, calendar), "triangle")
     # One row per month of history bounds the broadcast.
     cells = triangle.join(F.broadcast(completeness(triangle)), "age")
-    completed = F.col("fills") / F.col("loaded")
-
-    # Least squares over months centred on the middle of the history. Months without fills count as zero.
-    middle_age = (months - 1) / 2
-    slope_weight = 12 / (months**3 - months) if months >= _MONTHS_FOR_TREND else 0.0
+    cells = cells.withColumn("completed", F.coalesce(F.try_divide("fills", "loaded"), "fills"))
     plans = cells.groupBy(PRODUCT, "prim_plan_key").agg(
-        (F.sum(completed) / months).alias("level"),
-        (F.sum(completed * (middle_age - F.col("age"))) * slope_weight).alias("slope"),
-        F.sum(completed * 0.5 ** (F.col("age") / _SHARE_HALF_LIFE_MONTHS)).alias("recent"),
-        F.sum(completed - F.col("fills")).alias("unloaded_fills"),
+        F.sum(F.col("completed") * 0.5 ** (F.col("age") / _SHARE_HALF_LIFE_MONTHS)).alias("recent"),
+        F.sum(F.col("completed") - F.col("fills")).alias("unloaded_fills"),
     )
-    product = Window.partitionBy(PRODUCT)
-    plans = plans.withColumns(
-        {
-            "level": F.sum("level").over(product),
-            "slope": F.sum("slope").over(product),
-            "plan_share": share("recent", PRODUCT),
-        }
-    ).withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-
-    trend = F.col("level") + F.col("slope") * (middle_age + F.col("months_ahead"))
+    plans = plans.withColumn("plan_share", share("recent", PRODUCT)).join(_trends(cells, calendar.months), PRODUCT)
+    plans = plans.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+
+    trend = F.col("level") + F.col("slope") * F.col("months_ahead")
     expected = F.greatest(trend, F.lit(0.0)) * F.col("plan_share")
     # The square root of a Poisson count has a standard deviation of about a half, even when the count is small.
     root, spread = F.sqrt(expected), _Z_80 / 2

@@ -96,7 +96,12 @@ def test_equal_points_share_a_segment_and_all_possible_segments_are_used(spark,
     assert len({segment for _, segment in assigned}) == min(distinct_points, 4)
 
 
-def test_forecast_restores_unloaded_fills_and_follows_the_trend(spark, tmp_path):
+@pytest.mark.parametrize(
+    "strays",
+    [[], [claim(-1, -1, day, ndc="V1", loaded_ts=datetime(2026, 6, 1)) for day in ("1990-01-01", "2031-01-01")]],
+    ids=["clean", "stray_dates"],
+)
+def test_forecast_restores_unloaded_fills_and_follows_the_trend(spark, tmp_path, strays):
     # Month m has 8 * (m + 2) first fills, three quarters in plan 1; half of them load two months late.
     fills = []
     for month in range(24):
@@ -107,7 +112,8 @@ def test_forecast_restores_unloaded_fills_and_follows_the_trend(spark, tmp_path)
             fills.append(claim(len(fills), len(fills), served, prim_plan_key=plan, loaded_ts=loaded))
     data_end = claim(None, None, "2023-12-31", loaded_ts=datetime(2023, 12, 31))
     known = [fill for fill in fills if fill["loaded_ts"].year < 2024]
-    result = queries.new_start_forecast(spark, write_tables(tmp_path, rx_claims=[*known, *known[:9], data_end]))
+    data_dir = write_tables(tmp_path, rx_claims=[*known, *known[:9], data_end, *strays])
+    result = queries.new_start_forecast(spark, data_dir)
     expected = [
         (plan, date(2024, ahead, 1), part * 8 * (25 + ahead), part * 4 * (24 + 25))
         for plan, part in ((1, 0.75), (None, 0.25))
@@ -116,6 +122,17 @@ def test_forecast_restores_unloaded_fills_and_follows_the_trend(spark, tmp_path)
     assert_same_rows(rows_of(result, "prim_plan_key", "month_start", "forecast_fills", "unloaded_fills"), expected)
 
 
+def test_forecast_counts_the_oldest_months_too(spark, tmp_path):
+    days = [date(2019 + month // 12, month % 12 + 1, 28) for month in range(62)]
+    fills = [
+        claim(n, n, day, prim_plan_key=min(n, 1), loaded_ts=datetime(day.year, day.month, 28))
+        for n, day in enumerate(days)
+    ]
+    result = queries.new_start_forecast(spark, write_tables(tmp_path, rx_claims=fills)).where("months_ahead = 1")
+    (_, first_month_only), (_, ever_since) = rows_of(result, "prim_plan_key", "forecast_fills")
+    assert 0 < first_month_only < 0.01 and first_month_only + ever_since == pytest.approx(1)
+
+
 def test_forecast_from_mid_2023_comes_close_to_what_followed(spark, larger_data):
     inputs = Inputs(spark, larger_data)
     known = inputs.loaded_claims.where("loaded_ts < TIMESTAMP_NTZ '2023-07-04'")
@@ -154,11 +171,20 @@ def test_matching_recovers_the_effect_that_a_plain_comparison_overstates(spark,
     ]
     data_dir = write_tables(tmp_path, rx_claims=claims, data_grades=[{"data_grade": "G1", "lifecycle_status": "FULL"}])
     (effect,) = queries.rejection_effect_on_fills(spark, data_dir).collect()
-    assert (effect.rejected, effect.matched_on_plan) == (rejected + 1, rejected)
+    assert (effect.measured, effect.matched_on_plan) == (rejected + 1, rejected)
+    assert (effect.rejected, effect.extrapolated) == (rejected + 3, 2)
     assert effect.lost_fills_low < 0.2 * rejected < effect.lost_fills_high < effect.unadjusted_lost_fills
     assert effect.lost_fills_high - effect.lost_fills_low < 0.1 * rejected
 
 
+def test_the_effect_accounts_for_every_rejected_journey(spark, larger_data):
+    effects = queries.rejection_effect_on_fills(spark, larger_data).toPandas()
+    attempts = journey_outline(Inputs(spark, larger_data), DEFAULT_STUDY, rx=["status"])
+    assert effects["rejected"].sum() == attempts.where("first_rx_status = 'RJ'").count() > effects["measured"].sum()
+    shortfall = effects["expected_fill_rate"] - effects["rejected_fill_rate"]
+    assert np.allclose(effects["lost_fills"], effects["rejected"] * shortfall)
+
+
 @pytest.mark.parametrize("estimate", [queries.new_start_forecast, queries.rejection_effect_on_fills])
 def test_estimates_cope_with_awkward_and_empty_tables(spark, awkward_data, empty_data, estimate):
     numbers = estimate(spark, awkward_data).drop("prim_plan_key").toPandas().select_dtypes("number")
