@@ -16,8 +16,8 @@ KEY_COLUMNS = (PATIENT, "pharmacy_id", "provider_id", "prim_plan_key")
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 1000
+# A KLL sketch of this size misplaces a quantile by less than 0.05% of the values, 99 times in 100.
+_SKETCH_SIZE = 8000
 # The fact's partitions are summarised in this many shards, so that no one task has to merge them all.
 _SHARDS = 256
 
@@ -47,18 +47,15 @@ def cost_quantiles(
     cost = F.col("final_opc_30")
     priced = claims.where(has_status(PAID) & cost.isNotNull())
     priced = distinct_claims(priced, "ndc_cd", "pharmacy_id", "final_opc_30")
-    # The sketch holds doubles, which can push an extreme amount past its type; hence the wider type and the clamp.
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(cost.cast("decimal(20,2)"), fractions, _RANK_ACCURACY)
-    clamped = [F.least(F.greatest(estimates[i], F.min(cost)), F.max(cost)) for i in range(len(percents))]
-    return (
-        with_channel(with_product(priced, codes), pharmacies)
-        .groupBy(PRODUCT, "chnl_cd")
-        .agg(
-            F.count("*").alias("claims"),
-            *[value.cast("decimal(18,2)").alias(f"p{percent}") for percent, value in zip(percents, clamped)],
-        )
-    )
+    # The sketch holds whole cents, which every amount fits exactly, and it answers with values that it was given.
+    sketch = F.kll_sketch_agg_bigint((cost * 100).cast("long"), _SKETCH_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
+    groups = with_channel(with_product(priced, codes), pharmacies).groupBy(PRODUCT, "chnl_cd")
+    amounts = {
+        f"p{percent}": (F.col("cents")[place].cast("decimal(19,0)") / 100).cast("decimal(18,2)")
+        for place, percent in enumerate(percents)
+    }
+    return groups.agg(F.count("*").alias("claims"), cents.alias("cents")).withColumns(amounts).drop("cents")
 
 
 def heavy_keys(claims: DataFrame, columns: Sequence[str] = KEY_COLUMNS, min_share: float = 0.01) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -62,6 +63,14 @@ def test_cost_quantiles_are_values_at_nearly_the_right_rank(spark, data_dir):
             assert first <= last and first - slack <= fraction * count <= last + slack
 
 
+def test_cost_quantiles_of_sixteen_digits_are_real_amounts(spark, tmp_path):
+    amounts = [Decimal("1234567890123456.01") + Decimal(cents) / 100 for cents in range(0, 42, 2)]
+    amounts += [Decimal("-9999999999999999.99"), Decimal("9999999999999999.99")]
+    claims = [claim(n, n, "2023-01-01", final_opc_30=amount) for n, amount in enumerate(amounts)]
+    (row,) = rows_of(queries.approx_cost_quantiles(spark, write_tables(tmp_path, rx_claims=claims)))
+    assert list(row[3:]) == [sorted(amounts)[position] for position in (5, 11, 17, 21)]
+
+
 def test_heavy_keys_are_all_found_and_no_light_one_is_named(spark, data_dir):
     ((total,),) = run_sql("SELECT count(*) FROM rx_claims", data_dir)
     counts = run_sql(
