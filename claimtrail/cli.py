@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from claimtrail.catalogue import all_queries
+from claimtrail.operators.journey import summary
+from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP
 from claimtrail.plans.build import CHECK_TABLES, JourneyBuild, clean_up
 from claimtrail.plans.loading import StoredFact
 from claimtrail.plans.refresh import MaintainedJourney
+from claimtrail.plans.signoff import StoredBuild
 from claimtrail.sources import schemas
 from claimtrail.sources.inputs import TABLE_NAMES, Inputs
 from claimtrail.sources.warehouse import TableExistsError, Warehouse
@@ -48,6 +51,8 @@ def _build(args: argparse.Namespace) -> None:
     study, inputs = _study(args), _inputs(args)
     warehouse = Warehouse(inputs.spark, args.target, args.database)
     build = JourneyBuild(inputs, study, warehouse, intermediates=not args.journey_only)
+    if args.clean_up and not all(warehouse.can_drop(step.table) for step in INTERMEDIATE_STEPS):
+        raise ValueError(f"--clean-up could not drop the tables in {warehouse.location}: the catalog does not own them")
     if args.resume:
         build.resume()
     else:
@@ -59,6 +64,21 @@ def _build(args: argparse.Namespace) -> None:
         _report_leftovers(clean_up(warehouse))
 
 
+def _sign_off(args: argparse.Namespace) -> None:
+    """Preview and check a stored build without its inputs, and fail if a check does."""
+    stored = StoredBuild(Warehouse(_session(), args.target, args.database))
+    if stored.warehouse.has_data(JOURNEY_STEP.table):
+        summary(stored.preview(), stored.study).show(truncate=40)
+        if args.preview:
+            stored.preview().write.parquet(args.preview)
+    report = stored.sign_off(args.clean_up)
+    report.orderBy(*report.columns).show(1000, truncate=False)
+    if not report.where("NOT passed").isEmpty():
+        raise SystemExit("claimtrail: the stored build failed a check")
+    if args.clean_up:
+        _report_leftovers(clean_up(stored.warehouse))
+
+
 def _clean_up(args: argparse.Namespace) -> None:
     """Drop the intermediate tables of a build."""
     _report_leftovers(clean_up(Warehouse(_session(), args.target, args.database), args.journey, args.tracker))
@@ -75,12 +95,12 @@ def _deliver(args: argparse.Namespace) -> None:
     spark = inputs.spark
     fact, journey = StoredFact(spark, args.target), MaintainedJourney(spark, args.target, _study(args))
     updates = inputs.claim_updates
-    if fact.claims.version() is None:
+    if fact.table.version() is None:
         fact.store(inputs.loaded_claims)
-    before = Inputs(spark, inputs, rx_claims=fact.claims.read())
+    stored = Inputs(spark, inputs, rx_claims=fact.read())
     if journey.table.version() is None:
-        journey.build(before)
-    journey.refresh(before, updates)
+        journey.build(stored)
+    journey.refresh(stored, updates)
     fact.merge(updates)
 
 
@@ -125,6 +145,8 @@ def _study_options() -> argparse.ArgumentParser:
     add("--basket", nargs="+", default=DEFAULT_STUDY.basket, metavar="PRODUCT", help="the products under study")
     add("--group-col", default=DEFAULT_STUDY.group_col, help="the products column that names a product")
     add("--class-basket", nargs="+", metavar="PRODUCT", help="judge new-to-class among these, not the basket")
+    for tag in tags:
+        add(f"--{tag}-class", nargs="*", metavar="PRODUCT", help=f"a class for the {tag} milestone alone")
     add("--final-only", nargs="+", default=(), choices=tags, help="milestones that only final claims may become")
     add("--exclude-reject-codes", nargs="+", default=(), metavar="CODE", help="codes that cannot be the attempt")
     add("--drop-null-reject", dest="keep_null_reject", action="store_false", help="exclude claims without a code too")
@@ -162,6 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--journey-only", action="store_true", help="do not store the intermediate tables")
     build.add_argument("--clean-up", action="store_true", help="drop the intermediate tables afterwards")
 
+    sign_off = command("sign-off", _sign_off, warehouse)
+    sign_off.add_argument("--preview", help="write the first 1,000 journeys, with all columns, to this new folder")
+    sign_off.add_argument("--clean-up", action="store_true", help="drop the intermediate tables afterwards")
+
     drop = command("clean-up", _clean_up, warehouse)
     drop.add_argument("--journey", action="store_true", help="drop the journey too")
     drop.add_argument("--tracker", action="store_true", help="drop the tracker too")

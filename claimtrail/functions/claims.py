@@ -55,6 +55,16 @@ def sequence_key() -> Column:
     return F.concat(*[part.cast("string") for part in parts])
 
 
+def sequenced_fields() -> dict[str, Column]:
+    """The date, status and final flag, as far as a claim's `seq` tells them; an unknown code comes back as null."""
+    date, digits = F.substring_index("seq", "-", 3), F.split_part("seq", F.lit("-"), F.lit(4))
+    status, finality = (
+        F.try_element_at(F.lit(list(order)), digits.substr(place, 1).cast("int"))
+        for place, order in enumerate((STATUS_ORDER, FINALITY_ORDER), start=1)
+    )
+    return {"svc_dt": date.cast("date"), "claim_typ": status, FINAL_FLAG: finality}
+
+
 def has_status(*statuses: str) -> Column:
     """Whether the claim's status is one of `statuses`."""
     return F.col("claim_typ").isin(*statuses)

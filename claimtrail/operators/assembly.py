@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from claimtrail.functions.claims import is_traceable, sequence_key
 from claimtrail.functions.dates import day_gaps
-from claimtrail.operators.joins import salted_join
+from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.journey import with_fact_dates
 from claimtrail.operators.layout import JOURNEY_FIELDS, journey_columns
 from claimtrail.study import APPROVAL, ATTEMPT, FILL, PATIENT, Milestone, Study
@@ -21,10 +21,14 @@ from claimtrail.study import APPROVAL, ATTEMPT, FILL, PATIENT, Milestone, Study
 StepTables = Mapping[Milestone, DataFrame]
 
 
-def claims_for_keys(keys: DataFrame, claims: DataFrame, milestone: Milestone) -> DataFrame:
-    """Every claim row, copies included, that has the patient and sequence key of a row of a key table."""
+def claims_for_keys(keys: DataFrame, claims: DataFrame, codes: DataFrame, milestone: Milestone) -> DataFrame:
+    """Every claim row, copies included, that has the patient and sequence key of a row of a stored key table.
+
+    Only the claims of the basket's drug `codes` take part in the join.
+    """
     seq = milestone.column("seq")
-    matches = salted_join(claims.where(is_traceable()).withColumn(seq, sequence_key()), keys, [PATIENT, seq])
+    candidates = lookup_join(claims.where(is_traceable()), codes.select("ndc_cd"), ["ndc_cd"], "left_semi")
+    matches = lookup_join(candidates.withColumn(seq, sequence_key()), keys, [PATIENT, seq])
     return matches.select(*dict.fromkeys([PATIENT, seq, *keys.columns, *claims.columns]))
 
 

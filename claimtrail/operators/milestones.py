@@ -48,9 +48,10 @@ def class_first_key(seq: Column, in_class: Column, within: Sequence[str] = ()) -
     return F.min(F.when(in_class, seq)).over(Window.partitionBy(PATIENT, *within))
 
 
-def class_flag(seq: Column, study: Study) -> Column:
-    """`Y` if `seq` is the patient's first in the drug class. An unknown patient or key is never first."""
-    first = class_first_key(seq, F.col(PRODUCT).isin(*study.drug_class))
+def class_flag(milestone: Milestone, study: Study) -> Column:
+    """`Y` if the milestone's key is the patient's first in its class. An unknown patient or key is never first."""
+    seq = F.col(milestone.column("seq"))
+    first = class_first_key(seq, F.col(PRODUCT).isin(list(study.class_of(milestone))))
     return yes_no(F.col(PATIENT).isNotNull() & (seq == first))
 
 
@@ -88,5 +89,5 @@ def new_to_class(inputs: Inputs, study: Study, milestone: Milestone) -> DataFram
     """For each row of the key table, whether it was also the patient's first over the whole drug class."""
     seq = milestone.column("seq")
     keys = first_key(class_candidates(inputs.claims, inputs.products, study), milestone)
-    flagged = keys.withColumn(milestone.class_flag, class_flag(F.col(seq), study))
+    flagged = keys.withColumn(milestone.class_flag, class_flag(milestone, study))
     return flagged.where(in_basket(study)).select(PATIENT, seq, milestone.class_flag)

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions import dates
-from claimtrail.functions.claims import CLAIM_KEY
+from claimtrail.functions.claims import CLAIM_KEY, is_traceable
 from claimtrail.functions.measures import yes_no
 from claimtrail.operators import assembly, dimensions, journey, milestones
-from claimtrail.operators.basket import basket_claims
+from claimtrail.operators.basket import basket_claims, class_candidates
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.outline import journey_outline
+from claimtrail.operators.steps import STEPS, DetailStep
+from claimtrail.operators.timeline import first_seq
+from claimtrail.operators.winners import winning_claims
+from claimtrail.session import checkpointed
 from claimtrail.sources import schemas
 from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.study import APPROVAL, ATTEMPT, DEFAULT_STUDY, FILL, JOURNEY_KEY, MILESTONES, PATIENT, PRODUCT, Study
@@ -118,24 +122,31 @@ def mark_class_first(spark: SparkSession, data_dir: Data, study: Study = DEFAULT
 def join_winning_claim(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The claim rows, copies included, behind each first-attempt key."""
     inputs = Inputs(spark, data_dir)
-    return assembly.claims_for_keys(milestones.milestone_keys(inputs, study, ATTEMPT), inputs.claims, ATTEMPT)
+    keys = checkpointed(milestones.milestone_keys(inputs, study, ATTEMPT), "attempt-keys")
+    codes = dimensions.product_codes(inputs.products, study.group_col, study.basket)
+    return assembly.claims_for_keys(keys, inputs.claims, codes, ATTEMPT)
 
 
 def join_milestones(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The attempt details with the approval and fill details joined on."""
     inputs = Inputs(spark, data_dir)
-    details = {milestone: milestones.milestone_detail(inputs, study, milestone) for milestone in MILESTONES}
+    winners = winning_claims(basket_claims(inputs.claims, inputs.products, study), inputs, study)
+    winners = checkpointed(winners.drop(*[milestone.class_flag for milestone in MILESTONES]), "winners")
+    steps = [step for step in STEPS if isinstance(step, DetailStep)]
+    details = {step.milestone: step.rows(winners, inputs.claims, study) for step in steps}
     return assembly.stitch_details(details, study.group_col)
 
 
 def join_class_flags(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each journey's three keys with the class tables joined on. A claim shared by products multiplies rows."""
     inputs = Inputs(spark, data_dir)
-    outline = journey_outline(inputs, study, rx=["seq"], appr=["seq"], fill=["seq"])
-    keys = outline.select(*JOURNEY_KEY, *[milestone.column("seq") for milestone in MILESTONES])
-    flags = {milestone: milestones.new_to_class(inputs, study, milestone) for milestone in MILESTONES}
-    flagged = assembly.with_class_flags(keys, flags)
-    return flagged.select(*keys.columns, *[milestone.class_flag for milestone in MILESTONES])
+    claims = class_candidates(inputs.claims.where(is_traceable()), inputs.products, study)
+    keys = claims.groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES))
+    flagged = keys.withColumns({m.class_flag: milestones.class_flag(m, study) for m in MILESTONES})
+    flagged = checkpointed(flagged.where(milestones.in_basket(study)), "class-flags")
+    flags = {m: flagged.select(PATIENT, m.column("seq"), m.class_flag) for m in MILESTONES}
+    journeys = flagged.select(*keys.columns).dropna(subset=[ATTEMPT.column("seq")])
+    return assembly.with_class_flags(journeys, flags).select(*flagged.columns)
 
 
 def fact_date_bounds(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

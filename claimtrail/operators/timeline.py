@@ -18,10 +18,9 @@ from claimtrail.sources.inputs import Inputs
 from claimtrail.study import ATTEMPT, JOURNEY_KEY, MILESTONES, PATIENT, PRODUCT, Milestone, Study
 
 
-def first_seq(milestone: Milestone, among: Column | None = None) -> Column:
-    """Aggregate: the milestone's sequence key, under its column name, optionally among some claims only."""
-    qualifies = F.col(milestone.qualifier) if among is None else F.col(milestone.qualifier) & among
-    return F.min(F.when(qualifies, F.col("seq"))).alias(milestone.column("seq"))
+def first_seq(milestone: Milestone) -> Column:
+    """Aggregate: the milestone's sequence key, under its column name."""
+    return F.min(F.when(F.col(milestone.qualifier), F.col("seq"))).alias(milestone.column("seq"))
 
 
 def as_timeline(keys: DataFrame, class_first: Callable[[Milestone], Column], *leading: str) -> DataFrame:

@@ -26,13 +26,25 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("reason", _fault()).dropna(subset=["reason"])
 
 
+def usable_updates(updates: DataFrame) -> DataFrame:
+    """The updates that name a claim and a known change."""
+    return updates.where(_fault().isNull())
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each claim id's usable update with the greatest `update_id`, whenever it arrived. Works on a stream."""
+    """Each claim id's usable update with the greatest `update_id`, whenever it arrived."""
     update = F.struct(*[column for column in updates.columns if column != CLAIM_ID])
-    latest = updates.where(_fault().isNull()).groupBy(CLAIM_ID).agg(F.max_by(update, "update_id").alias("last"))
+    latest = usable_updates(updates).groupBy(CLAIM_ID).agg(F.max_by(update, "update_id").alias("last"))
     return latest.select(CLAIM_ID, "last.*")
 
 
+def newer_updates(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those of the `latest` updates whose id is greater than any `update_id` that their claim has in `applied`."""
+    known = displaced_claims(applied.select(CLAIM_ID, "update_id").dropna(), latest)
+    known = known.groupBy(CLAIM_ID).agg(F.max("update_id").alias("_applied"))
+    return latest.join(known, CLAIM_ID, "left").where("_applied IS NULL OR update_id > _applied").drop("_applied")
+
+
 def added_claims(latest: DataFrame) -> DataFrame:
     """The claim rows that the `latest` updates put into the fact."""
     return latest.where(F.col("change_cd") == UPSERT).drop("update_id", "change_cd")

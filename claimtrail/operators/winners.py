@@ -35,7 +35,7 @@ _COUNTING_COLUMNS = {"seq", "prim_claim_id", "pharmacy_id", "data_grade"}
 def winning_claims(candidates: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
     """The winners among `candidates`, with every column that the tables show, and the three class flags."""
     winners = _winners(candidates, _TABLE_COLUMNS, inputs, study, count_repeats=study.keep_repeats)
-    flags = {milestone.class_flag: class_flag(winning_seq(milestone), study) for milestone in MILESTONES}
+    flags = {milestone.class_flag: class_flag(milestone, study) for milestone in MILESTONES}
     return winners.withColumns(flags).where(in_basket(study))
 
 

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
 
+from pyspark.sql import DataFrame
+
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP, STEPS, Step
 from claimtrail.operators.winners import winning_claims
@@ -37,7 +39,10 @@ class JourneyBuild:
         self._winners = winning_claims(class_candidates(inputs.claims, inputs.products, study), inputs, study)
 
     def run(self, overwrite: bool = False) -> Sequence[Step]:
-        """Write and track every step. Unless `overwrite` is set, any existing output fails the whole build."""
+        """Write and track every step. Unless `overwrite` is set, any existing output fails the whole build.
+
+        If an earlier build published its checks, they are published anew, so that none describes replaced tables.
+        """
         self.warehouse.check_writable([*self._tables(), *CHECK_TABLES], overwrite)
         self.tracker.start_build(self._settings())
         return self._write(self.steps, overwrite)
@@ -65,8 +70,15 @@ class JourneyBuild:
             checks.journey_grain(journey, self.study),
             checks.distribution(journey),
         )
-        named = zip(CHECK_TABLES, reports)
-        side_by_side(self.warehouse.spark, lambda report: self.warehouse.write(*report, overwrite=True), named)
+
+        def publish(report: tuple[str, DataFrame]) -> None:
+            self.warehouse.write(*report, overwrite=True)
+            self.tracker.receipt(report[0]).create()
+
+        side_by_side(self.warehouse.spark, publish, zip(CHECK_TABLES, reports))
+
+    def _has_stale_checks(self) -> bool:
+        return any(self.warehouse.exists(table) and not self.tracker.receipt(table).exists() for table in CHECK_TABLES)
 
     def _tables(self) -> list[str]:
         return [step.table for step in self.steps]
@@ -89,6 +101,8 @@ class JourneyBuild:
             # The first step fills the cache, so the others start only when they can all read it.
             for wave in (steps[:1], steps[1:]):
                 side_by_side(self.warehouse.spark, store, wave)
+        if self._has_stale_checks():
+            self.publish_checks()
         return steps
 
 

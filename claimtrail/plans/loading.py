@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.operators.updates import CLAIM_ID, WITHDRAW, latest_updates, unusable_updates
-from claimtrail.session import cached
+from claimtrail.operators.updates import (
+    CLAIM_ID,
+    UPSERT,
+    added_claims,
+    latest_updates,
+    newer_updates,
+    surviving_claims,
+    unusable_updates,
+)
+from claimtrail.session import cached, checkpointed
 from claimtrail.sources import schemas
 from claimtrail.sources.extract import OK, parse_extract
-from claimtrail.sources.versioned import DELETED, VersionedTable
+from claimtrail.sources.versioned import VersionedTable
 from claimtrail.sources.warehouse import Warehouse
 
 EXTRACT_CLAIMS_TABLE = "extract_claims"
@@ -33,22 +41,29 @@ def load_extract(
 
 
 class StoredFact:
-    """A claims fact that takes deliveries. Readers see it before or after a merge, never in between."""
+    """A claims fact that takes deliveries. Readers see it before or after a merge, never in between.
+
+    A merge is paid for once, by writing the fact anew, so that every read is a plain scan. Each row keeps the id of
+    the update that brought it, and a withdrawal stays behind as a row that readers do not see. So deliveries may
+    come in any order: an older update never undoes a newer one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.claims = VersionedTable(spark, f"{folder}/rx_claims", [CLAIM_ID])
+        self.table = VersionedTable(spark, f"{folder}/rx_claims", [CLAIM_ID])
         self.quarantine = VersionedTable(spark, f"{folder}/update_quarantine", ["update_id"])
 
+    def read(self, version: int | None = None) -> DataFrame:
+        """The claims as of `version`, by default the latest."""
+        return added_claims(self.table.read(version))
+
     def store(self, claims: DataFrame) -> None:
         """Make the distinct rows of `claims` the whole fact."""
-        self.claims.replace(claims.distinct())
+        self.table.replace(claims.distinct().selectExpr("*", "bigint(NULL) AS update_id", f"'{UPSERT}' AS change_cd"))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a delivery and quarantine its unusable updates. Applying it again changes nothing.
-
-        Only the delivery is written, until enough of them have piled up for a compaction to rewrite the fact.
-        Deliveries must be merged in the order they were issued.
-        """
+        """Apply a delivery and quarantine its unusable updates. Applying it again changes nothing."""
         self.quarantine.upsert(unusable_updates(updates).distinct())
-        changes = latest_updates(updates).withColumn(DELETED, F.col("change_cd") == WITHDRAW)
-        self.claims.upsert(changes.drop("update_id", "change_cd"))
+        stored = self.table.read()
+        fresh = checkpointed(newer_updates(latest_updates(updates), stored), "fresh-updates")
+        if not fresh.isEmpty():
+            self.table.replace(surviving_claims(stored, fresh).unionByName(fresh))

@@ -6,17 +6,20 @@ read back. The journey jobs store all 88 columns and return the 31 of the summar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtrail.functions.claims import CLAIM_KEY, FINAL_FLAG
 from claimtrail.operators import journey
 from claimtrail.operators.milestones import milestone_keys
 from claimtrail.operators.steps import STEPS, KeyStep
 from claimtrail.plans import tables
 from claimtrail.plans.build import JourneyBuild, clean_up
+from claimtrail.plans.history import ClaimHistory
 from claimtrail.plans.loading import StoredFact, load_extract
 from claimtrail.plans.refresh import MaintainedJourney
 from claimtrail.plans.tracker import TRACKER_TABLE, Tracker
@@ -191,7 +194,23 @@ def claims_merge_updates(spark: SparkSession, data_dir: Data, target: str | None
     inputs, fact = Inputs(spark, data_dir), StoredFact(spark, target or scratch_path(spark, "fact"))
     fact.store(inputs.loaded_claims)
     fact.merge(inputs.claim_updates)
-    return fact.claims.read()
+    return fact.read()
+
+
+def claim_version_history(
+    spark: SparkSession, data_dir: Data, target: str | None = None, cuts: Sequence[str] = ("2025-01-24", "2025-02-01")
+) -> DataFrame:
+    """Keep every version of every claim with the period in which it held, as the updates arrive in deliveries.
+
+    A new delivery begins at each of the load times `cuts`.
+    """
+    inputs, history = Inputs(spark, data_dir), ClaimHistory(spark, target or scratch_path(spark, "history"))
+    history.start(inputs.loaded_claims)
+    delivery = sum(((F.col("loaded_ts") >= F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts), F.lit(0))
+    for number in range(len(cuts) + 1):
+        history.apply(inputs.claim_updates.where(delivery == number))
+    details = ["ndc_cd", FINAL_FLAG, "prim_plan_key", "final_opc"]
+    return history.versions().select(*CLAIM_KEY, "update_id", *details, "valid_from", "valid_to", "closed_by")
 
 
 def journey_incremental_refresh(
@@ -202,4 +221,4 @@ def journey_incremental_refresh(
     maintained = MaintainedJourney(spark, target or scratch_path(spark, "journey"), study)
     maintained.build(inputs)
     maintained.refresh(inputs, inputs.claim_updates)
-    return journey.summary(maintained.table.read(), study)
+    return journey.summary(maintained.read(), study)

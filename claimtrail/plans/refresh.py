@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from claimtrail.functions.claims import is_traceable
 from claimtrail.operators import updates as delivery
 from claimtrail.operators.basket import class_candidates
-from claimtrail.operators.joins import lookup_join
-from claimtrail.operators.journey import journey_rows, patient_journey
-from claimtrail.operators.layout import FACT_DATE_COLUMNS, journey_columns
+from claimtrail.operators.journey import journey_rows, with_fact_dates
+from claimtrail.operators.layout import journey_columns
+from claimtrail.operators.updates import CLAIM_ID
 from claimtrail.operators.winners import winning_claims
-from claimtrail.session import checkpointed
+from claimtrail.session import cached, side_by_side
 from claimtrail.sources import schemas
 from claimtrail.sources.files import pin_settings
 from claimtrail.sources.inputs import Inputs
@@ -20,52 +20,94 @@ from claimtrail.sources.versioned import VersionedTable
 from claimtrail.study import PATIENT, Study
 
 
+def _outermost(claims: DataFrame) -> DataFrame:
+    """The id and date of one claim from the first day of `claims`, and of one from the last."""
+    ends = [
+        F.struct(pick(CLAIM_ID, "svc_dt").alias(CLAIM_ID), day("svc_dt").alias("svc_dt"))
+        for pick, day in ((F.min_by, F.min), (F.max_by, F.max))
+    ]
+    return claims.agg(F.array(*ends).alias("ends")).select(F.inline("ends"))
+
+
 class MaintainedJourney:
-    """An 88-column journey table that follows the deliveries to its fact.
+    """An 88-column journey that follows the deliveries to its fact, normally without reading the fact again.
 
     The unit of change is the patient, since one claim can move the class flags of all the patient's products.
+    Four tables share their version numbers, and `table` is published last:
+
+    - `applied`: each claim id's greatest update so far, so that an older one in a later delivery changes nothing.
+    - `claims`: the claims that the study is about, in parts by patient.
+    - `bounds`: one claim from the fact's first day and one from its last. The fact's dates are put on the rows when
+      they are read, and only if one of these two claims is replaced must the fact's dates be scanned.
+    - `table`: the journey's other 86 columns.
     """
 
     def __init__(self, spark: SparkSession, folder: str, study: Study) -> None:
+        self.spark = spark
         self.study = study
         self.table = VersionedTable(spark, f"{folder}/patient_journey", [PATIENT])
+        self.applied = VersionedTable(spark, f"{folder}/journey_updates", [CLAIM_ID])
+        self.claims = VersionedTable(spark, f"{folder}/journey_claims", [PATIENT, CLAIM_ID], in_parts=True)
+        self.bounds = VersionedTable(spark, f"{folder}/journey_bounds", [CLAIM_ID])
         pin_settings(spark, self.table.path, study.to_json())
 
+    def read(self, version: int | None = None) -> DataFrame:
+        """All 88 columns as of `version`, by default the latest. The build is version 0."""
+        version = self.table.version() if version is None else version
+        journey = with_fact_dates(self.table.read(version), self.bounds.read(version))
+        return journey.select(*journey_columns(self.study.group_col))
+
     def build(self, inputs: Inputs) -> None:
-        """Store the journey of all the claims."""
-        self.table.replace(patient_journey(inputs, self.study))
+        """Store the journey of all the claims, or complete a build that stopped. There can be only one."""
+        if self.table.version() is not None:
+            raise ValueError(f"{self.table.path} has been built already")
+
+        def store_claims() -> None:
+            self.claims.replace(self._candidates(inputs.claims, inputs), version=0)
+
+        self._together(store_claims, lambda: self.bounds.replace(_outermost(inputs.claims), version=0))
+        self.table.replace(self._journeys(self.claims.read(), inputs), version=0)
 
     def refresh(self, inputs: Inputs, updates: DataFrame) -> None:
-        """Bring the journey up to date with `updates`. Doing so again changes nothing.
+        """Bring the journey up to date with `updates`, writing only the touched patients' rows.
 
-        `inputs` holds the fact *before* the delivery, which is what tells whose claims were withdrawn or moved:
-        refresh first, then merge. Only the touched patients' rows are written, unless the delivery moves the
-        fact's first or last date. Every row carries those, so the other rows are then copied with the new dates.
+        Deliveries may come in any order, and more than once. The fact of `inputs` may have had any of them merged.
         """
-        narrow = updates.select("update_id", "change_cd", *schemas.CLAIMS.names)
-        latest = checkpointed(delivery.latest_updates(narrow), "latest-updates")
-        touched, derived = self._derive_touched(inputs, latest)
-        merged = delivery.apply_updates(inputs.claims, latest)
-        period = merged.agg(F.min("svc_dt").cast("string"), F.max("svc_dt").cast("string")).first()
-        dates = {name: F.lit(day).cast("timestamp_ntz") for name, day in zip(FACT_DATE_COLUMNS, period)}
-        columns = journey_columns(self.study.group_col)
-
-        stored = self.table.read()
-        if stored.select(*[F.to_date(name).cast("string") for name in FACT_DATE_COLUMNS]).first() == period:
-            self.table.replace_keys(touched, derived.withColumns(dates).select(*columns))
-        else:
-            kept = lookup_join(stored.drop(*FACT_DATE_COLUMNS), touched, [PATIENT], "left_anti")
-            self.table.replace(kept.unionByName(derived).withColumns(dates).select(*columns))
-
-    def _derive_touched(self, inputs: Inputs, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The patients who gain or lose a claim of the study, and their journey rows after the updates."""
-        before = self._candidates(inputs.claims, inputs)
+        self._catch_up(inputs)
+        version = self.table.version() + 1
+        latest = delivery.latest_updates(updates.select("update_id", "change_cd", *schemas.CLAIMS.names))
+        if self.applied.version() is not None:
+            latest = delivery.newer_updates(latest, self.applied.read())
+        self.applied.upsert(latest.withColumn("version", F.lit(version)), version)
+        self._catch_up(inputs)
+
+    def _catch_up(self, inputs: Inputs) -> None:
+        """Carry out the updates that are noted as applied, but that the journey does not show yet."""
+        version = self.applied.version()
+        if version is None or self.table.has_version(version):
+            return
+        latest = self.applied.read().where(F.col("version") == version).drop("version")
         added = self._candidates(delivery.added_claims(latest), inputs)
-        losing = delivery.displaced_claims(before, latest)
-        touched = checkpointed(losing.select(PATIENT).union(added.select(PATIENT)).distinct(), "patients")
+        displaced = delivery.displaced_claims(self.claims.read(version - 1), latest)
+        with cached(displaced.select(PATIENT, CLAIM_ID).union(added.select(PATIENT, CLAIM_ID)).distinct()) as changed:
+            self._together(
+                lambda: self.claims.replace_keys(changed, added, version),
+                lambda: self._move_bounds(inputs, latest, version),
+            )
+            touched = changed.select(PATIENT).distinct()
+            self.table.replace_keys(touched, self._journeys(self.claims.look_up(touched, version), inputs), version)
+
+    def _move_bounds(self, inputs: Inputs, latest: DataFrame, version: int) -> None:
+        claims = self.bounds.read(version - 1)
+        if not delivery.displaced_claims(claims, latest).isEmpty():
+            claims, latest = inputs.claims.select(*claims.columns), self.applied.read()
+        self.bounds.replace(_outermost(delivery.apply_updates(claims, latest)), version)
+
+    def _together(self, *writes) -> None:
+        side_by_side(self.spark, lambda write: write(), writes)
 
-        histories = delivery.surviving_claims(lookup_join(before, touched, [PATIENT], "left_semi"), latest)
-        return touched, journey_rows(winning_claims(histories.unionByName(added), inputs, self.study), self.study)
+    def _journeys(self, candidates: DataFrame, inputs: Inputs) -> DataFrame:
+        return journey_rows(winning_claims(candidates, inputs, self.study), self.study)
 
     def _candidates(self, claims: DataFrame, inputs: Inputs) -> DataFrame:
         return class_candidates(claims.where(is_traceable()), inputs.products, self.study)

@@ -50,7 +50,7 @@ class Tracker:
     def record(self, step: str, table: str) -> int:
         """Count the rows of a table that the latest build has just stored, log them, and return the count."""
         row_count, now = self.warehouse.read(table).agg(F.count("*"), clock_time().cast("string")).first()
-        self._receipt(table).create(now)
+        self.receipt(table).create(now)
         values = zip(schemas.TRACKER, (step, table, now, row_count))
         entry = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in values]
         with self._appending:
@@ -63,15 +63,16 @@ class Tracker:
             (F.col("table_name") == table)
             & (F.col("completed_time") == F.lit(receipt.read()).try_cast("timestamp_ntz"))
             for table in tables
-            if (receipt := self._receipt(table)).exists()
+            if (receipt := self.receipt(table)).exists()
         ]
         return self.read().where(reduce(operator.or_, matches, F.lit(False)))
 
+    def receipt(self, table: str) -> Location:
+        """The file that says that the latest build finished this table."""
+        return Location(self.spark, f"{self.warehouse.path(table)}/_finished_by_build_{self._latest_build()}")
+
     def _latest_build(self) -> int:
         return max(map(int, Location(self.spark, f"{self.warehouse.location}/_builds").children()), default=0)
 
     def _build_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.warehouse.location}/_builds/{number}")
-
-    def _receipt(self, table: str) -> Location:
-        return Location(self.spark, f"{self.warehouse.path(table)}/_finished_by_build_{self._latest_build()}")

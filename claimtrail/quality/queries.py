@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.milestones import milestone_keys
 from claimtrail.operators.outline import journey_outline
+from claimtrail.operators.queries import join_winning_claim
 from claimtrail.operators.updates import apply_updates, latest_updates
 from claimtrail.operators.winners import counted_winners
 from claimtrail.quality import audits, checks
@@ -95,9 +96,8 @@ def row_count(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY)
 
 
 def distinct_key_count(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The grain check on the first-attempt key table, whose keys include the null patient."""
-    keys = milestone_keys(Inputs(spark, data_dir), study, ATTEMPT)
-    return checks.journey_grain(keys, study).drop("tie_mode")
+    """The grain check on the claim rows behind the first attempts. It fails if a winning claim has copies."""
+    return checks.journey_grain(join_winning_claim(spark, data_dir, study), study).drop("tie_mode")
 
 
 def count_by_year_status(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import service_period
 from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.dimensions import product_codes
 from claimtrail.operators.outline import journey_outline
-from claimtrail.reports import access, market, prescribers, sketches, therapy, timing
+from claimtrail.plans.tables import store_journey
+from claimtrail.reports import access, classes, market, prescribers, sketches, therapy, timing
 from claimtrail.sources.inputs import Data, Inputs
+from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import DEFAULT_STUDY, Study
 
 
@@ -153,6 +158,28 @@ def new_starts_with_lookback(spark: SparkSession, data_dir: Data, study: Study =
     return therapy.new_starts(_basket(inputs, study), service_period(inputs.claims)["first"])
 
 
+def lines_of_therapy(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each patient's successive regimens across the basket: single products, combinations, switches and restarts."""
+    return therapy.therapy_lines(_basket(Inputs(spark, data_dir), study))
+
+
+def class_definition_impact(
+    spark: SparkSession,
+    data_dir: Data,
+    study: Study = DEFAULT_STUDY,
+    target: str | None = None,
+    rx_class: str = "CLASS 00",
+    appr_class: str = "CORE",
+    fill_class: str = "FAMILY",
+) -> DataFrame:
+    """Compare the market baskets as drug classes, and store the journey with a chosen one for each milestone."""
+    inputs, chosen = Inputs(spark, data_dir), {"rx": rx_class, "appr": appr_class, "fill": fill_class}
+    lists = {f"{tag}_class": classes.listed_products(inputs.market_baskets, name) for tag, name in chosen.items()}
+    store_journey(inputs, replace(study, **lists), Warehouse.at(spark, target))
+    choice = F.coalesce(*[F.when(F.col("milestone") == tag, name) for tag, name in chosen.items()])
+    return classes.class_impact(inputs, study).withColumn("is_chosen", F.col("class_nm") == choice)
+
+
 def first_fill_persistence(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How long each patient stays on the product after the first fill, and how much of that year is covered."""
     inputs = Inputs(spark, data_dir)

@@ -96,16 +96,19 @@ def new_starts(basket_claims: DataFrame, data_start: Column, lookback_days: int
     )
 
 
+def _last_covered_day() -> Column:
+    return F.date_add("svc_dt", F.least(F.greatest("days_supply_cnt", F.lit(1)), F.lit(YEAR_DAYS)) - 1)
+
+
 def persistence(basket_claims: DataFrame, data_end: Column, gap_days: int = 60) -> DataFrame:
     """The days covered in the year from the first fill, and the first run of therapy.
 
     A fill covers its days of supply, held to between 1 and 365; overlapping supply is not carried forward. The
     run ends before the first `gap_days` uncovered days, and is discontinued if those have passed by `data_end`.
     """
-    supply = F.least(F.greatest("days_supply_cnt", F.lit(1)), F.lit(YEAR_DAYS))
     fills = distinct_claims(basket_claims.where(FILL.qualifier), PRODUCT, "days_supply_cnt")
     days = fills.groupBy(*JOURNEY_KEY, F.col("svc_dt").alias("first_day")).agg(
-        F.max(F.date_add("svc_dt", supply - 1)).alias("last_day"), F.count("*").alias("fills")
+        F.max(_last_covered_day()).alias("last_day"), F.count("*").alias("fills")
     )
     so_far = Window.partitionBy(*JOURNEY_KEY).orderBy("first_day")
     after_gap = F.datediff("first_day", "covered_until") > gap_days
@@ -121,6 +124,39 @@ def persistence(basket_claims: DataFrame, data_end: Column, gap_days: int = 60)
     return therapies.withColumn("discontinued", F.datediff(data_end, "therapy_end_date") >= gap_days)
 
 
+def therapy_lines(basket_claims: DataFrame, gap_days: int = 60) -> DataFrame:
+    """Each patient's lines of therapy: the longest runs of days on one set of products, and how each came about.
+
+    A patient is on a product on the days that its fills cover, as in `persistence`, and through gaps of fewer than
+    `gap_days`. A line is the `first`, a `restart` after a day on nothing, an `add_on`, a `drop` or a `switch`.
+    """
+    days = basket_claims.where(FILL.qualifier).groupBy(*JOURNEY_KEY, F.col("svc_dt").alias("first_day"))
+    days = _without_overlaps(days.agg(F.max(_last_covered_day()).alias("last_day")).repartition(PATIENT), JOURNEY_KEY)
+    gaps = F.count_if(F.datediff("first_day", "covered_until") > gap_days)
+    days = days.withColumn("run", gaps.over(Window.partitionBy(*JOURNEY_KEY).orderBy("first_day")))
+    runs = days.groupBy(*JOURNEY_KEY, "run").agg(
+        F.min("first_day").alias("on"), F.date_add(F.max("last_day"), 1).alias("off")
+    )
+    histories = runs.groupBy(PATIENT).agg(F.collect_list(F.struct(PRODUCT, "on", "off")).alias("runs"))
+
+    # Every day on which a run begins or has ended changes the regimen, and no other does.
+    day, products, in_turn = F.col("start_date"), F.col("products"), Window.partitionBy(PATIENT).orderBy("start_date")
+    turns = histories.withColumn("start_date", F.explode(F.array_union("runs.on", "runs.off")))
+    running = F.filter("runs", lambda run: (run["on"] <= day) & (day < run["off"]))
+    turns = turns.select(PATIENT, day, F.sort_array(running[PRODUCT]).alias("products"))
+    before = F.lag(products).over(in_turn)
+    change = (
+        F.when(before.isNull(), "first")
+        .when(F.size(before) == 0, "restart")
+        .when(F.size(F.array_except(before, products)) == 0, "add_on")
+        .when(F.size(F.array_except(products, before)) == 0, "drop")
+        .otherwise("switch")
+    )
+    lines = turns.withColumns({"end_date": F.date_sub(F.lead(day).over(in_turn), 1), "change_nm": change})
+    numbered = [F.row_number().over(in_turn).alias("line_no"), F.array_join(products, "+").alias("regimen")]
+    return lines.where(F.size(products) > 0).select(PATIENT, *numbered, day, "end_date", "change_nm")
+
+
 def attempt_episodes(basket_claims: DataFrame, episode_days: int = 30) -> DataFrame:
     """Cut the claims up to the first fill's day into episodes that last `episode_days` from their first claim.
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Writer options under which a task moves its files straight into place. With a separate job commit, a file that an
+# interrupted append left behind would be published by the next one.
+TASKS_PUBLISH = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class Location:
     """A path as the session's Hadoop file system sees it. It can look and create, but never remove."""
@@ -20,6 +24,10 @@ class Location:
         """Whether there is a file or a folder at the path."""
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._file_system.isFile(self._path)
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

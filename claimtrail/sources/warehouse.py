@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.session import scratch_path, shuffle_partitions
-from claimtrail.sources.files import Location
+from claimtrail.sources.files import TASKS_PUBLISH, Location
 
 
 class TableExistsError(RuntimeError):
@@ -73,6 +73,14 @@ class Warehouse:
         """Whether the warehouse holds the table, complete or not."""
         return self._in_catalog(name) or Location(self.spark, self.path(name)).exists()
 
+    def has_data(self, name: str) -> bool:
+        """Whether the table's folder holds any data file, if only one without rows."""
+        return any(child[0] not in "_." for child in Location(self.spark, self.path(name)).children())
+
+    def can_drop(self, name: str) -> bool:
+        """Whether the table is absent, or is the warehouse's own and has its files managed by the catalog."""
+        return not self.exists(name) or self._listing(name).exists() and self._owned_by_catalog(name)
+
     def check_writable(self, names: Sequence[str], overwrite: bool = False) -> None:
         """Raise `TableExistsError` unless each table is absent, or is the warehouse's own and may be overwritten."""
         existing = [name for name in names if self.exists(name)]
@@ -123,10 +131,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add one partition of `rows`, in one step, to a table that is neither clustered nor partitioned."""
-        # The task moves its file straight into place. With a separate job commit, a file that an interrupted
-        # append left behind would be published by the next one.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.mode("append").parquet(self.path(name))
+        rows.write.options(**TASKS_PUBLISH).parquet(self.path(name), mode="append")
         if self._in_catalog(name):
             self.spark.catalog.refreshTable(self._identifier(name))
 
@@ -135,6 +140,6 @@ class Warehouse:
 
         Only the catalog removes data, and only of tables that it owns. A folder that it does not own stays.
         """
-        if self._listing(name).exists() and self._owned_by_catalog(name):
-            self.spark.sql(f"DROP TABLE {self._identifier(name)}")
+        if self.can_drop(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
         return not self.exists(name)

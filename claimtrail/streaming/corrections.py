@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.basket import basket_claims
-from claimtrail.operators.joins import lookup_join
-from claimtrail.operators.updates import CLAIM_ID, added_claims, displaced_claims, latest_updates
+from claimtrail.operators.updates import CLAIM_ID, added_claims, displaced_claims, latest_updates, newer_updates
 from claimtrail.session import cached
 from claimtrail.sources.versioned import VersionedTable
 from claimtrail.streaming.monitors import BasketMonitor
 from claimtrail.study import FILL, JOURNEY_KEY
 
+_PAID_KEY = (*JOURNEY_KEY, CLAIM_ID)
+
 
 def _first_fills(paid: DataFrame) -> DataFrame:
     return paid.groupBy(*JOURNEY_KEY).agg(
@@ -28,39 +29,46 @@ class FirstFillCorrections(BasketMonitor):
     """Each journey's first fill and number of paid claims, under a stream of claim updates.
 
     A minimum cannot be undone, so the basket's paid claims are kept in a slim table, from which a withdrawn fill
-    finds its successor. The streaming state holds each claim id's greatest update: an older update that arrives
-    late only makes the newer one apply again. Version 0 of both tables is the seed and batch n makes version n + 1.
+    finds its successor. A second one leads from a claim id to its journeys and its greatest update so far. Both are
+    kept in parts, of which a batch opens those that it touches, and there is no streaming state. Version 0 of all
+    tables is the seed, and batch n makes version n + 1.
     """
 
     @cached_property
     def paid(self) -> VersionedTable:
-        """The basket's distinct paid claims, by claim id."""
-        return VersionedTable(self.spark, f"{self.folder}/paid_claims", [CLAIM_ID], self.table.compact_after)
+        """The basket's distinct paid claims, by patient."""
+        return self._table_in_parts("paid_claims", _PAID_KEY)
+
+    @cached_property
+    def claim_index(self) -> VersionedTable:
+        """For each claim id, the journeys in which it is a paid claim, if any, and the `update_id` last applied."""
+        return self._table_in_parts("claim_index", [CLAIM_ID])
 
     def seed(self, claims: DataFrame) -> None:
         """Start from the fact `claims`. Call it before the first batch; later calls do nothing."""
-        self.paid.replace(self._paid_claims(claims).distinct(), version=0)
         if self.table.version() is None:
-            self.table.replace(_first_fills(self.paid.read(version=0)))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_updates(stream.drop("loaded_ts", "payer_msg"))
+            self.paid.replace(self._paid_claims(claims).distinct(), version=0)
+            paid = self.paid.read(version=0)
+            self.claim_index.replace(paid.select(*_PAID_KEY, F.lit(None).cast("long").alias("update_id")), version=0)
+            self.table.replace(_first_fills(paid))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 cannot cache an aggregate's batch while it claims a sort order. This coalesce merges no
-        # partitions; it only drops that claim.
-        with cached(batch.coalesce(2**31 - 1)) as latest:
-            latest.count()
-            self._apply(latest, version=batch_id + 1)
-
-    def _apply(self, latest: DataFrame, version: int) -> None:
-        added = self._paid_claims(added_claims(latest))
-        displaced = displaced_claims(self.paid.read(version - 1), latest)
-        self.paid.replace_keys(latest, added, version)
-        with cached(displaced.select(*JOURNEY_KEY).union(added.select(*JOURNEY_KEY)).distinct()) as touched:
-            remaining = lookup_join(self.paid.read(version), touched, JOURNEY_KEY, "left_semi")
-            self.table.replace_keys(touched, _first_fills(remaining), version)
+        version = batch_id + 1
+        with cached(latest_updates(batch.drop("loaded_ts", "payer_msg"))) as latest:
+            indexed = self.claim_index.look_up(latest.select(CLAIM_ID), version - 1)
+            with cached(newer_updates(latest, indexed)) as fresh:
+                added = self._paid_claims(added_claims(fresh))
+                displaced = displaced_claims(indexed.select(*_PAID_KEY).dropna(), fresh)
+                with cached(displaced.unionByName(added.select(*_PAID_KEY)).distinct()) as changed:
+                    entries = fresh.select(CLAIM_ID, "update_id").join(added.select(*_PAID_KEY), CLAIM_ID, "left")
+                    self.claim_index.upsert(entries, version)
+                    self.paid.replace_keys(changed, added, version)
+                    touched = changed.select(*JOURNEY_KEY).distinct()
+                    self.table.replace_keys(touched, _first_fills(self.paid.look_up(touched, version)), version)
+
+    def _table_in_parts(self, name: str, keys) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", keys, self.table.compact_after, in_parts=True)
 
     def _paid_claims(self, claims: DataFrame) -> DataFrame:
         paid = basket_claims(claims, self.products, self.study).where(FILL.qualifier)
-        return paid.select(CLAIM_ID, *JOURNEY_KEY, "svc_dt", "seq")
+        return paid.select(*_PAID_KEY, "svc_dt", "seq")

@@ -1,44 +1,61 @@
-"""Streams of Parquet files: a live inbox, or a stored table played back in batches."""
+"""Following a growing table as a stream, where it lies.
+
+Spark's checkpoint lists the files that a job has consumed, so a restart takes exactly those that were added since.
+Files must arrive whole and under new names.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from claimtrail.session import shuffle_partitions
 from claimtrail.sources.files import Location
 from claimtrail.sources.inputs import Source, is_path, read_source
 from claimtrail.sources.schemas import conform
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a file that is dated a week before the newest, as a late copy from an archive may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in `folder` or arrive there, as a stream with the declared `schema`."""
-    # By default Spark skips a file that is dated a week before the newest, as a late copy from an archive may be.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def _as_pattern(file: str) -> str:
+    """A pattern that matches just this file. A stream can watch a folder or a pattern, but not a file."""
+    folder, _, name = re.sub(r"[][{}*?,\\]", r"\\\g<0>", file).rpartition("/")
+    return f"{folder}/{{{name}}}"
 
 
-def replay(spark: SparkSession, source: Source, schema: StructType, work_folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to backfill a streaming job from history.
+def follow(spark: SparkSession, source: Source, schema: StructType, batches: int = 3) -> DataFrame:
+    """A Parquet path, a catalog table or a stream, as a stream with the declared `schema`. Nothing is copied.
 
-    A folder of enough files is streamed where it lies. Any other source is first dealt out into files under
-    `work_folder`, once, so that a restarted job finds the same files.
+    The files that are there already are taken in up to `batches` batches. A view or a batch DataFrame cannot tell
+    which of its rows are new, and is refused.
     """
-    table = conform(read_source(spark, source), schema, "the replayed table")
-    files = len(table.inputFiles())
-    if is_path(source) and files >= batches:
-        return read_inbox(spark, source, schema, math.ceil(files / batches))
-
-    folder, files_per_batch = f"{work_folder}/replay", shuffle_partitions(spark)
-    done = Location(spark, f"{folder}/_dealt")
-    if not done.exists():
-        # An interrupted attempt may have left some files. They only add copies, which every job counts once.
-        table.repartition(batches * files_per_batch).write.parquet(folder, mode="append")
-        done.create()
-    return read_inbox(spark, folder, schema, files_per_batch)
+    name = "the followed table"
+    if isinstance(source, DataFrame) and source.isStreaming:
+        return conform(source, schema, name)
+    is_view = isinstance(source, DataFrame) or (
+        not is_path(source) and spark.catalog.getTable(source).tableType in ("VIEW", "TEMPORARY")
+    )
+    if is_view:
+        raise ValueError("a view or batch DataFrame cannot be followed; give a path, a stored table or a stream")
+
+    stored = read_source(spark, source)
+    reader = _reader(spark, math.ceil(len(stored.inputFiles()) / batches))
+    if not is_path(source):
+        return conform(reader.table(source), schema, name)
+    location = Location(spark, source)
+    path = _as_pattern(location.uri()) if location.is_file() else source
+    return conform(reader.schema(stored.schema).parquet(path), schema, name)

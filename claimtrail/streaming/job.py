@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that are safe to apply twice.
 
 No job sets a watermark. Claims load up to a year and a half late, and a late claim is exactly the kind that
-changes who was first, so state is kept for good, on disk in RocksDB.
+changes who was first, so state is kept for good, in stored tables or on disk in RocksDB.
 """
 
 from __future__ import annotations

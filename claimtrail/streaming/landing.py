@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,7 @@ from pyspark.sql import types as T
 from claimtrail.functions.claims import CLAIM_KEY, missing_key_reason, unknown_status_reason
 from claimtrail.session import cached, side_by_side
 from claimtrail.sources import schemas
-from claimtrail.sources.files import Location
+from claimtrail.sources.files import TASKS_PUBLISH, Location
 from claimtrail.streaming.job import StreamJob
 
 _LANDED, _QUARANTINE = "rx_claims", "quarantine"
@@ -19,12 +17,7 @@ _SCHEMAS = {
     _LANDED: schemas.LOADED_CLAIMS,
     _QUARANTINE: T.StructType([*schemas.LOADED_CLAIMS, T.StructField("reason", T.StringType())]),
 }
-
-
-def _load_days(claims: DataFrame) -> list[str]:
-    """The distinct days on which `claims` were loaded, as text. The calendar bounds their number."""
-    day = F.coalesce(F.to_date("loaded_ts").cast("string"), F.lit("0000-00-00"))
-    return claims.agg(F.collect_set(day)).first()[0]
+_MONTH = "load_month"
 
 
 class ClaimsLanding(StreamJob):
@@ -32,39 +25,36 @@ class ClaimsLanding(StreamJob):
 
     Both are plain Parquet tables, and a row is added only if the table lacks it. That drops redelivered copies
     and makes a repeated batch harmless, without streaming state that would hold every claim ever seen. A copy
-    keeps the `loaded_ts` of its original, and each batch's partition is named for the load days that it spans,
-    so a batch is compared only with the partitions that could hold its copies.
+    keeps the `loaded_ts` of its original, and each row lies in the partition of its own load month, so a batch
+    opens only the months that its rows name.
     """
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce(unknown_status_reason(), missing_key_reason())
-        with cached(batch.distinct().withColumn("reason", reason)) as judged:
-            if days := _load_days(judged):
+        month = F.coalesce(F.year("loaded_ts") * 100 + F.month("loaded_ts"), F.lit(0))
+        with cached(batch.distinct().withColumns({"reason": reason, _MONTH: month})) as judged:
+            # The calendar bounds this list.
+            if months := judged.agg(F.collect_set(_MONTH)).first()[0]:
                 rows = {_LANDED: judged.where("reason IS NULL"), _QUARANTINE: judged.where("reason IS NOT NULL")}
-                side_by_side(self.spark, lambda table: self._add_absent(table, rows[table], days), rows)
+                side_by_side(self.spark, lambda table: self._add_absent(table, rows[table], months), rows)
 
     def read(self) -> DataFrame:
-        return self._open(_LANDED, self._partitions(_LANDED))
+        return self._open(_LANDED)
 
     def quarantine(self) -> DataFrame:
         """The distinct rows that were not landed, with their `reason`."""
-        return self._open(_QUARANTINE, self._partitions(_QUARANTINE))
+        return self._open(_QUARANTINE)
 
-    def _add_absent(self, table: str, rows: DataFrame, days: list[str]) -> None:
-        def may_hold_copies(partition: str) -> bool:
-            first, last, _ = partition.removeprefix("load=").split("_")
-            return any(first <= day <= last for day in days)
-
-        stored = self._open(table, list(filter(may_hold_copies, self._partitions(table))))
+    def _add_absent(self, table: str, rows: DataFrame, months: list[int]) -> None:
+        stored = self._open(table, months)
         absent = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in CLAIM_KEY], "left_anti")
-        # Each attempt has its own folder, so it cannot pick up the unfinished files of one that failed.
-        partition = f"load={min(days)}_{max(days)}_{uuid.uuid4().hex}"
-        absent.select(*_SCHEMAS[table].names).write.parquet(f"{self.folder}/{table}/{partition}")
-
-    def _partitions(self, table: str) -> list[str]:
-        return Location(self.spark, f"{self.folder}/{table}").children()
+        writer = absent.select(*_SCHEMAS[table].names, _MONTH).hint("rebalance", _MONTH).write
+        writer.options(**TASKS_PUBLISH).parquet(f"{self.folder}/{table}", mode="append", partitionBy=_MONTH)
 
-    def _open(self, table: str, partitions: list[str]) -> DataFrame:
+    def _open(self, table: str, months: list[int] | None = None) -> DataFrame:
+        partitions = [name for name in Location(self.spark, f"{self.folder}/{table}").children() if "=" in name]
+        if months is not None:
+            partitions = sorted({f"{_MONTH}={month}" for month in months}.intersection(partitions))
         if not partitions:
             return schemas.empty_table(self.spark, _SCHEMAS[table])
         folders = [f"{self.folder}/{table}/{partition}" for partition in partitions]

@@ -1,20 +1,23 @@
 """Live tables over arriving claims: journeys, weekly claim counts and open rejections.
 
-Each is a streaming aggregate whose changed groups are upserted, so between compactions a batch costs what it
+Each is an aggregate whose changed groups are upserted, so between compactions a batch costs what it
 brings, not what the table holds. The aggregates are indifferent to order, so the batching cannot change the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable
+from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable, sequenced_fields
 from claimtrail.operators.basket import basket_claims, class_candidates
+from claimtrail.operators.milestones import class_first_key, in_basket
 from claimtrail.operators.timeline import as_timeline, first_seq
+from claimtrail.session import cached
 from claimtrail.sources.files import pin_settings
 from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.streaming.job import StreamJob
@@ -67,29 +70,39 @@ class BasketMonitor(StreamJob):
 class LiveJourneys(BasketMonitor):
     """Each patient's milestones, day gaps and class flags.
 
-    The state is one row per patient with three keys for each product. An earlier claim for one product thus
-    revises the flags of the patient's other products without a look at the stored table.
+    The job's memory is `first_keys`: three sequence keys for each product that a patient has had, in parts by
+    patient. A batch looks up its own patients, and writes only those of them for whom it brings an earlier claim.
     """
 
+    @cached_property
+    def first_keys(self) -> VersionedTable:
+        """The least key of each milestone, for each patient and each product of the basket or its class."""
+        return VersionedTable(self.spark, f"{self.folder}/keys", JOURNEY_KEY, self.table.compact_after, in_parts=True)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         claims = class_candidates(stream.where(is_traceable()), self.products, self.study)
-        slots = {product: f"product_{number}" for number, product in enumerate(self.study.basket_and_class)}
-        patients = claims.groupBy(PATIENT).agg(
-            *[
-                F.struct(
-                    F.lit(product).alias(PRODUCT),
-                    *[first_seq(milestone, among=F.col(PRODUCT) == product) for milestone in MILESTONES],
-                ).alias(slot)
-                for product, slot in slots.items()
-            ]
-        )
+        return claims.select(*JOURNEY_KEY, "seq", *[milestone.qualifier for milestone in MILESTONES])
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        names = [milestone.column("seq") for milestone in MILESTONES]
+        keys = batch.groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES)).withColumn("stored", F.lit(False))
+        if batch_id:
+            stored = self.first_keys.look_up(batch.select(PATIENT).distinct(), batch_id - 1)
+            keys = keys.unionByName(stored.withColumn("stored", F.lit(True)))
+        now = F.array(*map(F.min, names))
+        before = F.array(*[F.min(F.when(F.col("stored"), F.col(name))) for name in names])
+        merged = keys.repartition(PATIENT).groupBy(*JOURNEY_KEY)
+        merged = merged.agg(*[F.min(name).alias(name) for name in names], (now != before).alias("moved"))
+        # An earlier claim for one product may take a flag from another, so a patient's rows change together.
+        moved = merged.withColumn("moved", F.bool_or("moved").over(Window.partitionBy(PATIENT))).where("moved")
 
         def first_in_class(milestone: Milestone) -> Column:
-            competitors = F.array(*[slots[product] for product in self.study.drug_class])
-            return F.array_min(competitors[milestone.column("seq")])
+            in_class = F.col(PRODUCT).isin(list(self.study.class_of(milestone)))
+            return class_first_key(F.col(milestone.column("seq")), in_class)
 
-        keys = patients.select("*", F.inline(F.array(*[slots[product] for product in self.study.basket])))
-        return as_timeline(keys, first_in_class)
+        with cached(moved.drop("moved")) as changed:
+            self.first_keys.upsert(changed, batch_id)
+            self.table.upsert(as_timeline(changed, first_in_class).where(in_basket(self.study)), batch_id)
 
 
 class WeeklyClaimStatus(BasketMonitor):
@@ -98,10 +111,11 @@ class WeeklyClaimStatus(BasketMonitor):
     key = (PRODUCT, "week_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        monday = F.date_sub("svc_dt", F.weekday("svc_dt")).alias("week_start")
-        claims = basket_claims(stream, self.products, self.study)
-        distinct = drop_copies(claims.select(*JOURNEY_KEY, "seq", monday, "claim_typ", FINAL_FLAG))
-        return distinct.groupBy(*self.key).agg(
+        # The state holds no more than the key: a claim's date, status and flag are read back from its sequence key.
+        distinct = drop_copies(basket_claims(stream, self.products, self.study).select(*JOURNEY_KEY, "seq"))
+        monday = F.date_sub("svc_dt", F.weekday("svc_dt"))
+        weeks = distinct.withColumns(sequenced_fields()).withColumn("week_start", monday)
+        return weeks.groupBy(*self.key).agg(
             F.count_if(has_status(REJECTED)).alias("rejected"),
             F.count_if(has_status(REVERSED)).alias("reversed"),
             F.count_if(has_status(PAID)).alias("paid"),
@@ -114,19 +128,18 @@ class OpenRejections(BasketMonitor):
     """The worklist of patients who were rejected for a product and have no approval for it, on any date."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # The least struct is the first rejection of the latest day. Approvals have none: that there is one is all
-        # that matters, so they take up a single row of state for each patient and product.
-        age = (-F.unix_date("svc_dt")).alias("age")
-        rejection = F.struct(age, "seq", "svc_dt", "reject_cd", "prim_plan_key", "provider_id")
-        claims = basket_claims(stream, self.products, self.study)
-        events = claims.select(*JOURNEY_KEY, F.when(has_status(REJECTED), rejection).alias("rejection"))
-        events = drop_copies(events.select(*JOURNEY_KEY, "rejection.*"))
-        latest = F.min(F.when(F.col("seq").isNotNull(), rejection))
+        # That there is an approval is all that matters, so approvals take up one row of state for each journey.
+        details = ("reject_cd", "prim_plan_key", "provider_id")
+        of_rejection = [F.when(has_status(REJECTED), F.col(name)).alias(name) for name in ("seq", *details)]
+        events = drop_copies(basket_claims(stream, self.products, self.study).select(*JOURNEY_KEY, *of_rejection))
+        events = events.withColumns(sequenced_fields())
+        # The least struct is the first rejection of the latest day.
+        latest = F.min(F.when(F.col("seq").isNotNull(), F.struct(-F.unix_date("svc_dt"), "seq", *details)))
         cases = events.groupBy(*JOURNEY_KEY).agg(
             F.count("seq").alias("rejections"),
             F.min("svc_dt").alias("first_rx_date"),
             F.max("svc_dt").alias("last_reject_date"),
-            *[latest[column].alias(column) for column in ("reject_cd", "prim_plan_key", "provider_id")],
+            *[latest[column].alias(column) for column in details],
             F.bool_or(F.col("seq").isNull()).alias(DELETED),
         )
         return cases.where(F.col("rejections") > 0)

@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from the tables in a folder.
 
-Each plays a stored table back in batches, keeps its tables and checkpoint under `target` (by default a new
-folder in the shared scratch space), and returns the job's table once it has caught up.
+Each follows a stored table where it lies, keeps its own tables and checkpoint under `target` (by default a new
+folder in the shared scratch space), and returns the job's table once it has caught up. Run again on the same
+target, it takes the files that have been added since.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from claimtrail.session import scratch_path
 from claimtrail.sources import schemas
 from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.streaming.corrections import FirstFillCorrections
-from claimtrail.streaming.feeds import replay
+from claimtrail.streaming.feeds import follow
 from claimtrail.streaming.landing import ClaimsLanding
 from claimtrail.streaming.monitors import BasketMonitor, LiveJourneys, OpenRejections, WeeklyClaimStatus
 from claimtrail.study import DEFAULT_STUDY, Study
@@ -23,14 +24,14 @@ def _backfill(
 ) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = monitor(spark, target or scratch_path(spark, "stream"), inputs.products, study)
-    return job.catch_up(replay(spark, inputs.source("rx_claims"), schemas.LOADED_CLAIMS, job.folder))
+    return job.catch_up(follow(spark, inputs.source("rx_claims"), schemas.LOADED_CLAIMS))
 
 
 def stream_claims_landing(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
     """Land each arriving claim exactly once, and quarantine those that can never be sequenced."""
     job = ClaimsLanding(spark, target or scratch_path(spark, "stream"))
     source = Inputs(spark, data_dir).source("rx_claims")
-    return job.catch_up(replay(spark, source, schemas.LOADED_CLAIMS, job.folder))
+    return job.catch_up(follow(spark, source, schemas.LOADED_CLAIMS))
 
 
 def stream_journey_upsert(
@@ -61,4 +62,4 @@ def stream_first_fill_corrections(
     inputs = Inputs(spark, data_dir)
     job = FirstFillCorrections(spark, target or scratch_path(spark, "stream"), inputs.products, study)
     job.seed(inputs.claims)
-    return job.catch_up(replay(spark, inputs.source("claim_updates"), schemas.CLAIM_UPDATES, job.folder))
+    return job.catch_up(follow(spark, inputs.source("claim_updates"), schemas.CLAIM_UPDATES))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 # Claim statuses. A reversed claim was approved by the plan but never collected by the patient.
 REJECTED, REVERSED, PAID = "RJ", "RV", "PD"
@@ -44,6 +44,7 @@ ATTEMPT = Milestone("rx", (REJECTED, REVERSED, PAID))
 APPROVAL = Milestone("appr", (REVERSED, PAID))
 FILL = Milestone("fill", (PAID,))
 MILESTONES = (ATTEMPT, APPROVAL, FILL)
+_MILESTONE_CLASSES = tuple(f"{milestone.tag}_class" for milestone in MILESTONES)
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,8 @@ class Study:
         basket: The products under study, as values of `group_col`.
         group_col: The column of `products` that groups drug codes into products.
         class_basket: The products against which "new to class" is judged. Defaults to the basket.
+        rx_class, appr_class, fill_class: The class of one milestone, where it is not `class_basket`. In an empty
+            class nobody is new.
         final_only: Tags of the milestones that only the final claim of a pharmacy visit may become.
         exclude_reject_codes: Claims with one of these first reject codes cannot be the attempt.
         keep_null_reject: Whether claims without a reject code survive `exclude_reject_codes`.
@@ -68,9 +71,12 @@ class Study:
     exclude_reject_codes: Collection[str] = ()
     keep_null_reject: bool = True
     keep_repeats: bool = False
+    rx_class: Collection[str] | None = None
+    appr_class: Collection[str] | None = None
+    fill_class: Collection[str] | None = None
 
     def __post_init__(self) -> None:
-        for setting in ("basket", "class_basket", "final_only", "exclude_reject_codes"):
+        for setting in ("basket", "class_basket", "final_only", "exclude_reject_codes", *_MILESTONE_CLASSES):
             values = getattr(self, setting)
             if values is None:
                 continue
@@ -87,17 +93,30 @@ class Study:
 
     def to_json(self, **extra: object) -> str:
         """The settings, and any `extra` ones of a job, as text that is the same for equal studies."""
-        return json.dumps(asdict(self) | extra, sort_keys=True)
+        unused = [name for name in _MILESTONE_CLASSES if getattr(self, name) is None]
+        settings = {name: value for name, value in asdict(self).items() if name not in unused}
+        return json.dumps(settings | extra, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> Study:
+        """The study that `to_json` wrote."""
+        names = {setting.name for setting in fields(cls)}
+        return cls(**{name: value for name, value in json.loads(text).items() if name in names})
 
     @property
     def drug_class(self) -> tuple[str, ...]:
-        """The products that compete for a patient's new-to-class flags."""
+        """The products that compete for a patient's new-to-class flags, unless a milestone has its own."""
         return tuple(self.class_basket or self.basket)
 
+    def class_of(self, milestone: Milestone) -> tuple[str, ...]:
+        """The products that compete for the milestone's new-to-class flag."""
+        own = getattr(self, f"{milestone.tag}_class")
+        return self.drug_class if own is None else own
+
     @property
     def basket_and_class(self) -> tuple[str, ...]:
         """Every product whose claims the study has to look at."""
-        return tuple(sorted({*self.basket, *self.drug_class}))
+        return tuple(sorted(set(self.basket).union(*map(self.class_of, MILESTONES))))
 
 
 # The study that the ready-made queries run when they are given no other.

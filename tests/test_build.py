@@ -11,6 +11,7 @@ from claimtrail.catalogue import sql_statement
 from claimtrail.operators.assembly import assemble_journey
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, STEPS, ClassStep, DetailStep
 from claimtrail.plans.build import CHECK_TABLES
+from claimtrail.plans.signoff import StoredBuild
 from claimtrail.plans.tracker import TRACKER_TABLE
 from claimtrail.reports import access, market, prescribers
 from claimtrail.sources.schemas import SchemaError
@@ -136,6 +137,31 @@ def test_a_stopped_rerun_is_completed_without_keeping_old_tables(
     assert_same_rows(resuming.tracker.read().drop("completed_time").collect(), both_builds)
     assert_matches_statement(resuming.warehouse.read("first_fill"), "first_fill", sample_data)
     assert_matches_statement(resuming.warehouse.read("patient_journey"), "sort_journey", sample_data)
+    assert_matches_statement(resuming.warehouse.read("qc_distribution"), "qc_distribution", sample_data)
+
+
+def test_an_overwrite_leaves_no_report_of_the_replaced_build(spark, empty_data, earlier_target):
+    warehouse = Warehouse(spark, str(earlier_target))
+    JourneyBuild(Inputs(spark, empty_data), DEFAULT_STUDY, warehouse, intermediates=False).run(overwrite=True)
+    assert [rows_of(warehouse.read(table), "row_count") for table in CHECK_TABLES[:2]] == [[(0,)], [(0,)]]
+    assert warehouse.read("qc_distribution").isEmpty()
+
+
+def test_a_stored_build_is_previewed_and_checked_from_its_target_alone(spark, build, built_folder, tmp_path):
+    target = shutil.copytree(built_folder, tmp_path / "target", ignore=shutil.ignore_patterns("first_fill"))
+    before, stored = files_in(target), StoredBuild(Warehouse(spark.newSession(), str(target)))
+    journeys = build.warehouse.read("patient_journey").collect()
+    assert stored.preview(20).collect() == sorted(journeys, key=lambda row: (row.patient_id, row.product_group))[:20]
+    report = stored.sign_off()
+    assert rows_of(report.where("NOT passed"), "item", "found_count", "is_kept") == [("3A", None, False)]
+    assert report.where("passed").count() == 10 and report.where("is_kept").count() == 9
+    assert files_in(target) == before
+
+
+def test_a_stored_build_without_its_journey_fails_two_checks(spark, build, built_folder, tmp_path):
+    target = shutil.copytree(built_folder, tmp_path / "target", ignore=shutil.ignore_patterns("patient_journey"))
+    report = StoredBuild(Warehouse(spark, str(target))).check()
+    assert rows_of(report.where("NOT passed"), "item") == [("5",), ("grain",)]
 
 
 def test_resuming_where_no_build_was_started_replaces_nothing(spark, awkward_data):

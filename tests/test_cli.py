@@ -1,5 +1,6 @@
 """The command line, on the session of the tests."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -25,13 +26,25 @@ def test_build_stores_the_study_and_refuses_to_run_twice(spark, data_dir, tmp_pa
         main(command)
 
 
+def test_a_build_of_an_earlier_session_is_signed_off_and_never_half_cleaned(spark, data_dir, tmp_path, capsys):
+    main(["build", "--data", data_dir, "--target", str(tmp_path / "out")])
+    earlier = str(shutil.copytree(tmp_path / "out", tmp_path / "earlier"))
+    with pytest.raises(SystemExit, match="does not own them"):
+        main(["build", "--data", data_dir, "--target", earlier, "--overwrite", "--clean-up"])
+    assert spark.read.parquet(f"{earlier}/qc_tracker").count() == 10
+    capsys.readouterr()
+    main(["sign-off", "--target", earlier, "--preview", str(tmp_path / "preview")])
+    assert "grain" in capsys.readouterr().out
+    assert len(spark.read.parquet(str(tmp_path / "preview")).first()) == 88
+
+
 def test_deliveries_build_on_each_other(spark, data_dir, tmp_path):
     target = str(tmp_path / "out")
     for number, patient in enumerate([5, 6]):
         delivery = tmp_path / f"delivery_{number}.parquet"
         write_table(delivery, "claim_updates", [update(number, "U", claim(1, patient, "2023-01-01"))])
         main(["deliver", "--data", data_dir, "--claim-updates", str(delivery), "--target", target])
-        assert rows_of(MaintainedJourney(spark, target, DEFAULT_STUDY).table.read(), "patient_id") == [(patient,)]
+        assert rows_of(MaintainedJourney(spark, target, DEFAULT_STUDY).read(), "patient_id") == [(patient,)]
 
 
 def test_stream_catches_up_with_an_inbox(spark, tmp_path):
@@ -48,9 +61,9 @@ def test_query_writes_its_result_and_refuses_options_it_would_ignore(spark, data
 
 
 def test_inputs_may_come_from_the_catalog(spark, data_dir, capsys):
-    for table in ("rx_claims", "products"):
-        spark.read.parquet(f"{data_dir}/{table}.parquet").createOrReplaceTempView(f"listed_{table}")
-    main(["query", "stream_weekly_claim_status", "--claims", "listed_rx_claims", "--products", "listed_products"])
+    spark.read.parquet(f"{data_dir}/rx_claims.parquet").write.saveAsTable("stored_claims")
+    spark.read.parquet(f"{data_dir}/products.parquet").createOrReplaceTempView("listed_products")
+    main(["query", "stream_weekly_claim_status", "--claims", "stored_claims", "--products", "listed_products"])
     assert "QUORVEX|2022-12-26" in capsys.readouterr().out
 
 

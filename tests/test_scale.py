@@ -15,7 +15,7 @@ from claimtrail.operators.joins import BROADCAST_SETTING, checked_size, lookup_j
 from claimtrail.operators.repeats import repeat_rows
 from claimtrail.operators.sequencing import with_next_value, with_row_number
 from claimtrail.study import DEFAULT_STUDY
-from tests.support import rows_of
+from tests.support import claim, rows_of, write_tables
 
 
 @pytest.fixture
@@ -95,6 +95,42 @@ def test_components_equal_a_search_on_chains_hubs_and_random_links(spark):
     assert all(label == min(group) for label, group in found.items())
 
 
+def test_a_long_chain_of_handoffs_is_one_network(spark, tmp_path):
+    prescribers = random.Random(2).sample(range(1, 10**6), 40)
+    claims = [
+        claim(2 * patient + step, patient, "2023-01-01", status, provider_id=prescribers[patient + step])
+        for patient in range(39)
+        for step, status in enumerate(["RJ", "PD"])
+    ]
+    networks = all_queries()["prescriber_handoff_networks"](spark, write_tables(tmp_path, rx_claims=claims))
+    assert rows_of(networks) == [(prescriber, min(prescribers), 40, 39) for prescriber in sorted(prescribers)]
+
+
+@pytest.mark.parametrize("query", ["join_milestones", "join_class_flags"])
+def test_joins_of_step_tables_read_the_fact_once(spark, awkward_data, query):
+    claims, read = Inputs(spark, awkward_data).claims, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counted = Inputs(spark, awkward_data, rx_claims=claims.mapInArrow(counting, claims.schema))
+    all_queries()[query](spark, counted).collect()
+    assert read.value == claims.count()
+
+
+def test_only_basket_claims_are_shuffled_to_find_the_winning_ones(spark, sample_data, plan_of):
+    # The limit lets the basket's drug codes be broadcast, but not its thousands of keys.
+    spark.conf.set(BROADCAST_SETTING, 20_000)
+    try:
+        plan = plan_of(all_queries()["join_winning_claim"](spark, sample_data))
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+    assert re.search(r"(?s)Exchange hashpartitioning\(patient_id.*BroadcastHashJoin \[ndc_cd.*rx_claims.parquet", plan)
+    assert plan.count("rx_claims.parquet") == 1
+
+
 def test_the_journey_scans_the_fact_twice_and_shuffles_claims_twice(spark, sample_data, plan_of):
     plan = plan_of(patient_journey(Inputs(spark, sample_data), DEFAULT_STUDY).repartition(8, "patient_id"))
     scans = [line for line in plan.splitlines() if "rx_claims.parquet" in line]

@@ -1,19 +1,23 @@
 """Warehouses, versioned tables, and the jobs that keep a fact and a journey up to date."""
 
+import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimtrail import Inputs, Warehouse, patient_journey
-from claimtrail.plans import tables
+from claimtrail.catalogue import sql_statement
+from claimtrail.plans import queries, tables
+from claimtrail.plans.history import ClaimHistory
 from claimtrail.plans.loading import StoredFact, load_extract
 from claimtrail.plans.refresh import MaintainedJourney
 from claimtrail.session import CHECKPOINT_SETTING, checkpointed
 from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.sources.warehouse import TableExistsError
 from claimtrail.study import DEFAULT_STUDY
-from tests.support import claim, rows_of, update, write_tables
+from tests.support import assert_matches_statement, claim, rows_of, run_sql, update, write_tables
 
 
 def pairs(spark, text: str):
@@ -96,7 +100,7 @@ def test_merging_a_delivery_twice_changes_nothing_more(spark, tmp_path):
     fact.store(inputs.loaded_claims)
     for _ in range(2):
         fact.merge(inputs.claim_updates)
-        assert rows_of(fact.claims.read(), "prim_claim_id", "patient_id") == [(None, 3), (1, 2)]
+        assert rows_of(fact.read(), "prim_claim_id", "patient_id") == [(None, 3), (1, 2)]
         quarantined = rows_of(fact.quarantine.read(), "update_id", "reason")
         assert quarantined == [(14, "unknown_change_code"), (15, "null_claim_id")]
 
@@ -109,22 +113,73 @@ def test_a_refreshed_journey_equals_a_rebuild_in_all_columns(spark, awkward_data
     journey.build(inputs)
     journey.refresh(inputs, inputs.claim_updates)
     fact.merge(inputs.claim_updates)
-    merged = Inputs(spark, awkward_data, rx_claims=fact.claims.read())
+    merged = Inputs(spark, awkward_data, rx_claims=fact.read())
     rebuilt = rows_of(patient_journey(merged, study))
-    assert rows_of(journey.table.read()) == rebuilt != rows_of(journey.table.read(version=0))
+    assert rows_of(journey.read()) == rebuilt != rows_of(journey.read(version=0))
     journey.refresh(merged, inputs.claim_updates)
-    assert rows_of(journey.table.read()) == rebuilt
+    assert rows_of(journey.read()) == rebuilt
 
 
-def test_a_refresh_copies_untouched_patients_and_redates_them(spark, tmp_path):
+def test_a_refresh_that_moves_the_fact_dates_writes_only_the_touched_patients(spark, tmp_path):
     claims = [claim(n, n, f"2023-0{n}-01") for n in (1, 2, 3)]
     delivery = [update(1, "D", {"prim_claim_id": 1}), update(2, "U", claim(2, 4, "2024-06-01"))]
     inputs = Inputs(spark, write_tables(tmp_path, rx_claims=claims, claim_updates=delivery))
     journey = MaintainedJourney(spark, str(tmp_path), DEFAULT_STUDY)
-    journey.table.replace(patient_journey(inputs, DEFAULT_STUDY).withColumn("ndc_cd", F.lit("as stored")))
+    journey.build(inputs)
     journey.refresh(inputs, inputs.claim_updates)
-    result = journey.table.read().select("patient_id", "ndc_cd", F.month("min_fact_date"), F.year("max_fact_date"))
-    assert rows_of(result) == [(3, "as stored", 3, 2024), (4, "Q1", 3, 2024)]
+    result = journey.read().select("patient_id", F.month("min_fact_date"), F.year("max_fact_date"))
+    assert rows_of(result) == [(3, 3, 2024), (4, 3, 2024)]
+    (written,) = tmp_path.glob("patient_journey/0000000001-*")
+    assert set(rows_of(spark.read.parquet(str(written)), "patient_id")) == {(1,), (2,), (4,)}
+
+
+def test_an_older_update_in_a_later_delivery_revives_nothing(spark, tmp_path):
+    claims = [claim(n, n, f"2023-0{n}-01") for n in (1, 2, 3)]
+    updates = [update(9, "D", {"prim_claim_id": 2}), update(5, "U", claim(2, 2, "2022-01-01"))]
+    inputs = Inputs(spark, write_tables(tmp_path, rx_claims=claims, claim_updates=updates))
+    fact, journey = StoredFact(spark, str(tmp_path)), MaintainedJourney(spark, str(tmp_path), DEFAULT_STUDY)
+    fact.store(inputs.loaded_claims)
+    journey.build(inputs)
+    without_fact = Inputs(spark, inputs, rx_claims=str(tmp_path / "nowhere"))
+    for update_id in (9, 5):
+        delivery = inputs.claim_updates.where(F.col("update_id") == update_id)
+        fact.merge(delivery)
+        journey.refresh(without_fact, delivery)
+        for table in (fact.table, journey.applied, journey.claims):
+            table.compact()
+        assert rows_of(fact.read(), "patient_id") == rows_of(journey.read(), "patient_id") == [(1,), (3,)]
+
+
+def test_a_refresh_that_stopped_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    updates = [update(number, "U", claim(number, number, "2023-02-01")) for number in (5, 6)]
+    inputs = Inputs(spark, write_tables(tmp_path, rx_claims=[claim(5, 1, "2023-01-01")], claim_updates=updates))
+    stopping = MaintainedJourney(spark, str(tmp_path), DEFAULT_STUDY)
+    stopping.build(inputs)
+    monkeypatch.setattr(stopping.table, "replace_keys", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        stopping.refresh(inputs, inputs.claim_updates.where("update_id = 5"))
+    journey = MaintainedJourney(spark, str(tmp_path), DEFAULT_STUDY)
+    assert rows_of(journey.read()) == rows_of(patient_journey(inputs, DEFAULT_STUDY))
+    journey.refresh(inputs, inputs.claim_updates.where("update_id = 6"))
+    assert rows_of(journey.read(), "patient_id") == [(5,), (6,)]
+
+
+def test_a_merged_fact_is_read_by_a_plain_scan(spark, awkward_data, without_broadcasts, capsys):
+    queries.claims_merge_updates(spark, awkward_data).explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
+def test_a_history_ignores_delivery_order_and_gives_back_each_fact(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimtrail.plans.history._SECTION_BITS", 2)
+    inputs, history = Inputs(spark, sample_data), ClaimHistory(spark, str(tmp_path))
+    history.start(inputs.loaded_claims)
+    for remainder in (1, 0, 1):
+        history.apply(inputs.claim_updates.where(F.pmod("update_id", 2) == remainder))
+    columns = [name for name, *_ in run_sql(f"DESCRIBE {sql_statement('claim_version_history')}", sample_data)]
+    assert_matches_statement(history.versions().select(*columns), "claim_version_history", sample_data)
+    assert_matches_statement(history.as_of("9999-01-01"), "claims_merge_updates", sample_data)
+    earlier = inputs.loaded_claims.where("loaded_ts <= TIMESTAMP_NTZ '2022-01-01'").distinct()
+    assert rows_of(Inputs(spark, rx_claims=history.as_of("2022-01-01")).loaded_claims) == rows_of(earlier)
 
 
 def test_a_refresh_within_the_fact_dates_writes_only_the_touched_patients(spark, tmp_path):
@@ -134,7 +189,7 @@ def test_a_refresh_within_the_fact_dates_writes_only_the_touched_patients(spark,
     journey = MaintainedJourney(spark, str(tmp_path), DEFAULT_STUDY)
     journey.build(inputs)
     journey.refresh(inputs, inputs.claim_updates)
-    assert rows_of(journey.table.read(), "patient_id", "days_rx_to_fill") == [(1, 0), (3, 45), (4, 0)]
+    assert rows_of(journey.read(), "patient_id", "days_rx_to_fill") == [(1, 0), (3, 45), (4, 0)]
     (written,) = tmp_path.glob("patient_journey/*-changes-*")
     assert set(rows_of(spark.read.parquet(str(written)), "patient_id")) == {(2,), (3,)}
 

@@ -1,7 +1,7 @@
 """The streaming jobs across batches, restarts and failures."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from claimtrail import Inputs, Study
 from claimtrail.sources import schemas
+from claimtrail.streaming import queries
 from claimtrail.streaming.corrections import FirstFillCorrections
-from claimtrail.streaming.feeds import read_inbox, replay
+from claimtrail.streaming.feeds import follow, read_inbox
 from claimtrail.streaming.landing import ClaimsLanding
 from claimtrail.streaming.monitors import LiveJourneys, OpenRejections, WeeklyClaimStatus
 from claimtrail.study import DEFAULT_STUDY
@@ -124,10 +125,65 @@ def test_a_withdrawn_fill_yields_to_the_next_and_stays_withdrawn(spark, tmp_path
     assert rows_of(feed.deliver(update(10, "U", claim(1, 1, "2022-01-01")))) == expected
 
 
-def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
-    for number in range(4):
-        write_table(tmp_path / "claims" / f"{number}.parquet", "rx_claims", [claim(number, 1, "2023-01-01")])
-    job = ClaimsLanding(spark, str(tmp_path / "job"))
-    landed = job.catch_up(replay(spark, str(tmp_path / "claims"), schemas.LOADED_CLAIMS, job.folder, batches=2))
-    assert landed.count() == 4
-    assert len(list(tmp_path.glob("job/rx_claims/load=*"))) == 2 and not (tmp_path / "job/replay").exists()
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_restart_takes_the_files_that_were_added_however_few_there_were(spark, tmp_path, files):
+    def add_file(number: int) -> None:
+        write_table(tmp_path / "rx_claims.parquet" / f"{number}.parquet", "rx_claims", [claim(number, 1, "2023-01-01")])
+
+    for number in range(files):
+        add_file(number)
+    assert queries.stream_claims_landing(spark, str(tmp_path), str(tmp_path / "job")).count() == files
+    add_file(files)
+    landed = queries.stream_claims_landing(spark, str(tmp_path), str(tmp_path / "job"))
+    assert rows_of(landed) == rows_of(Inputs(spark, str(tmp_path)).loaded_claims)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == files + 1
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "rx_claims", "quarantine"}
+
+
+def test_a_source_that_cannot_be_followed_is_refused(spark, empty_data):
+    claims = Inputs(spark, empty_data).loaded_claims
+    claims.createOrReplaceTempView("viewed_claims")
+    for source in (claims, "viewed_claims"):
+        with pytest.raises(ValueError, match="cannot be followed"):
+            follow(spark, source, schemas.LOADED_CLAIMS)
+
+
+def spoil(files) -> int:
+    """Deliberately corrupt these files of the test, so that opening any of them fails. Returns their number."""
+    return sum(bool(file.write_bytes(b"made-up bytes")) for file in files)
+
+
+def files_without(folder: Path, column: str, value: int) -> list[Path]:
+    return [file for file in folder.rglob("*.parquet") if value not in pq.ParquetFile(file).read()[column].to_pylist()]
+
+
+def test_a_batch_with_one_old_redelivery_opens_only_its_own_months(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ClaimsLanding, write_tables(tmp_path))
+    history = [claim(month, 1, "2023-01-01", loaded_ts=datetime(2023, month, 5)) for month in range(1, 13)]
+    feed.deliver(*history)
+    assert spoil(files_without(tmp_path / "job/rx_claims", "prim_claim_id", 2)) == 11
+    feed.deliver(history[1], claim(99, 1, "2024-01-01"))
+    for month in (202302, 202501):
+        assert pq.read_table(tmp_path / f"job/rx_claims/load_month={month}").num_rows == 1
+
+
+def test_a_correction_opens_only_the_parts_that_it_touches(spark, tmp_path):
+    paid = [claim(number, number // 2, date(2023, 1 + number % 2, 1)) for number in range(200)]
+    feed = Feed(spark, tmp_path, FirstFillCorrections, write_tables(tmp_path, rx_claims=paid))
+    feed.job()
+    assert spoil(files_without(tmp_path / "job/claim_index", "prim_claim_id", 14)) == 7
+    assert spoil(files_without(tmp_path / "job/paid_claims", "patient_id", 7)) == 7
+    fills = feed.deliver(update(1, "D", {"prim_claim_id": 14}))
+    assert rows_of(fills.where("paid_claims = 1"), "patient_id", "prim_claim_id") == [(7, 15)]
+
+
+def test_live_journeys_keep_and_write_only_what_a_patient_has(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
+    study = Study(basket=["QUORVEX", *(f"PRODUCT {number}" for number in range(200))])
+    job = LiveJourneys(spark, str(tmp_path / "job"), feed.inputs.products, study)
+    feed.add_file([claim(patient, patient, "2023-05-01") for patient in range(3)])
+    feed.add_file([claim(7, 0, "2023-06-01"), claim(8, 1, "2023-04-01")])
+    job.catch_up(feed.stream())
+    assert (job.first_keys.read().count(), len(job.first_keys.read().columns)) == (3, 5)
+    (written,) = tmp_path.glob("job/table/*-changes-*")
+    assert rows_of(spark.read.parquet(str(written)), "patient_id") == [(1,)]
