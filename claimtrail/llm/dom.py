@@ -16,6 +16,9 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+# The elements and roles by which a page declares where its content is.
+ARTICLE, MAIN = "article", "main"
+
 # HTML elements, by how they take part in the layout and the text.
 _LAYOUT = frozenset("article aside center details dialog div fieldset footer form header main menu nav section".split())
 _LISTS_AND_CELLS = frozenset("dl ol table td th tr ul".split())
@@ -70,7 +73,7 @@ class _Element(NamedTuple):
     hidden: bool
     furniture: bool
     heading: bool
-    article: bool
+    landmark: str
 
 
 @lru_cache(maxsize=2**12)
@@ -89,19 +92,21 @@ def _element(tag: str, attributes: str) -> _Element:
         hidden=bool(hidden) or tag in _NOT_PROSE,
         furniture=bool(signs),
         heading=signs == {"header"},
-        article=bool({tag, role} & {"article", "main"}) or values.get("itemprop") == "articleBody",
+        landmark=min({tag, role} & {ARTICLE, MAIN}, default=""),
     )
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Box:
-    """A box of one page. `in_article` holds for what the page declares as its article, and for all within that."""
+    """A box of one page: the `ordinal`-th with its `label` in its parent. `in_landmark` includes the box itself."""
 
     node: int
     parent: Box | None
+    label: str = ""
+    ordinal: int = 1
     furniture: bool = False
-    article: bool = False
-    in_article: bool = False
+    landmark: str = ""
+    in_landmark: bool = False
     has_title: bool = False
     children: Counter = field(default_factory=Counter)
 
@@ -175,16 +180,18 @@ class Page:
 
         element, (_, box, hidden) = _element(tag, attributes), self._stack[-1]
         # Outside an article, lists and tables are likely to be layout; inside, they are part of the text.
-        if tag in _LAYOUT or tag in _BLOCKS and element.named or tag in _LISTS_AND_CELLS and not box.in_article:
+        if tag in _LAYOUT or tag in _BLOCKS and element.named or tag in _LISTS_AND_CELLS and not box.in_landmark:
             box = self._add_box(box, element)
         self._stack.append(_Open(tag, box, hidden or element.hidden))
         self._open[tag] += 1
 
     def _add_box(self, parent: Box, element: _Element) -> Box:
         parent.children[element.label] += 1
-        node = name_hash(f"{element.label} {parent.children[element.label]}", parent.node)
-        furniture = element.furniture and not (element.heading and parent.in_article)
-        self.boxes.append(Box(node, parent, furniture, element.article, parent.in_article or element.article))
+        ordinal = parent.children[element.label]
+        node = name_hash(f"{element.label} {ordinal}", parent.node)
+        furniture = element.furniture and not (element.heading and parent.in_landmark)
+        in_landmark = parent.in_landmark or bool(element.landmark)
+        self.boxes.append(Box(node, parent, element.label, ordinal, furniture, element.landmark, in_landmark))
         return self.boxes[-1]
 
     def _end(self, tag: str) -> None:

@@ -9,7 +9,8 @@ together. What a site's template supplies is the same from page to page, and wha
 - A branch's importance combines the two, from the leaves up.
 
 Each page then loses the branches and the content of low importance. Entropy cannot tell reader comments or rotating
-adverts from an article, and knows nothing of a site with one page, so a page's own markup has a say as well.
+adverts from an article, and knows nothing of a site with one page, so a page's own markup has a say as well (see
+`landmarks`).
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from claimtrail.llm.batches import Batches, map_batches, text_slices
 from claimtrail.llm.dom import Page, name_hash
 from claimtrail.llm.frames import whole_row
+from claimtrail.llm.landmarks import article_blocks
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
@@ -36,8 +38,9 @@ _PHRASE_END = re.compile(r"[.!?:|·•–—] ")
 _ATTENUATION = 0.9
 # A branch with this part of a page's informative text is never dropped as a whole, however dull the rest of it is.
 _MAIN_SHARE = 0.1
-# A box with a title, this part of the page's text, and more than a title's worth of it, wraps the page.
-_WHOLE_PAGE, _TITLE_CHARS = 0.9, 200
+# A second or later box of its kind may be a late paragraph of one long article and its copies. It is judged only if
+# it is on this part of its parent's pages, and on more than two or on all of them.
+_RUN_SHARE = 0.4
 _ROOT = 0
 _NODE_TYPE = "<i8"
 
@@ -61,7 +64,7 @@ def _observe(batches: Batches) -> Iterator[list]:
             for block in page.blocks:
                 blocks_of[block.box.node].append(block)
             for box in page.boxes:
-                node, blocks = (host, box.node, box.parent and box.parent.node), blocks_of[box.node]
+                node, blocks = (host, box.node, box.parent and box.parent.node, box.ordinal), blocks_of[box.node]
                 chars, linked = sum(len(block.text) for block in blocks), sum(block.linked for block in blocks)
                 amounts = 1, bool(blocks), chars, linked
                 layout = (*node, box.style)
@@ -74,8 +77,9 @@ def _observe(batches: Batches) -> Iterator[list]:
 
 def _nodes(pages: DataFrame) -> DataFrame:
     """The merged trees: one row for each `host` and `node` that is on more than one page."""
-    node, sums = ["host", "node", "parent"], ["pages", "text_pages", "chars", "linked"]
-    schema = "host long, node long, parent long, item long, is_layout boolean, " + ", ".join(f"{s} long" for s in sums)
+    node, sums = ["host", "node", "parent", "ordinal"], ["pages", "text_pages", "chars", "linked"]
+    keys, amounts = (", ".join(f"{name} long" for name in names) for names in (node, sums))
+    schema = f"{keys}, item long, is_layout boolean, {amounts}"
     items = map_batches(pages.where("host IS NOT NULL").select("host", "html"), _observe, schema)
     items = items.groupBy(*node, "item", "is_layout").agg(*[F.sum(name).alias(name) for name in sums])
     layout_pages, phrase_pages = (F.when(kind, F.col("pages")) for kind in (F.col("is_layout"), ~F.col("is_layout")))
@@ -93,11 +97,13 @@ def _nodes(pages: DataFrame) -> DataFrame:
     return nodes.where("pages > 1").select(*node, "pages", "text_pages", "layouts", "chars", presentation, content)
 
 
-def _dropped_nodes(nodes: list[dict], threshold: float) -> bytes:
-    """The nodes of one site's tree that lie in an unimportant branch, or whose own content is unimportant."""
-    children = defaultdict(list)
+def _judge_tree(nodes: list[dict], threshold: float) -> tuple[set[int], set[int]]:
+    """One site's *noise*, the nodes of unimportant branches or content, and the *trunk* that has most of the rest."""
+    children, pages_with = defaultdict(list), {node["node"]: node["pages"] for node in nodes}
     for node in nodes:
-        children[node["parent"]].append(node)
+        possible = pages_with.get(node["parent"], 0)
+        if node["ordinal"] == 1 or node["pages"] >= min(max(_RUN_SHARE * possible, 3), possible):
+            children[node["parent"]].append(node)
     top_down = list(children[None])
     for node in top_down:
         top_down.extend(children[node["node"]])
@@ -120,11 +126,11 @@ def _dropped_nodes(nodes: list[dict], threshold: float) -> bytes:
         if node["parent"] in pruned or is_minor and importance[node["node"]] < cut:
             pruned.add(node["node"])
     dull = {node["node"] for node in top_down if node["content"] < cut and node["text_pages"] > 1}
-    return np.array(sorted(pruned | dull), _NODE_TYPE).tobytes()
+    return pruned | dull, {node for node, amount in informative.items() if 2 * amount > informative[_ROOT]}
 
 
 def _site_verdicts(pages: DataFrame, threshold: float, min_share: float) -> DataFrame:
-    """For each `host`, the nodes to drop, as 64-bit numbers end to end."""
+    """For each `host`, its `noise` and `trunk` nodes, as 64-bit numbers end to end."""
     nodes = checkpointed(_nodes(pages), "style-trees")
     sites = nodes.where(F.col("node") == _ROOT).select("host", F.col("pages").alias("site_pages"))
     # A site has at most `1 / min_share` times as many such nodes as its average page, which bounds the list.
@@ -133,44 +139,18 @@ def _site_verdicts(pages: DataFrame, threshold: float, min_share: float) -> Data
 
     def judge(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            yield [batch["host"], [_dropped_nodes(tree.as_py(), threshold) for tree in batch["nodes"]]]
+            verdicts = zip(*[_judge_tree(tree.as_py(), threshold) for tree in batch["nodes"]])
+            packed = [[np.array(sorted(found), _NODE_TYPE).tobytes() for found in kind] for kind in verdicts]
+            yield [batch["host"], *packed]
 
-    return checkpointed(map_batches(trees, judge, "host long, noise binary"), "site-noise")
+    return checkpointed(map_batches(trees, judge, "host long, noise binary, trunk binary"), "site-verdicts")
 
 
-def _declared_furniture(page: Page) -> set[int]:
-    """The nodes in what the page's markup calls a menu, advert, comment and so on.
-
-    A wrapper around the titled article is none of these, whatever its name. Nor is a form around the whole page.
-    """
-    sizes, titled, wrappers = Counter(), set(), set()
-    for block in page.blocks:
-        sizes[block.box.node] += len(block.text) - block.linked
-    for box in reversed(page.boxes[1:]):
-        sizes[box.parent.node] += sizes[box.node]
-        if box.has_title or box.node in titled:
-            titled |= {box.node, box.parent.node}
-        if box.article and box.node in titled or box.node in wrappers:
-            wrappers |= {box.node, box.parent.node}
-    wrappers |= {node for node in titled if sizes[node] >= _WHOLE_PAGE * sizes[_ROOT] > _TITLE_CHARS}
-
-    furniture = set()
-    for box in page.boxes[1:]:
-        if box.parent.node in furniture or box.furniture and box.node not in wrappers:
-            furniture.add(box.node)
-    return furniture
-
-
-def _main_text(page: Page, noise: set[int], use_markup: bool) -> str:
-    if not use_markup:
-        return "\n\n".join(block.text for block in page.blocks if block.box.node not in noise)
-    dropped = noise - {box.node for box in page.boxes if box.article} | _declared_furniture(page)
-    blocks = [block for block in page.blocks if block.box.node not in dropped]
-    # Teasers are often marked as articles too, so the mark is trusted only if it has the title or most of the text.
-    article = [block for block in blocks if block.box.in_article]
-    sizes = [sum(len(block.text) for block in chosen) for chosen in (article, blocks)]
-    trusted = any(block.box.has_title for block in article) or 2 * sizes[0] >= sizes[1]
-    return "\n\n".join(block.text for block in (article if trusted else blocks))
+def _main_texts(batch: pa.RecordBatch, use_markup: bool) -> Iterator[str]:
+    for page, *verdict in zip(_parsed(batch), batch["noise"].to_pylist(), batch["trunk"].to_pylist()):
+        noise, trunk = (set(np.frombuffer(nodes or b"", _NODE_TYPE).tolist()) for nodes in verdict)
+        important = (block for block in page.blocks if block.box.node not in noise)
+        yield "\n\n".join(block.text for block in (article_blocks(page, noise, trunk) if use_markup else important))
 
 
 def extract_main_text(
@@ -195,8 +175,7 @@ def extract_main_text(
 
     def extract(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches, "html"):
-            noise = (set(np.frombuffer(nodes or b"", _NODE_TYPE).tolist()) for nodes in batch["noise"].to_pylist())
-            yield [batch["row"], [_main_text(page, nodes, use_markup) for page, nodes in zip(_parsed(batch), noise)]]
+            yield [batch["row"], list(_main_texts(batch, use_markup))]
 
     rows = pages.select(whole_row(pages, "html", "text", "n_chars"), _host("url"), F.col("html").alias("html"))
     informed = lookup_join(rows, _site_verdicts(rows, threshold, min_share), ["host"], "left")

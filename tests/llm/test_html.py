@@ -74,5 +74,17 @@ def test_markup_decides_where_a_site_offers_no_evidence(spark):
     assert rows_of(found, "page_id", "text", "host") == [(*row, "host") for row in expected]
 
 
+def test_the_title_tells_an_article_from_unmarked_comments_and_copies_keep_their_ends(spark):
+    rng, rows, expected = random.Random(1), [], []
+    articles = [[prose(rng, 5), *(prose(rng, 50) for _ in range(size))] for size in (9, 1, 2, 3, 4, 2, 3)]
+    for key, (title, *paragraphs) in enumerate([*articles, articles[0]]):
+        body = "".join(f"<div class='q'>{paragraph}</div>" for paragraph in paragraphs)
+        comments = "".join(f"<div class='k'><p>{prose(rng, 25)}</p></div>" for _ in range(key))
+        page = f"<div class='a'><h1>Site</h1></div><div class='b'><h1>{title}</h1>{body}</div><div class='c'>{comments}"
+        rows.append((key, f"http://blog.example/{key}", page))
+        expected.append((key, "\n\n".join([title, *paragraphs])))
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text") == expected
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
