@@ -61,8 +61,8 @@ class RepeatSearch:
     shard_passages: int = 4096
 
     def __post_init__(self) -> None:
-        if not 1 <= self.anchor <= self.window or self.crowd < 2:
-            raise ValueError("an anchor must be from 1 symbol to a window long, and a crowd at least 2")
+        if not 1 <= self.anchor <= self.window or self.crowd < 4:
+            raise ValueError("an anchor must be from 1 symbol to a window long, and a crowd at least 4")
 
     def spans(self, texts: DataFrame) -> DataFrame:
         """The spans of `texts` (`doc_id`, `variant`, `text`) that repeats cover, by `start` and `end`. They overlap."""
@@ -99,7 +99,7 @@ class RepeatSearch:
             yield batch, texts, cut_passages(texts, self.window, self.anchor)
 
     def _shared_passages(self, pieces: DataFrame) -> DataFrame:
-        """The passages of `pieces` whose anchor occurs more than once, stored."""
+        """The passages of `pieces` whose anchor occurs more than once, stored with a `serial` to salt them by."""
 
         def list_anchors(batches: Batches) -> Iterator[list]:
             for batch, _, passages in self._passages(batches):
@@ -124,13 +124,13 @@ class RepeatSearch:
         lone = lone.groupBy("owner").agg(F.collect_list("anchor").alias("lone"))
         informed = pieces.join(lone.hint("merge"), "owner", "left")
         shared = map_batches(informed, list_shared, f"{_PLACE_SCHEMA}, anchor long, text binary")
-        return checkpointed(shared, "passages")
+        return checkpointed(shared.withColumn("serial", F.monotonically_increasing_id()), "passages")
 
     def _sharded(self, passages: DataFrame) -> DataFrame:
         """Give the passages a `shard` key, and mark those of a crowded anchor as `salted`."""
         crowds = passages.groupBy("anchor").agg(F.ceil(F.count("*") / self.crowd).alias("salts"))
         passages = lookup_join(passages, checkpointed(crowds.where("salts > 1"), "crowds"), ["anchor"], "left")
-        shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*_PLACE), "salts"))
+        shard = F.xxhash64("anchor", F.pmod(F.xxhash64("serial"), "salts"))
         return passages.select(shard.alias("shard"), F.col("salts").isNotNull().alias("salted"), *_PLACE, "text")
 
     def _search_shard(self, shard: pa.RecordBatch) -> list:

@@ -92,6 +92,11 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert rows_of(by_bytes) == [(*row, "start", "odd.name") for row in expected]
 
 
+def test_a_crowd_of_one_repeated_row_is_salted_and_still_one_document(spark):
+    cleaned = remove_repeated_bytes(frame(spark, [(1, "said only here")] * 30), window=5, crowd=8)
+    assert rows_of(cleaned, "text") == [("said only here",)] * 30
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     cleaned = remove_repeated_bytes(frame(spark, [(1, "<sharedé>"), (2, "[sharedè]")]), window=6)
     assert rows_of(cleaned, "kept", "text") == [(b"<\xa9>", "<>"), (b"[\xa8]", "[]")]
