@@ -20,6 +20,11 @@ def whole_row(rows: DataFrame, *without: str) -> Column:
     return F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in kept]).alias("row")
 
 
+def columns_like(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of `docs` again, from a new `text` and the struct that `whole_row` made of the others."""
+    return [(text if name.lower() == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
+
+
 def text_variant() -> Column:
     """Tells apart the different texts of rows that share an id."""
     return F.hash(F.coalesce("text", F.lit(""))).alias("variant")

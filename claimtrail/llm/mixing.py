@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtrail.llm.frames import BLANKS, count_up, div, whole_row, with_sums_before
+from claimtrail.llm.frames import BLANKS, columns_like, count_up, div, whole_row, with_sums_before
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed, shuffle_partitions
 
@@ -148,23 +148,20 @@ class Mix:
         """The mix in the columns of the input: a row for each document and epoch, with just the words taken."""
         parts = F.sort_array(F.collect_list(F.struct("start", "length", "epoch"))).alias("parts")
         rows = self._with_texts(parts).withColumn("epochs", F.array_distinct("parts.epoch"))
+        # Only a document that is cut somewhere has to be split into words.
+        is_cut = F.col("taken") != F.col("size") * F.size("epochs")
 
-        def in_epoch(epoch: Column) -> Column:
+        def row_in(epoch: Column) -> Column:
             taken = F.filter("parts", lambda part: part["epoch"] == epoch)
-            return F.array_join(F.transform(taken, lambda part: _excerpt("words", part)), "")
+            text = F.when(is_cut, F.array_join(F.transform(taken, lambda part: _excerpt("words", part)), ""))
+            return F.struct(*columns_like(self.docs, text.otherwise(F.col("text"))))
 
-        # Only a document that is cut somewhere has to be split into words.
-        is_cut = F.col("taken") != F.col("size") * F.size("epochs")
-        rows = rows.withColumn("words", F.explode(F.array(F.when(is_cut, _spaced_words()))))
-        texts = F.transform("epochs", lambda epoch: F.when(is_cut, in_epoch(epoch)).otherwise(F.col("text")))
-        copies = rows.select("row", F.explode(texts).alias("text"))
-        columns = {name: F.col("text") if name.lower() == "text" else F.col("row")[name] for name in self.docs.columns}
-        return copies.select(*[column.alias(name) for name, column in columns.items()])
+        return rows.withColumn("words", F.when(is_cut, _spaced_words())).select(F.inline(F.transform("epochs", row_in)))
 
     def blocks(self) -> DataFrame:
         """The `text` and `source` of each `slot` of each `shard`. A line feed parts the documents of a block."""
         parts = F.collect_list(F.struct("shard", "slot", "source", "offset", "start", "length")).alias("parts")
-        rows = self._with_texts(parts).select("parts", F.explode(F.array(_spaced_words())).alias("words"))
+        rows = self._with_texts(parts).select("parts", _spaced_words().alias("words"))
         with_text = F.transform("parts", lambda part: part.withField("text", _excerpt("words", part)))
         spans = rows.select(F.inline(with_text))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
