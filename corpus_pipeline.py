@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.llm.frames import BLANKS, whole_row
+from claimtrail.llm.frames import BLANKS, columns_like, whole_row
 from claimtrail.llm.near_dedup import NearDuplicates
 from claimtrail.llm.packing import cut_pieces, pack_pieces
 from claimtrail.llm.quality import QualityClassifier
@@ -26,8 +26,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Shielded `rows` in the columns of `docs`."""
-    columns = {name: F.col("text") if name == "text" else F.col("row")[name] for name in docs.columns}
-    return rows.select(*[column.alias(name) for name, column in columns.items()])
+    return rows.select(*columns_like(docs, F.col("text")))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
