@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the neighbour, or itself, that comes first in some order, until no edge is left.
-The first pass orders nodes by id, which settles cliques at once. Later ones order them by a fresh hash, so the
-graph shrinks by a constant factor on average whatever its shape, and even a long chain needs only logarithmically
-many passes. Each pass is an aggregate and two joins; a hub never has its neighbours gathered anywhere.
+The first order is by id. Later ones are by a fresh hash, so the graph shrinks by a constant factor on average
+whatever its shape, and even a long chain needs only logarithmically many passes. Each order is used twice, which
+settles any star. A pass is an aggregate and two joins; a hub never has its neighbours gathered anywhere.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _merge_targets(edges: DataFrame, number: int) -> DataFrame:
     """For each `node` with an edge, the node that it merges `into` in the pass of this number."""
 
     def place(end: str) -> Column:
-        return F.xxhash64(end, F.lit(number)) if number else F.col(end)
+        return F.xxhash64(end, F.lit(number // 2)) if number >= 2 else F.col(end)
 
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
