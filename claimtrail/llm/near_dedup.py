@@ -181,7 +181,7 @@ class NearDuplicates:
         firsts, answers = bags.bounds[:-1], tile["answers"].to_numpy(zero_copy_only=False)
         totals, links = np.add.reduceat(bags.weights, firsts), []
         for asker in np.flatnonzero(tile["asks"]):
-            weights = np.zeros(len(vocabulary), np.int64)
+            weights = np.zeros(len(vocabulary))
             weights[codes[bags.of(asker)]] = bags.weights[bags.of(asker)]
             common = weights[codes]
             # The bound by drift again, now with what each pair has in common.

@@ -1,7 +1,8 @@
 """Weighted word shingles, their probability Jaccard similarity, and ProbMinHash sketches of it (Ertl, 2020).
 
-The probability Jaccard similarity (Moulton and Jiang, 2018) weighs a shingle by how often it occurs. For texts that
-repeat no shingle it is the ordinary Jaccard similarity.
+The probability Jaccard similarity (Moulton and Jiang, 2018) compares weighted sets. A shingle that occurs n times
+weighs 1 + ln n: with plain counts, one endlessly repeated phrase would make copies of texts that share nothing else.
+For texts that repeat no shingle, the similarity is the ordinary Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, size: int) -> Bags:
-    """Count the runs of `size` words in each text. A shorter text is one shingle, and one without words has none."""
+    """Weigh the runs of `size` words in each text. A shorter text is one shingle, and one without words has none."""
     slices = []
     for batch in text_slices([pa.record_batch({"text": texts})]):
         words = Words(batch["text"])
@@ -43,8 +44,8 @@ def shingle_bags(texts: pa.Array, size: int) -> Bags:
         hashes = span_hashes(words.values, starts, np.minimum(starts + size, words.bounds[text + 1]))
         keys = np.sort(text.view(np.uint64) << _SHINGLE_BITS | hashes >> (64 - _SHINGLE_BITS))
         firsts = group_starts(keys)
-        distinct = np.bincount(text[firsts], minlength=len(counts))
-        slices.append((keys[firsts] & (2**_SHINGLE_BITS - 1), np.diff(firsts, append=len(keys)), distinct))
+        weights, distinct = 1 + np.log(np.diff(firsts, append=len(keys))), np.bincount(text[firsts], None, len(counts))
+        slices.append((keys[firsts] & (2**_SHINGLE_BITS - 1), weights, distinct))
     shingles, weights, distinct = map(np.concatenate, zip(*slices))
     return Bags(shingles, weights, bounds_of(distinct))
 

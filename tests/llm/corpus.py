@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -41,6 +43,11 @@ def prose(rng: random.Random, words: int) -> str:
     return " ".join(parts)
 
 
+def weighted(shingles: Iterable) -> Counter:
+    """The weight of each shingle, from how often it occurs."""
+    return Counter({shingle: 1 + math.log(count) for shingle, count in Counter(shingles).items()})
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCS) -> DataFrame:
     """The rows, in a few partitions."""
     fields = StructType.fromDDL(schema)

@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from claimtrail.llm.ragged import least_connected
 from claimtrail.llm.symbols import Bytes, Words
 from claimtrail.llm.tokens import Encoder, default_tokenizer_file
 from claimtrail.llm.weak_labels import fit_label_model
-from tests.llm.corpus import least_reachable, prose, words_of
+from tests.llm.corpus import least_reachable, prose, weighted, words_of
 
 thorough = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 small_texts = st.lists(st.integers(0, 3), min_size=1, max_size=120)
@@ -158,7 +157,7 @@ def test_sketches_agree_as_often_as_the_probability_jaccard_says():
     bags = shingle_bags(pa.array(texts), 1)
     sketches = signatures(bags, 4000)
     for a, b in itertools.combinations(range(len(texts)), 2):
-        x, y = Counter(texts[a].split()), Counter(texts[b].split())
+        x, y = weighted(texts[a].split()), weighted(texts[b].split())
         expected = sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in x | y) for i in x & y)
         assert similarity(bags, a, b) == pytest.approx(expected)
         assert np.mean(sketches[a] == sketches[b]) == pytest.approx(expected, abs=0.03)

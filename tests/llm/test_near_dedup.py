@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from claimtrail.llm import near_dedup, queries
 from claimtrail.llm.near_dedup import NearDuplicates
-from tests.llm.corpus import frame, least_reachable, prose, read_rows, with_clashing_columns, words_of
+from tests.llm.corpus import frame, least_reachable, prose, read_rows, weighted, with_clashing_columns, words_of
 from tests.support import rows_of
 
 
@@ -14,7 +14,7 @@ def expected_classes(rows, size=5, threshold=0.8):
     bags, holders = {}, defaultdict(list)
     for key, text in rows:
         words = words_of(text)
-        bags[key] = Counter(tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words))))
+        bags[key] = weighted(tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words))))
         for shingle in bags[key]:
             holders[shingle].append(key)
 
@@ -69,6 +69,11 @@ def test_the_threshold_is_included_and_weights_count(spark):
     assert rows_of(NearDuplicates(shingle_words=1).classes(frame(spark, rows)), "class_id") == [(1,), (1,), (3,), (4,)]
 
 
+def test_a_phrase_repeated_in_two_texts_does_not_make_them_copies(spark):
+    rows = [(key, prose(random.Random(key), 60) + " Buy now." * 500) for key in (1, 2)]
+    assert rows_of(NearDuplicates().classes(frame(spark, rows)), "kept") == [(True,), (True,)]
+
+
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
     rows = [(5, "same"), (5, "same"), (7, "same"), (None, "no id"), (8, None), (9, "first"), (9, "other")]
     docs = with_clashing_columns(frame(spark, rows))
