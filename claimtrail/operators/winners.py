@@ -34,7 +34,13 @@ _COUNTING_COLUMNS = {"seq", "prim_claim_id", "pharmacy_id", "data_grade"}
 
 def winning_claims(candidates: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
     """The winners among `candidates`, with every column that the tables show, and the three class flags."""
-    winners = _winners(candidates, _TABLE_COLUMNS, inputs, study, count_repeats=study.keep_repeats)
+    contenders = first_claim(_carrying(candidates, _TABLE_COLUMNS), _CONTEST)
+    if study.keep_repeats:
+        # Counting copies moves every distinct claim, so it is done on the key alone.
+        key = [*JOURNEY_KEY, "seq"]
+        contenders = contenders.join(with_copies(candidates.select(*key)).where("copies > 1"), key, "left")
+        contenders = contenders.fillna(1, ["copies"])
+    winners = _winners(contenders, _TABLE_COLUMNS, inputs, study, count_repeats=study.keep_repeats)
     flags = {milestone.class_flag: class_flag(milestone, study) for milestone in MILESTONES}
     return winners.withColumns(flags).where(in_basket(study))
 
@@ -42,16 +48,18 @@ def winning_claims(candidates: DataFrame, inputs: Inputs, study: Study) -> DataF
 def counted_winners(inputs: Inputs, study: Study) -> DataFrame:
     """Slim winners that carry only what is needed to work out how often each row would be repeated."""
     candidates = class_candidates(inputs.claims, inputs.products, study).where(in_basket(study))
-    return _winners(candidates, _COUNTING_COLUMNS, inputs, study, count_repeats=True)
+    contenders = first_claim(with_copies(_carrying(candidates, _COUNTING_COLUMNS)), _CONTEST)
+    return _winners(contenders, _COUNTING_COLUMNS, inputs, study, count_repeats=True)
+
+
+def _carrying(candidates: DataFrame, carried: set[str]) -> DataFrame:
+    return candidates.select(*_CONTEST, *sorted(carried.intersection(candidates.columns)))
 
 
 def _winners(
-    candidates: DataFrame, carried: set[str], inputs: Inputs, study: Study, count_repeats: bool
+    contenders: DataFrame, carried: set[str], inputs: Inputs, study: Study, count_repeats: bool
 ) -> DataFrame:
-    claims = candidates.select(*_CONTEST, *sorted(carried.intersection(candidates.columns)))
-    if count_repeats:
-        claims, carried = with_copies(claims), carried | _REPEAT_COUNTS
-    contenders = enrich(first_claim(claims, _CONTEST), inputs)
+    contenders, carried = enrich(contenders, inputs), carried | _REPEAT_COUNTS if count_repeats else carried
     claim = ordered_claim(sorted(carried.intersection(contenders.columns)))
     by_patient = contenders.select(*_CONTEST, claim.alias("claim")).repartition(PATIENT)
     winners = by_patient.groupBy(*JOURNEY_KEY).agg(*chain.from_iterable(map(_winner_columns, MILESTONES)))
