@@ -1,6 +1,6 @@
 """Cross-polytope hashing with fast rotations and multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn, Schmidt, 2015).
 
-A unit vector is rotated, and its hash is the nearest of the axes, with its sign. Three rounds of random signs and
+A unit vector is rotated, and its hash is the nearest of the axes, with its sign. Three layers of random signs and
 Hadamard transforms stand in for a random rotation. A table's key is made of several hashes. The keys that the
 vector only just missed are probed as well, which finds more neighbours than further tables would.
 """
@@ -15,8 +15,8 @@ import numpy as np
 from claimtrail.llm.hashing import GOLDEN, scramble
 from claimtrail.llm.vectors import directions
 
-_SIGN_ROUNDS = 3
-# With fewer dimensions the Hadamard rounds can reach only a few rotations, so shorter vectors are padded.
+_LAYERS = 3
+# With fewer dimensions the Hadamard layers can reach only a few rotations, so shorter vectors are padded.
 _MIN_WIDTH = 64
 _TRIAL_PAIRS = 2000
 
@@ -62,7 +62,7 @@ class CrossPolytopeIndex:
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """For each row of `units` and each table, the 32-bit keys of its own bucket and of the next likeliest."""
-        shape = (self.tables, self.hashes, _SIGN_ROUNDS, self.width, 1)
+        shape = (self.tables, self.hashes, _LAYERS, self.width, 1)
         signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], shape)
         columns = np.ascontiguousarray(units.T)
         return np.stack([self._probe(columns, table) for table in signs], axis=1)

@@ -3,7 +3,7 @@
 In each table a vector lives in one bucket and visits a few more. Residents are compared with everybody present, in
 tiles of a bounded size. No pair leaves its tile: that reports how many links each vector gained, and a root for each
 group that it connected. A pair may meet in several tables, so every vector carries all its keys, and a pair is
-counted only where it first meets.
+counted only where it first meets. Within the core of a dense group (see `cores`) no pair has to meet at all.
 """
 
 from __future__ import annotations
@@ -17,43 +17,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Batches, map_batches, map_groups
+from claimtrail.llm.cores import core_links, with_cores, without_core_meetings
 from claimtrail.llm.cross_polytope import CrossPolytopeIndex
 from claimtrail.llm.frames import div, in_tiles
 from claimtrail.llm.ragged import group_starts, least_connected
-from claimtrail.llm.vectors import as_matrix, directions, is_finite, one_per_id
+from claimtrail.llm.vectors import as_matrix, directions, is_finite, one_per_id, unit_slices
 from claimtrail.operators.components import connected_components, relabel
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
-_VALUES_PER_SLICE = 2**18
-
 
 def _hashed(distinct: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     """Add the `keys` of all tables and probes, table by table."""
 
     def add_keys(batches: Batches) -> Iterator[list]:
-        step = max(_VALUES_PER_SLICE // index.width, 1)
-        for rows in (batch.slice(first, step) for batch in batches for first in range(0, batch.num_rows, step)):
-            keys = index.keys(directions(as_matrix(rows["embedding"], index.width)))
+        for rows, units in unit_slices(batches, index.width):
+            keys = index.keys(units)
             offsets = np.arange(rows.num_rows + 1, dtype=np.int32) * (index.tables * index.probes)
             yield [*rows.columns, pa.ListArray.from_arrays(offsets, keys.ravel())]
 
     return map_batches(distinct, add_keys, distinct.withColumn("keys", F.lit(None).cast("array<int>")).schema)
 
 
-def _new_links(
-    units: np.ndarray, keys: np.ndarray, ids: np.ndarray, hosts: np.ndarray, guests: np.ndarray, cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of a tile that meet here for the first time. `keys` end with those of the tile's table."""
-    host, guest = np.nonzero((units[hosts] @ units[guests].T >= cosine) & (ids[hosts, None] != ids[guests]))
-    host, guest = hosts[host], guests[guest]
+def _first_meetings(host: np.ndarray, guest: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile, whose rows are in id order, that have not met before. `keys` end with the tile's table."""
     for table in range(keys.shape[1]):
         visited, returned = (
             (keys[visitor, table] == keys[resident, table, :1]).any(axis=1)
             for resident, visitor in ((host, guest), (guest, host))
         )
         # If two vectors visit each other in the tile's own table, the home of the lesser id counts the pair.
-        first = ~(visited | returned) if table < keys.shape[1] - 1 else ~returned | (ids[host] < ids[guest])
+        first = ~(visited | returned) if table < keys.shape[1] - 1 else ~returned | (host < guest)
         host, guest = host[first], guest[first]
     return host, guest
 
@@ -63,16 +57,19 @@ def _link_tiles(rows: pa.RecordBatch, index: CrossPolytopeIndex, cosine: float)
     rows = rows.sort_by([(name, "ascending") for name in ("bucket", "tile", "vec_id")])
     units = directions(as_matrix(rows["embedding"], index.width))
     keys = rows["keys"].flatten().to_numpy().reshape(rows.num_rows, index.tables, index.probes)
-    ids, copies, table, bucket, tile, asks, answers = (
+    ids, copies, core, table, bucket, tile, asks, answers = (
         rows[name].to_numpy(zero_copy_only=False)
-        for name in ("vec_id", "copies", "table", "bucket", "tile", "asks", "answers")
+        for name in ("vec_id", "copies", "core", "table", "bucket", "tile", "asks", "answers")
     )
     gained, roots = np.zeros_like(ids), ids.copy()
     firsts = group_starts(bucket, tile)
     for first, size in zip(firsts, np.diff(firsts, append=len(ids))):
         at = slice(first, first + size)
-        sides = np.flatnonzero(asks[at]), np.flatnonzero(answers[at])
-        a, b = _new_links(units[at], keys[at, : table[first] + 1], ids[at], *sides, cosine)
+        hosts, guests = np.flatnonzero(asks[at]), np.flatnonzero(answers[at])
+        # Outside the cores `core` is NaN, which equals nothing.
+        apart = (hosts[:, None] != guests) & (core[at][hosts, None] != core[at][guests])
+        host, guest = np.nonzero((units[at][hosts] @ units[at][guests].T >= cosine) & apart)
+        a, b = _first_meetings(hosts[host], guests[guest], keys[at, : table[first] + 1])
         if len(a):
             gained[at] = np.bincount(a, copies[at][b], size) + np.bincount(b, copies[at][a], size)
             roots[at] = ids[at][least_connected(size, a, b)]
@@ -112,13 +109,15 @@ def link_near_vectors(
     distinct = distinct.groupBy("digest", "group").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
-    hashed = checkpointed(_hashed(distinct, index), "hashed")
+    hashed = with_cores(checkpointed(_hashed(distinct, index), "hashed"), index.width, cosine, crowd=tile_side)
     members = hashed.select("*", F.posexplode("keys").alias("position", "key"))
     table, at_home = div("position", index.probes), F.col("position") % index.probes == 0
     places = [F.xxhash64("group", table, "key").alias("bucket"), table.alias("table"), at_home.alias("asks")]
-    tiles = in_tiles(members.select(*places, "vec_id", "copies", "embedding", "keys"), "vec_id", tile_side)
+    members = members.select(*places, F.lit(True).alias("answers"), "vec_id", "copies", "core", "embedding", "keys")
+    tiles = in_tiles(without_core_meetings(members), "vec_id", tile_side)
     kernel, schema = partial(_link_tiles, index=index, cosine=cosine), "vec_id long, gained long, root long"
-    links = checkpointed(map_groups(tiles, ["bucket", "tile"], kernel, schema, min_rows=tile_side), "links")
+    links = map_groups(tiles, ["bucket", "tile"], kernel, schema, min_rows=tile_side)
+    links = checkpointed(links.unionByName(core_links(hashed)), "links")
 
     gains = links.groupBy("vec_id").agg(F.sum("gained").alias("gained"))
     n_links = (F.zeroifnull("gained") + F.col("copies") - 1).alias("n_links")

@@ -59,18 +59,18 @@ def with_sums_before(
 def in_tiles(members: DataFrame, member_id: str, side: int) -> DataFrame:
     """Spread the comparisons within each `bucket` over tiles of about `side` by `side` rows. `members` is read twice.
 
-    Every member for which `asks` is true has to meet every member of its bucket. In the result that happens in
-    exactly one `tile`, where the former `asks` and the latter `answers`. Most buckets are a single tile.
+    In a bucket, every member that `asks` has to meet every member that `answers`. In the result that happens in
+    exactly one `tile`, and the two columns tell a member's roles in that tile. Most buckets are a single tile.
     """
+    asks, answers, down, across, tile = map(F.col, ("asks", "answers", "down", "across", "tile"))
     shapes = members.groupBy("bucket").agg(
-        F.ceil(F.count_if("asks") / side).alias("down"), F.ceil(F.count("*") / side).alias("across")
+        F.ceil(F.count_if(asks) / side).alias("down"), F.ceil(F.count_if(answers) / side).alias("across")
     )
-    large = checkpointed(shapes.where("across > 1"), "large-buckets")
-    members = lookup_join(members, large, ["bucket"], "left").fillna(1, ["down", "across"]).where("down > 0")
-    down, across, tile = F.col("down"), F.col("across"), F.col("tile")
+    large = checkpointed(shapes.where(F.greatest(down, across) > 1), "large-buckets")
+    members = lookup_join(members, large, ["bucket"], "left").fillna(1, ["down", "across"]).where(down * across > 0)
     row, column = (F.pmod(F.xxhash64(member_id), count) for count in (down, across))
     in_row = F.transform(count_up(across), lambda other: row * across + other)
     in_column = F.transform(count_up(down), lambda other: other * across + column)
-    tiles = F.when(F.col("asks"), F.array_union(in_row, in_column)).otherwise(in_column)
-    roles = {"asks": F.col("asks") & (div(tile, across) == row), "answers": tile % across == column}
+    tiles = F.when(asks & answers, F.array_union(in_row, in_column)).when(asks, in_row).when(answers, in_column)
+    roles = {"asks": asks & (div(tile, across) == row), "answers": answers & (tile % across == column)}
     return members.withColumn("tile", F.explode(tiles)).withColumns(roles).drop("down", "across")

@@ -126,12 +126,13 @@ class NearDuplicates:
             if members.isEmpty():
                 return
 
-        strays = members.select("bucket", "doc_id", "class_id", F.expr("class_id != hub_class").alias("asks"))
+        strays = members.selectExpr("bucket", "doc_id", "class_id", "class_id != hub_class AS asks", "true AS answers")
         tiles = in_tiles(strays, "doc_id", self.tile_side).join(texts.hint("merge"), "doc_id")
         yield connected_components(checkpointed(map_groups(tiles, ["bucket", "tile"], self._link_tile, _LINK), "links"))
 
     def _with_hubs(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several classes who could still gain a link, with the `hub` and its class."""
+        # One number for the least drift and then the least id, because a struct would rule out hash aggregation.
         preference = F.col("drift") * 2.0**80 + F.col("doc_id")
         hubs = members.groupBy("bucket").agg(
             F.min_by("doc_id", preference).alias("hub"),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.llm.batches import Batches
+
+_VALUES_PER_SLICE = 2**18
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether there is a vector, and none of its components is null, infinite or not a number."""
@@ -29,6 +35,13 @@ def as_matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.nda
     return matrix
 
 
+def unit_slices(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of a bounded size, each with the directions of its `embedding`s."""
+    step = max(_VALUES_PER_SLICE // width, 1)
+    for rows in (batch.slice(first, step) for batch in batches for first in range(0, batch.num_rows, step)):
+        yield rows, directions(as_matrix(rows["embedding"], width))
+
+
 def directions(matrix: np.ndarray) -> np.ndarray:
     """The rows at length 1, however large or small they were. Zero rows stay zero."""
     largest = np.abs(matrix).max(axis=1, keepdims=True)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from claimtrail.llm import queries
+from claimtrail.llm import embedding_dedup, queries
 from claimtrail.llm.embedding_dedup import link_near_vectors
 from claimtrail.llm.length_bucket import LengthBucket
 from claimtrail.llm.top_k import top_inner_products
@@ -42,6 +42,23 @@ def test_links_in_dense_clusters_are_each_counted_once(spark):
     assert rows_of(link_near_vectors(frame(spark, rows, LABELLED), tile_side=16)) == expected_links(rows)
 
 
+def test_a_dense_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = [*(1 + 0.05 * rng.standard_normal((1000, 32))), *(1 + 0.25 * rng.standard_normal((4, 32)))]
+    rows = [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)]
+    tile_rows, map_groups = [], embedding_dedup.map_groups
+
+    def counting(tiles, *arguments, **options):
+        tile_rows.append(tiles.count())
+        return map_groups(tiles, *arguments, **options)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    found = link_near_vectors(frame(spark, rows, LABELLED), recall=1 - 1e-6, tile_side=20)
+    assert rows_of(found) == expected_links(rows)
+    # Meeting in tiles would take 100 rows for each vector in the first table alone.
+    assert tile_rows[0] < 30 * len(rows)
+
+
 @pytest.mark.parametrize("bucket_size", [1, 256])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, bucket_size):
     rng, rows = np.random.default_rng(1), []
