@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Writer options under which a task moves its files straight into place. With a separate job commit, a file that an
 # interrupted append left behind would be published by the next one.
@@ -51,6 +54,19 @@ class Location:
             stream.close()
 
 
+def note_schema(folder: str, rows: DataFrame) -> None:
+    """Keep the schema of `rows` beside them. Without rows, a bucketed or partitioned table has no file to tell it."""
+    Location(rows.sparkSession, f"{folder}/_schema.json").create(rows.schema.json())
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet table in `folder`, under its noted schema if it has one."""
+    reader, noted = spark.read, Location(spark, f"{folder}/_schema.json")
+    if noted.exists():
+        reader = reader.schema(StructType.fromJson(json.loads(noted.read())))
+    return reader.parquet(folder)
+
+
 def pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
     """Note the `settings` under which the tables in `folder` are kept, and refuse other ones from then on."""
     file = Location(spark, f"{folder}/_settings.json")

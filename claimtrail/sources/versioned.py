@@ -7,7 +7,6 @@ An upsert writes only the changed rows; reading applies them to the last full sn
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -15,11 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import shuffle_partitions
-from claimtrail.sources.files import Location
+from claimtrail.sources.files import Location, note_schema, read_folder
 
 DELETED = "_deleted"
 _PART = "_part"
@@ -137,16 +135,11 @@ class VersionedTable:
         if self.in_parts:
             rows = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=_PART if self.in_parts else None)
-        # A table in parts that has no rows has no Parquet file to tell its schema.
-        Location(self.spark, f"{self.path}/{folder}/_schema.json").create(rows.schema.json())
+        note_schema(f"{self.path}/{folder}", rows)
         Location(self.spark, f"{self.path}/_published/{folder}").create()
 
     def _open(self, commit: _Commit, in_parts: Column) -> DataFrame:
-        folder = f"{self.path}/{commit.folder}"
-        reader, described = self.spark.read, Location(self.spark, f"{folder}/_schema.json")
-        if described.exists():
-            reader = reader.schema(StructType.fromJson(json.loads(described.read())))
-        return reader.parquet(folder).where(in_parts).drop(_PART)
+        return read_folder(self.spark, f"{self.path}/{commit.folder}").where(in_parts).drop(_PART)
 
     def _commits(self) -> list[_Commit]:
         folders = Location(self.spark, f"{self.path}/_published").children()

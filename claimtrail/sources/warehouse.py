@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.session import scratch_path, shuffle_partitions
-from claimtrail.sources.files import TASKS_PUBLISH, Location
+from claimtrail.sources.files import TASKS_PUBLISH, Location, note_schema, read_folder
 
 
 class TableExistsError(RuntimeError):
@@ -74,8 +74,8 @@ class Warehouse:
         return self._in_catalog(name) or Location(self.spark, self.path(name)).exists()
 
     def has_data(self, name: str) -> bool:
-        """Whether the table's folder holds any data file, if only one without rows."""
-        return any(child[0] not in "_." for child in Location(self.spark, self.path(name)).children())
+        """Whether the table's folder holds anything, whatever the catalog says."""
+        return bool(Location(self.spark, self.path(name)).children())
 
     def can_drop(self, name: str) -> bool:
         """Whether the table is absent, or is the warehouse's own and has its files managed by the catalog."""
@@ -94,7 +94,7 @@ class Warehouse:
         """The stored table."""
         if self._in_catalog(name):
             return self.spark.table(self._identifier(name))
-        return self.spark.read.parquet(self.path(name))
+        return read_folder(self.spark, self.path(name))
 
     def write(
         self,
@@ -127,7 +127,9 @@ class Warehouse:
         if overwrite and self.exists(name) and not self._owned_by_catalog(name):
             writer = writer.options(path=self.path(name), partitionOverwriteMode="static")
         writer.saveAsTable(self._identifier(name), "parquet", "overwrite" if overwrite else "error")
-        return self.read(name)
+        stored = self.read(name)
+        note_schema(self.path(name), stored)
+        return stored
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add one partition of `rows`, in one step, to a table that is neither clustered nor partitioned."""

@@ -145,6 +145,8 @@ def test_an_overwrite_leaves_no_report_of_the_replaced_build(spark, empty_data,
     JourneyBuild(Inputs(spark, empty_data), DEFAULT_STUDY, warehouse, intermediates=False).run(overwrite=True)
     assert [rows_of(warehouse.read(table), "row_count") for table in CHECK_TABLES[:2]] == [[(0,)], [(0,)]]
     assert warehouse.read("qc_distribution").isEmpty()
+    later = StoredBuild(Warehouse(spark, str(shutil.copytree(earlier_target, earlier_target.with_name("later")))))
+    assert len(later.preview().columns) == 88 and later.preview().isEmpty()
 
 
 def test_a_stored_build_is_previewed_and_checked_from_its_target_alone(spark, build, built_folder, tmp_path):
