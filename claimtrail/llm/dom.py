@@ -8,7 +8,7 @@ A box is named by its path from the root, and boxes of the same name on a site's
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -135,7 +135,8 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.boxes, self.blocks = [Box(0, None)], []
-        self._stack, self._open = [_Open("", self.boxes[0], False)], Counter()
+        # The open elements, and for each tag their depths, so that no rule has to walk the stack.
+        self._stack, self._open = [_Open("", self.boxes[0], False)], defaultdict(list)
         self._pieces, self._linked = [], 0
         position = 0
         while found := _MARKUP.search(html, position):
@@ -171,10 +172,11 @@ class Page:
             self._end("a")
         elif tag in _BLOCKS:
             self._end("p")
-            if tag in _IMPLIED_ENDS and any(map(self._open.get, (rule := _IMPLIED_ENDS[tag])[0])):
-                nearest = next(entry.tag for entry in reversed(self._stack) if any(entry.tag in tags for tags in rule))
-                if nearest in rule[0]:
-                    self._end(nearest)
+            if tag in _IMPLIED_ENDS:
+                closed, limits = _IMPLIED_ENDS[tag]
+                depth = max((self._open[other][-1] for other in closed | limits if self._open[other]), default=0)
+                if self._stack[depth].tag in closed:
+                    self._end(self._stack[depth].tag)
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
             return
 
@@ -182,8 +184,8 @@ class Page:
         # Outside an article, lists and tables are likely to be layout; inside, they are part of the text.
         if tag in _LAYOUT or tag in _BLOCKS and element.named or tag in _LISTS_AND_CELLS and not box.in_landmark:
             box = self._add_box(box, element)
+        self._open[tag].append(len(self._stack))
         self._stack.append(_Open(tag, box, hidden or element.hidden))
-        self._open[tag] += 1
 
     def _add_box(self, parent: Box, element: _Element) -> Box:
         parent.children[element.label] += 1
@@ -202,7 +204,7 @@ class Page:
             if self._stack[-1].tag in _BLOCKS:
                 self._end_block()
             closed = self._stack.pop()
-            self._open[closed.tag] -= 1
+            self._open[closed.tag].pop()
             closed.box.has_title |= closed.tag == "h1"
             if closed.tag == tag:
                 return

@@ -26,6 +26,7 @@ PAGES = "page_id long, url string, html string"
         ("</b></div>text<script>never closed", ["text"]),
         ("text<a href='never closed", ["text"]),
         pytest.param("<div>" * 30_000 + "deep", ["deep"], id="deep"),
+        pytest.param("<li><ul>" + "<b>" * 50_000 + "<li></li>" * 50_000 + "end", ["end"], id="items_in_deep_markup"),
     ],
 )
 def test_blocks_of_broken_and_ordinary_markup(markup, blocks):
