@@ -1,12 +1,13 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
-Documents that agree on a band of their sketches share a bucket. The classes are those that verifying every pair of
-every bucket would give, but the pairs are never listed, since a bucket may hold a third of the corpus:
+Documents that agree on a band of their sketches share a bucket. No link is lost that verifying every pair of every
+bucket would find, but the pairs are never listed, since a bucket may hold a third of the corpus:
 
 1. Exact copies are set aside, and each member of a bucket is verified against one *hub*. That settles most buckets.
-2. In the others, each member's *drift* is measured: the weight of the shingles that no other class has, over that of
-   the rest. Documents of different classes are at most `1 / (1 + drift + drift)` alike, which rules out those that
-   only share boilerplate. Each member that is left is verified against the one with the least drift.
+2. The documents of the other buckets are regrouped. A document's shingles are taken from the rarest on, and its
+   *drift* at a shingle is the weight before it over the rest. Two documents whose first common shingle has these
+   drifts are at most `1 / (1 + drift + drift)` alike. So each goes only to the buckets of its rarest shared
+   shingles, and one that has just boilerplate in common with others goes to none. The least drift makes the hub.
 3. Any member that is still outside its hub's class meets all the others of its bucket, in tiles.
 """
 
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Batches, map_batches, map_groups, text_slices
@@ -56,7 +57,7 @@ class NearDuplicates:
     shingle_words: int = 5
     bands: int = 24
     band_registers: int = 5
-    tile_side: int = 256
+    tile_side: int = 64
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_registers, self.tile_side) < 1:
@@ -68,10 +69,12 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of `docs` for each class: that with the least id."""
-        kept = self._classified(docs).where("doc_id = class_id").select("doc_id", "digest", "rows")
-        kept = checkpointed(kept, "kept")
-        rows = keyed_join(_texts(docs).drop("text"), kept, ["doc_id", "digest"], "left_semi")
-        if not kept.where("rows > 1").isEmpty():
+        # Most documents are alone in their class and under their id, so only the others are listed.
+        kept_digest = F.when(F.col("doc_id") == F.col("class_id"), F.col("digest")).alias("kept_digest")
+        listed = self._classified(docs).where("doc_id != class_id OR rows > 1").select("doc_id", "rows", kept_digest)
+        listed = checkpointed(listed, "duplicates")
+        rows = keyed_join(_texts(docs), listed, ["doc_id"], "left").where("rows IS NULL OR digest = kept_digest")
+        if not listed.dropna().isEmpty():
             rows = rows.groupBy("doc_id").agg(F.first("row").alias("row"))
         return rows.select("row.*")
 
@@ -115,14 +118,14 @@ class NearDuplicates:
         texts = keyed_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
         texts = checkpointed(texts.groupBy("doc_id").agg(F.min_by("text", "digest").alias("text")), "candidates")
 
-        for measure_drift in (True, False):
+        for regroup in (True, False):
             merges = connected_components(self._links_to_hubs(members, texts))
             yield merges
             # A hub has now met its whole bucket, and leaves it.
             members = relabel(members.where("doc_id != hub").drop("hub", "hub_class"), "class_id", merges)
             members = self._with_hubs(members)
-            if measure_drift and not members.isEmpty():
-                members = self._with_hubs(self._with_drift(members, texts))
+            if regroup and not members.isEmpty():
+                members = self._with_hubs(self._by_rare_shingles(members, texts))
             if members.isEmpty():
                 return
 
@@ -140,11 +143,14 @@ class NearDuplicates:
             F.min("drift").alias("least_drift"),
             (F.min("class_id") < F.max("class_id")).alias("divided"),
         )
-        members = lookup_join(members, checkpointed(hubs.where("divided"), "hubs"), ["bucket"])
+        # Adaptive execution splits the join of a crowded bucket.
+        members = members.join(checkpointed(hubs.where("divided"), "hubs"), "bucket")
         in_reach = members.where(F.col("drift") + F.col("least_drift") <= self._max_drift)
         return checkpointed(in_reach.drop("least_drift", "divided"), "members")
 
-    def _with_drift(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _by_rare_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The documents of `members` in new buckets, with their `drift`. Shingles of the same documents share one."""
+
         def list_shingles(batches: Batches) -> Iterator[list]:
             for batch in text_slices(batches):
                 bags = shingle_bags(batch["text"], self.shingle_words)
@@ -154,12 +160,17 @@ class NearDuplicates:
 
         texts = keyed_join(texts, members.select("doc_id", "class_id").distinct(), ["doc_id"])
         shingles = map_batches(texts, list_shingles, "doc_id long, class_id long, shingle long, share double")
-        own = shingles.groupBy("shingle").agg((F.min("class_id") == F.max("class_id")).alias("own")).where("own")
-        own_share = F.sum("share")
-        drift = own_share / F.greatest(1 - own_share, F.lit(_ROUNDING))
-        drifts = shingles.join(own.hint("merge"), "shingle").groupBy("doc_id").agg(drift.alias("drift"))
-        members = members.select("bucket", "doc_id", "class_id")
-        return keyed_join(members, checkpointed(drifts, "drifts"), ["doc_id"], "left").fillna(0.0, ["drift"])
+        # A shingle that only one class has joins none. It has no bucket, and comes first.
+        shared = F.min("class_id") < F.max("class_id")
+        holders = shingles.groupBy("shingle").agg(
+            F.when(shared, F.count("*")).alias("holders"),
+            F.when(shared, F.bit_xor(F.xxhash64("doc_id"))).alias("bucket"),
+        )
+        parts = shingles.join(checkpointed(holders.dropna(), "shared-shingles"), "shingle", "left")
+        parts = parts.groupBy("doc_id", "class_id", "holders", "bucket").agg(F.sum("share").alias("share"))
+        before = F.sum("share").over(Window.partitionBy("doc_id").orderBy("holders", "bucket")) - F.col("share")
+        members = parts.select("bucket", "doc_id", "class_id", F.abs(before / (1 - before)).alias("drift"))
+        return checkpointed(members.where(F.isnotnull("bucket") & (F.col("drift") <= self._max_drift)), "regrouped")
 
     def _links_to_hubs(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         def verify(batches: Batches) -> Iterator[list]:
