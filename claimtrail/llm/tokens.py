@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,11 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 2**19
 _REMEMBERED_BYTES = 48
-_CHUNKS_PER_CALL = 2**12
+
+_PUNCTUATION = b".,;:!?"
+# Byte-level BPE spells a byte as its Latin-1 character if that is visible, and the others as U+0100 and onwards.
+_UNSEEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _UNSEEN.index(byte) if byte in _UNSEEN else byte) for byte in range(256))
 
 
 def default_tokenizer_file() -> str:
@@ -27,19 +32,37 @@ def default_tokenizer_file() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _splits_at_spaces(settings: dict) -> bool:
-    """Whether the tokenizer is plain byte-level BPE, in which no token reaches from a word over the next space."""
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer splits text as `_token_starts` assumes, and has no added token that a cut could break."""
     splitter = settings.get("pre_tokenizer") or {}
-    added = settings.get("added_tokens") or []
+    fragile = [
+        token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].isalpha()
+        or set(token["content"].encode()) & set(b" \n" + _PUNCTUATION)
+        for token in settings.get("added_tokens") or []
+    ]
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(fragile)
     )
 
 
+def _token_starts(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    """For each byte but the first and last, whether byte-level BPE is sure to start afresh there."""
+    # Only characters up to U+00FF are told apart. From U+00C0 on, all of those but two signs are letters.
+    opens_accented = data == 0xC3
+    ends_accented = np.roll(opens_accented, 1) & (data != "×".encode()[1]) & (data != "÷".encode()[1])
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z")) | ends_accented
+    here, visible = data[1:-1], (data > 0x20) & (data < 0x7F) | opens_accented | ends_accented
+    starts = (here == 0x20) & (visible[:-2] | visible[2:] & ~starts_text[2:-1])
+    starts |= is_letter[:-2] & np.logical_or.reduce([here == mark for mark in _PUNCTUATION])
+    line_feed = visible[:-2] & (here == 0x0A)
+    starts[1:] |= line_feed[:-1] & visible[2:-1]
+    return starts | line_feed
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without its template, several times faster on running text.
 
@@ -48,12 +71,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_at_spaces(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._is_plain = _is_plain_byte_level(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,35 +83,31 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        if self._may_cut:
-            # A space next to a visible ASCII character of the same text always begins a token.
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] |= (data[1:-1] == 0x20) & (visible[:-2] | visible[2:] & ~is_cut[2:-1])
+        if self._is_plain:
+            is_cut[1:-2] |= _token_starts(data, is_cut)
         cuts = np.flatnonzero(is_cut)
 
-        chunks = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        table = np.frombuffer(b"".join(encoded), ID_TYPE)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        chunks, known = binary_array(data, cuts).dictionary_encode(), self._known.get
+        encoded = [known(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
+        table = np.frombuffer(b"".join(encoded), np.uintc).astype(ID_TYPE, copy=False)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // table.itemsize
         chunk = chunks.indices.to_numpy()
         ids = table[ranges(bounds_of(sizes)[chunk], sizes[chunk])]
         return ids, bounds_of(sizes[chunk])[np.searchsorted(cuts, bounds)]
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _CHUNKS_PER_CALL):
-            places = new[first : first + _CHUNKS_PER_CALL]
-            texts = [chunks[place].decode(errors="replace") for place in places]
-            lists = [result.ids for result in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed, end = np.fromiter(chain.from_iterable(lists), ID_TYPE).tobytes(), 0
-            for place, ids in zip(places, lists):
-                start, end = end, end + len(ids) * ID_TYPE.itemsize
-                encoded[place] = packed[start:end]
-        if len(self._known) + len(new) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        self._known.update((chunks[place], encoded[place]) for place in new if len(chunks[place]) <= _REMEMBERED_BYTES)
-        return encoded
+    def _learn(self, chunk: bytes) -> bytes:
+        text = chunk.decode(errors="replace")
+        # A single word in Latin, Greek or Cyrillic letters needs no splitting, which costs more than its merges do.
+        if self._is_plain and text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < "\u0500"):
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(chunk, "strict", _SPELLING)[0])]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(chunk) <= _REMEMBERED_BYTES:
+            if len(self._known) >= _REMEMBERED_CHUNKS:
+                self._known.clear()
+            self._known[chunk] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
