@@ -8,13 +8,15 @@ bucket would find, but the pairs are never listed, since a bucket may hold a thi
    *drift* at a shingle is the weight before it over the rest. Two documents whose first common shingle has these
    drifts are at most `1 / (1 + drift + drift)` alike. So each goes only to the buckets of its rarest shared
    shingles, and one that has just boilerplate in common with others goes to none. The least drift makes the hub.
-3. Any member that is still outside its hub's class meets all the others of its bucket, in tiles.
+3. Any member that is still outside its hub's class meets all the others, in tiles. Buckets whose hubs are of one
+   class hold much the same documents, and are taken together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(doc_id, digest, F.col("text").alias("text"), whole_row(docs))
 
 
+def _then(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Two successive tables of merges as one, so that the list of all documents is relabelled only once."""
+    return checkpointed(relabel(earlier, "component", later).unionByName(later).distinct(), "merges")
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """Links documents whose shingles of `shingle_words` words have a probability Jaccard of at least `threshold`.
@@ -97,9 +104,8 @@ class NearDuplicates:
 
         members = sketches.where("doc_id = class_id").select(F.explode("buckets").alias("bucket"), "doc_id", "class_id")
         classified = sketches.select("doc_id", "digest", "rows", "class_id")
-        for merges in self._merges(members.withColumn("drift", F.lit(0.0)), texts):
-            classified = relabel(classified, "class_id", merges)
-        return classified
+        steps = list(self._merges(members.withColumn("drift", F.lit(0.0)), texts))
+        return relabel(classified, "class_id", reduce(_then, steps)) if steps else classified
 
     def _sketch(self, batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
@@ -129,8 +135,9 @@ class NearDuplicates:
             if members.isEmpty():
                 return
 
-        strays = members.selectExpr("bucket", "doc_id", "class_id", "class_id != hub_class AS asks", "true AS answers")
-        tiles = in_tiles(strays, "doc_id", self.tile_side).join(texts.hint("merge"), "doc_id")
+        roles = ["class_id != hub_class AS asks", "true AS answers"]
+        members = members.selectExpr("hub_class AS bucket", "doc_id", "class_id", *roles).distinct()
+        tiles = in_tiles(members, "doc_id", self.tile_side).join(texts.hint("merge"), "doc_id")
         yield connected_components(checkpointed(map_groups(tiles, ["bucket", "tile"], self._link_tile, _LINK), "links"))
 
     def _with_hubs(self, members: DataFrame) -> DataFrame:
