@@ -157,7 +157,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
             self._pieces.append(unescape(text))
-            self._linked += len(self._pieces[-1].strip()) if self._open["a"] else 0
+            self._linked += len(self._pieces[-1].strip()) if self._open["a"] and not self._open["h1"] else 0
 
     def _end_block(self) -> None:
         if self._pieces:

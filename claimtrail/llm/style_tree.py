@@ -4,9 +4,9 @@ The boxes of all pages of a host (see `dom`) are merged into one tree, by aggreg
 together. What a site's template supplies is the same from page to page, and what a page has to say is not:
 
 - A node's *presentation importance* is the entropy of its layouts over the pages.
-- Its *content importance* is 1 less the mean entropy with which its own phrases are spread over the pages. Text in
-  links does not count as content.
-- A branch's importance combines the two, from the leaves up.
+- Its *content importance* falls with the entropy H with which its own phrases are spread over the pages: it is the
+  mean of exp(-H), scaled to be 1 if each is on one page and 0 if all are on all. Text in links is not content.
+- A branch's importance is the mean of its parts', from the leaves up, raised as far as its presentation varies.
 
 Each page then loses the branches and the content of low importance. Entropy cannot tell reader comments or rotating
 adverts from an article, and knows nothing of a site with one page, so a page's own markup has a say as well (see
@@ -87,11 +87,12 @@ def _nodes(pages: DataFrame) -> DataFrame:
         F.sum(layout_pages).alias("pages"),
         F.count(layout_pages).alias("layouts"),
         (F.sum(layout_pages * F.ln(layout_pages)) / F.sum(layout_pages)).alias("layout_spread"),
-        F.avg(F.ln(phrase_pages)).alias("phrase_spread"),
+        F.avg(1 / phrase_pages).alias("concentration"),
         *[F.sum(name).alias(name) for name in sums[1:]],
     )
-    # Entropies are taken to the base of the number of pages, so they lie between 0 and 1.
-    novelty = 1 - F.zeroifnull(F.try_divide("phrase_spread", F.ln("text_pages")))
+    # A phrase counts once on a page, so one that is on n pages has the entropy ln n.
+    excess = F.col("concentration") * F.col("text_pages") - 1
+    novelty = F.coalesce(F.round(F.try_divide(excess, F.col("text_pages") - 1), 9), F.lit(1.0))
     content = F.zeroifnull(novelty * (1 - F.try_divide("linked", "chars"))).alias("content")
     presentation = (1 - F.col("layout_spread") / F.ln("pages")).alias("presentation")
     return nodes.where("pages > 1").select(*node, "pages", "text_pages", "layouts", "chars", presentation, content)
@@ -108,25 +109,34 @@ def _judge_tree(nodes: list[dict], threshold: float) -> tuple[set[int], set[int]
     for node in top_down:
         top_down.extend(children[node["node"]])
 
-    importance, informative = {}, {}
+    importance, informative, chars = {}, {}, {}
     for node in reversed(top_down):
         below = children[node["node"]]
-        parts = [(node["text_pages"], node["content"]), *((c["pages"], importance[c["node"]]) for c in below)]
-        composite = math.fsum(pages * value for pages, value in parts) / max(sum(pages for pages, _ in parts), 1)
+        # Boxes that never hold any text say nothing about a branch.
+        parts = [(node["text_pages"], node["content"])]
+        parts += [(child["pages"], importance[child["node"]]) for child in below if chars[child["node"]]]
+        weight = sum(pages for pages, _ in parts)
+        composite = math.fsum(pages * value for pages, value in parts) / weight if weight else 1.0
         trust = _ATTENUATION ** node["layouts"] if below else 1.0
-        importance[node["node"]] = (1 - trust) * node["presentation"] + trust * composite
+        importance[node["node"]] = composite + (1 - trust) * node["presentation"] * (1 - composite)
+        chars[node["node"]] = node["chars"] + sum(chars[child["node"]] for child in below)
         informative[node["node"]] = node["chars"] * node["content"] + sum(informative[c["node"]] for c in below)
 
-    # Judged against the site's best content, an article survives even if all pages are copies of a few.
-    cut = threshold * max(node["content"] for node in nodes) - 1e-9
+    # Judged against the site's main content, an article survives even if all pages are copies of a few.
+    main = max(top_down, key=lambda node: node["chars"] * node["content"])["content"]
+    trunk = [node["node"] for node in top_down if 2 * informative[node["node"]] > informative[_ROOT]]
     main_text = _MAIN_SHARE * informative[_ROOT] / top_down[0]["pages"]
-    pruned = set()
+    pruned, crown = set(), set(trunk[-1:])
     for node in top_down:
+        if node["parent"] in crown:
+            crown.add(node["node"])
+        # A small branch beside the one that holds the content has to come closer to it than a branch within.
+        cut = main * (threshold if node["node"] in crown else (1 + threshold) / 2)
         is_minor = informative[node["node"]] < main_text * node["pages"]
         if node["parent"] in pruned or is_minor and importance[node["node"]] < cut:
             pruned.add(node["node"])
-    dull = {node["node"] for node in top_down if node["content"] < cut and node["text_pages"] > 1}
-    return pruned | dull, {node for node, amount in informative.items() if 2 * amount > informative[_ROOT]}
+    dull = {node["node"] for node in top_down if node["content"] < main * threshold and node["text_pages"] > 1}
+    return pruned | dull, set(trunk)
 
 
 def _site_verdicts(pages: DataFrame, threshold: float, min_share: float) -> DataFrame:
@@ -158,7 +168,7 @@ def extract_main_text(
 ) -> DataFrame:
     """The rows of `pages` with `text` and its `n_chars` in place of `html`. A site is a host of `url`.
 
-    A node goes if its importance is below `threshold` times that of the site's best content. One that is on fewer
+    A node goes if its importance is below `threshold` times that of the site's main content. One that is on fewer
     than `min_share` of the site's pages is no part of a template, and stays. With `use_markup`, what a page declares
     as a menu, header, footer, sidebar, notice, advert, form or comment goes too, and its declared article stays.
 
