@@ -22,10 +22,13 @@ Kernel = Callable[[Batches], Iterable[Sequence]]
 # Kernels need some tens of bytes of memory for each byte of text, and are fastest while that fits in the cache.
 SLICE_BYTES = 2**20
 SLICE_ROWS = 2**12
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let Python workers find the library in a checkout that is not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find the library in a checkout that is not installed, and keep their batches small."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
     settings, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = [*filter(None, settings.get("PYTHONPATH", "").split(os.pathsep)), root]
     settings["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
@@ -33,7 +36,7 @@ def _make_importable(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> DataFrame:
     """Apply `kernel` to the batches of each partition. It yields lists of columns, in the order of `schema`."""
-    _make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
