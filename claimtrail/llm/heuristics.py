@@ -6,7 +6,7 @@ The rules overlap and each is often wrong. They use no word lists, and letters o
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from claimtrail.llm.ragged import group_starts, opens_group, owners
 from claimtrail.llm.symbols import Words
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
+_ROWS_PER_BLOCK = 256
 
 # The kinds of characters, as bits, and the characters of each. Any other that is not white space is a symbol.
 LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL = (1 << bit for bit in range(6))
@@ -34,12 +35,33 @@ _KINDS = np.array([_KIND_OF.get(byte, SYMBOL) for byte in range(256)], np.uint8)
 
 
 class Features(NamedTuple):
-    """A sparse matrix with a row for each text, in the order of rows."""
+    """A sparse matrix with a row for each text. The cells of row i are those from `bounds[i]` up to `bounds[i + 1]`."""
 
-    rows: np.ndarray
+    bounds: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The rows, columns and values of the cells, a few rows at a time, so that temporaries stay small."""
+        for first in range(0, len(self.bounds) - 1, _ROWS_PER_BLOCK):
+            bounds = self.bounds[first : first + _ROWS_PER_BLOCK + 1]
+            cells = slice(bounds[0], bounds[-1])
+            yield first + owners(np.diff(bounds)), self.columns[cells], self.values[cells]
+
+    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        sums = np.zeros(len(self.bounds) - 1)
+        for rows, columns, values in self._blocks():
+            sums += np.bincount(rows, values * by_column[columns], len(sums))
+        return sums
+
+    def column_sums(self, by_row: np.ndarray, width: int) -> np.ndarray:
+        """A vector times the matrix."""
+        sums = np.zeros(width)
+        for rows, columns, values in self._blocks():
+            sums += np.bincount(columns, values * by_row[rows], width)
+        return sums
+
 
 class WordProfile:
     """Facts about every word of a batch of texts."""
@@ -91,7 +113,8 @@ class WordProfile:
         cells = np.sort(self.text << bits | columns.view(np.int64), axis=None)
         firsts = group_starts(cells)
         rows, counts = cells[firsts] >> bits, np.diff(firsts, append=len(cells))
-        return Features(rows, cells[firsts] & (2**bits - 1), np.sqrt(counts / self.counts[rows]))
+        bounds, shares = np.searchsorted(rows, np.arange(len(self.counts) + 1)), counts / self.counts[rows]
+        return Features(bounds, (cells[firsts] & (2**bits - 1)).astype(np.int32), np.sqrt(shares, dtype=np.float32))
 
 
 class Labeller(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from claimtrail.llm.batches import Batches, map_batches, text_slices
 from claimtrail.llm.frames import whole_row
 from claimtrail.llm.heuristics import LABELLERS, Features, Labeller, WordProfile
-from claimtrail.llm.ragged import owners
+from claimtrail.llm.ragged import bounds_of
 from claimtrail.llm.weak_labels import LabelModel, LinearScorer, fit_label_model, fit_scorer
 
 # There are at most 3 ** 12 patterns of votes, however large the corpus, which bounds the table of them.
@@ -42,22 +42,23 @@ def _vote_patterns(docs: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.n
     return np.column_stack(np.unravel_index(counted["pattern"].to_numpy(), shape)) - 1, counted["count"].to_numpy()
 
 
-def _training_set(sample: DataFrame, labellers: Sequence[Labeller], model: LabelModel, bits: int, max_rows: int):
+def _training_set(
+    sample: DataFrame, labellers: Sequence[Labeller], model: LabelModel, bits: int, max_rows: int
+) -> tuple[Features, np.ndarray]:
     """The features and posterior labels of the `max_rows` documents of `sample` with the least `lot`."""
 
     def describe(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
             words = WordProfile(batch["text"])
-            rows, columns, values = words.features(bits)
-            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, cells) for cells in (columns.astype("i4"), values.astype("f4"))]
+            bounds, *cells = words.features(bits)
+            lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), part) for part in cells]
             yield [batch["lot"], model.posterior(_votes(words, labellers)), *lists]
 
     described = map_batches(sample, describe, "lot double, label double, columns array<int>, values array<float>")
     table = described.orderBy("lot").limit(max_rows).toArrow()
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    cells = columns.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy()
-    return Features(owners(columns.value_lengths().to_numpy()), *cells), table["label"].to_numpy()
+    cells = columns.flatten().to_numpy(), values.flatten().to_numpy()
+    return Features(bounds_of(columns.value_lengths().to_numpy()), *cells), table["label"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class QualityClassifier:
         def score(batches: Batches) -> Iterator[list]:
             for batch in text_slices(batches):
                 words = WordProfile(batch["text"])
-                scores = self.scorer.probability(words.features(self.feature_bits), batch.num_rows)
+                scores = self.scorer.probability(words.features(self.feature_bits))
                 yield [*batch.columns, np.where(words.counts > 0, scores, 0.0)]
 
         rows = docs.select(whole_row(docs, "text", "score", "kept"), F.col("text").alias("text"))

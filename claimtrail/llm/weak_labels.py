@@ -58,10 +58,9 @@ class LinearScorer(NamedTuple):
     intercept: float
     weights: np.ndarray
 
-    def probability(self, features: Features, texts: int) -> np.ndarray:
-        """For each of the texts, the probability that it is good."""
-        terms = features.values * self.weights[features.columns]
-        return sigmoid(self.intercept + np.bincount(features.rows, terms, texts))
+    def probability(self, features: Features) -> np.ndarray:
+        """For each text, the probability that it is good."""
+        return sigmoid(self.intercept + features.row_sums(self.weights))
 
 
 def fit_scorer(
@@ -71,24 +70,23 @@ def fit_scorer(
 
     The intercept is held at the `prior` share of good texts, so that is the verdict on what was never seen.
     """
-    rows, cells, values = features
     scorer = LinearScorer(float(np.log(prior / (1 - prior))), np.zeros(columns))
 
     def loss(candidate: LinearScorer) -> float:
-        predicted = candidate.probability(features, len(labels)).clip(1e-12, 1 - 1e-12)
+        predicted = candidate.probability(features).clip(1e-12, 1 - 1e-12)
         fit = labels @ np.log(predicted) + (1 - labels) @ np.log1p(-predicted)
         return penalty / 2 * candidate.weights @ candidate.weights - fit
 
     for _ in range(_MAX_STEPS):
-        predicted = scorer.probability(features, len(labels))
-        residual = np.bincount(cells, values * (labels - predicted)[rows], columns) - penalty * scorer.weights
+        predicted = scorer.probability(features)
+        residual = features.column_sums(labels - predicted, columns) - penalty * scorer.weights
         error = first_error = residual @ residual
         if error < 1e-3:
             break
         step, direction = np.zeros(columns), residual
         while error > 0.02 * first_error:
-            change = np.bincount(rows, values * direction[cells], len(labels)) * predicted * (1 - predicted)
-            curved = np.bincount(cells, values * change[rows], columns) + penalty * direction
+            change = features.row_sums(direction) * predicted * (1 - predicted)
+            curved = features.column_sums(change, columns) + penalty * direction
             distance = error / (direction @ curved)
             step, residual = step + distance * direction, residual - distance * curved
             direction, error = residual + (residual @ residual) / error * direction, residual @ residual
