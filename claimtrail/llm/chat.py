@@ -2,7 +2,7 @@
 
 A service that logs the whole history with every request leaves a conversation of n turns in the log up to n times.
 A running hash over each conversation's turns names all its prefixes; a conversation whose own hash is among the
-proper prefixes of any other is a snapshot, and an anti-join drops it. Only the others have their texts shuffled.
+proper prefixes of any other is a snapshot, and an anti-join drops it. All that is decided on digests of the turns.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.llm.frames import div, with_sums_before
+from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
 # A prefix is named by its number of turns and two sums of 64-bit hashes.
@@ -36,13 +37,12 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def _turns(log: DataFrame, part_turns: int) -> DataFrame:
-    """The usable rows, with the `part` of the conversation that they are in, and what orders them."""
+def _turns(log: DataFrame) -> DataFrame:
+    """The usable rows, with the `place` that orders them in their conversation."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turn = F.col("turn").cast("long")
     return log.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.zeroifnull(div(turn, part_turns)).alias("part"),
         F.struct(
             turn.isNull().alias("unnumbered"),
             turn.alias("turn"),
@@ -54,23 +54,40 @@ def _turns(log: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
-def _maximal_parts(log: DataFrame, part_turns: int) -> DataFrame:
-    """The `conv_id`, `part` and number of exact `copies` for each conversation that no other one continues."""
-    turns = checkpointed(_turns(log, part_turns).select("conv_id", "part", "place").distinct(), "turns")
-    ranked = with_sums_before(turns, "conv_id", "part", ["place"], {"rank": F.lit(1)})
-    # Decimal sums cannot overflow, and unlike a chained hash they can be taken part by part.
-    terms = {lane: F.xxhash64(F.lit(lane), "rank", "place.digest").cast("decimal(20,0)") for lane in _LANES}
-    ranked = ranked.select("conv_id", "part", "rank", *[term.alias(f"{lane}_term") for lane, term in terms.items()])
-    ranked = checkpointed(ranked, "turn-hashes")
+def _ranked(turns: DataFrame) -> DataFrame:
+    """The `rank` of each distinct `place` of each `conv_id`, from 0, and the `section` of the sorted log it is in."""
+    # Ranges split a conversation of any size, even if all its turns have one number.
+    ranges = turns.select("conv_id", "place").distinct().repartitionByRange("conv_id", "place")
+    sections = checkpointed(ranges.withColumn("section", F.spark_partition_id()), "turns")
+    return checkpointed(with_sums_before(sections, "conv_id", "section", ["place"], {"rank": F.lit(1)}), "ranks")
 
-    terms = {lane: F.col(f"{lane}_term") for lane in _LANES}
-    before = with_sums_before(ranked, "conv_id", "part", ["rank"], terms)
+
+def _maximal(ranked: DataFrame) -> DataFrame:
+    """The `conv_id` and number of exact `copies` of each conversation that no other one continues."""
+    # Decimal sums cannot overflow, and unlike a chained hash they can be taken section by section.
+    hashes = [F.xxhash64(F.lit(lane), "rank", "place.digest").alias(f"{lane}_term") for lane in _LANES]
+    ranked = ranked.select("conv_id", "section", "rank", *hashes)
+    terms = {lane: F.col(f"{lane}_term").cast("decimal(20,0)") for lane in _LANES}
+    before = with_sums_before(ranked, "conv_id", "section", ["rank"], terms)
     prefixes = before.where("rank > 0").select(F.col("rank").alias("n_turns"), *_LANES).distinct()
     totals = [F.sum(term).alias(lane) for lane, term in terms.items()]
     whole = ranked.groupBy("conv_id").agg(F.count("*").alias("n_turns"), *totals)
     distinct = whole.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    maximal = distinct.join(prefixes.hint("merge"), _PREFIX, "left_anti").select("conv_id", "copies")
-    return ranked.select("conv_id", "part").distinct().join(maximal.hint("merge"), "conv_id")
+    return distinct.join(prefixes.hint("merge"), _PREFIX, "left_anti").select("conv_id", "copies")
+
+
+def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The `turns`, in order, of each `part` of each maximal conversation."""
+    ranked = _ranked(turns).withColumn("part", div("rank", part_turns))
+    openings = ranked.where(F.col("rank") % part_turns == 0).select("conv_id", "part")
+    wanted = openings.join(_maximal(ranked).hint("merge"), "conv_id")
+
+    # Only the turns after a first part are looked up, and ordinary conversations have none.
+    later = ranked.where(F.col("rank") >= part_turns).select("conv_id", "place", "part")
+    turns = lookup_join(turns, later, ["conv_id", "place"], "left").fillna(0, ["part"])
+    # A set merges the repeats of a row before the shuffle.
+    in_order = F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("turns")
+    return turns.groupBy("conv_id", "part").agg(in_order).join(wanted.hint("merge"), ["conv_id", "part"])
 
 
 def _learned_spans(turns: Column, template: ChatTemplate) -> Column:
@@ -93,24 +110,21 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: i
     Turns compare by role, text and rank, not by their numbers. Of equal conversations the least id stays.
 
     Returns `conv_id`, `part`, the part's `n_turns`, the conversation's exact `copies`, the rendered `text` and its
-    `learned_spans`. A part covers `part_turns` turn numbers, so an ordinary conversation is a single row, with part
-    0, and an endless one is many rows instead of one value that no task could hold. Nothing is truncated.
+    `learned_spans`. A part holds `part_turns` turns, however they are numbered, so an ordinary conversation is one row,
+    with part 0, and an endless one is many rows instead of one value that no task could hold. Nothing is truncated.
 
     - A null text is empty, and a null role is `unknown`. Texts are not escaped.
-    - Turns without a number close part 0. Turns with the same number go system, user, assistant, then by a hash.
+    - Turns without a number come last. Turns with the same number go system, user, assistant, then by a hash.
     - A repeated row counts once. A row without `conv_id` is left out. Other columns are ignored.
     """
     if part_turns < 1:
         raise ValueError("a part must cover at least one turn")
-    in_order = F.sort_array(F.array_distinct(F.collect_list(F.struct("place", "role", "text"))))
-    kept = _turns(log, part_turns).join(_maximal_parts(log, part_turns).hint("merge"), ["conv_id", "part"])
-    parts = kept.groupBy("conv_id", "part", "copies").agg(in_order.alias("turns"))
 
     def render(turn: Column) -> Column:
         opening = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
         return F.concat(opening, turn["text"], F.lit(template.closing + template.between))
 
-    return parts.select(
+    return _maximal_parts(_turns(log), part_turns).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

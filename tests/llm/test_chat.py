@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from claimtrail.llm import queries
 from claimtrail.llm.__main__ import main
 from claimtrail.llm.chat import ChatTemplate, format_chats
 from tests.llm.corpus import frame, physical_plan, read_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import NO_BROADCASTS, rows_of
 
 LOG = "conv_id long, turn long, role string, text string"
 
@@ -49,6 +51,21 @@ def test_snapshots_and_copies_collapse_but_branches_stay(spark):
     assert whole_texts(chats) == expected_chats(rows)
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_parts_stay_bounded_however_turns_are_numbered(spark, broadcasts):
+    session = spark.newSession()
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"} | ({} if broadcasts else NO_BROADCASTS)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    said = [f"turn {number}" for number in range(250)]
+    rows = [(key, turn, "user", text) for key, turn in [(1, 0), (2, None)] for text in said]
+    rows += [(3, 0, "user", "again")] * 300 + [(4, 10**12 * number, "user", "sparse") for number in range(3)]
+    chats = format_chats(frame(session, rows, LOG), ChatTemplate("", ":", "", ";"), part_turns=100)
+    found = rows_of(chats, "conv_id", "part", "n_turns", "copies", "text")
+    assert [row[:4] for row in found] == [(1, 0, 100, 2), (1, 1, 100, 2), (1, 2, 50, 2), (3, 0, 1, 1), (4, 0, 3, 1)]
+    assert sorted(text for row in found[:3] for text in re.findall(":(.*?);", row[4])) == sorted(said)
+
+
 def test_learned_spans_are_what_the_assistant_says(spark):
     rows = [(1, 0, "user", "héllo 😀"), (1, 1, "assistant", "hi"), (1, 2, "user", "")]
     rows.append((1, 3, "assistant", "x" * 10**6))
