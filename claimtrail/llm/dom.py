@@ -57,6 +57,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read a number that has thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
@@ -156,7 +158,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             self._linked += len(self._pieces[-1].strip()) if self._open["a"] and not self._open["h1"] else 0
 
     def _end_block(self) -> None:

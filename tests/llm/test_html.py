@@ -25,6 +25,7 @@ PAGES = "page_id long, url string, html string"
         ("<DIV hidden>no</DIV><div style='display: none'><p>no</div><svg><text>no</text></svg>yes", ["yes"]),
         ("</b></div>text<script>never closed", ["text"]),
         ("text<a href='never closed", ["text"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'1' * 5000}; &#0;", ["A \ufffd \ufffd"], id="endless_references"),
         pytest.param("<div>" * 30_000 + "deep", ["deep"], id="deep"),
         pytest.param("<li><ul>" + "<b>" * 50_000 + "<li></li>" * 50_000 + "end", ["end"], id="items_in_deep_markup"),
     ],
