@@ -43,6 +43,17 @@ def _separated(texts: Bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.codes() + 1, texts.bounds[1:], 0), bounds_of(texts.lengths + 1)[:-1]
 
 
+def _mended(texts: Bytes, is_kept: np.ndarray, kept_bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The kept bytes of each text without the characters that `cuts` go through; null if none does."""
+    stumps = texts.characters_across(cuts)
+    stumps = stumps[is_kept[stumps]]
+    if not len(stumps):
+        return pa.nulls(len(kept_bounds) - 1, pa.binary())
+    is_whole, lost = is_kept.copy(), np.searchsorted(stumps, texts.byte_bounds)
+    is_whole[stumps] = False
+    return pc.if_else(np.diff(lost) > 0, binary_array(texts.data[is_whole], kept_bounds - lost), None)
+
+
 @dataclass(frozen=True)
 class RepeatSearch:
     """What counts as a repeat, and how a shard is searched for one.
@@ -78,7 +89,10 @@ class RepeatSearch:
         return reduce(DataFrame.union, found)
 
     def remove(self, docs: DataFrame, size_name: str) -> DataFrame:
-        """`docs` without `text`, but with its size, `n_removed`, the maximal `removed` spans and the bytes `kept`."""
+        """`docs` with each text's size, `n_removed`, the maximal `removed` spans and the bytes `kept`.
+
+        The new `text` has the characters that were kept whole.
+        """
         added = StructType.fromDDL(
             f"{size_name} long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
         )
@@ -91,7 +105,8 @@ class RepeatSearch:
         spans = self.spans(texts).repartition("doc_id", "variant")
         spans = spans.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         marked = texts.join(spans.hint("merge"), ["doc_id", "variant"], "left").select("row", "text", "spans")
-        return map_batches(marked, self._cut, StructType([marked.schema["row"], *added])).select("row.*", *added.names)
+        cut = map_batches(marked, self._cut, StructType([marked.schema["row"], *added]).add("mended", "binary"))
+        return cut.select("row.*", *added.names, F.coalesce("mended", "kept").cast("string").alias("text"))
 
     def _passages(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Bytes, Passages]]:
         for batch in text_slices(batches):
@@ -182,11 +197,13 @@ class RepeatSearch:
 
             low, high = texts.byte_spans(starts, ends)
             stretches = np.diff(np.column_stack([low, high]).ravel(), prepend=0, append=len(texts.data))
-            kept = texts.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+            is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+            kept_bounds = texts.byte_bounds - bounds_of(high - low)[span_bounds]
             yield [
                 batch["row"],
                 texts.lengths,
                 np.diff(bounds_of(ends - starts)[span_bounds]),
                 pa.ListArray.from_arrays(span_bounds.astype(np.int32), removed),
-                binary_array(kept, texts.byte_bounds - bounds_of(high - low)[span_bounds]),
+                binary_array(texts.data[is_kept], kept_bounds),
+                _mended(texts, is_kept, kept_bounds, np.concatenate([low, high])),
             ]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimtrail.llm import fm_index
 from claimtrail.llm.repeats import RepeatSearch
@@ -27,4 +26,4 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, crowd: int = Repeat
     - Other columns pass through, unless they have the name of a result column, which replaces them.
     """
     search = RepeatSearch(Words, fm_index.first_occurrences, window, max(window // 3, 1), True, crowd)
-    return search.remove(docs, "n_words").withColumn("text", F.col("kept").cast("string")).drop("kept")
+    return search.remove(docs, "n_words").drop("kept")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimtrail.llm import suffix_array
 from claimtrail.llm.repeats import RepeatSearch
@@ -20,7 +19,7 @@ def remove_repeated_bytes(
     shard (see `repeats`), repeats are the runs of sorted suffixes whose common prefixes reach `window`.
 
     Returns the rows of `docs` with `n_bytes`, `n_removed`, the maximal `removed` spans as byte positions, the exact
-    bytes `kept`, and those as `text`. A cut may go through a character: such a text loses the halves, and any U+FFFD.
+    bytes `kept`, and those as `text`. A cut may go through a character: `text` then loses all of that character.
 
     - A null text is empty. A text shorter than the window is left alone, and none is too long.
     - A row without `doc_id` is left out.
@@ -29,6 +28,4 @@ def remove_repeated_bytes(
     - Other columns pass through, unless they have the name of a result column, which replaces them.
     """
     search = RepeatSearch(Bytes, suffix_array.first_occurrences, window, max(window // 5, 1), keep_first, crowd)
-    kept = F.col("kept").cast("string")
-    repaired = F.replace(F.make_valid_utf8(kept), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    return search.remove(docs, "n_bytes").withColumn("text", F.when(F.is_valid_utf8(kept), kept).otherwise(repaired))
+    return search.remove(docs, "n_bytes")

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from claimtrail.llm.batches import binary_array, flat_bytes
 from claimtrail.llm.hashing import span_hashes
-from claimtrail.llm.ragged import bounds_of
+from claimtrail.llm.ragged import bounds_of, ranges
 
 
 class Bytes:
@@ -40,6 +40,16 @@ class Bytes:
         """Where non-empty spans of symbols lie in `data`."""
         return starts, ends
 
+    def characters_across(self, cuts: np.ndarray) -> np.ndarray:
+        """Where in `data` the bytes are, in order, of the UTF-8 characters that have one of `cuts` inside."""
+        continues = np.append(self.data & 0xC0 == 0x80, False)
+        continues[self.byte_bounds] = False
+        low = high = cuts[continues[cuts]]
+        # At most three bytes continue a character.
+        for _ in range(3):
+            low, high = low - continues[low], high + continues[high]
+        return np.unique(ranges(low, high - low))
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of non-empty spans of symbols."""
         data, (low, high) = memoryview(self.data), self.byte_spans(starts, ends)

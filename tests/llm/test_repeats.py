@@ -102,6 +102,12 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
     assert rows_of(cleaned, "kept", "text") == [(b"<\xa9>", "<>"), (b"[\xa8]", "[]")]
 
 
+def test_halves_of_two_characters_make_no_new_one_and_other_characters_stay(spark):
+    rows = [(1, "\ufffd<ésharedü>"), (2, "[©sharedß]"), (3, "😀common😁"), (4, "😃common😂"), (5, "é\ufffd"), (6, None)]
+    cleaned = remove_repeated_bytes(frame(spark, rows), window=6)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(["\ufffd<>", "[]", "😀", "😃", "é\ufffd", ""], 1))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 def test_an_empty_table_gives_an_empty_result(spark, remove):
     assert remove(frame(spark, [])).isEmpty()
