@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -96,10 +97,11 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     drawn = firsts.withColumn("draw", F.explode(F.sequence("first", last)))
     shard = F.pmod(F.xxhash64("stream", "draw", F.lit(seed)), shards).alias("shard")
     counts = drawn.groupBy("stream", "source_size", "target", shard).count()
+    counts = checkpointed(counts.withColumn("section", div("shard", math.isqrt(shards))), "shard-counts")
 
-    used = F.sum("count").over(Window.partitionBy("stream").orderBy("shard"))
-    counts = counts.withColumn("used", used).repartition(shuffle_partitions(sources.sparkSession), "shard")
-    slots = counts.withColumn("number", F.explode(F.sequence(F.col("used") - F.col("count"), F.col("used") - 1)))
+    counts = with_sums_before(counts, "stream", "section", ["shard"], {"used": F.col("count")})
+    counts = counts.repartition(shuffle_partitions(sources.sparkSession), "shard")
+    slots = counts.withColumn("number", F.explode(F.sequence("used", F.col("used") + F.col("count") - 1)))
     epoch, place, full_blocks = div("number", per_epoch), F.col("number") % per_epoch, div(size, block_words)
     # A source's short last block stays last in every epoch, and the last slot of all is cut to meet the target.
     block = F.when(place < full_blocks, permuted(place, full_blocks, F.xxhash64("stream", epoch, F.lit(seed))))
