@@ -4,12 +4,16 @@ In each table a vector lives in one bucket and visits a few more. Residents are
 tiles of a bounded size. No pair leaves its tile: that reports how many links each vector gained, and a root for each
 group that it connected. A pair may meet in several tables, so every vector carries all its keys, and a pair is
 counted only where it first meets. Within the core of a dense group (see `cores`) no pair has to meet at all.
+
+A larger input needs more tables. They are searched a few at a time, so that the shuffles on disk at any moment stay
+a fixed multiple of the vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ from claimtrail.operators.components import connected_components, relabel
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
+_TABLES_AT_ONCE = 3
+
 
 def _hashed(distinct: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     """Add the `keys` of all tables and probes, table by table."""
@@ -76,6 +82,19 @@ def _link_tiles(rows: pa.RecordBatch, index: CrossPolytopeIndex, cosine: float)
     return [column[gained > 0] for column in (ids, gained, roots)]
 
 
+def _links_from(first_table: int, hashed: DataFrame, index: CrossPolytopeIndex, cosine: float, side: int) -> DataFrame:
+    """What `_link_tiles` reports for the next few tables. The keys of later tables are not carried along."""
+    index = replace(index, tables=min(first_table + _TABLES_AT_ONCE, index.tables))
+    table, at_home = div("position", index.probes), F.col("position") % index.probes == 0
+    members = hashed.withColumn("keys", F.slice("keys", 1, index.tables * index.probes))
+    members = members.select("*", F.posexplode("keys").alias("position", "key")).where(table >= first_table)
+    places = [F.xxhash64("group", table, "key").alias("bucket"), table.alias("table"), at_home.alias("asks")]
+    members = members.select(*places, F.lit(True).alias("answers"), "vec_id", "copies", "core", "embedding", "keys")
+    tiles = in_tiles(without_core_meetings(members), "vec_id", side)
+    kernel, schema = partial(_link_tiles, index=index, cosine=cosine), "vec_id long, gained long, root long"
+    return checkpointed(map_groups(tiles, ["bucket", "tile"], kernel, schema, min_rows=side), "links")
+
+
 def link_near_vectors(
     vectors: DataFrame,
     cosine: float = 0.93,
@@ -110,14 +129,8 @@ def link_near_vectors(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
     hashed = with_cores(checkpointed(_hashed(distinct, index), "hashed"), index.width, cosine, crowd=tile_side)
-    members = hashed.select("*", F.posexplode("keys").alias("position", "key"))
-    table, at_home = div("position", index.probes), F.col("position") % index.probes == 0
-    places = [F.xxhash64("group", table, "key").alias("bucket"), table.alias("table"), at_home.alias("asks")]
-    members = members.select(*places, F.lit(True).alias("answers"), "vec_id", "copies", "core", "embedding", "keys")
-    tiles = in_tiles(without_core_meetings(members), "vec_id", tile_side)
-    kernel, schema = partial(_link_tiles, index=index, cosine=cosine), "vec_id long, gained long, root long"
-    links = map_groups(tiles, ["bucket", "tile"], kernel, schema, min_rows=tile_side)
-    links = checkpointed(links.unionByName(core_links(hashed)), "links")
+    found = [_links_from(first, hashed, index, cosine, tile_side) for first in range(0, index.tables, _TABLES_AT_ONCE)]
+    links = reduce(DataFrame.unionByName, found, core_links(hashed))
 
     gains = links.groupBy("vec_id").agg(F.sum("gained").alias("gained"))
     n_links = (F.zeroifnull("gained") + F.col("copies") - 1).alias("n_links")
