@@ -1,13 +1,14 @@
-"""Exact top-k inner products within one bucket of vectors of similar length (Teflioudi, Gemulla, Mykytiuk, 2015).
+"""Exact top-k inner products over buckets of vectors of similar length (Teflioudi, Gemulla, Mykytiuk, 2015).
 
 A query comes with a *floor*, a score that its results are known to reach. Against the bucket's longest vector, the
 floor becomes a *local threshold* on the cosine. Above 1, the bucket is skipped. Near 1, each coordinate of a match
-lies in a narrow range, and sorted lists of the coordinates give the candidates. Otherwise they are the vectors that
-are long enough. Candidates are then verified by their products.
+lies in a narrow range, and sorted lists of the coordinates give the candidates. Otherwise, or if the bucket crowds into
+that range as copies do, they are the vectors that are long enough. Candidates are then verified by their products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -20,48 +21,57 @@ SLACK = 1e-6
 
 _FOCUS_COORDINATES = 5
 _QUERIES_PER_STEP = 128
+_SPARE_CANDIDATES = 32
 _VALUES_PER_STEP = 2**21
 
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class LengthBucket:
-    """The vectors of one bucket, the longest first."""
+    """The vectors of one bucket, by id. A range of a coordinate is used if it has at most `range_share` of them."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, range_share: float = 0.1) -> None:
+        order = np.argsort(ids)
+        self.ids, self.vectors, self.range_share = ids[order], vectors[order], range_share
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
 
     def search(
         self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, coordinates_from: float
     ) -> Found:
         """Query ids, vector ids and scores: each query's best `k` other vectors, of those that reach its floor."""
-        query_lengths = np.linalg.norm(queries, axis=1)
+        query_lengths, longest = np.linalg.norm(queries, axis=1), self.lengths.max()
         floors = floors - np.abs(floors) * SLACK
         # A floor of 0 or less rules out no length, and the local threshold is taken to be 0.
         needed = np.divide(floors, query_lengths, out=np.zeros(len(ids)), where=(floors > 0) & (query_lengths > 0))
-        local = needed / self.lengths[0] if self.lengths[0] > 0 else np.where(needed > 0, np.inf, 0)
+        local = needed / longest if longest > 0 else np.where(needed > 0, np.inf, 0)
+        narrow = (local >= coordinates_from) & (local <= 1)
+        if narrow.any():
+            *_, sizes = self._coordinate_ranges(queries[narrow], local[narrow])
+            narrow[np.flatnonzero(narrow)] = sizes <= self.range_share * len(self.ids)
 
         found = [(ids[:0], ids[:0], queries[:0, 0])]
-        for method, limits, chosen in (
-            (self._by_length, needed, (local < coordinates_from) & (local <= 1)),
-            (self._by_coordinates, local, (local >= coordinates_from) & (local <= 1)),
-        ):
-            alike = np.flatnonzero(chosen)[np.argsort(limits[chosen])]
+        for chosen in (narrow, ~narrow & (local <= 1)):
+            alike = np.flatnonzero(chosen)[np.argsort(local[chosen])]
             for first in range(0, len(alike), _QUERIES_PER_STEP):
                 step = alike[first : first + _QUERIES_PER_STEP]
-                query, vector, scores = method(queries[step], limits[step], k)
+                if chosen is narrow:
+                    query, vector, scores = self._by_coordinates(queries[step], local[step])
+                else:
+                    query, vector, scores = self._by_length(queries[step], needed[step].min(), floors[step], k)
                 good = (scores >= floors[step][query]) & (ids[step][query] != self.ids[vector])
                 found.append(_best(ids[step][query[good]], self.ids[vector[good]], scores[good], k))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _by_length(self, queries: np.ndarray, needed: np.ndarray, k: int) -> Found:
+    def _by_length(self, queries: np.ndarray, needed: float, floors: np.ndarray, k: int) -> Found:
         """Multiply with the vectors that are long enough. One of the best may be the query itself."""
-        scores = queries @ self.vectors[self.lengths >= needed.min()].T
-        cutoffs = np.partition(scores, -k - 1, axis=1)[:, [-k - 1]] if scores.shape[1] > k else -np.inf
-        query, vector = np.nonzero(scores >= cutoffs)
-        return query, vector, scores[query, vector]
+        long_enough = np.flatnonzero(self.lengths >= needed)
+        scores = queries @ self.vectors[long_enough].T
+        passes = scores >= floors[:, None]
+        crowded = np.count_nonzero(passes, axis=1) > k + _SPARE_CANDIDATES
+        if crowded.any():
+            passes[crowded] = _leading(scores[crowded], k + 1)
+        query, vector = np.unravel_index(np.flatnonzero(passes), passes.shape)
+        return query, long_enough[vector], scores[query, vector]
 
     @cached_property
     def _coordinate_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,18 +81,23 @@ class LengthBucket:
         values = np.take_along_axis(units.T, order, axis=1) + 4 * np.arange(units.shape[1])[:, None]
         return units, order.ravel(), values.ravel()
 
-    def _by_coordinates(self, queries: np.ndarray, local: np.ndarray, k: int) -> Found:
-        """Multiply with the vectors that are in range on the query's largest coordinates."""
-        units, listed, values = self._coordinate_lists
+    def _coordinate_ranges(self, queries: np.ndarray, local: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each query's largest coordinates, a match's bounds on them, and the start and size of the first range."""
+        _, _, values = self._coordinate_lists
         query_units = directions(queries).astype(np.float64)
         focus = np.argsort(-np.abs(query_units), axis=1)[:, :_FOCUS_COORDINATES]
         # A match's angle to an axis differs from the query's by no more than the angle between the two.
         angles = np.arccos(np.take_along_axis(query_units, focus, axis=1).clip(-1, 1))
         spread = np.arccos(local.astype(np.float64))[:, None]
         low, high = np.cos(np.minimum(angles + spread, np.pi)) - SLACK, np.cos(np.maximum(angles - spread, 0)) + SLACK
-
         begin, end = (np.searchsorted(values, bound[:, 0] + 4 * focus[:, 0]) for bound in (low, high))
-        query, vector = owners(end - begin), listed[ranges(begin, end - begin)]
+        return focus, low, high, begin, end - begin
+
+    def _by_coordinates(self, queries: np.ndarray, local: np.ndarray) -> Found:
+        """Multiply with the vectors that are in range on the query's largest coordinates."""
+        units, listed, _ = self._coordinate_lists
+        focus, low, high, begin, sizes = self._coordinate_ranges(queries, local)
+        query, vector = owners(sizes), listed[ranges(begin, sizes)]
         for place in range(1, focus.shape[1]):
             value = units[vector, focus[query, place]]
             inside = (value >= low[query, place]) & (value <= high[query, place])
@@ -92,7 +107,44 @@ class LengthBucket:
         return query, vector, np.concatenate(scores)
 
 
+def length_buckets(ids: np.ndarray, vectors: np.ndarray, size: int) -> Iterator[LengthBucket]:
+    """The vectors in buckets of `size`, the longest first."""
+    order = np.argsort(-np.linalg.norm(vectors, axis=1))
+    for first in range(0, len(order), size):
+        chosen = order[first : first + size]
+        yield LengthBucket(ids[chosen], vectors[chosen])
+
+
+def search_in_turn(
+    buckets: Iterable[LengthBucket],
+    ids: np.ndarray,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    k: int,
+    coordinates_from: float,
+) -> Found:
+    """As `LengthBucket.search`, over several buckets. What a query finds in one raises its floor for the next."""
+    best, floors, by_id = (ids[:0], ids[:0], queries[:0, 0]), floors.copy(), np.argsort(ids)
+    for bucket in buckets:
+        best = _best(*map(np.concatenate, zip(best, bucket.search(ids, queries, floors, k, coordinates_from))), k)
+        query_ids, _, scores = best
+        last = _ranks(query_ids) == k - 1
+        np.maximum.at(floors, by_id[np.searchsorted(ids, query_ids[last], sorter=by_id)], scores[last])
+    return best
+
+
+def _leading(scores: np.ndarray, count: int) -> np.ndarray:
+    """Marks the `count` highest scores of each row, and fewer than twice as many. Ties go to the left."""
+    cutoffs = np.partition(scores, -count, axis=1)[:, [-count]]
+    tied = scores == cutoffs
+    return (scores > cutoffs) | tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= count)
+
+
+def _ranks(query_ids: np.ndarray) -> np.ndarray:
+    return ranges(0, np.diff(group_starts(query_ids), append=len(query_ids)))
+
+
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Found:
     order = np.lexsort((ids, -scores, query_ids))
-    top = order[ranges(0, np.diff(group_starts(query_ids[order]), append=len(order))) < k]
+    top = order[_ranks(query_ids[order]) < k]
     return query_ids[top], ids[top], scores[top]

@@ -1,9 +1,9 @@
 """Exact top-k inner-product search over vectors that are bucketed by length.
 
-Lengths within a tenth of each other form a *band*, and a band is split by id into buckets of a bounded size. All
-queries first meet the longest buckets, which gives each a floor: its k-th best score so far. It then goes only to
-the buckets that are long enough to reach that floor. A task takes one bucket and one block of queries at a time (see
-`length_bucket`), so neither the vectors nor the queries have to fit anywhere whole.
+Lengths within a tenth of each other form a *band*, and a band is split by id into *parts* of a bounded size. All
+queries first meet the longest parts, which gives each a floor: its k-th best score so far. It then goes only to the
+parts that are long enough to reach that floor. A task takes one part and one block of queries at a time, and searches
+it bucket by bucket (see `length_bucket`), so neither the vectors nor the queries have to fit anywhere whole.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql.types import IntegralType
 
 from claimtrail.llm.batches import map_groups
 from claimtrail.llm.frames import count_up
-from claimtrail.llm.length_bucket import SLACK, LengthBucket
+from claimtrail.llm.length_bucket import SLACK, length_buckets, search_in_turn
 from claimtrail.llm.vectors import as_matrix, is_finite, one_per_id
-from claimtrail.session import checkpointed
+from claimtrail.session import checkpointed, shuffle_partitions
 
 # With this ratio the range of a double has about 15,000 bands, which bounds the table of them.
 _BAND_RATIO = 1.1
@@ -36,7 +36,22 @@ def _with_lengths(vectors: DataFrame) -> DataFrame:
     return checkpointed(rows.withColumn("length", length).withColumn("band", band), "lengths")
 
 
-def _search_tile(tile: pa.RecordBatch, k: int, coordinates_from: float, integral: bool) -> list:
+def _tile_shape(queries: DataFrame, vectors: DataFrame, bucket_vectors: int, tile_values: int) -> tuple[int, int]:
+    """The number of query blocks, and the vectors in a part.
+
+    A query is shuffled once for each part, and a vector once for each block. So both are as large as `tile_values`
+    allows, unless that would leave tasks without a tile.
+    """
+    sizes = queries.selectExpr("true AS asks", "size(embedding) AS width")
+    sizes = sizes.union(vectors.selectExpr("false", "size(embedding)"))
+    asking, total, width = sizes.agg(F.count_if("asks"), F.count("*"), F.max("width")).first()
+    side = max(tile_values // (width or 1), 1)
+    blocks = max(math.ceil(asking / side), 1)
+    even_share = (total - asking) * blocks // shuffle_partitions(vectors.sparkSession)
+    return blocks, min(side, max(even_share, bucket_vectors))
+
+
+def _search_tile(tile: pa.RecordBatch, k: int, bucket_vectors: int, coordinates_from: float, integral: bool) -> list:
     width = max(pc.max(pc.list_value_length(tile["embedding"])).as_py(), 1)
     ids, lengths, floors = (tile[name].to_numpy(zero_copy_only=False) for name in ("vec_id", "length", "floor"))
     asks = ~np.isnan(floors)
@@ -45,8 +60,8 @@ def _search_tile(tile: pa.RecordBatch, k: int, coordinates_from: float, integral
     matrix = as_matrix(tile["embedding"], width, np.longdouble if wide else np.float64)
     if asks.all():
         return [ids[:0]]
-    bucket = LengthBucket(ids[~asks], matrix[~asks])
-    *pairs, scores = bucket.search(ids[asks], matrix[asks], floors[asks], k, coordinates_from)
+    buckets = length_buckets(ids[~asks], matrix[~asks], bucket_vectors)
+    *pairs, scores = search_in_turn(buckets, ids[asks], matrix[asks], floors[asks], k, coordinates_from)
     return [*pairs, scores.clip(-(2**63), 2**63 - 1).astype(np.int64) if integral else scores]
 
 
@@ -60,14 +75,15 @@ def top_inner_products(
     vectors: DataFrame,
     k: int = 5,
     bucket_vectors: int = 4096,
-    block_queries: int = 2**15,
+    tile_values: int = 2**22,
     coordinates_from: float = 0.9,
 ) -> DataFrame:
     """For each of `queries`, the `k` of `vectors` with the highest inner products. Both have `vec_id` and `embedding`.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. If both sides have integer components the score is an
     exact long, or the nearest one if it does not fit; otherwise it is a double. The last three arguments only shape
-    the work: coordinate pruning is used from a local threshold of `coordinates_from`.
+    the work: a task holds about `tile_values` components of either side at most, and coordinate pruning is used from a
+    local threshold of `coordinates_from`.
 
     - A query never finds its own id. Ties go to the smaller id. With fewer than `k` candidates, all are returned.
     - A vector that is null, or has a null or non-finite component, takes no part. Zero and empty vectors score 0,
@@ -75,16 +91,19 @@ def top_inner_products(
     - A row without `vec_id` is left out. Of rows that share an id, the least usable vector stands for it.
     - Other columns are ignored, whatever their names.
     """
-    if min(k, bucket_vectors, block_queries) < 1 or coordinates_from <= 0:
+    if min(k, bucket_vectors, tile_values) < 1 or coordinates_from <= 0:
         raise ValueError("k, the sizes and the threshold for coordinate pruning must be positive")
     vectors, queries = _with_lengths(vectors), _with_lengths(queries).drop("band")
     components = [side.schema["embedding"].dataType.elementType for side in (vectors, queries)]
     integral = all(isinstance(kind, IntegralType) for kind in components)
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
+    blocks, part_vectors = _tile_shape(queries, vectors, bucket_vectors, tile_values)
+    kernel = partial(
+        _search_tile, k=k, bucket_vectors=bucket_vectors, coordinates_from=coordinates_from, integral=integral
+    )
 
     longer = F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")
     bands = vectors.groupBy("band").count()
-    bands = bands.select("band", F.ceil(F.col("count") / bucket_vectors).alias("parts"), longer.alias("longer"))
+    bands = bands.select("band", F.ceil(F.col("count") / part_vectors).alias("parts"), longer.alias("longer"))
     bands = checkpointed(bands, "bands")
     buckets = vectors.join(F.broadcast(bands), "band").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     buckets = buckets.withColumns({"block": F.explode(count_up(F.lit(blocks))), "floor": F.lit(None).cast("double")})
@@ -99,7 +118,6 @@ def top_inner_products(
         visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
         tile = ["band", "part", "block"]
         tiles = buckets.unionByName(visits).where(among).select(*tile, "vec_id", "embedding", "length", "floor")
-        kernel = partial(_search_tile, k=k, coordinates_from=coordinates_from, integral=integral)
         return map_groups(tiles, tile, kernel, f"query_id long, vec_id long, score {'long' if integral else 'double'}")
 
     longest = (F.col("longer") < bucket_vectors) & (F.col("part") == 0)

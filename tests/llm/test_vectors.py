@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from claimtrail.llm import embedding_dedup, queries
+from claimtrail.llm import embedding_dedup, length_bucket, queries
 from claimtrail.llm.embedding_dedup import link_near_vectors
-from claimtrail.llm.length_bucket import LengthBucket
+from claimtrail.llm.length_bucket import LengthBucket, length_buckets, search_in_turn
 from claimtrail.llm.top_k import top_inner_products
 from tests.llm.corpus import frame, least_reachable, read_rows, with_clashing_columns
 from tests.support import rows_of
@@ -95,13 +95,14 @@ def test_the_search_query_equals_all_products(spark, sample_data):
     assert rows_of(found) == expected_top([row for row in rows if row[0] % 50 == 0], rows, 5)
 
 
-def test_search_is_exact_over_many_lengths_with_ties_and_negative_scores(spark):
+@pytest.mark.parametrize("tile_values", [64, 4000])
+def test_search_is_exact_over_many_lengths_with_ties_and_negative_scores(spark, tile_values):
     rng = np.random.default_rng(2)
     vectors = (np.abs(rng.standard_normal((400, 4))) * rng.lognormal(3, 0.6, (400, 1))).astype(int).tolist()
     vectors += [[90, 90, 90, 90]] * 200 + [[0, 0, 0, 0], [], [5], [-9, -9, -9, -9], [-1, 300, 0, 0]]
     rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors))
     asking = rows[::9] + rows[-5:-2] + rows[-1:]
-    found = top_inner_products(frame(spark, asking, INTEGERS), frame(spark, rows, INTEGERS), 4, 16, 20, 0.7)
+    found = top_inner_products(frame(spark, asking, INTEGERS), frame(spark, rows, INTEGERS), 4, 16, tile_values, 0.7)
     assert rows_of(found) == expected_top(asking, rows, 4)
 
 
@@ -111,11 +112,30 @@ def test_either_pruning_alone_finds_every_score_above_the_floor(coordinates_from
     vectors, asking = rng.integers(-9, 10, (300, 6)), rng.integers(-9, 10, (200, 6))
     expected = expected_top(list(enumerate(asking.tolist())), list(enumerate(vectors.tolist())), 3)
     floors = np.array([score for _, rank, _, score in expected if rank == 3], float)
-    bucket = LengthBucket(np.arange(300), vectors.astype(float))
+    bucket = LengthBucket(np.arange(300), vectors.astype(float), range_share=1)
     found = bucket.search(np.arange(200), asking.astype(float), floors, 3, coordinates_from)
     assert set(zip(*found)) == {(query, other, score) for query, _, other, score in expected}
 
 
+def test_floors_rise_from_bucket_to_bucket_and_spare_the_short_ones(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors, ids = np.floor(rng.standard_normal((2000, 3)) * rng.lognormal(3, 1, (2000, 1))), rng.permutation(2000)
+    visited, by_length = set(), LengthBucket._by_length
+    monkeypatch.setattr(LengthBucket, "_by_length", lambda self, *rest: visited.add(self) or by_length(self, *rest))
+    found = search_in_turn(length_buckets(ids, vectors, 50), ids[:40], vectors[:40], np.full(40, -np.inf), 3, 0.5)
+    rows = list(zip(ids.tolist(), vectors.tolist()))
+    assert list(zip(*found)) == [(query, other, score) for query, _, other, score in expected_top(rows[:40], rows, 3)]
+    assert len(visited) < 5
+
+
+def test_a_bucket_of_copies_yields_a_few_candidates_for_each_query(monkeypatch):
+    ids, vectors, sorted_at_once, best = np.arange(3000)[::-1], np.full((3000, 8), 2.0), [], length_bucket._best
+    monkeypatch.setattr(length_bucket, "_best", lambda *hits: sorted_at_once.append(len(hits[0])) or best(*hits))
+    found = LengthBucket(ids, vectors).search(np.array([1, 2999]), vectors[:2], np.full(2, 32.0), 2, 0.9)
+    assert list(zip(*found)) == [(1, 0, 32), (1, 2, 32), (2999, 0, 32), (2999, 1, 32)]
+    assert sum(sorted_at_once) < 12
+
+
 def test_search_with_huge_unusable_and_repeated_rows(spark):
     usable = [(1, [2**31 + 1, 1]), (2, [2**31 - 1, 2]), (3, [2**31 - 1, 3])]
     odd = [usable[1], (4, None), (5, [1, None]), (None, [1, 1])]
