@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimtrail.session import shuffle_partitions
 
@@ -28,15 +29,30 @@ def _broadcast_limit(side: DataFrame) -> int:
     return int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """The bytes that a value takes in memory, with everything that is nested in it."""
+    size = F.lit(_BYTES_PER_VALUE).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return size + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, T.ArrayType):
+        with_items = F.aggregate(value, size, lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(with_items, size)
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), T.ArrayType(entry))
+    return size
+
+
 def checked_size(side: DataFrame) -> int:
     """The bytes that `side` takes in memory. They are counted, unless it is far below the broadcast limit."""
     planned = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     generous = max(planned, _stored_bytes(side)) * _EXPANSION
     if generous <= _broadcast_limit(side):
         return generous
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * (len(side.columns) + 1)).cast("long"))
-    return side.agg(F.sum(row_bytes)).first()[0] or 0
+    rows = side.select(F.struct("*").alias("row"))
+    return rows.agg(F.sum(_value_bytes(F.col("row"), side.schema))).first()[0] or 0
 
 
 def salted_join(
