@@ -65,19 +65,23 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def checkpointed(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, into Parquet in the shared folder, and continue from there.
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Compute `rows` once, into Parquet at the new `path`, and continue from there.
 
     This cuts the lineage, outlives any executor, and gives the optimizer the true size of the rows. Nothing can
     read the shuffles behind them again, so Spark is told to release those at once.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
     with default_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame, label: str) -> DataFrame:
+    """`rows`, stored at a new path in the shared folder."""
+    return stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk within the block. Partitions on a lost executor are computed again."""
