@@ -1,12 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before kept, and the data folder. All but the last
-return the columns of their input. `run` stores every stage's result as Parquet in the shared folder, and the next
-stage reads it from there, so a lost executor costs a few tasks of one stage.
+return the columns of their input. `run` stores every stage's result as Parquet, and the next stage reads it from
+there, so a lost executor costs a few tasks and a stopped application only the stage that it was in.
+
+    spark-submit corpus_pipeline.py --data <folder> --target <folder>
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +22,8 @@ from claimtrail.llm.packing import cut_pieces, pack_pieces
 from claimtrail.llm.quality import QualityClassifier
 from claimtrail.llm.queries import production_mix
 from claimtrail.llm.suffix_dedup import remove_repeated_bytes
-from claimtrail.session import checkpointed
+from claimtrail.session import scratch_path, stored_at
+from claimtrail.sources.files import Location, pin_settings
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -72,9 +79,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `<sf_dir>/documents.parquet` through all stages. An empty table gives an empty result."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+def run_stages(spark: SparkSession, sf_dir: str, target: str) -> Iterator[tuple[str, DataFrame]]:
+    """Store the stages one by one under `target`, and yield the folder and the rows of each.
+
+    A stage that an earlier call finished there is only read. One that was cut short is written again beside what it
+    left, so nothing is ever overwritten. A target that was begun on another input folder is refused.
+    """
+    source = f"{sf_dir}/documents.parquet"
+    docs = spark.read.parquet(source)
+    pin_settings(spark, target, json.dumps({"documents": Location(spark, source).uri()}))
     for name, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir), name)
-    return docs
+        attempts = len(Location(spark, f"{target}/{name}").children())
+        folder = f"{target}/{name}/attempt-{attempts}"
+        if Location(spark, f"{folder}/_SUCCESS").exists():
+            docs = spark.read.parquet(folder)
+        else:
+            folder = f"{target}/{name}/attempt-{attempts + 1}"
+            docs = stored_at(stage(spark, docs, sf_dir), folder)
+        yield folder, docs
+
+
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take `<sf_dir>/documents.parquet` through all stages. An empty table gives an empty result.
+
+    `target` is by default a new folder in the shared scratch space. Give that of a stopped run to complete it.
+    """
+    *_, (_, pieces) = run_stages(spark, sf_dir, target or scratch_path(spark, "corpus"))
+    return pieces
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or complete the pipeline, and print how many rows each stage stored and where."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--target", required=True, help="folder for the stages; those finished there are kept")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    for folder, rows in run_stages(spark, args.data, args.target):
+        print(rows.count(), folder, flush=True)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimtrail.session import checkpointed
@@ -73,3 +74,30 @@ def test_every_mixed_row_is_packed(results):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keep_even(spark, docs, data_dir):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def halve_at_second_try(spark, docs, data_dir):
+        started.append("halved")
+        half = F.raise_error("stopped").cast("long") if started.count("halved") == 1 else F.expr("doc_id div 2")
+        return docs.withColumn("doc_id", half)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("halved", halve_at_second_try)])
+    data, other, target = (str(tmp_path / name) for name in ("data", "other", "target"))
+    for folder in (data, other):
+        frame(spark, enumerate("abcde")).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data, target)
+
+    corpus_pipeline.main(["--data", data, "--target", target])
+    assert capsys.readouterr().out.splitlines() == [f"3 {target}/even/attempt-1", f"3 {target}/halved/attempt-2"]
+    assert rows_of(corpus_pipeline.run(spark, f"{data}/", target)) == [(0, "a"), (1, "c"), (2, "e")]
+    assert started == ["even", "halved", "halved"]
+    with pytest.raises(ValueError, match="other settings"):
+        corpus_pipeline.run(spark, other, target)
