@@ -11,4 +11,5 @@ def _read(name: str) -> str:
 
 EMBEDDING_DEDUP_SQL = _read("embedding_dedup")
 SUBSTRING_DEDUP_SQL = _read("substring_dedup")
+SUFFIX_ARRAY_DEDUP_SQL = _read("suffix_array_dedup")
 TOP_K_SEARCH_SQL = _read("top_k_search")

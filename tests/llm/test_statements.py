@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 STATED = {
     queries.embedding_dedup: statements.EMBEDDING_DEDUP_SQL,
     queries.substring_dedup: statements.SUBSTRING_DEDUP_SQL,
+    queries.suffix_array_dedup: statements.SUFFIX_ARRAY_DEDUP_SQL,
     queries.top_k_search: statements.TOP_K_SEARCH_SQL,
 }
 
@@ -22,6 +23,8 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     folder, rng = tmp_path_factory.mktemp("corpus"), random.Random(0)
     passage = prose(rng, 25)
     texts = [None, "", " \t", "la " * 45, passage, passage.replace(" ", "\n"), f"{prose(rng, 9)} {passage} end"]
+    shared = prose(rng, 60)
+    texts += ["é" * 100, "ü" * 101, f"è{shared}é", f"ĩ{shared}è and {shared}"]
     frame(spark, enumerate(texts)).write.parquet(str(folder / "documents.parquet"))
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0], [1.0, 1.0], [1.0, 1.0]] * 2
     vectors += [[math.cos(step / 3), math.sin(step / 3)] for step in range(12)]
