@@ -5,8 +5,8 @@ tiles of a bounded size. No pair leaves its tile: that reports how many links ea
 group that it connected. A pair may meet in several tables, so every vector carries all its keys, and a pair is
 counted only where it first meets. Within the core of a dense group (see `cores`) no pair has to meet at all.
 
-A larger input needs more tables. They are searched a few at a time, so that the shuffles on disk at any moment stay
-a fixed multiple of the vectors.
+A larger input needs more tables. They are searched one by one, so that the shuffle on disk at any moment holds a
+vector about once for each probe.
 """
 
 from __future__ import annotations
@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 from claimtrail.llm.batches import Batches, map_batches, map_groups
 from claimtrail.llm.cores import core_links, with_cores, without_core_meetings
 from claimtrail.llm.cross_polytope import CrossPolytopeIndex
-from claimtrail.llm.frames import div, in_tiles
+from claimtrail.llm.frames import in_tiles
 from claimtrail.llm.ragged import group_starts, least_connected
 from claimtrail.llm.vectors import as_matrix, directions, is_finite, one_per_id, unit_slices
 from claimtrail.operators.components import connected_components, relabel
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
-_TABLES_AT_ONCE = 3
-
 
 def _hashed(distinct: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     """Add the `keys` of all tables and probes, table by table."""
@@ -59,13 +57,13 @@ def _first_meetings(host: np.ndarray, guest: np.ndarray, keys: np.ndarray) -> tu
 
 
 def _link_tiles(rows: pa.RecordBatch, index: CrossPolytopeIndex, cosine: float) -> list:
-    """For each tile and vector with new links: the vectors that those stand for, and the tile's root for it."""
+    """For each tile of the last table and vector with new links: the vectors those stand for, and its root there."""
     rows = rows.sort_by([(name, "ascending") for name in ("bucket", "tile", "vec_id")])
     units = directions(as_matrix(rows["embedding"], index.width))
     keys = rows["keys"].flatten().to_numpy().reshape(rows.num_rows, index.tables, index.probes)
-    ids, copies, core, table, bucket, tile, asks, answers = (
+    ids, copies, core, bucket, tile, asks, answers = (
         rows[name].to_numpy(zero_copy_only=False)
-        for name in ("vec_id", "copies", "core", "table", "bucket", "tile", "asks", "answers")
+        for name in ("vec_id", "copies", "core", "bucket", "tile", "asks", "answers")
     )
     gained, roots = np.zeros_like(ids), ids.copy()
     firsts = group_starts(bucket, tile)
@@ -75,20 +73,19 @@ def _link_tiles(rows: pa.RecordBatch, index: CrossPolytopeIndex, cosine: float)
         # Outside the cores `core` is NaN, which equals nothing.
         apart = (hosts[:, None] != guests) & (core[at][hosts, None] != core[at][guests])
         host, guest = np.nonzero((units[at][hosts] @ units[at][guests].T >= cosine) & apart)
-        a, b = _first_meetings(hosts[host], guests[guest], keys[at, : table[first] + 1])
+        a, b = _first_meetings(hosts[host], guests[guest], keys[at])
         if len(a):
             gained[at] = np.bincount(a, copies[at][b], size) + np.bincount(b, copies[at][a], size)
             roots[at] = ids[at][least_connected(size, a, b)]
     return [column[gained > 0] for column in (ids, gained, roots)]
 
 
-def _links_from(first_table: int, hashed: DataFrame, index: CrossPolytopeIndex, cosine: float, side: int) -> DataFrame:
-    """What `_link_tiles` reports for the next few tables. The keys of later tables are not carried along."""
-    index = replace(index, tables=min(first_table + _TABLES_AT_ONCE, index.tables))
-    table, at_home = div("position", index.probes), F.col("position") % index.probes == 0
-    members = hashed.withColumn("keys", F.slice("keys", 1, index.tables * index.probes))
-    members = members.select("*", F.posexplode("keys").alias("position", "key")).where(table >= first_table)
-    places = [F.xxhash64("group", table, "key").alias("bucket"), table.alias("table"), at_home.alias("asks")]
+def _links_in(table: int, hashed: DataFrame, index: CrossPolytopeIndex, cosine: float, side: int) -> DataFrame:
+    """What `_link_tiles` reports for one table. The keys of later tables are not carried along."""
+    index = replace(index, tables=table + 1)
+    probes = F.posexplode(F.slice("keys", -index.probes, index.probes)).alias("probe", "key")
+    members = hashed.withColumn("keys", F.slice("keys", 1, index.tables * index.probes)).select("*", probes)
+    places = [F.xxhash64("group", "key").alias("bucket"), (F.col("probe") == 0).alias("asks")]
     members = members.select(*places, F.lit(True).alias("answers"), "vec_id", "copies", "core", "embedding", "keys")
     tiles = in_tiles(without_core_meetings(members), "vec_id", side)
     kernel, schema = partial(_link_tiles, index=index, cosine=cosine), "vec_id long, gained long, root long"
@@ -129,7 +126,7 @@ def link_near_vectors(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
     hashed = with_cores(checkpointed(_hashed(distinct, index), "hashed"), index.width, cosine, crowd=tile_side)
-    found = [_links_from(first, hashed, index, cosine, tile_side) for first in range(0, index.tables, _TABLES_AT_ONCE)]
+    found = [_links_in(table, hashed, index, cosine, tile_side) for table in range(index.tables)]
     links = reduce(DataFrame.unionByName, found, core_links(hashed))
 
     gains = links.groupBy("vec_id").agg(F.sum("gained").alias("gained"))

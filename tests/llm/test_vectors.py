@@ -56,7 +56,7 @@ def test_a_dense_group_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     found = link_near_vectors(frame(spark, rows, LABELLED), recall=1 - 1e-6, tile_side=20)
     assert rows_of(found) == expected_links(rows)
     # Meeting in tiles would take 100 rows for each vector in the first table alone.
-    assert tile_rows[0] < 30 * len(rows)
+    assert sum(tile_rows[:3]) < 30 * len(rows)
 
 
 @pytest.mark.parametrize("bucket_size", [1, 256])
