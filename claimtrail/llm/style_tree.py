@@ -19,14 +19,14 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from claimtrail.llm.batches import Batches, map_batches, text_slices
+from claimtrail.llm.batches import SLICE_ROWS, Batches, map_batches, map_groups, text_slices
 from claimtrail.llm.dom import Page, name_hash
 from claimtrail.llm.frames import whole_row
 from claimtrail.llm.landmarks import article_blocks
@@ -42,7 +42,17 @@ _MAIN_SHARE = 0.1
 # it is on this part of its parent's pages, and on more than two or on all of them.
 _RUN_SHARE = 0.4
 _ROOT = 0
-_NODE_TYPE = "<i8"
+
+# A node with the totals of its branch so far. It gets its `importance` once it is `waiting` for no more children.
+_BRANCH = {
+    **dict.fromkeys("host node parent depth owner pages text_pages layouts waiting".split(), "long"),
+    **dict.fromkeys("presentation content weight worth chars informative top_child importance".split(), "double"),
+    # The informative characters and the content importance of the branch's node that has most of the former.
+    "main": "array<double>",
+}
+_SUMS, _MAXIMA = ("waiting", "weight", "worth", "chars", "informative"), ("top_child", "main")
+# The bits of a node's verdict. The *trunk* has most of a site's informative text, and the *crown* is all from its tip.
+_JUDGED, _TRUNK, _TIP, _DULL, _WEAK_IN_CROWN, _WEAK_BESIDE = (1 << bit for bit in range(6))
 
 
 def _host(url: str) -> Column:
@@ -56,34 +66,53 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
 
 
 def _observe(batches: Batches) -> Iterator[list]:
-    """Count the pages on which each node has each layout and each phrase. A layout's row also sums up the text."""
+    """Count the pages on which each node has each layout and each phrase, and list each page's nodes as its outline.
+
+    A layout's row also sums up the text, and names the least of its pages.
+    """
     for batch in text_slices(batches, "html"):
-        layouts, phrases = defaultdict(lambda: [0, 0, 0, 0]), Counter()
-        for host, page in zip(batch["host"].to_pylist(), _parsed(batch)):
-            blocks_of = defaultdict(list)
+        layouts, phrases, least, outlines = defaultdict(lambda: [0, 0, 0, 0]), Counter(), {}, {}
+        for host, name, page in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), _parsed(batch)):
+            outlines[host, name] = [box.node for box in page.boxes]
+            blocks_of, depths = defaultdict(list), {None: 0}
             for block in page.blocks:
                 blocks_of[block.box.node].append(block)
             for box in page.boxes:
-                node, blocks = (host, box.node, box.parent and box.parent.node, box.ordinal), blocks_of[box.node]
+                depths[box], blocks = depths[box.parent] + 1, blocks_of[box.node]
+                node = host, box.node, box.parent and box.parent.node, box.ordinal, depths[box]
                 chars, linked = sum(len(block.text) for block in blocks), sum(block.linked for block in blocks)
                 amounts = 1, bool(blocks), chars, linked
                 layout = (*node, box.style)
                 layouts[layout] = [*map(sum, zip(layouts[layout], amounts))]
+                least[layout] = min(name, least.get(layout, name))
                 phrases.update({(*node, name_hash(p)) for block in blocks for p in _PHRASE_END.split(block.text)})
-        rows = [(*key, True, *amounts) for key, amounts in layouts.items()]
-        rows += [(*key, False, pages, 0, 0, 0) for key, pages in phrases.items()]
+        rows = [(*key, True, *amounts, least[key], None) for key, amounts in layouts.items()]
+        rows += [(*key, False, pages, 0, 0, 0, None, None) for key, pages in phrases.items()]
+        rows += [(host, *[None] * 10, name, outline) for (host, name), outline in outlines.items()]
         yield [list(column) for column in zip(*rows)]
 
 
-def _nodes(pages: DataFrame) -> DataFrame:
-    """The merged trees: one row for each `host` and `node` that is on more than one page."""
-    node, sums = ["host", "node", "parent", "ordinal"], ["pages", "text_pages", "chars", "linked"]
-    keys, amounts = (", ".join(f"{name} long" for name in names) for names in (node, sums))
-    schema = f"{keys}, item long, is_layout boolean, {amounts}"
-    items = map_batches(pages.where("host IS NOT NULL").select("host", "html"), _observe, schema)
-    items = items.groupBy(*node, "item", "is_layout").agg(*[F.sum(name).alias(name) for name in sums])
+def _observations(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts of layouts and phrases, and the `outline` of each distinct `page`, from one reading of the pages."""
+    schema = (
+        "host long, node long, parent long, ordinal long, depth long, item long, is_layout boolean, "
+        "pages long, text_pages long, chars long, linked long, page long, outline array<long>"
+    )
+    seen = map_batches(pages.where("host IS NOT NULL").select("host", "page", "html"), _observe, schema)
+    seen = checkpointed(seen, "page-observations")
+    outlines = seen.where("node IS NULL").select("host", "page", "outline").dropDuplicates(["host", "page"])
+    return seen.where("node IS NOT NULL"), outlines
+
+
+def _nodes(items: DataFrame) -> DataFrame:
+    """The merged trees: one row for each `host` and `node` that is on more than one page. The least is its `owner`."""
+    node, sums = ["host", "node", "parent", "ordinal", "depth"], ["pages", "text_pages", "chars", "linked"]
+    items = items.groupBy(*node, "item", "is_layout").agg(
+        F.min("page").alias("page"), *[F.sum(name).alias(name) for name in sums]
+    )
     layout_pages, phrase_pages = (F.when(kind, F.col("pages")) for kind in (F.col("is_layout"), ~F.col("is_layout")))
     nodes = items.groupBy(*node).agg(
+        F.min("page").alias("owner"),
         F.sum(layout_pages).alias("pages"),
         F.count(layout_pages).alias("layouts"),
         (F.sum(layout_pages * F.ln(layout_pages)) / F.sum(layout_pages)).alias("layout_spread"),
@@ -95,82 +124,149 @@ def _nodes(pages: DataFrame) -> DataFrame:
     novelty = F.coalesce(F.round(F.try_divide(excess, F.col("text_pages") - 1), 9), F.lit(1.0))
     content = F.zeroifnull(novelty * (1 - F.try_divide("linked", "chars"))).alias("content")
     presentation = (1 - F.col("layout_spread") / F.ln("pages")).alias("presentation")
-    return nodes.where("pages > 1").select(*node, "pages", "text_pages", "layouts", "chars", presentation, content)
-
-
-def _judge_tree(nodes: list[dict], threshold: float) -> tuple[set[int], set[int]]:
-    """One site's *noise*, the nodes of unimportant branches or content, and the *trunk* that has most of the rest."""
-    children, pages_with = defaultdict(list), {node["node"]: node["pages"] for node in nodes}
-    for node in nodes:
-        possible = pages_with.get(node["parent"], 0)
-        if node["ordinal"] == 1 or node["pages"] >= min(max(_RUN_SHARE * possible, 3), possible):
-            children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down.extend(children[node["node"]])
-
-    importance, informative, chars = {}, {}, {}
-    for node in reversed(top_down):
-        below = children[node["node"]]
+    counts = "pages", "text_pages", "layouts", "chars"
+    return nodes.where("pages > 1").select(*node, "owner", *counts, presentation, content)
+
+
+def _first_parts(nodes: DataFrame) -> DataFrame:
+    """What each node brings to its own branch, and for each child a row that makes its parent wait for it."""
+    parents = nodes.select("host", F.col("node").alias("parent"), F.col("pages").alias("possible"))
+    enough = F.least(F.greatest(_RUN_SHARE * F.col("possible"), F.lit(3)), "possible")
+    nodes = lookup_join(nodes, parents, ["host", "parent"], "left")
+    nodes = nodes.where((F.col("ordinal") == 1) | (F.col("pages") >= enough))
+    informative = F.col("chars") * F.col("content")
+    own = {
+        "waiting": F.lit(0),
+        "weight": F.col("text_pages"),
+        "worth": F.col("text_pages") * F.col("content"),
+        "informative": informative,
+        "main": F.array(informative, "content"),
+        "top_child": F.lit(None),
+        "importance": F.lit(None),
+    }
+    branches = nodes.select(*[own.get(name, F.col(name)).cast(kind).alias(name) for name, kind in _BRANCH.items()])
+    awaited = nodes.select("host", F.col("parent").alias("node"), F.lit(1).alias("waiting"))
+    return branches.unionByName(awaited, allowMissingColumns=True)
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """One row for each branch, from its own row and those that its children left for it."""
+
+    def total(name: str) -> Column:
+        # Decimals add up to the same in any order.
+        return F.sum(F.col(name).cast("decimal(38,18)")).cast(_BRANCH[name]) if name in _SUMS else F.max(name)
+
+    key = ["host", "node"]
+    branches = parts.groupBy(*key).agg(*[total(name).alias(name) for name in _BRANCH if name not in key])
+    return branches.where("owner IS NOT NULL")
+
+
+def _roll_up(batch: pa.RecordBatch) -> list[list]:
+    """Finish each owner's branches as far up as none is waiting. What is due to another owner's node becomes a row."""
+    rows = sorted(batch.to_pylist(), key=lambda row: (-row["depth"], row["node"]))
+    branches = {(row["host"], row["owner"], row["node"]): row for row in rows}
+    for (host, owner, _), branch in branches.items():
+        if branch["waiting"]:
+            continue
+        composite = branch["worth"] / branch["weight"] if branch["weight"] else 1.0
+        trust = 1.0 if branch["top_child"] is None else _ATTENUATION ** branch["layouts"]
+        branch["importance"] = composite + (1 - trust) * branch["presentation"] * (1 - composite)
         # Boxes that never hold any text say nothing about a branch.
-        parts = [(node["text_pages"], node["content"])]
-        parts += [(child["pages"], importance[child["node"]]) for child in below if chars[child["node"]]]
-        weight = sum(pages for pages, _ in parts)
-        composite = math.fsum(pages * value for pages, value in parts) / weight if weight else 1.0
-        trust = _ATTENUATION ** node["layouts"] if below else 1.0
-        importance[node["node"]] = composite + (1 - trust) * node["presentation"] * (1 - composite)
-        chars[node["node"]] = node["chars"] + sum(chars[child["node"]] for child in below)
-        informative[node["node"]] = node["chars"] * node["content"] + sum(informative[c["node"]] for c in below)
-
+        weight = branch["pages"] if branch["chars"] else 0
+        part = {name: branch[name] for name in ("host", "chars", "informative", "main")}
+        part |= {"node": branch["parent"], "waiting": -1, "top_child": branch["informative"]}
+        part |= {"weight": weight, "worth": weight * branch["importance"]}
+        if parent := branches.get((host, owner, branch["parent"])):
+            parent |= {name: parent[name] + part[name] for name in _SUMS}
+            parent |= {name: part[name] for name in _MAXIMA if parent[name] is None or parent[name] < part[name]}
+        elif branch["parent"] is not None:
+            rows.append(part)
+    return [[row.get(name) for row in rows] for name in _BRANCH]
+
+
+def _branches(nodes: DataFrame) -> DataFrame:
+    """The totals and the `importance` of every branch.
+
+    The nodes of one owner all lie on that page, so a task can finish them together, however large their site is.
+    Between owners, an aggregate adds children to their parent, however many they are. Pages are named by a hash, so
+    along a path from the root of a site with n pages the owner is expected to change at most ln n times, however deep
+    the path is. Each change takes one more step.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in _BRANCH.items())
+    parts, finished = _first_parts(nodes), []
+    while True:
+        step = checkpointed(map_groups(_merged(parts), ["host", "owner"], _roll_up, schema, SLICE_ROWS), "branches")
+        finished.append(step.where("importance IS NOT NULL"))
+        parts = step.where("importance IS NULL")
+        if parts.where("owner IS NOT NULL").isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+
+
+def _node_verdicts(branches: DataFrame, threshold: float) -> DataFrame:
+    """The bits of the `verdict` on each `host` and `node`."""
     # Judged against the site's main content, an article survives even if all pages are copies of a few.
-    main = max(top_down, key=lambda node: node["chars"] * node["content"])["content"]
-    trunk = [node["node"] for node in top_down if 2 * informative[node["node"]] > informative[_ROOT]]
-    main_text = _MAIN_SHARE * informative[_ROOT] / top_down[0]["pages"]
-    pruned, crown = set(), set(trunk[-1:])
-    for node in top_down:
-        if node["parent"] in crown:
-            crown.add(node["node"])
+    sites = branches.where(F.col("node") == _ROOT).select(
+        "host",
+        F.col("main")[1].alias("main_content"),
+        F.col("informative").alias("site_text"),
+        (_MAIN_SHARE * F.col("informative") / F.col("pages")).alias("main_text"),
+    )
+    main, importance, informative, site_text = map(F.col, ("main_content", "importance", "informative", "site_text"))
+    in_trunk, is_minor = 2 * informative > site_text, informative < F.col("main_text") * F.col("pages")
+    bits = {
+        _TRUNK: in_trunk,
+        _TIP: in_trunk & (2 * F.zeroifnull("top_child") <= site_text),
+        _DULL: (F.col("content") < main * threshold) & (F.col("text_pages") > 1),
+        _WEAK_IN_CROWN: is_minor & (importance < main * threshold),
         # A small branch beside the one that holds the content has to come closer to it than a branch within.
-        cut = main * (threshold if node["node"] in crown else (1 + threshold) / 2)
-        is_minor = informative[node["node"]] < main_text * node["pages"]
-        if node["parent"] in pruned or is_minor and importance[node["node"]] < cut:
-            pruned.add(node["node"])
-    dull = {node["node"] for node in top_down if node["content"] < main * threshold and node["text_pages"] > 1}
-    return pruned | dull, set(trunk)
-
-
-def _site_verdicts(pages: DataFrame, threshold: float, min_share: float) -> DataFrame:
-    """For each `host`, its `noise` and `trunk` nodes, as 64-bit numbers end to end."""
-    nodes = checkpointed(_nodes(pages), "style-trees")
-    sites = nodes.where(F.col("node") == _ROOT).select("host", F.col("pages").alias("site_pages"))
-    # A site has at most `1 / min_share` times as many such nodes as its average page, which bounds the list.
-    common = lookup_join(nodes, sites, ["host"]).where(F.col("pages") >= F.col("site_pages") * min_share)
-    trees = common.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(*nodes.columns))).alias("nodes"))
-
-    def judge(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            verdicts = zip(*[_judge_tree(tree.as_py(), threshold) for tree in batch["nodes"]])
-            packed = [[np.array(sorted(found), _NODE_TYPE).tobytes() for found in kind] for kind in verdicts]
-            yield [batch["host"], *packed]
-
-    return checkpointed(map_batches(trees, judge, "host long, noise binary, trunk binary"), "site-verdicts")
+        _WEAK_BESIDE: is_minor & (importance < main * ((1 + threshold) / 2)),
+    }
+    verdict = sum((F.when(holds, bit).otherwise(0) for bit, holds in bits.items()), _JUDGED).alias("verdict")
+    return checkpointed(lookup_join(branches, sites, ["host"]).select("host", "node", verdict), "node-verdicts")
+
+
+def _page_verdicts(pages: DataFrame, threshold: float) -> DataFrame:
+    """For each `host` and distinct `page`, the `verdicts` on its boxes, as one byte for each in their order."""
+    items, outlines = _observations(pages)
+    verdicts = _node_verdicts(_branches(checkpointed(_nodes(items), "style-trees")), threshold)
+    boxes = outlines.select("host", "page", F.posexplode("outline").alias("position", "node"))
+    boxes = lookup_join(boxes, verdicts, ["host", "node"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.char(F.zeroifnull("verdict")).alias("byte"))))
+    packed = F.array_join(in_order["byte"], "").cast("binary").alias("verdicts")
+    return checkpointed(boxes.groupBy("host", "page").agg(packed), "page-verdicts")
+
+
+def _noise_and_trunk(page: Page, verdicts: bytes) -> tuple[set[int], set[int]]:
+    """A page's *noise*, the nodes of unimportant branches or content, and those of its nodes that are in the trunk."""
+    judged, crown, pruned, noise, trunk = {None}, set(), set(), set(), set()
+    for box, verdict in zip(page.boxes, verdicts):
+        if not verdict or box.parent not in judged:
+            continue
+        judged.add(box)
+        if verdict & _TRUNK:
+            trunk.add(box.node)
+        if verdict & _TIP or box.parent in crown:
+            crown.add(box)
+        if box.parent in pruned or verdict & (_WEAK_IN_CROWN if box in crown else _WEAK_BESIDE):
+            pruned.add(box)
+        if box in pruned or verdict & _DULL:
+            noise.add(box.node)
+    return noise, trunk
 
 
 def _main_texts(batch: pa.RecordBatch, use_markup: bool) -> Iterator[str]:
-    for page, *verdict in zip(_parsed(batch), batch["noise"].to_pylist(), batch["trunk"].to_pylist()):
-        noise, trunk = (set(np.frombuffer(nodes or b"", _NODE_TYPE).tolist()) for nodes in verdict)
+    for page, verdicts in zip(_parsed(batch), batch["verdicts"].to_pylist()):
+        noise, trunk = _noise_and_trunk(page, verdicts or b"")
         important = (block for block in page.blocks if block.box.node not in noise)
         yield "\n\n".join(block.text for block in (article_blocks(page, noise, trunk) if use_markup else important))
 
 
-def extract_main_text(
-    pages: DataFrame, threshold: float = 0.5, min_share: float = 0.02, use_markup: bool = True
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5, *, use_markup: bool = True) -> DataFrame:
     """The rows of `pages` with `text` and its `n_chars` in place of `html`. A site is a host of `url`.
 
-    A node goes if its importance is below `threshold` times that of the site's main content. One that is on fewer
-    than `min_share` of the site's pages is no part of a template, and stays. With `use_markup`, what a page declares
-    as a menu, header, footer, sidebar, notice, advert, form or comment goes too, and its declared article stays.
+    A node goes if its importance is below `threshold` times that of the site's main content. One that is on a single
+    page is no part of a template, and stays. With `use_markup`, what a page declares as a menu, header, footer,
+    sidebar, notice, advert, form or comment goes too, and its declared article stays.
 
     Character references are decoded, white space and line breaks within a block become one space, and blocks are
     joined by an empty line. Scripts, styles and hidden elements give no text.
@@ -180,14 +276,13 @@ def extract_main_text(
     - Every row gives a row, also if it is repeated or has no id.
     - Other columns pass through, unless they have the name of a result column, which replaces them.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
 
     def extract(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches, "html"):
             yield [batch["row"], list(_main_texts(batch, use_markup))]
 
     rows = pages.select(whole_row(pages, "html", "text", "n_chars"), _host("url"), F.col("html").alias("html"))
-    informed = lookup_join(rows, _site_verdicts(rows, threshold, min_share), ["host"], "left")
+    rows = rows.withColumn("page", F.xxhash64("html"))
+    informed = lookup_join(rows, _page_verdicts(rows, threshold), ["host", "page"], "left")
     texts = map_batches(informed, extract, StructType([rows.schema["row"], StructField("text", StringType())]))
     return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))

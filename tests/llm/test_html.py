@@ -60,6 +60,29 @@ def test_entropy_alone_finds_the_template_of_a_site_without_any_hints(spark, use
     assert rows_of(extract_main_text(frame(spark, rows, PAGES), use_markup=use_markup), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("sizes", [[990, 10], [998, 2], [3] * 60], ids=["one_percent", "two_pages", "sixty_templates"])
+def test_an_unmarked_template_goes_however_small_its_share_of_the_site(spark, sizes):
+    rng, rows, expected = random.Random(2), [], []
+    for section, pages in enumerate(sizes):
+        wrapper = "x" + "".join(chr(ord("a") + digit) for digit in divmod(section, 26))
+        menu, notice = prose(rng, 8), prose(rng, 25)
+        for _ in range(pages):
+            article = prose(rng, 60)
+            page = f"<div class='{wrapper}'><div>{menu}</div><div>{article}</div><div>{notice}</div></div>"
+            rows.append((len(rows), f"https://hot.example/{len(rows)}", page))
+            expected.append((len(expected), article, len(article)))
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text", "n_chars") == expected
+
+
+def test_a_rare_template_is_judged_at_any_depth(spark):
+    rng = random.Random(3)
+    notice, articles = prose(rng, 25), [prose(rng, 60) for _ in range(300)]
+    pages = [f"{'<section>' * 3000}<div>{notice}</div><div>{article}</div>" for article in articles[:3]]
+    pages += [f"<div>{article}</div>" for article in articles[3:]]
+    rows = [(key, f"https://deep.example/{key}", page) for key, page in enumerate(pages)]
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text") == list(enumerate(articles))
+
+
 def test_markup_decides_where_a_site_offers_no_evidence(spark):
     page = (
         "<header><h1>Site</h1></header><div class='cookieNotice'>Accept</div><div class='layout sidebar-left'>"
