@@ -7,12 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.functions.claims import is_traceable, qualifies, sequence_key
 from claimtrail.operators.basket import basket_claims
-from claimtrail.operators.updates import CLAIM_ID, added_claims, displaced_claims, latest_updates, newer_updates
+from claimtrail.operators.dimensions import product_codes, with_product
+from claimtrail.operators.updates import CLAIM_ID, UPSERT, usable_updates
 from claimtrail.session import cached
 from claimtrail.sources.versioned import VersionedTable
 from claimtrail.streaming.monitors import BasketMonitor
-from claimtrail.study import FILL, JOURNEY_KEY
+from claimtrail.study import FILL, JOURNEY_KEY, PATIENT
 
 _PAID_KEY = (*JOURNEY_KEY, CLAIM_ID)
 
@@ -28,10 +30,10 @@ def _first_fills(paid: DataFrame) -> DataFrame:
 class FirstFillCorrections(BasketMonitor):
     """Each journey's first fill and number of paid claims, under a stream of claim updates.
 
-    A minimum cannot be undone, so the basket's paid claims are kept in a slim table, from which a withdrawn fill
-    finds its successor. A second one leads from a claim id to its journeys and its greatest update so far. Both are
-    kept in parts, of which a batch opens those that it touches, and there is no streaming state. Version 0 of all
-    tables is the seed, and batch n makes version n + 1.
+    The state has, for each updated claim, the fill that its greatest update makes of it, if any, and the patients and
+    drug codes under which updates have made it one. A minimum cannot be undone, so the basket's paid claims are kept
+    in a slim table, from which a withdrawn fill finds its successor. A batch opens the parts of it that it touches.
+    Version 0 of a table is the seed, and batch n makes version n + 1.
     """
 
     @cached_property
@@ -41,7 +43,7 @@ class FirstFillCorrections(BasketMonitor):
 
     @cached_property
     def claim_index(self) -> VersionedTable:
-        """For each claim id, the journeys in which it is a paid claim, if any, and the `update_id` last applied."""
+        """The journeys of the seed's paid claims, by claim id, which is all that a withdrawal names. Written once."""
         return self._table_in_parts("claim_index", [CLAIM_ID])
 
     def seed(self, claims: DataFrame) -> None:
@@ -49,22 +51,27 @@ class FirstFillCorrections(BasketMonitor):
         if self.table.version() is None:
             self.paid.replace(self._paid_claims(claims).distinct(), version=0)
             paid = self.paid.read(version=0)
-            self.claim_index.replace(paid.select(*_PAID_KEY, F.lit(None).cast("long").alias("update_id")), version=0)
+            self.claim_index.replace(paid.select(*_PAID_KEY), version=0)
             self.table.replace(_first_fills(paid))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        is_fill = (F.col("change_cd") == UPSERT) & is_traceable() & qualifies(FILL, self.study)
+        fill = F.when(is_fill, F.struct(PATIENT, "ndc_cd", "svc_dt", sequence_key().alias("seq")))
+        place = F.when(is_fill, F.struct(PATIENT, "ndc_cd"))
+        claims = usable_updates(stream).groupBy(CLAIM_ID)
+        return claims.agg(F.max_by(fill, "update_id").alias("fill"), F.collect_set(place).alias("places"))
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        with cached(latest_updates(batch.drop("loaded_ts", "payer_msg"))) as latest:
-            indexed = self.claim_index.look_up(latest.select(CLAIM_ID), version - 1)
-            with cached(newer_updates(latest, indexed)) as fresh:
-                added = self._paid_claims(added_claims(fresh))
-                displaced = displaced_claims(indexed.select(*_PAID_KEY).dropna(), fresh)
-                with cached(displaced.unionByName(added.select(*_PAID_KEY)).distinct()) as changed:
-                    entries = fresh.select(CLAIM_ID, "update_id").join(added.select(*_PAID_KEY), CLAIM_ID, "left")
-                    self.claim_index.upsert(entries, version)
-                    self.paid.replace_keys(changed, added, version)
-                    touched = changed.select(*JOURNEY_KEY).distinct()
-                    self.table.replace_keys(touched, _first_fills(self.paid.look_up(touched, version)), version)
+        codes = product_codes(self.products, self.study.group_col, self.study.basket)
+        with self._computed(batch) as latest:
+            added = with_product(latest.select(CLAIM_ID, "fill.*"), codes).select(*_PAID_KEY, "svc_dt", "seq")
+            restated = with_product(latest.select(CLAIM_ID, F.inline("places")), codes).select(*_PAID_KEY)
+            seeded = self.claim_index.look_up(latest.select(CLAIM_ID))
+            with cached(seeded.unionByName(restated).distinct()) as changed:
+                self.paid.replace_keys(changed, added, version)
+                touched = changed.select(*JOURNEY_KEY).distinct()
+                self.table.replace_keys(touched, _first_fills(self.paid.look_up(touched, version)), version)
 
     def _table_in_parts(self, name: str, keys) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", keys, self.table.compact_after, in_parts=True)

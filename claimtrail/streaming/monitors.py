@@ -7,10 +7,10 @@ brings, not what the table holds. The aggregates are indifferent to order, so th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable, sequenced_fields
@@ -46,6 +46,7 @@ class BasketMonitor(StreamJob):
     """
 
     key: Sequence[str] = JOURNEY_KEY
+    in_parts = False
 
     def __init__(
         self, spark: SparkSession, folder: str, products: DataFrame, study: Study, compact_after: int = 24
@@ -54,7 +55,7 @@ class BasketMonitor(StreamJob):
         pin_settings(spark, folder, study.to_json(job=type(self).__name__))
         self.products = products
         self.study = study
-        self.table = VersionedTable(spark, f"{folder}/table", self.key, compact_after)
+        self.table = VersionedTable(spark, f"{folder}/table", self.key, compact_after, self.in_parts)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_version(batch_id):
@@ -66,43 +67,51 @@ class BasketMonitor(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @contextmanager
+    def _computed(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Compute an aggregate's batch in full, which saves its state, and keep its rows within the block."""
+        # Only the bare rows move to the job's session. That of a stateful stream has no adaptive execution, and a
+        # plan that carries the row order of a streaming aggregate is not found in the cache again.
+        moved = self.spark._jsparkSession.createDataFrame(batch._jdf.rdd(), batch._jdf.schema())
+        with cached(DataFrame(moved, self.spark)) as rows:
+            rows.count()
+            yield rows
+
 
 class LiveJourneys(BasketMonitor):
     """Each patient's milestones, day gaps and class flags.
 
-    The job's memory is `first_keys`: three sequence keys for each product that a patient has had, in parts by
-    patient. A batch looks up its own patients, and writes only those of them for whom it brings an earlier claim.
+    The state has the least sequence key of each milestone, for each basket product that a patient has had and, under
+    a null product, for the patient's whole class. The table is in parts by patient. A batch opens those of its own
+    patients, whose other products may lose a flag, and writes only the rows that change.
     """
 
-    @cached_property
-    def first_keys(self) -> VersionedTable:
-        """The least key of each milestone, for each patient and each product of the basket or its class."""
-        return VersionedTable(self.spark, f"{self.folder}/keys", JOURNEY_KEY, self.table.compact_after, in_parts=True)
+    in_parts = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         claims = class_candidates(stream.where(is_traceable()), self.products, self.study)
-        return claims.select(*JOURNEY_KEY, "seq", *[milestone.qualifier for milestone in MILESTONES])
+        # Each claim counts for its product and for the class. Products outside the basket matter only to the class.
+        groups = F.array_distinct(F.array(F.when(in_basket(self.study), F.col(PRODUCT)), F.lit(None)))
+        claims = claims.withColumn("_group", F.explode(groups))
+        for milestone in MILESTONES:
+            counts = F.col("_group").isNotNull() | F.col(PRODUCT).isin(list(self.study.class_of(milestone)))
+            claims = claims.withColumn(milestone.qualifier, F.col(milestone.qualifier) & counts)
+        return claims.withColumn(PRODUCT, F.col("_group")).groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        names = [milestone.column("seq") for milestone in MILESTONES]
-        keys = batch.groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES)).withColumn("stored", F.lit(False))
-        if batch_id:
-            stored = self.first_keys.look_up(batch.select(PATIENT).distinct(), batch_id - 1)
-            keys = keys.unionByName(stored.withColumn("stored", F.lit(True)))
-        now = F.array(*map(F.min, names))
-        before = F.array(*[F.min(F.when(F.col("stored"), F.col(name))) for name in names])
-        merged = keys.repartition(PATIENT).groupBy(*JOURNEY_KEY)
-        merged = merged.agg(*[F.min(name).alias(name) for name in names], (now != before).alias("moved"))
-        # An earlier claim for one product may take a flag from another, so a patient's rows change together.
-        moved = merged.withColumn("moved", F.bool_or("moved").over(Window.partitionBy(PATIENT))).where("moved")
-
+        with self._computed(batch) as touched:
+            if not batch_id:
+                self.table.upsert(self._journeys(touched), batch_id)
+                return
+            published = self.table.look_up(touched.where(F.col(PRODUCT).isNull()).select(PATIENT), batch_id - 1)
+            others = published.join(touched, list(JOURNEY_KEY), "left_anti").select(*touched.columns)
+            self.table.upsert(self._journeys(touched.unionByName(others)).subtract(published), batch_id)
+
+    def _journeys(self, keys: DataFrame) -> DataFrame:
         def first_in_class(milestone: Milestone) -> Column:
-            in_class = F.col(PRODUCT).isin(list(self.study.class_of(milestone)))
-            return class_first_key(F.col(milestone.column("seq")), in_class)
+            return class_first_key(F.col(milestone.column("seq")), F.col(PRODUCT).isNull())
 
-        with cached(moved.drop("moved")) as changed:
-            self.first_keys.upsert(changed, batch_id)
-            self.table.upsert(as_timeline(changed, first_in_class).where(in_basket(self.study)), batch_id)
+        return as_timeline(keys, first_in_class).where(in_basket(self.study))
 
 
 class WeeklyClaimStatus(BasketMonitor):

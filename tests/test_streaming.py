@@ -177,6 +177,10 @@ def test_a_correction_opens_only_the_parts_that_it_touches(spark, tmp_path):
     assert rows_of(fills.where("paid_claims = 1"), "patient_id", "prim_claim_id") == [(7, 15)]
 
 
+def state_of(job):
+    return job.spark.read.format("statestore").load(f"{job.folder}/checkpoint").select("key.*", "value.*")
+
+
 def test_live_journeys_keep_and_write_only_what_a_patient_has(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
     study = Study(basket=["QUORVEX", *(f"PRODUCT {number}" for number in range(200))])
@@ -184,6 +188,32 @@ def test_live_journeys_keep_and_write_only_what_a_patient_has(spark, tmp_path):
     feed.add_file([claim(patient, patient, "2023-05-01") for patient in range(3)])
     feed.add_file([claim(7, 0, "2023-06-01"), claim(8, 1, "2023-04-01")])
     job.catch_up(feed.stream())
-    assert (job.first_keys.read().count(), len(job.first_keys.read().columns)) == (3, 5)
+    for keys in (state_of(job).where(f"product_group {kind}") for kind in ("IS NOT NULL", "IS NULL")):
+        assert (keys.count(), len(keys.columns)) == (3, 5)
     (written,) = tmp_path.glob("job/table/*-changes-*")
     assert rows_of(spark.read.parquet(str(written)), "patient_id") == [(1,)]
+
+
+def test_the_state_alone_remembers_a_class_product_outside_the_basket(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
+    study = Study(basket=["QUORVEX"], class_basket=["QUORVEX", "TELBRANO"])
+    job = LiveJourneys(spark, str(tmp_path / "job"), feed.inputs.products, study)
+    feed.add_file([claim(1, 1, "2021-01-01", "RJ", "T1"), claim(2, 2, "2023-01-01")])
+    job.catch_up(feed.stream())
+    feed.add_file([claim(3, 1, "2023-01-01"), claim(4, 2, "2021-01-01", "PD", "T1")])
+    run = job.start(feed.stream())
+    run.awaitTermination()
+    # A batch that was computed again would count its three groups again.
+    assert run.lastProgress.stateOperators[0].numRowsUpdated == 3
+    flags = rows_of(job.read(), "patient_id", "new_to_class_rx_flag", "new_to_class_fill_flag")
+    assert flags == [(1, "N", "Y"), (2, "N", "N")]
+    assert {path.name for path in (tmp_path / "job").iterdir() if path.is_dir()} == {"checkpoint", "table"}
+
+
+def test_the_state_follows_a_claim_from_patient_to_patient(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FirstFillCorrections, write_tables(tmp_path, rx_claims=[claim(1, 1, "2023-01-01")]))
+    for update_id, patient, holder in [(10, 2, 2), (30, 3, 3), (20, 4, 3)]:
+        fills = feed.deliver(update(update_id, "U", claim(1, patient, "2023-01-01")))
+        assert rows_of(fills, "patient_id", "paid_claims") == [(holder, 1)]
+    assert feed.job().claim_index.version() == 0
+    assert rows_of(state_of(feed.job()), "prim_claim_id") == [(1,)]
