@@ -15,7 +15,6 @@ adverts from an article, and knows nothing of a site with one page, so a page's
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
