@@ -12,6 +12,9 @@
 | `chat` | Rendering of logged conversations, without their earlier snapshots |
 | `mixing` | Mixing sources to target weights, block by block |
 | `packing` | Best-fit packing into sequences, with certified bounds |
+| `token_counts` | Token counts, by merging all pre-tokens of a batch side by side |
+| `fill_in_middle` | Texts with their middle moved to the end, cut by one repeated capture |
+| `conversation_repair` | The cheapest edits that make conversations well formed, as sorted streams |
 
 `queries` applies each to the tables in a folder. Nothing else in the library depends on this package.
 """

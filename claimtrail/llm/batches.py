@@ -10,7 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,18 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> Da
     return rows.mapInArrow(run_kernel, schema)
 
 
+def map_frames(rows: DataFrame, kernel: Callable[[Iterator], Iterator], schema: StructType) -> DataFrame:
+    """Apply `kernel` to the pandas frames of each partition."""
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInPandas(kernel, schema)
+
+
+def column_function(spark: SparkSession, kernel: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+    """A function of columns that applies `kernel` to their Arrow arrays. The rest of a row stays in the JVM."""
+    _prepare_workers(spark)
+    return F.arrow_udf(kernel, result)
+
+
 def text_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of at most `SLICE_ROWS` rows and about `SLICE_BYTES` of text. A row is never cut."""
     for batch in batches:

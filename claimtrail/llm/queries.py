@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.llm.chat import format_chats
+from claimtrail.llm.conversation_repair import repair_conversations
 from claimtrail.llm.embedding_dedup import link_near_vectors
+from claimtrail.llm.fill_in_middle import move_middles, restored_text
 from claimtrail.llm.frames import BLANKS
 from claimtrail.llm.mixing import Mix, cycling_weights, mix_sources
 from claimtrail.llm.near_dedup import NearDuplicates
@@ -15,6 +17,7 @@ from claimtrail.llm.quality import QualityClassifier
 from claimtrail.llm.style_tree import extract_main_text
 from claimtrail.llm.substring_dedup import remove_repeated_words
 from claimtrail.llm.suffix_dedup import remove_repeated_bytes
+from claimtrail.llm.token_counts import count_tokens
 from claimtrail.llm.top_k import top_inner_products
 from claimtrail.llm.vectors import is_finite
 
@@ -85,3 +88,21 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 or more over shingles of five words."""
     return NearDuplicates().classes(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether it has more than 512 of those."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file=tokenizer_file).drop("text")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut to have its middle last, with digests of the new text and of that text restored."""
+    moved = move_middles(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    texts = {"output_sha256": F.col("text"), "restored_sha256": restored_text(F.col("text"), F.col("form"))}
+    return moved.withColumns({name: F.sha2(text, 256) for name, text in texts.items()}).drop("text")
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest edits that make each conversation well formed, one row for each, with the turns that they leave."""
+    return repair_conversations(_table(spark, data_dir, "conversations")).script

@@ -10,6 +10,7 @@ def _read(name: str) -> str:
 
 
 EMBEDDING_DEDUP_SQL = _read("embedding_dedup")
+FILL_IN_MIDDLE_SQL = _read("fill_in_middle")
 SUBSTRING_DEDUP_SQL = _read("substring_dedup")
 SUFFIX_ARRAY_DEDUP_SQL = _read("suffix_array_dedup")
 TOP_K_SEARCH_SQL = _read("top_k_search")

@@ -18,6 +18,9 @@ QUERIES = (
     queries.top_k_search,
     queries.best_fit_packing,
     queries.quality_classifier,
+    queries.token_counts,
+    queries.fill_in_middle,
+    queries.conversation_repair,
 )
 SPREAD_OUT = NO_BROADCASTS | {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 
 STATED = {
     queries.embedding_dedup: statements.EMBEDDING_DEDUP_SQL,
+    queries.fill_in_middle: statements.FILL_IN_MIDDLE_SQL,
     queries.substring_dedup: statements.SUBSTRING_DEDUP_SQL,
     queries.suffix_array_dedup: statements.SUFFIX_ARRAY_DEDUP_SQL,
     queries.top_k_search: statements.TOP_K_SEARCH_SQL,
