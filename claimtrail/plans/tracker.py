@@ -4,19 +4,24 @@ The tracker has no run id, so its rows alone cannot say which build a stored tab
 small file do. Each build announces itself in `_builds/` before it writes, and each finished table gets a
 receipt in its own folder, which goes when the table is replaced. A step is finished when its receipt names the
 latest build and a tracker row bears the receipt's time.
+
+Rows are counted by the tasks that write them, along with the rest of the table's profile, which stays in its folder.
 """
 
 from __future__ import annotations
 
+import json
 import operator
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.dates import clock_time
+from claimtrail.operators.steps import STEPS, Step
+from claimtrail.quality.profiles import PROFILE, profile_measures
 from claimtrail.sources import schemas
 from claimtrail.sources.files import Location
 from claimtrail.sources.warehouse import Warehouse
@@ -47,15 +52,29 @@ class Tracker:
         """Every row logged so far."""
         return self.spark.read.schema(schemas.TRACKER).parquet(self.warehouse.path(TRACKER_TABLE))
 
-    def record(self, step: str, table: str) -> int:
-        """Count the rows of a table that the latest build has just stored, log them, and return the count."""
-        row_count, now = self.warehouse.read(table).agg(F.count("*"), clock_time().cast("string")).first()
-        self.receipt(table).create(now)
-        values = zip(schemas.TRACKER, (step, table, now, row_count))
+    def store(self, step: Step, rows: DataFrame, cluster_by: Sequence[str] = (), overwrite: bool = False) -> int:
+        """Write the table of a step of the latest build, log it, and return its row count. It is not read back."""
+        measures = profile_measures(step, rows)
+        profile = self.warehouse.write_measured(step.table, rows, measures, cluster_by=cluster_by, overwrite=overwrite)
+        self.record(step, profile)
+        return profile["row_count"]
+
+    def record(self, step: Step, profile: Mapping[str, object]) -> None:
+        """Log that the latest build has just stored the table of `step`, with this `profile`."""
+        now = self.spark.sql("VALUES (0)").select(clock_time().cast("string")).first()[0]
+        self._profile_file(step).create(json.dumps({"step": step.label, "table_name": step.table, **profile}))
+        self.receipt(step.table).create(now)
+        values = zip(schemas.TRACKER, (step.label, step.table, now, profile["row_count"]))
         entry = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in values]
         with self._appending:
             self.warehouse.append(TRACKER_TABLE, self.spark.range(1, numPartitions=1).select(*entry))
-        return row_count
+
+    def profiles(self) -> DataFrame:
+        """The `step`, `table_name` and profile of each table that the latest build stored and that is still there."""
+        files = [self._profile_file(step) for step in STEPS if self.receipt(step.table).exists()]
+        listed = F.lit(f"[{','.join(file.read() for file in files if file.exists())}]")
+        schema = f"array<struct<step string, table_name string, {PROFILE}>>"
+        return self.spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, schema)))
 
     def finished(self, tables: Sequence[str]) -> DataFrame:
         """The tracker rows of those `tables` that the latest build finished and that are still there."""
@@ -71,6 +90,9 @@ class Tracker:
         """The file that says that the latest build finished this table."""
         return Location(self.spark, f"{self.warehouse.path(table)}/_finished_by_build_{self._latest_build()}")
 
+    def _profile_file(self, step: Step) -> Location:
+        return Location(self.spark, f"{self.warehouse.path(step.table)}/_profile.json")
+
     def _latest_build(self) -> int:
         return max(map(int, Location(self.spark, f"{self.warehouse.location}/_builds").children()), default=0)
 

@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimtrail.session import scratch_path, shuffle_partitions
 from claimtrail.sources.files import TASKS_PUBLISH, Location, note_schema, read_folder
@@ -114,19 +114,45 @@ class Warehouse:
             partition_by: Columns whose values each get a folder that can be read alone.
             overwrite: Replace the table if it exists, instead of failing.
         """
+        return self._save(name, self._in_buckets(rows, cluster_by), cluster_by, partition_by, overwrite)
+
+    def write_measured(
+        self,
+        name: str,
+        rows: DataFrame,
+        measures: Sequence[Column],
+        *,
+        cluster_by: Sequence[str] = (),
+        overwrite: bool = False,
+    ) -> dict[str, object]:
+        """Store `rows` as `write` does, and return the values of the named aggregates `measures` over what was stored.
+
+        The writing tasks measure the rows as they pass, so this takes no job and no scan of its own. They do so after
+        the last shuffle: a stage before it may run again when an executor is lost, and would then count twice.
+        """
+        observation = Observation()
+        self._save(name, self._in_buckets(rows, cluster_by).observe(observation, *measures), cluster_by, (), overwrite)
+        return observation.get
+
+    def _in_buckets(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+        return rows.repartition(shuffle_partitions(self.spark), cluster_by[0]) if cluster_by else rows
+
+    def _save(
+        self, name: str, rows: DataFrame, cluster_by: Sequence[str], partition_by: Sequence[str], overwrite: bool
+    ) -> DataFrame:
         self.check_writable([name], overwrite)
         if not self._listing(name).exists():
             self._listing(name).create()
         writer = rows.write
         if cluster_by:
-            buckets = shuffle_partitions(self.spark)
-            writer = rows.repartition(buckets, cluster_by[0]).write
-            writer = writer.bucketBy(buckets, cluster_by[0]).sortBy(*cluster_by)
+            writer = writer.bucketBy(shuffle_partitions(self.spark), cluster_by[0]).sortBy(*cluster_by)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if overwrite and self.exists(name) and not self._owned_by_catalog(name):
             writer = writer.options(path=self.path(name), partitionOverwriteMode="static")
         writer.saveAsTable(self._identifier(name), "parquet", "overwrite" if overwrite else "error")
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self._identifier(name))
         stored = self.read(name)
         note_schema(self.path(name), stored)
         return stored

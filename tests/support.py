@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -115,7 +116,28 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     """`result` has the column names, the column types and the rows of the SQL statement `name`."""
-    sql = sql_statement(name)
+    assert_matches_sql(result, sql_statement(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """`result` has the column names, the column types and the rows of `sql`."""
     described = [(column, kind.lower()) for column, kind, *_ in run_sql(f"DESCRIBE {sql}", data_dir)]
     assert result.dtypes == [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in described]
     assert_same_rows(result.collect(), run_sql(sql, data_dir))
+
+
+def plan_text(table: DataFrame) -> str:
+    """The physical plan, with its subqueries and with nothing abridged."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs `action` runs."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
