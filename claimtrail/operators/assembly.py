@@ -8,12 +8,15 @@ Like any join they keep every match, so repeated rows multiply.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import is_traceable, sequence_key
-from claimtrail.functions.dates import day_gaps
-from claimtrail.operators.joins import lookup_join
+from claimtrail.functions.dates import day_gaps, service_period
+from claimtrail.operators.bloom import selective_join
+from claimtrail.operators.joins import fits_broadcast, lookup_join
 from claimtrail.operators.journey import with_fact_dates
 from claimtrail.operators.layout import JOURNEY_FIELDS, journey_columns
 from claimtrail.study import APPROVAL, ATTEMPT, FILL, PATIENT, Milestone, Study
@@ -21,17 +24,29 @@ from claimtrail.study import APPROVAL, ATTEMPT, FILL, PATIENT, Milestone, Study
 StepTables = Mapping[Milestone, DataFrame]
 
 
-def claims_for_keys(keys: DataFrame, claims: DataFrame, codes: DataFrame, milestone: Milestone) -> DataFrame:
-    """Every claim row, copies included, that has the patient and sequence key of a row of a stored key table.
+def claims_for_keys(keys: DataFrame, claims: DataFrame, codes: DataFrame, seq: str = "seq") -> DataFrame:
+    """Every claim row, copies included, that has the patient and the sequence key `seq` of a row of a stored table.
 
-    Only the claims of the basket's drug `codes` take part in the join.
+    If the keys are too many to broadcast, a Bloom filter of them keeps nearly all the claims that won nothing out of
+    the shuffle. Only the claims of the basket's drug `codes` count; that is checked first if it takes no shuffle.
     """
-    seq = milestone.column("seq")
-    candidates = lookup_join(claims.where(is_traceable()), codes.select("ndc_cd"), ["ndc_cd"], "left_semi")
-    matches = lookup_join(candidates.withColumn(seq, sequence_key()), keys, [PATIENT, seq])
+    codes, sequenced = codes.select("ndc_cd"), claims.where(is_traceable()).withColumn(seq, sequence_key())
+    if fits_broadcast(codes):
+        matches = selective_join(sequenced.join(F.broadcast(codes), "ndc_cd", "left_semi"), keys, [PATIENT, seq])
+    else:
+        matches = lookup_join(selective_join(sequenced, keys, [PATIENT, seq]), codes, ["ndc_cd"], "left_semi")
     return matches.select(*dict.fromkeys([PATIENT, seq, *keys.columns, *claims.columns]))
 
 
+def stacked_keys(keys: StepTables, group_col: str) -> DataFrame:
+    """Several key tables as one, with the tag of each row's `milestone` and its key as `seq`."""
+    tables = [
+        table.select(PATIENT, group_col, F.lit(milestone.tag), milestone.column("seq"))
+        for milestone, table in keys.items()
+    ]
+    return reduce(DataFrame.union, tables).toDF(PATIENT, group_col, "milestone", "seq").dropna()
+
+
 def stitch_details(details: StepTables, group_col: str) -> DataFrame:
     """The attempt details, with the approval and fill details of the same patient and product beside them."""
     key = [PATIENT, group_col]
@@ -52,4 +67,4 @@ def with_class_flags(rows: DataFrame, flags: StepTables) -> DataFrame:
 def assemble_journey(details: StepTables, flags: StepTables, claims: DataFrame, study: Study) -> DataFrame:
     """The 88-column journey from three detail tables and three class tables."""
     rows = with_class_flags(stitch_details(details, study.group_col), flags).withColumns(day_gaps())
-    return with_fact_dates(rows, claims).select(*journey_columns(study.group_col))
+    return with_fact_dates(rows, service_period(claims)).select(*journey_columns(study.group_col))

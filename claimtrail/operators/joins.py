@@ -19,10 +19,14 @@ _BYTES_PER_VALUE = 16
 _MIN_SALTS, _MAX_SALTS = 8, 1024
 
 
-def _stored_bytes(table: DataFrame) -> int:
-    """The size of everything that `table` reads; no credit is given for pruned columns or filters."""
+def scan_sizes(table: DataFrame) -> list[int]:
+    """The size of each source that `table` reads; no credit is given for pruned columns or filters."""
     leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(leaves.apply(position).stats().sizeInBytes() for position in range(leaves.size()))
+    return [leaves.apply(position).stats().sizeInBytes() for position in range(leaves.size())]
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return sum(scan_sizes(table))
 
 
 def _broadcast_limit(side: DataFrame) -> int:
@@ -55,6 +59,11 @@ def checked_size(side: DataFrame) -> int:
     return rows.agg(F.sum(_value_bytes(F.col("row"), side.schema))).first()[0] or 0
 
 
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether `side` passes the size check for a broadcast."""
+    return checked_size(side) <= _broadcast_limit(side)
+
+
 def salted_join(
     rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", salts: int = _MIN_SALTS
 ) -> DataFrame:
@@ -87,5 +96,4 @@ def lookup_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str =
 
 def keyed_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """As `lookup_join`, for `rows` that hold each key only a few times, so that a large side needs no salts."""
-    small = checked_size(side) <= _broadcast_limit(side)
-    return rows.join(F.broadcast(side) if small else side.hint("merge"), list(on), how)
+    return rows.join(F.broadcast(side) if fits_broadcast(side) else side.hint("merge"), list(on), how)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
@@ -65,6 +66,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark`, but for `settings`. They hold for its lazy plans too, and reach no other jobs."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """`rows`, to be planned and run by another `session`. A union belongs to the session of its first part."""
+    no_rows = session.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema])
+    return no_rows.where("false").union(rows)
+
+
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
     """Compute `rows` once, into Parquet at the new `path`, and continue from there.
 
