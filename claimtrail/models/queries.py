@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtrail.functions.dates import service_period
 from claimtrail.models import cost, effects, forecast, risk, segments
 from claimtrail.operators.outline import journey_outline
 from claimtrail.session import scratch_path
@@ -56,4 +55,4 @@ def rejection_effect_on_fills(spark: SparkSession, data_dir: Data, study: Study
     """The first fills that each product loses to rejections, from rejected patients and similar approved ones."""
     inputs = Inputs(spark, data_dir)
     outline = journey_outline(inputs, study, rx=effects.EFFECT_FIELDS)
-    return effects.fills_lost_to_rejections(outline, service_period(inputs.claims)["last"])
+    return effects.fills_lost_to_rejections(outline, inputs.service_period["last"])

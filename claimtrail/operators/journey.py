@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import is_traceable
-from claimtrail.functions.dates import day_gaps, service_period
+from claimtrail.functions.dates import day_gaps
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.layout import JOURNEY_FIELDS, LEADING_COLUMNS, journey_columns, source_column
 from claimtrail.operators.repeats import repeat_rows
@@ -18,14 +18,14 @@ PREVIEW_ROWS = 1000
 
 
 def patient_journey(inputs: Inputs, study: Study) -> DataFrame:
-    """The 88-column journey, as one lazy plan: a pass over the claims and a scan of their dates."""
+    """The 88-column journey, as a lazy plan of one pass over the claims."""
     candidates = class_candidates(inputs.claims.where(is_traceable()), inputs.products, study)
-    return as_journey(winning_claims(candidates, inputs, study), inputs.claims, study)
+    return as_journey(winning_claims(candidates, inputs, study), inputs.service_period, study)
 
 
-def as_journey(winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
-    """The journey table of `winners`, dated by the fact `claims` that they came from."""
-    return with_fact_dates(journey_rows(winners, study), claims).select(*journey_columns(study.group_col))
+def as_journey(winners: DataFrame, period: Column, study: Study) -> DataFrame:
+    """The journey table of `winners`, dated by the service `period` of the fact that they came from."""
+    return with_fact_dates(journey_rows(winners, study), period).select(*journey_columns(study.group_col))
 
 
 def journey_rows(winners: DataFrame, study: Study) -> DataFrame:
@@ -50,17 +50,16 @@ def journey_rows(winners: DataFrame, study: Study) -> DataFrame:
     return flat.withColumns(day_gaps()).withColumnRenamed(PRODUCT, study.group_col)
 
 
-def with_fact_dates(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """Put the first and last service date of the whole, unfiltered fact on every row.
+def with_fact_dates(rows: DataFrame, period: Column) -> DataFrame:
+    """Put the `period` from the first to the last service date of the whole, unfiltered fact on every row.
 
     "First" only means first within these dates, so every reader of a journey needs to know them.
     """
-    period = F.col("_period")
     dates = {
-        "min_fact_date": period["first"].cast("timestamp_ntz"),
-        "max_fact_date": period["last"].cast("timestamp_ntz"),
+        "min_fact_date": F.col("_period.first").cast("timestamp_ntz"),
+        "max_fact_date": F.col("_period.last").cast("timestamp_ntz"),
     }
-    return rows.withColumn("_period", service_period(claims)).withColumns(dates).drop("_period")
+    return rows.withColumn("_period", period).withColumns(dates).drop("_period")
 
 
 def summary(journey: DataFrame, study: Study) -> DataFrame:

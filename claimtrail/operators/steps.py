@@ -12,6 +12,7 @@ from claimtrail.operators.journey import as_journey
 from claimtrail.operators.milestones import as_detail
 from claimtrail.operators.repeats import repeat_rows
 from claimtrail.operators.winners import has_key_row, journey_repeats, reached, winner_repeats, winning_seq
+from claimtrail.sources.inputs import Inputs
 from claimtrail.study import APPROVAL, ATTEMPT, FILL, JOURNEY_KEY, PATIENT, PRODUCT, Milestone, Study
 
 
@@ -32,8 +33,8 @@ class Step(ABC):
     follows: str | None = None
 
     @abstractmethod
-    def rows(self, winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
-        """The table, given the winners and the fact that they came from."""
+    def rows(self, winners: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
+        """The table, given the winners and the inputs that they came from."""
 
     def order(self, study: Study) -> list[str]:
         """The columns that identify and order the table's rows."""
@@ -51,7 +52,7 @@ class Step(ABC):
 class KeyStep(Step):
     """The sequence key of a milestone."""
 
-    def rows(self, winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
+    def rows(self, winners: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
         keys = winners.where(has_key_row(self.milestone)).select(PATIENT, PRODUCT, winning_seq(self.milestone))
         return keys.toDF(*self.order(study))
 
@@ -62,7 +63,7 @@ class KeyStep(Step):
 class DetailStep(Step):
     """The details of a milestone's claim."""
 
-    def rows(self, winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
+    def rows(self, winners: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
         firsts = winners.where(reached(self.milestone)).select(*JOURNEY_KEY, self.milestone.tag)
         if study.keep_repeats:
             firsts = repeat_rows(firsts, winner_repeats(self.milestone))
@@ -75,7 +76,7 @@ class DetailStep(Step):
 class ClassStep(Step):
     """The new-to-class flag of a milestone."""
 
-    def rows(self, winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
+    def rows(self, winners: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
         return winners.where(has_key_row(self.milestone)).select(*self.order(study), self.milestone.class_flag)
 
     def order(self, study: Study) -> list[str]:
@@ -85,8 +86,8 @@ class ClassStep(Step):
 class JourneyStep(Step):
     """The journey itself."""
 
-    def rows(self, winners: DataFrame, claims: DataFrame, study: Study) -> DataFrame:
-        return as_journey(winners, claims, study)
+    def rows(self, winners: DataFrame, inputs: Inputs, study: Study) -> DataFrame:
+        return as_journey(winners, inputs.service_period, study)
 
     def rows_per_winner(self) -> Column:
         return F.when(reached(self.milestone), journey_repeats())

@@ -35,7 +35,7 @@ class JourneyBuild:
         self.warehouse = warehouse
         self.tracker = Tracker(warehouse)
         self.steps = STEPS if intermediates else (JOURNEY_STEP,)
-        self._claims = inputs.claims
+        self._inputs = inputs
         self._winners = winning_claims(class_candidates(inputs.claims, inputs.products, study), inputs, study)
 
     def run(self, overwrite: bool = False) -> Sequence[Step]:
@@ -92,9 +92,8 @@ class JourneyBuild:
 
     def _write(self, steps: Sequence[Step], overwrite: bool) -> Sequence[Step]:
         def store(step: Step) -> None:
-            rows = step.rows(self._winners, self._claims, self.study)
-            self.warehouse.write(step.table, rows, cluster_by=step.clustering(self.study), overwrite=overwrite)
-            row_count = self.tracker.record(step.label, step.table)
+            rows = step.rows(self._winners, self._inputs, self.study)
+            row_count = self.tracker.store(step, rows, step.clustering(self.study), overwrite)
             logger.info("step %s stored %d rows in %s", step.label, row_count, step.table)
 
         with cached(self._winners) if len(steps) > 1 else nullcontext():

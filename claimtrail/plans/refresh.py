@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import is_traceable
+from claimtrail.functions.dates import service_period
 from claimtrail.operators import updates as delivery
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.journey import journey_rows, with_fact_dates
@@ -54,7 +55,7 @@ class MaintainedJourney:
     def read(self, version: int | None = None) -> DataFrame:
         """All 88 columns as of `version`, by default the latest. The build is version 0."""
         version = self.table.version() if version is None else version
-        journey = with_fact_dates(self.table.read(version), self.bounds.read(version))
+        journey = with_fact_dates(self.table.read(version), service_period(self.bounds.read(version)))
         return journey.select(*journey_columns(self.study.group_col))
 
     def build(self, inputs: Inputs) -> None:

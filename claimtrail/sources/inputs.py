@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimtrail.functions.dates import service_period
 from claimtrail.sources import schemas
+from claimtrail.sources.footers import footer_period
 
 Source = DataFrame | str
 
@@ -67,15 +69,26 @@ class Inputs:
     def _open(self, name: str, schema: StructType, keep_others: bool = False) -> DataFrame:
         return schemas.conform(read_source(self.spark, self.source(name)), schema, name, keep_others)
 
+    @cached_property
+    def _fact(self) -> DataFrame:
+        return read_source(self.spark, self.source("rx_claims"))
+
     @cached_property
     def claims(self) -> DataFrame:
         """The fact, with the 27 claim columns that a journey needs."""
-        return self._open("rx_claims", schemas.CLAIMS)
+        return schemas.conform(self._fact, schemas.CLAIMS, "rx_claims")
 
     @cached_property
     def loaded_claims(self) -> DataFrame:
         """The fact, with its load time and payer message as well."""
-        return self._open("rx_claims", schemas.LOADED_CLAIMS)
+        return schemas.conform(self._fact, schemas.LOADED_CLAIMS, "rx_claims")
+
+    @cached_property
+    def service_period(self) -> Column:
+        """The fact's `first` and `last` service date, as a struct: from Parquet footers, or else by a scan."""
+        source = self.source("rx_claims")
+        period = footer_period(self._fact, source, "svc_dt") if is_path(source) else None
+        return service_period(self.claims) if period is None else period
 
     @cached_property
     def claim_updates(self) -> DataFrame:

@@ -127,15 +127,14 @@ def test_only_basket_claims_are_shuffled_to_find_the_winning_ones(spark, sample_
         plan = plan_of(all_queries()["join_winning_claim"](spark, sample_data))
     finally:
         spark.conf.unset(BROADCAST_SETTING)
-    assert re.search(r"(?s)Exchange hashpartitioning\(patient_id.*BroadcastHashJoin \[ndc_cd.*rx_claims.parquet", plan)
+    assert re.search(r"(?s)Exchange hashpartitioning\(_key.*BroadcastHashJoin \[ndc_cd.*rx_claims.parquet", plan)
     assert plan.count("rx_claims.parquet") == 1
 
 
-def test_the_journey_scans_the_fact_twice_and_shuffles_claims_twice(spark, sample_data, plan_of):
+def test_the_journey_scans_the_fact_once_and_shuffles_claims_twice(spark, sample_data, plan_of):
     plan = plan_of(patient_journey(Inputs(spark, sample_data), DEFAULT_STUDY).repartition(8, "patient_id"))
     scans = [line for line in plan.splitlines() if "rx_claims.parquet" in line]
-    assert len(scans) == 2
-    assert any("ReadSchema: struct<svc_dt:date>" in scan for scan in scans)
+    assert len(scans) == 1
     assert any("In(claim_typ" in scan and "IsNotNull(patient_id)" in scan for scan in scans)
     assert plan.count("Exchange hashpartitioning(patient_id") == 2
     assert not re.search("payer_msg|SortMergeJoin|NestedLoop|Cartesian|Python", plan)
