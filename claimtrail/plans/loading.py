@@ -1,10 +1,13 @@
-"""Getting claims into the fact: loading text extracts, and merging deliveries of changes."""
+"""Getting claims into the fact: loading text extracts, combining layouts, and merging deliveries of changes."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtrail.functions.claims import CLAIM_KEY
 from claimtrail.operators.updates import (
     CLAIM_ID,
     UPSERT,
@@ -17,9 +20,12 @@ from claimtrail.operators.updates import (
 from claimtrail.session import cached, checkpointed
 from claimtrail.sources import schemas
 from claimtrail.sources.extract import OK, parse_extract
+from claimtrail.sources.inputs import Source
+from claimtrail.sources.layouts import Deliveries
 from claimtrail.sources.versioned import VersionedTable
 from claimtrail.sources.warehouse import Warehouse
 
+FACT_TABLE = "rx_claims"
 EXTRACT_CLAIMS_TABLE = "extract_claims"
 EXTRACT_QUARANTINE_TABLE = "extract_quarantine"
 
@@ -40,6 +46,18 @@ def load_extract(
     return claims, quarantine
 
 
+def claim_deliveries(
+    spark: SparkSession, sources: Mapping[str, Source], renames: Mapping[str, str] | None = None
+) -> Deliveries:
+    """Deliveries of claims in any layouts. Each must at least say which claim of which patient and drug a row is."""
+    return Deliveries(spark, sources, renames, declared=schemas.LOADED_CLAIMS, required=(*CLAIM_KEY, "ndc_cd"))
+
+
+def consolidate(deliveries: Deliveries, warehouse: Warehouse, overwrite: bool = False) -> DataFrame:
+    """Store all `deliveries` as the one fact `rx_claims`, whose folder any job takes, and return it as read back."""
+    return warehouse.write(FACT_TABLE, deliveries.read(), overwrite=overwrite)
+
+
 class StoredFact:
     """A claims fact that takes deliveries. Readers see it before or after a merge, never in between.
 

@@ -97,7 +97,7 @@ def new_starts(basket_claims: DataFrame, data_start: Column, lookback_days: int
 
 
 def _last_covered_day() -> Column:
-    return F.date_add("svc_dt", F.least(F.greatest("days_supply_cnt", F.lit(1)), F.lit(YEAR_DAYS)) - 1)
+    return F.date_add("svc_dt", F.least(F.greatest("days_supply_cnt", F.lit(1)), F.lit(YEAR_DAYS)).cast("int") - 1)
 
 
 def persistence(basket_claims: DataFrame, data_end: Column, gap_days: int = 60) -> DataFrame:

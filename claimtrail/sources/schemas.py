@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from claimtrail.sources.widening import widest_type
+
 _TEXT, _LONG, _INT, _DATE = T.StringType(), T.LongType(), T.IntegerType(), T.DateType()
 _AMOUNT, _TIME = T.DecimalType(18, 2), T.TimestampNTZType()
 
 
 class SchemaError(ValueError):
-    """An input table lacks a column that the job needs."""
+    """An input table lacks a column that the job needs, or has it in a form that cannot be used."""
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -69,8 +71,8 @@ IDENTIFIERS = frozenset(
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table with `schema` that the optimizer knows to have no rows."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).selectExpr(*columns).where("false")
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema]
+    return spark.range(0).selectExpr(*columns).toDF(*schema.names).where("false")
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], name: str) -> None:
@@ -81,14 +83,21 @@ def require_columns(table: DataFrame, columns: Iterable[str], name: str) -> None
         raise SchemaError(f"{name} has no column {', '.join(missing)}")
 
 
+def _type_to_use(field: T.StructField, supplied: T.DataType) -> T.DataType:
+    if field.name in IDENTIFIERS and supplied == _TEXT:
+        return _TEXT
+    kinds = field.dataType, supplied
+    same_family = any(all(isinstance(kind, family) for kind in kinds) for family in (T.IntegralType, T.DecimalType))
+    return (widest_type(kinds) or supplied) if same_family else field.dataType
+
+
 def conform(table: DataFrame, schema: T.StructType, name: str, keep_others: bool = False) -> DataFrame:
-    """The declared columns of `table`, under their declared names and types."""
+    """The declared columns of `table`, under their declared names and types. A wider number is not narrowed."""
     require_columns(table, schema.names, name)
     supplied = {field.name.lower(): field.dataType for field in table.schema}
     columns = []
     for field in schema:
-        stays_text = field.name in IDENTIFIERS and supplied[field.name] == _TEXT
-        kind = _TEXT if stays_text else field.dataType
+        kind = _type_to_use(field, supplied[field.name])
         columns.append(f"CAST({field.name} AS {kind.simpleString()}) AS {field.name}")
     if keep_others:
         columns += [f"`{column}`" for column in table.columns if column.lower() not in schema.names]
