@@ -18,6 +18,7 @@ CLAIM_KEY = ("prim_claim_id", PATIENT, "svc_dt", "claim_typ")
 STATUS_ORDER = (REJECTED, REVERSED, PAID)
 FINALITY_ORDER = ("Y", "N")
 
+REJECT_REASONS = ("reject_cd", "rjct_rsn_2_cd", "rjct_rsn_3_cd")
 # First reject codes that give way to a more telling second or third reason on the same claim.
 REPLACEABLE_REJECT_CODES = ("69", "76", "56", "N8")
 
@@ -113,7 +114,7 @@ def resolved_reject_code() -> Column:
     """The first reject code, unless it is replaceable and a later reason is not."""
     telling = [
         F.when(~F.col(reason).isin(*REPLACEABLE_REJECT_CODES), F.col(reason))
-        for reason in ("reject_cd", "rjct_rsn_2_cd", "rjct_rsn_3_cd")
+        for reason in REJECT_REASONS
     ]
     return F.when(F.col("reject_cd").isNotNull(), F.coalesce(*telling, "reject_cd"))
 

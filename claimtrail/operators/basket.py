@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from claimtrail.functions.claims import CLAIM_KEY, is_traceable, qualifies, resolved_reject_code, sequence_key
-from claimtrail.operators.dimensions import product_codes, with_product
+from claimtrail.functions.matching import as_matched
+from claimtrail.operators.dimensions import study_codes, with_product
 from claimtrail.study import MILESTONES, Study
 
 
@@ -19,20 +20,19 @@ def candidate_claims(claims: DataFrame, codes: DataFrame, study: Study) -> DataF
     Copies stay, and so do claims without a patient, date or id. `claims` may be a stream.
     """
     qualifiers = {milestone.qualifier: qualifies(milestone, study) for milestone in MILESTONES}
-    candidates = with_product(claims.where(reduce(operator.or_, qualifiers.values())), codes)
+    candidates = with_product(as_matched(claims, study).where(reduce(operator.or_, qualifiers.values())), codes)
     derived = {"seq": sequence_key(), "resolved_reject_cd": resolved_reject_code()}
     return candidates.withColumns(derived | qualifiers)
 
 
 def basket_claims(claims: DataFrame, products: DataFrame, study: Study) -> DataFrame:
     """The candidate claims for the study's basket that have a patient, a date and an id."""
-    codes = product_codes(products, study.group_col, study.basket)
-    return candidate_claims(claims.where(is_traceable()), codes, study)
+    return candidate_claims(claims.where(is_traceable()), study_codes(products, study), study)
 
 
 def class_candidates(claims: DataFrame, products: DataFrame, study: Study) -> DataFrame:
     """The candidate claims for the basket and for any other product of the study's drug class."""
-    return candidate_claims(claims, product_codes(products, study.group_col, study.basket_and_class), study)
+    return candidate_claims(claims, study_codes(products, study, study.basket_and_class), study)
 
 
 def distinct_claims(claims: DataFrame, *columns: str) -> DataFrame:

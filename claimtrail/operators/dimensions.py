@@ -10,9 +10,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.functions.matching import as_matched, spelled_as_in
 from claimtrail.operators.joins import lookup_join
 from claimtrail.sources.schemas import require_columns
-from claimtrail.study import PRODUCT
+from claimtrail.study import PRODUCT, Study
 
 
 def product_codes(
@@ -25,6 +26,15 @@ def product_codes(
     return codes.where(wanted).distinct()
 
 
+def study_codes(products: DataFrame, study: Study, names: Collection[str] | None = None) -> DataFrame:
+    """The `product_codes` of `names`, by default the basket, matched as the study says and spelled as it does."""
+    names = study.basket if names is None else names
+    if not study.loose_matching:
+        return product_codes(products, study.group_col, names)
+    codes = as_matched(product_codes(products, study.group_col), study)
+    return codes.withColumn(PRODUCT, spelled_as_in(names, F.col(PRODUCT))).dropna(subset=[PRODUCT]).distinct()
+
+
 def with_product(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Each claim once for every product that `codes` gives its drug code; other claims drop out."""
     return lookup_join(claims, codes, ["ndc_cd"])
@@ -39,8 +49,10 @@ def _one_row_per_key(dimension: DataFrame, key: str, count_as: str) -> DataFrame
 def with_data_grade(rows: DataFrame, data_grades: DataFrame, prefix: str = "") -> DataFrame:
     """Add the attributes of the data grade, and `grade_rows`, how often it is listed; null if unknown.
 
-    `prefix` stands before the key column of `rows` and before every added column.
+    `prefix` stands before the key column of `rows` and before every added column. Grades match by that key's collation.
     """
+    key_type = rows.schema[f"{prefix}data_grade"].dataType
+    data_grades = data_grades.withColumn("data_grade", F.col("data_grade").cast(key_type))
     return _attach(rows, _one_row_per_key(data_grades, "data_grade", "grade_rows"), prefix)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from claimtrail.functions.claims import is_traceable
 from claimtrail.functions.dates import day_gaps
 from claimtrail.functions.measures import yes_no
-from claimtrail.operators.basket import candidate_claims
+from claimtrail.operators.basket import candidate_claims, class_candidates
 from claimtrail.operators.dimensions import product_codes
 from claimtrail.operators.joins import lookup_join
-from claimtrail.operators.milestones import class_first_key
+from claimtrail.operators.milestones import class_first_key, in_basket
 from claimtrail.sources.inputs import Inputs
 from claimtrail.study import ATTEMPT, JOURNEY_KEY, MILESTONES, PATIENT, PRODUCT, Milestone, Study
 
@@ -39,12 +39,24 @@ def as_timeline(keys: DataFrame, class_first: Callable[[Milestone], Column], *le
     return timeline.select(*leading, *JOURNEY_KEY, *milestones, *gaps, *flags)
 
 
+def study_timelines(inputs: Inputs, study: Study) -> DataFrame:
+    """The timelines of one study. Only sequence keys are shuffled."""
+    claims = class_candidates(inputs.claims.where(is_traceable()), inputs.products, study)
+    keys = claims.groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES))
+
+    def first_in_class(milestone: Milestone) -> Column:
+        return class_first_key(F.col(milestone.column("seq")), F.col(PRODUCT).isin(list(study.class_of(milestone))))
+
+    return as_timeline(keys, first_in_class).where(in_basket(study)).withColumnRenamed(PRODUCT, study.group_col)
+
+
 def basket_timelines(inputs: Inputs, study: Study) -> DataFrame:
     """The timelines of every basket in `market_baskets`, under the claim rules of `study`.
 
     Milestones do not depend on the basket, so they are found once per patient and product. Rows are repeated
     for overlapping baskets only after the last shuffle.
     """
+    study.require_exact_matching("the journey of all baskets")
     members = inputs.market_baskets.dropna().distinct()
     codes = product_codes(inputs.products, study.group_col).join(members, PRODUCT, "left_semi")
     claims = candidate_claims(inputs.claims.where(is_traceable()), codes, study)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import CLAIM_KEY, in_encounter, missing_key_reason, unknown_status_reason
 from claimtrail.functions.dates import service_period
+from claimtrail.functions.matching import as_matched, matched
 from claimtrail.functions.measures import holds
 from claimtrail.operators.basket import distinct_claims
 from claimtrail.operators.dimensions import with_data_grade
@@ -27,8 +28,8 @@ FULL_LIFECYCLE = "FULL"
 def with_exclusion_reason(claims: DataFrame, products: DataFrame, study: Study) -> DataFrame:
     """Give each claim row a `reason`: the first thing that keeps it out of the journey, or `usable`."""
     require_columns(products, [study.group_col], "products")
-    studied = F.bool_or(holds(F.col(study.group_col).isin(*study.basket)))
-    codes = products.groupBy(F.col("ndc").alias("ndc_cd")).agg(studied.alias("_studied"))
+    studied = F.bool_or(holds(matched(F.col(study.group_col), study).isin(*study.basket)))
+    codes = products.groupBy(matched(F.col("ndc"), study).alias("ndc_cd")).agg(studied.alias("_studied"))
     reason = F.coalesce(
         F.when(F.col("_studied").isNull(), "unknown_ndc").when(~F.col("_studied"), OUTSIDE_BASKET),
         unknown_status_reason(),
@@ -36,7 +37,8 @@ def with_exclusion_reason(claims: DataFrame, products: DataFrame, study: Study)
         missing_key_reason(),
         F.lit(USABLE),
     )
-    return lookup_join(claims, codes, ["ndc_cd"], "left").select(*claims.columns, reason.alias("reason"))
+    coded = lookup_join(as_matched(claims, study), codes, ["ndc_cd"], "left")
+    return coded.select(*claims.columns, reason.alias("reason"))
 
 
 def faulty_claims(judged: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def class_impact(inputs: Inputs, study: Study) -> DataFrame:
     For each `class_nm`, `milestone` and product: the journeys that `reached` the milestone, those that would be
     `new_to_class`, and how many would have `gained` or `lost` that flag against judging within the basket.
     """
+    study.require_exact_matching("the comparison of drug classes")
     members = inputs.market_baskets.withColumnRenamed("basket_nm", "class_nm").distinct()
     codes = product_codes(inputs.products, study.group_col)
     codes = codes.where(in_basket(study)).union(codes.join(members, PRODUCT, "left_semi").select(*codes.columns))

@@ -78,7 +78,8 @@ def brand_generic_conversion(journey: DataFrame, products: DataFrame) -> DataFra
     Reads `first_rx_ndc_cd` and `first_fill_ndc_cd` from an outline. A code listed with several types has the least.
     """
     require_columns(products, [_TYPE_CODE], "products")
-    types = products.groupBy("ndc").agg(F.coalesce(product_type(F.min(_TYPE_CODE)), F.lit("UNKNOWN")))
+    ndc = F.col("ndc").cast(journey.schema[ATTEMPT.column("ndc_cd")].dataType)
+    types = products.groupBy(ndc).agg(F.coalesce(product_type(F.min(_TYPE_CODE)), F.lit("UNKNOWN")))
     for milestone in (ATTEMPT, FILL):
         code = milestone.column("ndc_cd")
         journey = lookup_join(journey, types.toDF(code, f"{milestone.tag}_type"), [code], "left")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable, sequenced_fields
+from claimtrail.functions.matching import exactly
 from claimtrail.operators.basket import basket_claims, class_candidates
 from claimtrail.operators.milestones import class_first_key, in_basket
 from claimtrail.operators.timeline import as_timeline, first_seq
@@ -140,7 +141,9 @@ class OpenRejections(BasketMonitor):
         # That there is an approval is all that matters, so approvals take up one row of state for each journey.
         details = ("reject_cd", "prim_plan_key", "provider_id")
         of_rejection = [F.when(has_status(REJECTED), F.col(name)).alias(name) for name in ("seq", *details)]
-        events = drop_copies(basket_claims(stream, self.products, self.study).select(*JOURNEY_KEY, *of_rejection))
+        # A key of the state cannot have a collation.
+        claims = basket_claims(stream, self.products, self.study).withColumn("reject_cd", exactly("reject_cd"))
+        events = drop_copies(claims.select(*JOURNEY_KEY, *of_rejection))
         events = events.withColumns(sequenced_fields())
         # The least struct is the first rejection of the latest day.
         latest = F.min(F.when(F.col("seq").isNotNull(), F.struct(-F.unix_date("svc_dt"), "seq", *details)))

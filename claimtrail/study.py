@@ -49,7 +49,7 @@ _MILESTONE_CLASSES = tuple(f"{milestone.tag}_class" for milestone in MILESTONES)
 
 @dataclass(frozen=True)
 class Study:
-    """The settings of one study. Names and codes match exactly, case and spaces included.
+    """The settings of one study.
 
     Attributes:
         basket: The products under study, as values of `group_col`.
@@ -62,6 +62,9 @@ class Study:
         keep_null_reject: Whether claims without a reject code survive `exclude_reject_codes`.
         keep_repeats: Let repeated claims and dimension rows multiply output rows, so that the quality
             checks show them. By default each counts once.
+        loose_matching: Ignore letter case and trailing spaces in statuses, flags, drug codes, product names, grades
+            and reject codes, as many databases do. Products are then spelled as in the basket. By default text
+            matches exactly.
     """
 
     basket: Collection[str]
@@ -74,6 +77,7 @@ class Study:
     rx_class: Collection[str] | None = None
     appr_class: Collection[str] | None = None
     fill_class: Collection[str] | None = None
+    loose_matching: bool = False
 
     def __post_init__(self) -> None:
         for setting in ("basket", "class_basket", "final_only", "exclude_reject_codes", *_MILESTONE_CLASSES):
@@ -90,10 +94,26 @@ class Study:
         unknown = set(self.final_only) - {milestone.tag for milestone in MILESTONES}
         if unknown:
             raise ValueError(f"final_only names unknown milestones: {sorted(unknown)}")
+        if self.loose_matching:
+            self._unify_spellings()
+
+    def _unify_spellings(self) -> None:
+        """Give product names that match loosely one spelling, the basket's if it has one."""
+        spellings = {}
+        for setting in ("basket", "class_basket", *_MILESTONE_CLASSES):
+            if (names := getattr(self, setting)) is not None:
+                unified = {spellings.setdefault(name.lower().rstrip(" "), name) for name in names}
+                object.__setattr__(self, setting, tuple(sorted(unified)))
+
+    def require_exact_matching(self, job: str) -> None:
+        """Refuse a loose study for a `job` whose product names come from a table, and so have no one spelling."""
+        if self.loose_matching:
+            raise ValueError(f"{job} takes its products from the market baskets, and can only match them exactly")
 
     def to_json(self, **extra: object) -> str:
         """The settings, and any `extra` ones of a job, as text that is the same for equal studies."""
         unused = [name for name in _MILESTONE_CLASSES if getattr(self, name) is None]
+        unused += [] if self.loose_matching else ["loose_matching"]
         settings = {name: value for name, value in asdict(self).items() if name not in unused}
         return json.dumps(settings | extra, sort_keys=True)
 
