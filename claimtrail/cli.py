@@ -7,17 +7,23 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtrail.catalogue import all_queries
 from claimtrail.operators.journey import summary
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP
 from claimtrail.plans.build import CHECK_TABLES, JourneyBuild, clean_up
-from claimtrail.plans.loading import StoredFact
+from claimtrail.plans.loading import StoredFact, claim_deliveries, consolidate
 from claimtrail.plans.refresh import MaintainedJourney
 from claimtrail.plans.signoff import StoredBuild
+from claimtrail.quality.anomalies import HIGH, LOW
+from claimtrail.quality.drift import Drift
+from claimtrail.quality.profiles import reconcile
+from claimtrail.reports.overlap import exclusive_reach, product_overlap
+from claimtrail.session import checkpointed
 from claimtrail.sources import schemas
-from claimtrail.sources.inputs import TABLE_NAMES, Inputs
+from claimtrail.sources.inputs import TABLE_NAMES, Inputs, read_source
 from claimtrail.sources.warehouse import TableExistsError, Warehouse
 from claimtrail.streaming.corrections import FirstFillCorrections
 from claimtrail.streaming.feeds import read_inbox
@@ -46,6 +52,30 @@ def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs(_session(), args.data, **sources)
 
 
+def _warn_of(findings: DataFrame, heading: str) -> bool:
+    """Show the `findings`, if there are any, and say whether there are."""
+    if findings.isEmpty():
+        return False
+    print(heading)
+    findings.show(truncate=False)
+    return True
+
+
+def _show_or_store(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _named(pairs: Sequence[str]) -> dict[str, str]:
+    """Arguments of the form `name=value`."""
+    values = dict(pair.split("=", 1) for pair in pairs if "=" in pair)
+    if len(values) < len(pairs):
+        raise ValueError(f"expected name=value, with each name once: {' '.join(pairs)}")
+    return values
+
+
 def _build(args: argparse.Namespace) -> None:
     """Store the milestone, class and journey tables, track them, and show the quality checks."""
     study, inputs = _study(args), _inputs(args)
@@ -60,6 +90,8 @@ def _build(args: argparse.Namespace) -> None:
     build.publish_checks()
     for table in CHECK_TABLES:
         warehouse.read(table).show(200, truncate=False)
+    _warn_of(reconcile(build.tracker.profiles()).where("surplus_rows <> 0"), "Steps whose rows do not add up:")
+    _warn_of(StoredBuild(warehouse).anomalies().where(F.col("verdict").isin(HIGH, LOW)), "Unusual row counts:")
     if args.clean_up:
         _report_leftovers(clean_up(warehouse))
 
@@ -71,6 +103,8 @@ def _sign_off(args: argparse.Namespace) -> None:
         summary(stored.preview(), stored.study).show(truncate=40)
         if args.preview:
             stored.preview().write.parquet(args.preview)
+    if args.verify and _warn_of(checkpointed(stored.verify(), "verified").where("NOT is_intact"), "Changed tables:"):
+        raise SystemExit("claimtrail: the stored build is not as it was written")
     report = stored.sign_off(args.clean_up)
     report.orderBy(*report.columns).show(1000, truncate=False)
     if not report.where("NOT passed").isEmpty():
@@ -104,6 +138,34 @@ def _deliver(args: argparse.Namespace) -> None:
     fact.merge(updates)
 
 
+def _consolidate(args: argparse.Namespace) -> None:
+    """Store deliveries with different layouts as one fact, or refuse if that would lose anything."""
+    deliveries = claim_deliveries(_session(), _named(args.deliveries), _named(args.rename))
+    for change in deliveries.changes():
+        origin = f" from {change.delivered_as}" if change.delivered_as else ""
+        print(f"{change.delivery}: {change.column} is {change.change}{origin}")
+    if not args.dry_run:
+        consolidate(deliveries, Warehouse(deliveries.spark, args.target, args.database), args.overwrite)
+
+
+def _drift(args: argparse.Namespace) -> None:
+    """Test the milestones that are new in a later journey against an earlier one, and fail if any has drifted."""
+    drift = Drift(read_source(_session(), args.earlier), read_source(_session(), args.later), args.group_col)
+    tests = drift.tests(args.significance)
+    tests.orderBy("milestone", "attribute_nm").show(100, truncate=False)
+    failed = tests.where(F.col("drifted") & (F.col("distance") >= args.min_distance))
+    moved = drift.values().join(failed, ["milestone", "attribute_nm"], "left_semi").orderBy(F.desc("contribution"))
+    if _warn_of(moved, "The values that moved most:"):
+        raise SystemExit("claimtrail: the later journey has drifted")
+
+
+def _overlap(args: argparse.Namespace) -> None:
+    """Estimate from stored patient summaries what the products of any baskets share, without reading a claim."""
+    inputs = Inputs(_session(), market_baskets=args.baskets)
+    report = exclusive_reach if args.exclusive else product_overlap
+    _show_or_store(report(read_source(inputs.spark, args.summaries), inputs.market_baskets), args.output)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     inputs, schema = _inputs(args), schemas.LOADED_CLAIMS
@@ -125,11 +187,7 @@ def _query(args: argparse.Namespace) -> None:
     unsupported = options.keys() - inspect.signature(query).parameters.keys()
     if unsupported:
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unsupported))}")
-    result = query(_session(), _inputs(args), **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _show_or_store(query(_session(), _inputs(args), **options), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -151,6 +209,7 @@ def _study_options() -> argparse.ArgumentParser:
     add("--exclude-reject-codes", nargs="+", default=(), metavar="CODE", help="codes that cannot be the attempt")
     add("--drop-null-reject", dest="keep_null_reject", action="store_false", help="exclude claims without a code too")
     add("--keep-repeats", action="store_true", help="let repeated input rows multiply output rows")
+    add("--loose-matching", action="store_true", help="ignore case and trailing spaces in codes and product names")
     return parser
 
 
@@ -186,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sign_off = command("sign-off", _sign_off, warehouse)
     sign_off.add_argument("--preview", help="write the first 1,000 journeys, with all columns, to this new folder")
+    sign_off.add_argument("--verify", action="store_true", help="first read every table and compare its checksum")
     sign_off.add_argument("--clean-up", action="store_true", help="drop the intermediate tables afterwards")
 
     drop = command("clean-up", _clean_up, warehouse)
@@ -195,6 +255,25 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command("deliver", _deliver, data)
     deliver.add_argument("--target", required=True, help="folder of the maintained fact and journey")
 
+    combine = command("consolidate", _consolidate, warehouse)
+    combine.add_argument("deliveries", nargs="+", metavar="NAME=SOURCE", help="a delivery's path or catalog table")
+    combine.add_argument("--rename", nargs="+", default=(), metavar="OLD=NEW", help="columns that were renamed")
+    combine.add_argument("--dry-run", action="store_true", help="only list how the layouts differ")
+    combine.add_argument("--overwrite", action="store_true", help="replace the fact of an earlier run")
+
+    drift = command("drift", _drift)
+    drift.add_argument("--earlier", required=True, metavar="SOURCE", help="the journey table before a refresh")
+    drift.add_argument("--later", required=True, metavar="SOURCE", help="the journey table after it")
+    drift.add_argument("--group-col", default=DEFAULT_STUDY.group_col, help="the column that names a product")
+    drift.add_argument("--significance", type=float, default=0.001, help="the p-value below which a test has drifted")
+    drift.add_argument("--min-distance", type=float, default=0.0, help="let a drift pass that moves a smaller share")
+
+    overlap = command("overlap", _overlap)
+    overlap.add_argument("--summaries", required=True, metavar="SOURCE", help="the stored table patient_summaries")
+    overlap.add_argument("--baskets", required=True, metavar="SOURCE", help="a table like market_baskets")
+    overlap.add_argument("--exclusive", action="store_true", help="report each product against the rest of its basket")
+    overlap.add_argument("--output", help="write the result to this new Parquet folder")
+
     stream = command("stream", _stream, data)
     stream.add_argument("job", choices=["landing", *_MONITORS])
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")

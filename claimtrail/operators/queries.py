@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import dates
 from claimtrail.functions.claims import CLAIM_KEY, is_traceable
+from claimtrail.functions.matching import as_matched
 from claimtrail.functions.measures import yes_no
 from claimtrail.operators import assembly, dimensions, journey, milestones
 from claimtrail.operators.basket import basket_claims, class_candidates
@@ -69,15 +70,15 @@ def new_to_class_fill(spark: SparkSession, data_dir: Data, study: Study = DEFAUL
 def filter_basket(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The claim rows whose drug code is in the basket, once each."""
     inputs = Inputs(spark, data_dir)
-    codes = dimensions.product_codes(inputs.products, study.group_col, study.basket)
-    return lookup_join(inputs.claims, codes, ["ndc_cd"], "left_semi").select(*CLAIM_KEY, "ndc_cd")
+    codes = dimensions.study_codes(inputs.products, study)
+    return lookup_join(as_matched(inputs.claims, study), codes, ["ndc_cd"], "left_semi").select(*CLAIM_KEY, "ndc_cd")
 
 
 def join_product(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The claim rows with their basket product, once for each product of their drug code."""
     inputs = Inputs(spark, data_dir)
-    codes = dimensions.product_codes(inputs.products, study.group_col, study.basket)
-    return dimensions.with_product(inputs.claims, codes).select(*CLAIM_KEY, "ndc_cd", PRODUCT)
+    codes = dimensions.study_codes(inputs.products, study)
+    return dimensions.with_product(as_matched(inputs.claims, study), codes).select(*CLAIM_KEY, "ndc_cd", PRODUCT)
 
 
 def lookup_data_grade(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -123,8 +124,8 @@ def join_winning_claim(spark: SparkSession, data_dir: Data, study: Study = DEFAU
     """The claim rows, copies included, behind each first-attempt key."""
     inputs = Inputs(spark, data_dir)
     keys = checkpointed(milestones.milestone_keys(inputs, study, ATTEMPT), "attempt-keys")
-    codes = dimensions.product_codes(inputs.products, study.group_col, study.basket)
-    return assembly.claims_for_keys(keys, inputs.claims, codes, ATTEMPT)
+    codes = dimensions.study_codes(inputs.products, study)
+    return assembly.claims_for_keys(keys, as_matched(inputs.claims, study), codes, ATTEMPT.column("seq"))
 
 
 def join_milestones(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -133,7 +134,7 @@ def join_milestones(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_
     winners = winning_claims(basket_claims(inputs.claims, inputs.products, study), inputs, study)
     winners = checkpointed(winners.drop(*[milestone.class_flag for milestone in MILESTONES]), "winners")
     steps = [step for step in STEPS if isinstance(step, DetailStep)]
-    details = {step.milestone: step.rows(winners, inputs.claims, study) for step in steps}
+    details = {step.milestone: step.rows(winners, inputs, study) for step in steps}
     return assembly.stitch_details(details, study.group_col)
 
 
@@ -152,7 +153,7 @@ def join_class_flags(spark: SparkSession, data_dir: Data, study: Study = DEFAULT
 def fact_date_bounds(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each first-attempt key with the first and last service date of the whole fact."""
     inputs = Inputs(spark, data_dir)
-    return journey.with_fact_dates(milestones.milestone_keys(inputs, study, ATTEMPT), inputs.claims)
+    return journey.with_fact_dates(milestones.milestone_keys(inputs, study, ATTEMPT), inputs.service_period)
 
 
 def milestone_day_gaps(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

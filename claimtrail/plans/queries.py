@@ -22,7 +22,9 @@ from claimtrail.plans.build import JourneyBuild, clean_up
 from claimtrail.plans.history import ClaimHistory
 from claimtrail.plans.loading import StoredFact, load_extract
 from claimtrail.plans.refresh import MaintainedJourney
+from claimtrail.plans.signoff import StoredBuild
 from claimtrail.plans.tracker import TRACKER_TABLE, Tracker
+from claimtrail.quality.profiles import reconcile
 from claimtrail.session import scratch_path
 from claimtrail.sources import schemas
 from claimtrail.sources.extract import OK
@@ -126,6 +128,25 @@ def journey_build_run(
     return build.tracker.read()
 
 
+def build_reconciliation(
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Build, and account for each step's rows from what was measured during its write, without reading it back."""
+    build = JourneyBuild(Inputs(spark, data_dir), study, Warehouse.at(spark, target))
+    build.run()
+    return reconcile(build.tracker.profiles()).drop("checksum")
+
+
+def milestone_source_claims(
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Store the journey and, as its audit trail `source_claims`, the whole claim rows behind each of its milestones."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
+    warehouse.check_writable(["source_claims"])
+    JourneyBuild(inputs, study, warehouse, intermediates=False).run()
+    return warehouse.write("source_claims", StoredBuild(warehouse).source_claims(inputs))
+
+
 def drop_intermediates(
     spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
@@ -157,8 +178,7 @@ def tracker_append(
     tracker.start_build("key tables only")
     for step in STEPS:
         if isinstance(step, KeyStep):
-            tracker.warehouse.write(step.table, milestone_keys(inputs, study, step.milestone))
-            tracker.record(step.label, step.table)
+            tracker.store(step, milestone_keys(inputs, study, step.milestone))
     return tracker.read().drop("completed_time")
 
 

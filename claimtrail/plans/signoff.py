@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimtrail.functions.matching import as_matched
 from claimtrail.operators import journey
+from claimtrail.operators.assembly import claims_for_keys, stacked_keys
+from claimtrail.operators.dimensions import study_codes
 from claimtrail.operators.steps import JOURNEY_STEP, STEPS, Step
 from claimtrail.plans.build import clean_up
 from claimtrail.plans.tracker import TRACKER_TABLE, Tracker
 from claimtrail.quality import checks
+from claimtrail.quality.anomalies import judge_counts
+from claimtrail.quality.profiles import profile_measures
 from claimtrail.session import checkpointed
 from claimtrail.sources import schemas
+from claimtrail.sources.inputs import Inputs
 from claimtrail.sources.warehouse import Warehouse
-from claimtrail.study import Study
+from claimtrail.study import MILESTONES, Study
 
 _REPORT = (
     "check_nm string, item string, milestone_year int, lifecycle_status string, expected_count long, found_count long"
@@ -62,6 +68,35 @@ class StoredBuild:
         agree = F.coalesce(F.col("expected_count") == F.col("found_count"), F.lit(False))
         return report.withColumn("passed", F.when(F.col("check_nm") != "C", agree))
 
+    def verify(self) -> DataFrame:
+        """Read each stored table in full, and say whether it `is_intact`: as it was measured when it was written."""
+        written = self.tracker.profiles()
+        found = [written.limit(0)]
+        for step in STEPS:
+            if self.warehouse.has_data(step.table):
+                table = self.warehouse.read(step.table)
+                found.append(table.agg(F.lit(step.label), F.lit(step.table), *profile_measures(step, table)))
+        now = reduce(DataFrame.union, found).select("step", F.struct("*").alias("now"))
+        is_intact = F.col("now").eqNullSafe(F.struct(*written.columns)).alias("is_intact")
+        counts = F.col("row_count").alias("written_rows"), F.col("now.row_count").alias("found_rows")
+        return written.join(now, "step", "left").select("step", "table_name", *counts, is_intact)
+
+    def anomalies(self) -> DataFrame:
+        """The build's row counts, each judged against those of the builds before it."""
+        latest = self.tracker.finished([step.table for step in STEPS])
+        return judge_counts(self.tracker.read()).join(latest, schemas.TRACKER.names, "left_semi")
+
+    def source_claims(self, inputs: Inputs) -> DataFrame:
+        """The rows of the fact, with all 29 columns and all copies, behind each milestone of the stored journey.
+
+        One pass over the fact serves the three milestones. A key that finds no row has lost its claim since the build.
+        """
+        stored = self.warehouse.read(JOURNEY_STEP.table)
+        keys = stacked_keys(dict.fromkeys(MILESTONES, stored), self.study.group_col)
+        keys = checkpointed(keys.distinct() if self.study.keep_repeats else keys, "milestone-keys")
+        claims = as_matched(inputs.loaded_claims, self.study)
+        return claims_for_keys(keys, claims, study_codes(inputs.products, self.study))
+
     def sign_off(self, drop_intermediates: bool = False) -> DataFrame:
         """Check the build and then, on request and whatever was found, clean up. `is_kept` tells what remains."""
         report = checkpointed(self.check(), "sign-off")

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.milestones import milestone_keys
 from claimtrail.operators.outline import journey_outline
 from claimtrail.operators.queries import join_winning_claim
+from claimtrail.operators.timeline import study_timelines
 from claimtrail.operators.updates import apply_updates, latest_updates
 from claimtrail.operators.winners import counted_winners
-from claimtrail.quality import audits, checks
-from claimtrail.session import checkpointed
+from claimtrail.plans.tables import store_journey
+from claimtrail.quality import anomalies, audits, checks, spelling
+from claimtrail.quality.drift import Drift
+from claimtrail.session import checkpointed, scratch_path, side_by_side
 from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import ATTEMPT, DEFAULT_STUDY, FILL, Study
 
+# The drift queries take the claims loaded from this time on as the refresh, unless they are given another.
+_REFRESH_START = "2024-01-01"
+
 
 def _graded_outline(spark: SparkSession, data_dir: Data, study: Study) -> DataFrame:
     status = ["lifecycle_status"]
@@ -42,6 +51,65 @@ def tracker_history(spark: SparkSession, data_dir: Data) -> DataFrame:
     return checks.tracker_history(Inputs(spark, data_dir).qc_tracker)
 
 
+def tracker_anomalies(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Each logged row count, judged high, low or ok against the nine before it, and whether a change has lasted."""
+    return anomalies.judge_counts(Inputs(spark, data_dir).qc_tracker)
+
+
+def tracker_incidents(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """The runs of high or low row counts in the tracker: passing faults, and the points at which a level shifted."""
+    return anomalies.incidents(tracker_anomalies(spark, data_dir))
+
+
+def _refresh_drift(spark: SparkSession, data_dir: Data, study: Study, target: str | None, since: str) -> Drift:
+    """Store the journey under `earlier` from the claims loaded before `since`, and under `later` from all."""
+    inputs, target = Inputs(spark, data_dir), target or scratch_path(spark, "builds")
+    loaded_before = inputs.loaded_claims.where(F.col("loaded_ts") < F.lit(since).cast("timestamp_ntz"))
+    builds = {"earlier": Inputs(spark, inputs, rx_claims=loaded_before), "later": inputs}
+
+    def stored(name: str) -> DataFrame:
+        return store_journey(builds[name], study, Warehouse(spark, f"{target}/{name}"))
+
+    return Drift(*side_by_side(spark, stored, builds), study.group_col)
+
+
+def journey_drift_check(
+    spark: SparkSession,
+    data_dir: Data,
+    study: Study = DEFAULT_STUDY,
+    target: str | None = None,
+    since: str = _REFRESH_START,
+) -> DataFrame:
+    """Test whether the milestones that a refresh brings are distributed like the earlier ones, in seven attributes."""
+    return _refresh_drift(spark, data_dir, study, target, since).tests().drop("p_value")
+
+
+def journey_drift_values(
+    spark: SparkSession,
+    data_dir: Data,
+    study: Study = DEFAULT_STUDY,
+    target: str | None = None,
+    since: str = _REFRESH_START,
+) -> DataFrame:
+    """Which products, plans, suppliers and other values gain or lose share among the milestones of a refresh."""
+    return _refresh_drift(spark, data_dir, study, target, since).values()
+
+
+def journey_collation_reconciliation(
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Store the journey that ignores case and trailing spaces, and list the milestones that this changes."""
+    inputs = Inputs(spark, data_dir)
+    loose = store_journey(inputs, replace(study, loose_matching=True, keep_repeats=False), Warehouse.at(spark, target))
+    exact = study_timelines(inputs, replace(study, loose_matching=False))
+    return spelling.matching_differences(exact, loose, study.group_col)
+
+
+def code_spelling_audit(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The codes and product names that match only if case and trailing spaces are ignored, with their claim rows."""
+    return spelling.misspelled_codes(Inputs(spark, data_dir), study)
+
+
 def delivery_impact(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """A dry run of the delivery: how many milestones it would add, remove, move or replace."""
     inputs = Inputs(spark, data_dir)
@@ -90,9 +158,13 @@ def supplier_monthly_coverage(spark: SparkSession, data_dir: Data) -> DataFrame:
     return audits.supplier_coverage(inputs.loaded_claims, inputs.data_grades)
 
 
-def row_count(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The number of rows in the first-attempt key table."""
-    return milestone_keys(Inputs(spark, data_dir), study, ATTEMPT).groupBy().count().toDF("row_count")
+def row_count(
+    spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY, target: str | None = None
+) -> DataFrame:
+    """Store the first-attempt key table, and return the number of rows that the write itself counted."""
+    keys = milestone_keys(Inputs(spark, data_dir), study, ATTEMPT)
+    counted = Warehouse.at(spark, target).write_measured("first_attempt", keys, [F.count("*").alias("row_count")])
+    return spark.sql("SELECT bigint(:row_count) AS row_count", counted)
 
 
 def distinct_key_count(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

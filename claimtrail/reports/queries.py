@@ -7,12 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtrail.functions.dates import service_period
 from claimtrail.operators.basket import basket_claims
 from claimtrail.operators.dimensions import product_codes
 from claimtrail.operators.outline import journey_outline
 from claimtrail.plans.tables import store_journey
-from claimtrail.reports import access, classes, market, prescribers, sketches, therapy, timing
+from claimtrail.reports import access, classes, market, overlap, prescribers, sketches, therapy, timing
 from claimtrail.sources.inputs import Data, Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import DEFAULT_STUDY, Study
@@ -108,13 +107,13 @@ def milestone_gap_percentiles(spark: SparkSession, data_dir: Data, study: Study
 def time_to_fill_curve(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The share of new patients still unfilled by day, allowing for journeys cut off by the data's end."""
     inputs = Inputs(spark, data_dir)
-    return timing.time_to_fill_curve(journey_outline(inputs, study), service_period(inputs.claims)["last"])
+    return timing.time_to_fill_curve(journey_outline(inputs, study), inputs.service_period["last"])
 
 
 def cohort_fill_conversion(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Fill rates of monthly attempt cohorts after 0, 7, 30 and 90 days."""
     inputs = Inputs(spark, data_dir)
-    return timing.cohort_conversion(journey_outline(inputs, study), service_period(inputs.claims)["last"])
+    return timing.cohort_conversion(journey_outline(inputs, study), inputs.service_period["last"])
 
 
 def top_prescribers(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -148,14 +147,14 @@ def journey_eligibility_flags(
 ) -> DataFrame:
     """Whether each patient was observed without a gap before and after the first attempt."""
     inputs = Inputs(spark, data_dir)
-    outline, data_end = journey_outline(inputs, study), service_period(inputs.claims)["last"]
+    outline, data_end = journey_outline(inputs, study), inputs.service_period["last"]
     return therapy.eligibility_flags(outline, inputs.patient_activity, data_end, lookback_days, lookforward_days)
 
 
 def new_starts_with_lookback(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """True new starts and restarts: attempts after a full year without a claim for the product."""
     inputs = Inputs(spark, data_dir)
-    return therapy.new_starts(_basket(inputs, study), service_period(inputs.claims)["first"])
+    return therapy.new_starts(_basket(inputs, study), inputs.service_period["first"])
 
 
 def lines_of_therapy(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -183,7 +182,7 @@ def class_definition_impact(
 def first_fill_persistence(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How long each patient stays on the product after the first fill, and how much of that year is covered."""
     inputs = Inputs(spark, data_dir)
-    return therapy.persistence(_basket(inputs, study), service_period(inputs.claims)["last"])
+    return therapy.persistence(_basket(inputs, study), inputs.service_period["last"])
 
 
 def repeat_attempt_episodes(spark: SparkSession, data_dir: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -197,6 +196,23 @@ def approx_patient_reach(spark: SparkSession, data_dir: Data) -> DataFrame:
     return sketches.patient_reach(inputs.claims, product_codes(inputs.products))
 
 
+def _stored_summaries(inputs: Inputs, target: str | None) -> DataFrame:
+    summaries = overlap.summarize_patients(inputs.claims, product_codes(inputs.products))
+    return Warehouse.at(inputs.spark, target).write(overlap.SUMMARIES_TABLE, summaries)
+
+
+def approx_product_overlap(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
+    """Store a patient summary of every product, and estimate from those what each two products of a basket share."""
+    inputs = Inputs(spark, data_dir)
+    return overlap.product_overlap(_stored_summaries(inputs, target), inputs.market_baskets)
+
+
+def approx_exclusive_reach(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
+    """Store a patient summary of every product, and estimate the patients that each alone brings to a basket."""
+    inputs = Inputs(spark, data_dir)
+    return overlap.exclusive_reach(_stored_summaries(inputs, target), inputs.market_baskets)
+
+
 def approx_cost_quantiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The estimated spread of 30-day out-of-pocket cost for every product and pharmacy channel."""
     inputs = Inputs(spark, data_dir)
