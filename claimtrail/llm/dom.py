@@ -16,8 +16,13 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# The elements and roles by which a page declares where its content is.
-ARTICLE, MAIN = "article", "main"
+# The marks of a box. It has the page's title, or its element or role declares it to be the article or the main part.
+TITLE, ARTICLE, MAIN = 1, 2, 4
+LANDMARK = ARTICLE | MAIN
+# It is furniture by its element or role, is a form, has a class or id that says just that, or one that mentions it.
+DECLARED, FORM, NAMED, HINTED = 8, 16, 32, 64
+# The furniture is of a kind whose text varies from page to page. No other box in its parent has its label.
+VARYING, SINGLE = 128, 256
 
 # HTML elements, by how they take part in the layout and the text.
 _LAYOUT = frozenset("article aside center details dialog div fieldset footer form header main menu nav section".split())
@@ -39,15 +44,25 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# The elements, roles and words in a class or id by which a page declares that something is not its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# The elements, roles and words in a class or id by which a page says that something is, or is not, its article.
+_LANDMARKS = {"article": ARTICLE, "main": MAIN}
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright crumbs discussion disqus foot footer gdpr header login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_VARYING_WORDS = frozenset(
+    """ad ads adsense advert advertisement advertising adverts comment commentlist comments disqus promo replies reply
+    respond sponsor sponsored""".split()
 )
+_FURNITURE_WORDS = _VARYING_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs consent cookie cookies copyright crumbs discussion foot footer gdpr header
+    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup related share sharing side
+    sidebar signup social subscribe toolbar topbar widget""".split()
+)
+# Words that say where or in what shape something stands. `ad-slot` is no more than an advert, but `ad-hoc` may be.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container entry form inline inner item left links
+    list main outer page panel post posts reader right section site slot thread top unit user wrap wrapper""".split()
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # A class with one of these words, such as `has-sidebar`, says something about an element rather than what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -73,43 +88,49 @@ class _Element(NamedTuple):
     label: str
     named: bool
     hidden: bool
-    furniture: bool
-    heading: bool
-    landmark: str
+    marks: int
+    is_header: bool
 
 
 @lru_cache(maxsize=2**12)
 def _element(tag: str, attributes: str) -> _Element:
     """What a start tag says. Digits are left out of its label, since ids such as `post-17` differ on every page."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    words = {word for name in names if _QUALIFIERS.isdisjoint(name) for word in name}
-    role = values.get("role", "").lower()
-    signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
+    # The id of a subheading only repeats its text.
+    names = f"{values.get('class', '')} {'' if tag in _SUBHEADINGS else values.get('id', '')}".split()
+    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+    names = [name for name in names if _QUALIFIERS.isdisjoint(name)]
+    words, role = set().union(*names), values.get("role", "").lower()
+    declared, mentioned = {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES, words & _FURNITURE_WORDS
+    signs = {
+        DECLARED: declared,
+        FORM: tag == "form",
+        NAMED: any(name & mentioned and name - mentioned <= _LAYOUT_WORDS for name in names),
+        HINTED: mentioned,
+        VARYING: words & _VARYING_WORDS,
+    }
+    marks = sum(mark for mark, sign in signs.items() if sign) | _LANDMARKS.get(tag, 0) | _LANDMARKS.get(role, 0)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return _Element(
         label=".".join([tag, *sorted(words)]),
-        named=bool(role or values.get("class") or signs),
+        named=bool(role or marks or values.get("class") and tag not in _SUBHEADINGS),
         hidden=bool(hidden) or tag in _NOT_PROSE,
-        furniture=bool(signs),
-        heading=signs == {"header"},
-        landmark=min({tag, role} & {ARTICLE, MAIN}, default=""),
+        marks=marks,
+        is_header=declared | mentioned == {"header"},
     )
 
 
 @dataclass(slots=True, eq=False)
 class Box:
-    """A box of one page: the `ordinal`-th with its `label` in its parent. `in_landmark` includes the box itself."""
+    """A box of one page, with its `number` there. `in_landmark` includes the box itself."""
 
     node: int
     parent: Box | None
+    number: int = 0
+    depth: int = 1
     label: str = ""
-    ordinal: int = 1
-    furniture: bool = False
-    landmark: str = ""
+    marks: int = 0
     in_landmark: bool = False
-    has_title: bool = False
     children: Counter = field(default_factory=Counter)
 
     @property
@@ -155,6 +176,8 @@ class Page:
                 position = _RAW_ENDS[tag].search(html, position).end()
         self._add_text(html[position:])
         self._end_block()
+        for box in self.boxes[1:]:
+            box.marks |= SINGLE if box.parent.children[box.label] == 1 else 0
 
     def _add_text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
@@ -191,11 +214,11 @@ class Page:
 
     def _add_box(self, parent: Box, element: _Element) -> Box:
         parent.children[element.label] += 1
-        ordinal = parent.children[element.label]
-        node = name_hash(f"{element.label} {ordinal}", parent.node)
-        furniture = element.furniture and not (element.heading and parent.in_landmark)
-        in_landmark = parent.in_landmark or bool(element.landmark)
-        self.boxes.append(Box(node, parent, element.label, ordinal, furniture, element.landmark, in_landmark))
+        node = name_hash(f"{element.label} {parent.children[element.label]}", parent.node)
+        # The header of an article has its title, and is part of it.
+        marks = element.marks & LANDMARK if element.is_header and parent.in_landmark else element.marks
+        in_landmark = parent.in_landmark or bool(marks & LANDMARK)
+        self.boxes.append(Box(node, parent, len(self.boxes), parent.depth + 1, element.label, marks, in_landmark))
         return self.boxes[-1]
 
     def _end(self, tag: str) -> None:
@@ -207,6 +230,6 @@ class Page:
                 self._end_block()
             closed = self._stack.pop()
             self._open[closed.tag].pop()
-            closed.box.has_title |= closed.tag == "h1"
+            closed.box.marks |= TITLE if closed.tag == "h1" else 0
             if closed.tag == tag:
                 return

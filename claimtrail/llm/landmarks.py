@@ -1,78 +1,108 @@
-"""What a single page's markup says about where its article is."""
-
-from __future__ import annotations
-
-from collections import Counter
-from collections.abc import Iterable
-
-from claimtrail.llm.dom import ARTICLE, Block, Box, Page
-
-# A box with a title, this part of the page's text, and more than a title's worth of it, wraps the page.
-_WHOLE_PAGE, _TITLE_CHARS = 0.9, 200
-
-
-def _around(boxes: Iterable[Box]) -> set[Box]:
-    """These boxes and all that contain them."""
-    found = set()
-    for box in boxes:
-        while box and box not in found:
-            found.add(box)
-            box = box.parent
-    return found
+"""What a page's own markup adds to its site's style tree.
 
+The tree removes the template, and nothing here brings any of it back. But reader comments and rotating adverts vary as
+an article does, and a box that is on one page only has no entropy to measure. Markup settles those, within two limits:
 
-def _within(page: Page, boxes: Iterable[Box]) -> set[Box]:
-    """These boxes and all that they contain."""
-    found = set(boxes)
-    for box in page.boxes:
-        if box.parent in found:
-            found.add(box)
-    return found
-
-
-def _totals(page: Page, amounts: Iterable[tuple[Box, int]]) -> Counter:
-    """The amounts added up for each box and all that it contains."""
-    totals = Counter()
-    for box, amount in amounts:
-        totals[box] += amount
-    for box in reversed(page.boxes[1:]):
-        totals[box.parent] += totals[box]
-    return totals
-
-
-def _furniture(page: Page) -> set[Box]:
-    """All in what the page calls a menu, advert, comment and so on.
-
-    A wrapper around the titled article is none of these, whatever its name. Nor is a form around the whole page.
-    """
-    titled = _around(box for box in page.boxes if box.has_title)
-    sizes = _totals(page, ((block.box, len(block.text) - block.linked) for block in page.blocks))
-    wrappers = _around(box for box in titled if box.landmark)
-    wrappers |= {box for box in titled if sizes[box] >= _WHOLE_PAGE * sizes[page.boxes[0]] > _TITLE_CHARS}
-    return _within(page, (box for box in page.boxes if box.furniture and box not in wrappers))
+- A box that holds the article is never furniture, whatever it is called.
+- Within the main content, no class or id removes what the tree has found informative, unless all that it says is
+  "comment" or "advert".
+"""
 
+from __future__ import annotations
 
-def _around_title(page: Page, blocks: list[Block], trunk: set[int]) -> Box:
+from collections.abc import Iterable, Sequence, Set
+from typing import NamedTuple
+
+from claimtrail.llm.dom import ARTICLE, DECLARED, FORM, HINTED, LANDMARK, NAMED, SINGLE, TITLE, VARYING
+
+ROOT = 0
+
+
+class Outline(NamedTuple):
+    """The boxes of a page by number, parents first: each one's parent, marks, and own characters outside links."""
+
+    parents: Sequence[int]
+    marks: Sequence[int]
+    sizes: Sequence[int]
+
+    def marked(self, any_of: int) -> set[int]:
+        """The boxes with one of these marks."""
+        return {box for box, marks in enumerate(self.marks) if marks & any_of}
+
+    def around(self, boxes: Iterable[int]) -> set[int]:
+        """These boxes and all that contain them."""
+        found = set()
+        for box in boxes:
+            while box >= ROOT and box not in found:
+                found.add(box)
+                box = self.parents[box]
+        return found
+
+    def within(self, boxes: Iterable[int]) -> set[int]:
+        """These boxes and all that they contain."""
+        found = set(boxes)
+        for box in range(min(found, default=len(self.parents)), len(self.parents)):
+            if self.parents[box] in found:
+                found.add(box)
+        return found
+
+    def totals(self, amounts: Iterable[int]) -> list[int]:
+        """An amount for each box, added up over the box and all that it contains."""
+        totals = list(amounts)
+        for box in range(len(totals) - 1, ROOT, -1):
+            totals[self.parents[box]] += totals[box]
+        return totals
+
+
+class Findings(NamedTuple):
+    """What the tree says about a page's boxes. The `trunk` has most of the site's content, and ends in the `crown`."""
+
+    judged: Set[int]
+    noise: Set[int]
+    trunk: Set[int]
+    crown: Set[int]
+
+
+def _wrappers(page: Outline, tree: Findings) -> set[int]:
+    """The boxes that hold the article."""
+    varying = page.within(page.marked(VARYING))
+    firm = page.within(page.marked(DECLARED | NAMED))
+    sizes = page.totals(0 if box in tree.noise or box in varying else size for box, size in enumerate(page.sizes))
+    most = {box for box, size in enumerate(sizes) if 2 * size > sizes[ROOT]}
+    titled = page.around(page.marked(TITLE) - tree.noise)
+    # Teasers and comments are often marked as articles too, so a mark counts only with the title or most of the text.
+    if declared := page.marked(LANDMARK) & (titled | most):
+        return page.around(declared)
+    if tree.trunk - {ROOT}:
+        return tree.trunk - (varying - titled)
+    return most - (firm - titled)
+
+
+def _furniture(page: Outline, tree: Findings) -> set[int]:
+    """All in what the page calls a menu, advert, comment and so on."""
+    wrappers = _wrappers(page, tree)
+    main = page.within(page.marked(ARTICLE) | {max(wrappers, default=ROOT)} - {ROOT})
+    main |= tree.crown if ROOT not in tree.crown else set()
+    informative = (main | tree.crown) & tree.judged
+    named = page.marked(NAMED) - (informative - page.marked(VARYING))
+    return page.within((page.marked(DECLARED | FORM) | named | page.marked(HINTED) - main - informative) - wrappers)
+
+
+def _around_title(page: Outline, titles: set[int], trunk: Set[int]) -> int:
     """The innermost box of the `trunk` that holds every title, and is not one section among its like."""
-    titles = {block.box for block in blocks if block.box.has_title}
-    titles_in = _totals(page, ((box, 1) for box in titles))
-    for box in reversed(page.boxes[1:]):
-        if box.node in trunk and titles_in[box] == len(titles) > 0 and box.parent.children[box.label] == 1:
-            return box
-    return page.boxes[0]
-
-
-def article_blocks(page: Page, noise: set[int], trunk: set[int]) -> list[Block]:
-    """The blocks of the page's article, given its site's unimportant nodes and those that hold most of its content."""
-    furniture = _furniture(page)
-    blocks = [b for b in page.blocks if b.box not in furniture and (b.box.landmark or b.box.node not in noise)]
-    titled = _around(block.box for block in blocks if block.box.has_title)
-    scope = [box for box in titled if box.landmark == ARTICLE]
-    if not scope:
-        # Teasers are often marked as articles too, so a mark without the title must have most of the text.
-        marked = sum(len(block.text) for block in blocks if block.box.in_landmark)
-        if any(box.landmark for box in titled) or 2 * marked >= sum(len(block.text) for block in blocks):
-            blocks = [block for block in blocks if block.box.in_landmark or block.box.has_title]
-        scope = [_around_title(page, blocks, trunk)]
-    inside = _within(page, scope)
-    return [block for block in blocks if block.box in inside]
+    titles_in = page.totals(box in titles for box in range(len(page.marks)))
+    return max((box for box in trunk if titles_in[box] == len(titles) > 0 and page.marks[box] & SINGLE), default=ROOT)
+
+
+def article_boxes(page: Outline, tree: Findings) -> set[int]:
+    """The boxes whose own text belongs to the page's article."""
+    kept = set(range(len(page.marks))) - tree.noise - _furniture(page, tree)
+    titles = kept & page.marked(TITLE)
+    titled = page.around(titles)
+    if declared := titled & page.marked(ARTICLE):
+        return kept & page.within(declared)
+    in_landmark = kept & page.within(page.marked(LANDMARK))
+    has_most = 2 * sum(page.sizes[box] for box in in_landmark) > sum(page.sizes[box] for box in kept)
+    if has_most or titled & page.marked(LANDMARK):
+        kept = in_landmark | titles
+    return kept & page.within([_around_title(page, titles, tree.trunk)])

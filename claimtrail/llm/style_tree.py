@@ -1,47 +1,54 @@
 """The main text of web pages, by a style tree of each site (Yi, Liu and Li, 2003).
 
-The boxes of all pages of a host (see `dom`) are merged into one tree, by aggregates that never bring a host's pages
-together. What a site's template supplies is the same from page to page, and what a page has to say is not:
+Each page is parsed once into boxes and blocks of text (see `dom`), which are stored. The boxes of a host's pages are
+merged into one tree, by aggregates that never bring those pages together. Pages with the same article count once, so
+that a much copied one is not taken for a template. What the template supplies is the same from page to page, and what
+a page has to say is not:
 
 - A node's *presentation importance* is the entropy of its layouts over the pages.
-- Its *content importance* falls with the entropy H with which its own phrases are spread over the pages: it is the
-  mean of exp(-H), scaled to be 1 if each is on one page and 0 if all are on all. Text in links is not content.
+- Its *content importance* rises with the entropy of its whole texts over the pages, and falls with the entropy with
+  which each of its phrases is spread over them. It is 1 if nothing is on two pages. Text in links is not content.
 - A branch's importance is the mean of its parts', from the leaves up, raised as far as its presentation varies.
 
-Each page then loses the branches and the content of low importance. Entropy cannot tell reader comments or rotating
-adverts from an article, and knows nothing of a site with one page, so a page's own markup has a say as well (see
-`landmarks`).
+Every node that is on more than one page is judged, and each page then loses the branches and the content of low
+importance. Verdicts are gathered for each distinct *outline*, the list of a page's nodes, of which a template has few.
+A page's own markup settles only what entropy cannot (see `landmarks`).
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from claimtrail.llm.batches import SLICE_ROWS, Batches, map_batches, map_groups, text_slices
-from claimtrail.llm.dom import Page, name_hash
+from claimtrail.llm.batches import SLICE_ROWS, Batches, column_function, map_batches, map_groups, text_slices
+from claimtrail.llm.dom import ARTICLE, VARYING, Page, name_hash
 from claimtrail.llm.frames import whole_row
-from claimtrail.llm.landmarks import article_blocks
+from claimtrail.llm.landmarks import Findings, Outline, article_boxes
+from claimtrail.llm.ragged import bounds_of
 from claimtrail.operators.joins import lookup_join
-from claimtrail.session import checkpointed
+from claimtrail.session import checkpointed, side_by_side
 
 _PHRASE_END = re.compile(r"[.!?:|·•–—] ")
 # The weight of a node's children against its own layouts shrinks by this factor with each layout that it has.
 _ATTENUATION = 0.9
 # A branch with this part of a page's informative text is never dropped as a whole, however dull the rest of it is.
 _MAIN_SHARE = 0.1
-# A second or later box of its kind may be a late paragraph of one long article and its copies. It is judged only if
-# it is on this part of its parent's pages, and on more than two or on all of them.
-_RUN_SHARE = 0.4
 _ROOT = 0
 
+# A parsed page. Each of its boxes has the number of the box `above` it, and a `digest` of its own text, if it has any.
+_BOX = (
+    "node long, parent long, above int, depth long, marks int, style long, chars long, linked long, "
+    "digest long, phrases array<long>"
+)
+_PARSED = f"host long, page long, boxes array<struct<{_BOX}>>, blocks array<struct<box int, text string>>"
+
 # A node with the totals of its branch so far. It gets its `importance` once it is `waiting` for no more children.
 _BRANCH = {
     **dict.fromkeys("host node parent depth owner pages text_pages layouts waiting".split(), "long"),
@@ -60,79 +67,93 @@ def _host(url: str) -> Column:
     return F.when(host != "", F.xxhash64(host)).alias("host")
 
 
-def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
-    return (Page((html or b"").decode(errors="replace")) for html in batch["html"].cast(pa.large_binary()).to_pylist())
+def _described_boxes(page: Page) -> Iterator[tuple]:
+    own_blocks = [[] for _ in page.boxes]
+    for block in page.blocks:
+        own_blocks[block.box.number].append(block)
+    for box, blocks in zip(page.boxes, own_blocks):
+        texts = [block.text for block in blocks]
+        place = (box.parent.node, box.parent.number) if box.parent else (None, -1)
+        sizes = sum(map(len, texts)), sum(block.linked for block in blocks)
+        digest = name_hash("\n".join(texts)) if texts else None
+        phrases = list({name_hash(phrase) for text in texts for phrase in _PHRASE_END.split(text)})
+        yield box.node, *place, box.depth, box.marks, box.style, *sizes, digest, phrases
+
+
+def _parse(batches: Batches) -> Iterator[list]:
+    for batch in text_slices(batches, "html"):
+        pages = [Page(html or "") for html in batch["html"].to_pylist()]
+        blocks = [[(block.box.number, block.text) for block in page.blocks] for page in pages]
+        yield [batch["row"], batch["host"], batch["page"], [list(_described_boxes(page)) for page in pages], blocks]
+
 
+def _parsed_pages(pages: DataFrame) -> DataFrame:
+    """The stored boxes and blocks of every page, with hashes of its `host`, its html as `page`, and its `outline`."""
+    html = F.make_valid_utf8(F.col("html").cast("string")).alias("html")
+    others = whole_row(pages, "html", "text", "n_chars")
+    rows = pages.select(others, _host("url"), F.xxhash64("html").alias("page"), html)
+    parsed = map_batches(rows, _parse, StructType([rows.schema["row"], *StructType.fromDDL(_PARSED)]))
+    return checkpointed(parsed.withColumn("outline", F.xxhash64("boxes.node")), "parsed-pages")
 
-def _observe(batches: Batches) -> Iterator[list]:
-    """Count the pages on which each node has each layout and each phrase, and list each page's nodes as its outline.
 
-    A layout's row also sums up the text, and names the least of its pages.
+def _with_node_values(parsed: DataFrame, outlines: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add to each page the column `name` of `nodes`, as an array in the order of its boxes; 0 for an absent node."""
+    places = outlines.select("host", "outline", F.posexplode("nodes").alias("place", "node"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.zeroifnull(name).alias(name))))
+    values = lookup_join(places, nodes, ["host", "node"], "left").groupBy("host", "outline")
+    values = checkpointed(values.agg(in_order[name].alias(name)), "outline-values")
+    return lookup_join(parsed, values, ["host", "outline"], "left")
+
+
+def _distinct_articles(pages: DataFrame) -> DataFrame:
+    """The `boxes` of one page for each article of a host. `pages` have, for each box, its node's `other_texts`.
+
+    An article is known by the text of the box that is longest and, over the site, most varied.
     """
-    for batch in text_slices(batches, "html"):
-        layouts, phrases, least, outlines = defaultdict(lambda: [0, 0, 0, 0]), Counter(), {}, {}
-        for host, name, page in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), _parsed(batch)):
-            outlines[host, name] = [box.node for box in page.boxes]
-            blocks_of, depths = defaultdict(list), {None: 0}
-            for block in page.blocks:
-                blocks_of[block.box.node].append(block)
-            for box in page.boxes:
-                depths[box], blocks = depths[box.parent] + 1, blocks_of[box.node]
-                node = host, box.node, box.parent and box.parent.node, box.ordinal, depths[box]
-                chars, linked = sum(len(block.text) for block in blocks), sum(block.linked for block in blocks)
-                amounts = 1, bool(blocks), chars, linked
-                layout = (*node, box.style)
-                layouts[layout] = [*map(sum, zip(layouts[layout], amounts))]
-                least[layout] = min(name, least.get(layout, name))
-                phrases.update({(*node, name_hash(p)) for block in blocks for p in _PHRASE_END.split(block.text)})
-        rows = [(*key, True, *amounts, least[key], None) for key, amounts in layouts.items()]
-        rows += [(*key, False, pages, 0, 0, 0, None, None) for key, pages in phrases.items()]
-        rows += [(host, *[None] * 10, name, outline) for (host, name), outline in outlines.items()]
-        yield [list(column) for column in zip(*rows)]
-
-
-def _observations(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The counts of layouts and phrases, and the `outline` of each distinct `page`, from one reading of the pages."""
-    schema = (
-        "host long, node long, parent long, ordinal long, depth long, item long, is_layout boolean, "
-        "pages long, text_pages long, chars long, linked long, page long, outline array<long>"
-    )
-    seen = map_batches(pages.where("host IS NOT NULL").select("host", "page", "html"), _observe, schema)
-    seen = checkpointed(seen, "page-observations")
-    outlines = seen.where("node IS NULL").select("host", "page", "outline").dropDuplicates(["host", "page"])
-    return seen.where("node IS NOT NULL"), outlines
 
+    def weighed(box: Column, other_texts: Column) -> Column:
+        weight = F.when(box["marks"].bitwiseAND(VARYING) == 0, (box["chars"] - box["linked"]) * F.log1p(other_texts))
+        return F.struct(weight, box["digest"].alias("digest"))
+
+    article = F.array_max(F.zip_with("boxes", "other_texts", weighed))["digest"]
+    chosen = pages.groupBy("host", article).agg(F.min("page").alias("page"), F.min_by("boxes", "page").alias("boxes"))
+    return checkpointed(chosen.select("host", "page", "boxes"), "distinct-articles")
 
-def _nodes(items: DataFrame) -> DataFrame:
+
+def _nodes(articles: DataFrame) -> DataFrame:
     """The merged trees: one row for each `host` and `node` that is on more than one page. The least is its `owner`."""
-    node, sums = ["host", "node", "parent", "ordinal", "depth"], ["pages", "text_pages", "chars", "linked"]
-    items = items.groupBy(*node, "item", "is_layout").agg(
-        F.min("page").alias("page"), *[F.sum(name).alias(name) for name in sums]
-    )
-    layout_pages, phrase_pages = (F.when(kind, F.col("pages")) for kind in (F.col("is_layout"), ~F.col("is_layout")))
-    nodes = items.groupBy(*node).agg(
-        F.min("page").alias("owner"),
-        F.sum(layout_pages).alias("pages"),
-        F.count(layout_pages).alias("layouts"),
-        (F.sum(layout_pages * F.ln(layout_pages)) / F.sum(layout_pages)).alias("layout_spread"),
-        F.avg(1 / phrase_pages).alias("concentration"),
-        *[F.sum(name).alias(name) for name in sums[1:]],
-    )
-    # A phrase counts once on a page, so one that is on n pages has the entropy ln n.
-    excess = F.col("concentration") * F.col("text_pages") - 1
-    novelty = F.coalesce(F.round(F.try_divide(excess, F.col("text_pages") - 1), 9), F.lit(1.0))
-    content = F.zeroifnull(novelty * (1 - F.try_divide("linked", "chars"))).alias("content")
-    presentation = (1 - F.col("layout_spread") / F.ln("pages")).alias("presentation")
+    boxes, node, count = articles.select("host", "page", F.inline("boxes")), ["host", "node"], F.col("count")
+    entropy = F.ln(F.sum(count)) - F.sum(count * F.ln(count)) / F.sum(count)
+
+    def over_items(items: Column, **measures: Column) -> DataFrame:
+        counts = boxes.select(*node, items.alias("item")).dropna().groupBy(*node, "item").count()
+        return counts.groupBy(*node).agg(*[measure.alias(name) for name, measure in measures.items()])
+
+    totals = [F.min("page").alias("owner"), F.count("*").alias("pages"), F.count("digest").alias("text_pages")]
+    totals += [F.sum(name).alias(name) for name in ("chars", "linked")]
+    parts = [
+        boxes.groupBy(*node, "parent", "depth").agg(*totals),
+        over_items(F.col("style"), layouts=F.count("*"), layout_entropy=entropy),
+        over_items(F.col("digest"), text_entropy=entropy),
+        # A phrase counts once on a page, so one that is on n pages has the entropy H = ln n. This is the mean exp(-H).
+        over_items(F.explode("phrases"), concentration=F.avg(1 / count)),
+    ]
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    nodes = parts.groupBy(*node).agg(*[F.max(name).alias(name) for name in parts.columns if name not in node])
+
+    def of_possible(pages: Column) -> Column:
+        """0 for one page's worth of text, and 1 for as many as there are pages."""
+        return F.coalesce(F.try_divide(pages - 1, F.col("text_pages") - 1), F.lit(1.0))
+
+    novelty = of_possible(F.exp("text_entropy")) * of_possible(F.col("concentration") * F.col("text_pages"))
+    content = F.round(F.zeroifnull(novelty * (1 - F.try_divide("linked", "chars"))), 9).alias("content")
+    presentation = F.round(F.col("layout_entropy") / F.ln("pages"), 9).alias("presentation")
     counts = "pages", "text_pages", "layouts", "chars"
-    return nodes.where("pages > 1").select(*node, "owner", *counts, presentation, content)
+    return nodes.where("pages > 1").select(*node, "parent", "depth", "owner", *counts, presentation, content)
 
 
 def _first_parts(nodes: DataFrame) -> DataFrame:
     """What each node brings to its own branch, and for each child a row that makes its parent wait for it."""
-    parents = nodes.select("host", F.col("node").alias("parent"), F.col("pages").alias("possible"))
-    enough = F.least(F.greatest(_RUN_SHARE * F.col("possible"), F.lit(3)), "possible")
-    nodes = lookup_join(nodes, parents, ["host", "parent"], "left")
-    nodes = nodes.where((F.col("ordinal") == 1) | (F.col("pages") >= enough))
     informative = F.col("chars") * F.col("content")
     own = {
         "waiting": F.lit(0),
@@ -224,64 +245,65 @@ def _node_verdicts(branches: DataFrame, threshold: float) -> DataFrame:
     return checkpointed(lookup_join(branches, sites, ["host"]).select("host", "node", verdict), "node-verdicts")
 
 
-def _page_verdicts(pages: DataFrame, threshold: float) -> DataFrame:
-    """For each `host` and distinct `page`, the `verdicts` on its boxes, as one byte for each in their order."""
-    items, outlines = _observations(pages)
-    verdicts = _node_verdicts(_branches(checkpointed(_nodes(items), "style-trees")), threshold)
-    boxes = outlines.select("host", "page", F.posexplode("outline").alias("position", "node"))
-    boxes = lookup_join(boxes, verdicts, ["host", "node"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.char(F.zeroifnull("verdict")).alias("byte"))))
-    packed = F.array_join(in_order["byte"], "").cast("binary").alias("verdicts")
-    return checkpointed(boxes.groupBy("host", "page").agg(packed), "page-verdicts")
+def _with_verdicts(parsed: DataFrame, threshold: float) -> DataFrame:
+    """Add to each page the `verdict` on each of its boxes; null if it has no host."""
+    hosted = parsed.where("host IS NOT NULL").select("host", "page", "outline", "boxes")
+    outlines = hosted.select("host", "outline", F.col("boxes.node").alias("nodes")).distinct()
+    texts = hosted.select("host", F.inline(F.arrays_zip("boxes.node", "boxes.digest"))).dropna()
+    variety = texts.groupBy("host", "node").agg((F.count_distinct("digest") - 1).alias("other_texts"))
+    tables = outlines, variety.where("other_texts > 0")
+    outlines, variety = side_by_side(parsed.sparkSession, partial(checkpointed, label="site-shapes"), tables)
 
+    articles = _distinct_articles(_with_node_values(hosted, outlines, variety, "other_texts"))
+    verdicts = _node_verdicts(_branches(checkpointed(_nodes(articles), "style-trees")), threshold)
+    return _with_node_values(parsed, outlines, verdicts, "verdict")
 
-def _noise_and_trunk(page: Page, verdicts: bytes) -> tuple[set[int], set[int]]:
-    """A page's *noise*, the nodes of unimportant branches or content, and those of its nodes that are in the trunk."""
-    judged, crown, pruned, noise, trunk = {None}, set(), set(), set(), set()
-    for box, verdict in zip(page.boxes, verdicts):
-        if not verdict or box.parent not in judged:
-            continue
-        judged.add(box)
-        if verdict & _TRUNK:
-            trunk.add(box.node)
-        if verdict & _TIP or box.parent in crown:
-            crown.add(box)
-        if box.parent in pruned or verdict & (_WEAK_IN_CROWN if box in crown else _WEAK_BESIDE):
-            pruned.add(box)
-        if box in pruned or verdict & _DULL:
-            noise.add(box.node)
-    return noise, trunk
+
+def _findings(page: Outline, verdicts: Sequence[int], use_markup: bool) -> Findings:
+    def with_bits(bits: int) -> set[int]:
+        return {box for box, verdict in enumerate(verdicts) if verdict & bits}
+
+    crown = page.within(with_bits(_TIP))
+    inside = crown | page.within(page.marked(ARTICLE) if use_markup else ())
+    pruned = page.within(with_bits(_WEAK_IN_CROWN) | with_bits(_WEAK_BESIDE) - inside - page.around(inside))
+    return Findings(with_bits(_JUDGED), pruned | with_bits(_DULL), with_bits(_TRUNK), crown)
 
 
-def _main_texts(batch: pa.RecordBatch, use_markup: bool) -> Iterator[str]:
-    for page, verdicts in zip(_parsed(batch), batch["verdicts"].to_pylist()):
-        noise, trunk = _noise_and_trunk(page, verdicts or b"")
-        important = (block for block in page.blocks if block.box.node not in noise)
-        yield "\n\n".join(block.text for block in (article_blocks(page, noise, trunk) if use_markup else important))
+def _boxes_kept(use_markup: bool, verdicts: pa.Array, *outlines: pa.Array) -> pa.Array:
+    """For each page, whether each of its boxes is part of the main text."""
+    bounds, kept = bounds_of(outlines[0].value_lengths().to_numpy()), []
+    columns = [column.flatten().to_numpy() for column in outlines]
+    for (first, last), verdict in zip(pairwise(bounds), verdicts.to_numpy(zero_copy_only=False)):
+        page = Outline(*[column[first:last].tolist() for column in columns])
+        tree = _findings(page, [] if verdict is None else verdict.tolist(), use_markup)
+        boxes = article_boxes(page, tree) if use_markup else set(range(last - first)) - tree.noise
+        kept += [box in boxes for box in range(last - first)]
+    return pa.ListArray.from_arrays(bounds, pa.array(kept, pa.bool_()))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, *, use_markup: bool = True) -> DataFrame:
     """The rows of `pages` with `text` and its `n_chars` in place of `html`. A site is a host of `url`.
 
-    A node goes if its importance is below `threshold` times that of the site's main content. One that is on a single
-    page is no part of a template, and stays. With `use_markup`, what a page declares as a menu, header, footer,
-    sidebar, notice, advert, form or comment goes too, and its declared article stays.
+    A node goes if its importance is below `threshold` times that of the site's main content. One that comes with a
+    single article is no part of a template, and stays. With `use_markup`, what is left loses what the page declares as
+    a menu, header, footer, sidebar, notice, advert, form or comment, and what lies outside its declared article.
 
     Character references are decoded, white space and line breaks within a block become one space, and blocks are
     joined by an empty line. Scripts, styles and hidden elements give no text.
 
     - Null or empty html gives an empty text. Broken markup is read as far as it goes, and no page is too long or deep.
-    - A page without a host, or alone on its host, is judged by its markup only.
-    - Every row gives a row, also if it is repeated or has no id.
+    - A page without a host, or whose host has no other article, is judged by its markup only.
+    - Every row gives a row, also if it is repeated or has no id, and an empty table gives an empty one.
     - Other columns pass through, unless they have the name of a result column, which replaces them.
     """
 
-    def extract(batches: Batches) -> Iterator[list]:
-        for batch in text_slices(batches, "html"):
-            yield [batch["row"], list(_main_texts(batch, use_markup))]
+    def boxes_kept(verdicts: pa.Array, parents: pa.Array, marks: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _boxes_kept(use_markup, verdicts, parents, marks, sizes)
 
-    rows = pages.select(whole_row(pages, "html", "text", "n_chars"), _host("url"), F.col("html").alias("html"))
-    rows = rows.withColumn("page", F.xxhash64("html"))
-    informed = lookup_join(rows, _page_verdicts(rows, threshold), ["host", "page"], "left")
-    texts = map_batches(informed, extract, StructType([rows.schema["row"], StructField("text", StringType())]))
+    sizes = F.zip_with("boxes.chars", "boxes.linked", lambda chars, linked: chars - linked)
+    judge = column_function(pages.sparkSession, boxes_kept, "array<boolean>")
+    judged = _with_verdicts(_parsed_pages(pages), threshold)
+    judged = judged.select("row", "blocks", judge("verdict", "boxes.above", "boxes.marks", sizes).alias("kept"))
+    text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block["box"]])["text"], "\n\n")
+    texts = judged.select("row", text.alias("text"))
     return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))

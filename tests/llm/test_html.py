@@ -1,18 +1,23 @@
 """Main-text extraction. All pages and addresses here are made up for the tests."""
 
 import html
+import math
 import random
 import re
+from collections import Counter, defaultdict, namedtuple
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimtrail.llm import queries
-from claimtrail.llm.dom import Page
+from claimtrail.llm.dom import VARYING, Page
 from claimtrail.llm.style_tree import extract_main_text
 from tests.llm.corpus import frame, prose, read_rows, with_clashing_columns
 from tests.support import rows_of
 
 PAGES = "page_id long, url string, html string"
+Branch = namedtuple("Branch", "node parts content text_pages importance chars informative main")
 
 
 @pytest.mark.parametrize(
@@ -34,12 +39,15 @@ def test_blocks_of_broken_and_ordinary_markup(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
+def marked_article(page: str) -> str:
+    blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks)))
+
+
 def test_the_query_returns_each_article(spark, sample_data):
     expected = []
     for key, url, page in read_rows(sample_data, "pages", "page_id", "url", "html"):
-        blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
-        text = "\n\n".join(filter(None, blocks))
+        text = marked_article(page)
         expected.append((key, url, text, len(text)))
     assert rows_of(queries.html_extraction(spark, sample_data)) == sorted(expected)
 
@@ -111,5 +119,116 @@ def test_the_title_tells_an_article_from_unmarked_comments_and_copies_keep_their
     assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text") == expected
 
 
+SITES = {
+    "sections": (
+        "<nav>Home</nav><article><h1>{0}</h1><p>{1}</p><section id='side-effects'><h2>Side effects</h2><p>{2}</p>"
+        "</section><h2 id='market-share' class=large>Market share</h2><div class='related-work'>{3}</div>"
+        "<div class=comments><p>{4}</div></article>",
+        "{0}|{1}|Side effects|{2}|Market share|{3}",
+    ),
+    "wrapped": (
+        "<div class='content-sidebar-wrap'><article><h2>{0}</h2><p>{1}<p>{2}</article><aside>{3}</aside></div>",
+        "{0}|{1}|{2}",
+    ),
+    "form": ("<form><nav>Home</nav><div><h2>{0}</h2><p>{1}<p>{2}</div><footer>Legal</footer></form>", "{0}|{1}|{2}"),
+    "talkative": (
+        "<div><h1>{0}</h1></div><div class='comment-thread'><article><p>{1}<p>{2}<p>{3}<p>{4}</article></div>",
+        "{0}",
+    ),
+    "unmarked": ("<div class='side-by-side'><p>{0}<p>{1}<div id='social-impact'>{2}</div></div>", "{0}|{1}|{2}"),
+}
+
+
+def test_no_name_removes_the_article_or_a_part_of_it(spark):
+    rng, rows, expected = random.Random(4), [], []
+    for (site, (template, article)), pages in [(site, pages) for site in SITES.items() for pages in (1, 50)]:
+        for _ in range(pages):
+            texts = [prose(rng, 12) for _ in range(5)]
+            rows.append((len(rows), f"https://{site}{pages}.example/", template.format(*texts)))
+            expected.append((*rows[-1][:2], article.replace("|", "\n\n").format(*texts)))
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "url", "text") == expected
+
+
+def test_the_tree_overrules_the_markup_and_judges_a_notice_on_any_share_of_the_pages(spark):
+    rng, rows, expected = random.Random(5), [], []
+    notice, teaser = prose(rng, 25), prose(rng, 90)
+    for with_notice in (2, 39, 90):
+        for number in range(100):
+            article = prose(rng, 60)
+            page = f"<article>{teaser}</article><div><div class=widget>{article}</div></div>"
+            rows.append((len(rows), f"//{with_notice}.example", page + f"<div>{notice}</div>" * (number < with_notice)))
+            expected.append((len(expected), article))
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text") == expected
+    alone = extract_main_text(frame(spark, [(0, None, rows[0][2])], PAGES))
+    assert rows_of(alone, "page_id", "text") != expected[:1]
+
+
+def naive_noise(site: list[Page]) -> set[int]:
+    """The unimportant nodes of one site, from a style tree that is built in memory."""
+
+    def texts(page, box):
+        return tuple(block.text for block in page.blocks if block.box is box)
+
+    def unlinked(page, box):
+        return sum(len(block.text) - block.linked for block in page.blocks if block.box is box)
+
+    def entropy(values):
+        return -sum(n / len(values) * math.log(n / len(values)) for n in Counter(values).values())
+
+    variety, articles, nodes, children = defaultdict(set), {}, defaultdict(list), defaultdict(set)
+    for page, box in [(page, box) for page in site for box in page.boxes if texts(page, box)]:
+        variety[box.node].add(texts(page, box))
+    for page in site:
+        boxes = [box for box in page.boxes if texts(page, box) and not box.marks & VARYING]
+        main = max(boxes, key=lambda box: unlinked(page, box) * math.log(len(variety[box.node])))
+        articles.setdefault(texts(page, main), page)
+    for page, box in [(page, box) for page in articles.values() for box in page.boxes]:
+        nodes[box.node].append((box.style, texts(page, box), unlinked(page, box)))
+        if len(nodes[box.node]) > 1:
+            children[box.parent and box.parent.node].add(box.node)
+
+    def measure(node):
+        styles, own, sizes = zip(*nodes[node])
+        own = [blocks for blocks in own if blocks]
+        chars, novelty = len("".join(map("".join, own))), 1
+        if len(own) > 1:
+            spread = Counter(p for blocks in own for p in {p for b in blocks for p in re.split("[.!?:|·•–—] ", b)})
+            worths = math.exp(entropy(own)), len(own) * sum(1 / n for n in spread.values()) / len(spread)
+            novelty = math.prod((worth - 1) / (len(own) - 1) for worth in worths)
+        content, parts = novelty * sum(sizes) / max(chars, 1), [*map(measure, children[node])]
+        weighted = [(len(own), content)] + [(len(nodes[p.node]), p.importance) for p in parts if p.chars]
+        importance = sum(w * value for w, value in weighted) / total if (total := sum(w for w, _ in weighted)) else 1
+        if parts:
+            importance += (1 - 0.9 ** len(set(styles))) * entropy(styles) / math.log(len(styles)) * (1 - importance)
+        sums = chars + sum(p.chars for p in parts), chars * content + sum(p.informative for p in parts)
+        main = max([(chars * content, content), *(p.main for p in parts)])
+        return Branch(node, parts, content, len(own), importance, *sums, main)
+
+    def noise(branch, root, in_crown=False, pruned=False):
+        in_trunk = 2 * branch.informative > root.informative
+        in_crown |= in_trunk and all(2 * part.informative <= root.informative for part in branch.parts)
+        is_minor = branch.informative / len(nodes[branch.node]) < 0.1 * root.informative / len(articles)
+        pruned |= is_minor and branch.importance < root.main[1] * (0.5 if in_crown or in_trunk else 0.75)
+        found = {branch.node} if pruned or branch.text_pages > 1 and branch.content < root.main[1] / 2 else set()
+        return found.union(*(noise(part, root, in_crown, pruned) for part in branch.parts))
+
+    return noise(root := measure(0), root) if children else set()
+
+
+def test_the_tree_alone_equals_a_naive_one_and_finds_nearly_every_article(spark, larger_data):
+    pages = spark.read.parquet(f"{larger_data}/pages.parquet")
+    sites, expected = defaultdict(dict), []
+    for key, url, markup in pages.orderBy(F.xxhash64("html")).select("page_id", "url", "html").collect():
+        sites[urlsplit(url).hostname][key] = Page(markup)
+    for site in sites.values():
+        noise = naive_noise(list(site.values()))
+        for key, page in site.items():
+            expected.append((key, "\n\n".join(block.text for block in page.blocks if block.box.node not in noise)))
+    found = rows_of(extract_main_text(pages, use_markup=False), "page_id", "text")
+    assert found == sorted(expected)
+    articles = {(key, marked_article(markup)) for key, markup in read_rows(larger_data, "pages", "page_id", "html")}
+    assert len(articles.intersection(found)) > 0.9 * len(found)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
