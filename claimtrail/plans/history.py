@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtrail.operators.bloom import selective_join
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.updates import CLAIM_ID, UPSERT, usable_updates
 from claimtrail.session import checkpointed
@@ -45,7 +46,7 @@ class ClaimHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, f"{folder}/claim_history", [CLAIM_ID], in_parts=True)
+        self.table = VersionedTable(spark, f"{folder}/claim_history", [CLAIM_ID])
 
     def start(self, claims: DataFrame) -> None:
         """Make each distinct row of `claims` an open version without an update id."""
@@ -57,11 +58,12 @@ class ClaimHistory:
         """Add a delivery, writing only the claims that it names. Repeating or reordering deliveries changes nothing.
 
         An update closes its claim's open versions and, unless it is a withdrawal, opens one. It is stale, and does
-        neither, if an update of the claim with a greater id arrived no later.
+        neither, if an update of the claim with a greater id arrived no later. The stored history is scanned once.
         """
         arriving = usable_updates(updates)
-        known = self.table.look_up(arriving.select(CLAIM_ID).distinct()).drop("valid_to", "closed_by")
-        self.table.upsert(_with_successors(checkpointed(known.unionByName(arriving).distinct(), "claim-changes")))
+        known = selective_join(self.table.read(), arriving.select(CLAIM_ID), [CLAIM_ID], "left_semi")
+        changes = known.drop("valid_to", "closed_by").unionByName(arriving).distinct()
+        self.table.upsert(_with_successors(checkpointed(changes, "claim-changes")))
 
     def versions(self) -> DataFrame:
         """The fact's columns with `update_id`, `valid_from` and, once closed, `valid_to` and `closed_by`."""

@@ -9,6 +9,7 @@ from claimtrail.functions.claims import is_traceable
 from claimtrail.functions.dates import service_period
 from claimtrail.operators import updates as delivery
 from claimtrail.operators.basket import class_candidates
+from claimtrail.operators.bloom import selective_join
 from claimtrail.operators.journey import journey_rows, with_fact_dates
 from claimtrail.operators.layout import journey_columns
 from claimtrail.operators.updates import CLAIM_ID
@@ -37,7 +38,8 @@ class MaintainedJourney:
     Four tables share their version numbers, and `table` is published last:
 
     - `applied`: each claim id's greatest update so far, so that an older one in a later delivery changes nothing.
-    - `claims`: the claims that the study is about, in parts by patient.
+    - `claims`: the claims that the study is about. A delivery scans them twice, first the ids alone, and takes from
+      them only the histories of the patients that it touches.
     - `bounds`: one claim from the fact's first day and one from its last. The fact's dates are put on the rows when
       they are read, and only if one of these two claims is replaced must the fact's dates be scanned.
     - `table`: the journey's other 86 columns.
@@ -48,7 +50,7 @@ class MaintainedJourney:
         self.study = study
         self.table = VersionedTable(spark, f"{folder}/patient_journey", [PATIENT])
         self.applied = VersionedTable(spark, f"{folder}/journey_updates", [CLAIM_ID])
-        self.claims = VersionedTable(spark, f"{folder}/journey_claims", [PATIENT, CLAIM_ID], in_parts=True)
+        self.claims = VersionedTable(spark, f"{folder}/journey_claims", [PATIENT, CLAIM_ID])
         self.bounds = VersionedTable(spark, f"{folder}/journey_bounds", [CLAIM_ID])
         pin_settings(spark, self.table.path, study.to_json())
 
@@ -95,8 +97,9 @@ class MaintainedJourney:
                 lambda: self.claims.replace_keys(changed, added, version),
                 lambda: self._move_bounds(inputs, latest, version),
             )
-            touched = changed.select(PATIENT).distinct()
-            self.table.replace_keys(touched, self._journeys(self.claims.look_up(touched, version), inputs), version)
+            touched = changed.select(PATIENT)
+            histories = selective_join(self.claims.read(version), touched, [PATIENT], "left_semi")
+            self.table.replace_keys(touched.distinct(), self._journeys(histories, inputs), version)
 
     def _move_bounds(self, inputs: Inputs, latest: DataFrame, version: int) -> None:
         claims = self.bounds.read(version - 1)

@@ -9,18 +9,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtrail.operators.joins import lookup_join
-from claimtrail.session import shuffle_partitions
 from claimtrail.sources.files import Location, note_schema, read_folder
 
 DELETED = "_deleted"
-_PART = "_part"
 
 # Kinds of commit. A snapshot sorts after the changes of the same version, which it includes.
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -37,19 +35,13 @@ class VersionedTable:
 
     A write may name its version. Repeating a published version does nothing, which makes a replayed streaming
     batch harmless. After `compact_after` upserts the table is folded into a new snapshot.
-
-    A table `in_parts` keeps its rows in subfolders by a hash of the first key, as many as the session that first
-    wrote it had shuffle partitions. `look_up` then opens only the parts that it needs.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8, in_parts: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
-        self.in_parts = in_parts
 
     def version(self) -> int | None:
         """The latest published version, or None if nothing has been stored yet."""
@@ -61,12 +53,19 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the latest."""
-        return self._read(version, F.lit(True))
-
-    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that agree with a row of `wanted` on all its columns, of which the first key is one."""
-        in_parts = F.col(_PART).isin(wanted.agg(F.collect_set(self._part)).first()[0]) if self.in_parts else F.lit(True)
-        return lookup_join(self._read(version, in_parts), wanted, wanted.columns, "left_semi")
+        snapshot, *upserts = self._live_commits(version)
+        rows = self._open(snapshot)
+        if not upserts:
+            return rows
+        changes = reduce(
+            DataFrame.unionByName,
+            [self._open(commit).withColumn("_version", F.lit(commit.version)) for commit in upserts],
+        )
+        untouched = lookup_join(rows, changes.select(*self.keys), self.keys, "left_anti")
+        if len(upserts) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("_newest", newest).where("_version = _newest")
+        return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
@@ -102,28 +101,6 @@ class VersionedTable:
         oldest = self._live_commits(max(self.version() - 1, self._commits()[0].version))[0]
         return [f"{self.path}/{commit.folder}" for commit in self._commits() if commit < oldest]
 
-    @cached_property
-    def _part(self) -> Column:
-        counts = Location(self.spark, f"{self.path}/_parts")
-        if not counts.children():
-            Location(self.spark, f"{self.path}/_parts/{shuffle_partitions(self.spark)}").create()
-        return F.pmod(F.xxhash64(self.keys[0]), int(counts.children()[0])).cast("int")
-
-    def _read(self, version: int | None, in_parts: Column) -> DataFrame:
-        snapshot, *upserts = self._live_commits(version)
-        rows = self._open(snapshot, in_parts)
-        if not upserts:
-            return rows
-        changes = reduce(
-            DataFrame.unionByName,
-            [self._open(commit, in_parts).withColumn("_version", F.lit(commit.version)) for commit in upserts],
-        )
-        untouched = lookup_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-        if len(upserts) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
-
     def _write_version(self, rows: DataFrame, kind: str, version: int | None) -> None:
         if version is None:
             version = max((commit.version + 1 for commit in self._commits()), default=0)
@@ -132,14 +109,12 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
-        if self.in_parts:
-            rows = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=_PART if self.in_parts else None)
+        rows.write.parquet(f"{self.path}/{folder}")
         note_schema(f"{self.path}/{folder}", rows)
         Location(self.spark, f"{self.path}/_published/{folder}").create()
 
-    def _open(self, commit: _Commit, in_parts: Column) -> DataFrame:
-        return read_folder(self.spark, f"{self.path}/{commit.folder}").where(in_parts).drop(_PART)
+    def _open(self, commit: _Commit) -> DataFrame:
+        return read_folder(self.spark, f"{self.path}/{commit.folder}")
 
     def _commits(self) -> list[_Commit]:
         folders = Location(self.spark, f"{self.path}/_published").children()

@@ -2,80 +2,109 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.claims import is_traceable, qualifies, sequence_key
 from claimtrail.operators.basket import basket_claims
-from claimtrail.operators.dimensions import product_codes, with_product
+from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.updates import CLAIM_ID, UPSERT, usable_updates
-from claimtrail.session import cached
-from claimtrail.sources.versioned import VersionedTable
+from claimtrail.session import side_by_side, stored_at
+from claimtrail.sources.files import Location, note_schema, read_folder
+from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.streaming.monitors import BasketMonitor
 from claimtrail.study import FILL, JOURNEY_KEY, PATIENT
 
-_PAID_KEY = (*JOURNEY_KEY, CLAIM_ID)
-
-
-def _first_fills(paid: DataFrame) -> DataFrame:
-    return paid.groupBy(*JOURNEY_KEY).agg(
-        F.min("svc_dt").alias("first_fill_date"),
-        F.min_by(CLAIM_ID, "seq").alias(CLAIM_ID),
-        F.count("*").alias("paid_claims"),
-    )
+# A patient or a claim id with more paid claims than this in the seed has them spread over several rows of the state.
+_STATE_ROW_CLAIMS = 1024
+# It ends the sequence key in a fill's name, and sorts before anything that could continue the key.
+_END = "\0"
 
 
 class FirstFillCorrections(BasketMonitor):
     """Each journey's first fill and number of paid claims, under a stream of claim updates.
 
-    The state has, for each updated claim, the fill that its greatest update makes of it, if any, and the patients and
-    drug codes under which updates have made it one. A minimum cannot be undone, so the basket's paid claims are kept
-    in a slim table, from which a withdrawn fill finds its successor. A batch opens the parts of it that it touches.
-    Version 0 of a table is the seed, and batch n makes version n + 1.
-    """
+    A minimum cannot be undone, so Spark's state holds the basket's paid claims, in two aggregates:
 
-    @cached_property
-    def paid(self) -> VersionedTable:
-        """The basket's distinct paid claims, by patient."""
-        return self._table_in_parts("paid_claims", _PAID_KEY)
+    1. By claim id: every fill that the seed or an update has made of it, and its greatest update id. Only the fills of
+       that update hold. This is how a withdrawal, which names nothing else, finds its journeys.
+    2. By journey: the fills that it has had, and those that no longer hold. The least of the others is its first.
 
-    @cached_property
-    def claim_index(self) -> VersionedTable:
-        """The journeys of the seed's paid claims, by claim id, which is all that a withdrawal names. Written once."""
-        return self._table_in_parts("claim_index", [CLAIM_ID])
+    Both only ever grow, so the order of the updates cannot matter. The seed enters with the first batch, and no later
+    batch reads a stored table. A patient with very many claims in the seed is kept in several `section`s, in the state
+    and in the table, and `read` joins them. Version 0 of the table is the seed, and batch n makes version n + 1.
+    """
+
+    key = (*JOURNEY_KEY, "section")
+    first_version = 1
 
     def seed(self, claims: DataFrame) -> None:
         """Start from the fact `claims`. Call it before the first batch; later calls do nothing."""
-        if self.table.version() is None:
-            self.paid.replace(self._paid_claims(claims).distinct(), version=0)
-            paid = self.paid.read(version=0)
-            self.claim_index.replace(paid.select(*_PAID_KEY), version=0)
-            self.table.replace(_first_fills(paid))
+        if self.table.version() is not None:
+            return
+        folder = self._seed_folder(new=True)
+        paid = stored_at(self._paid_claims(claims).distinct(), f"{folder}/paid")
+        note_schema(f"{folder}/paid", paid)
+
+        def store_crowded(column: str) -> None:
+            parts = paid.groupBy(column).agg(F.ceil(F.count("*") / _STATE_ROW_CLAIMS).alias("parts"))
+            stored_at(parts.where("parts > 1"), f"{folder}/crowded_{column}")
+
+        side_by_side(self.spark, store_crowded, [PATIENT, CLAIM_ID])
+        sections = self._in_sections(paid).groupBy(*self.key)
+        self.table.replace(sections.agg(F.min("seq").alias("seq"), F.count("*").alias("paid_claims")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_fill = (F.col("change_cd") == UPSERT) & is_traceable() & qualifies(FILL, self.study)
-        fill = F.when(is_fill, F.struct(PATIENT, "ndc_cd", "svc_dt", sequence_key().alias("seq")))
-        place = F.when(is_fill, F.struct(PATIENT, "ndc_cd"))
-        claims = usable_updates(stream).groupBy(CLAIM_ID)
-        return claims.agg(F.max_by(fill, "update_id").alias("fill"), F.collect_set(place).alias("places"))
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        codes = product_codes(self.products, self.study.group_col, self.study.basket)
-        with self._computed(batch) as latest:
-            added = with_product(latest.select(CLAIM_ID, "fill.*"), codes).select(*_PAID_KEY, "svc_dt", "seq")
-            restated = with_product(latest.select(CLAIM_ID, F.inline("places")), codes).select(*_PAID_KEY)
-            seeded = self.claim_index.look_up(latest.select(CLAIM_ID))
-            with cached(seeded.unionByName(restated).distinct()) as changed:
-                self.paid.replace_keys(changed, added, version)
-                touched = changed.select(*JOURNEY_KEY).distinct()
-                self.table.replace_keys(touched, _first_fills(self.paid.look_up(touched, version)), version)
-
-    def _table_in_parts(self, name: str, keys) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", keys, self.table.compact_after, in_parts=True)
-
-    def _paid_claims(self, claims: DataFrame) -> DataFrame:
+        name = F.concat_ws(_END, "seq", "update_id").alias("name")
+        fill = F.when(F.col("seq").isNotNull(), F.struct(*self.key, name, "update_id"))
+        claims = self._events(stream).groupBy(CLAIM_ID, "part")
+        claims = claims.agg(F.collect_set(fill).alias("fills"), F.max("update_id").alias("latest"))
+
+        fills = claims.select("latest", F.inline("fills"))
+        displaced = F.when(~F.col("update_id").eqNullSafe(F.col("latest")), F.col("name"))
+        holding = F.array_except(F.collect_set("name"), F.collect_set(displaced)).alias("holding")
+        sections = fills.groupBy(*self.key).agg(holding, F.max("latest").alias("latest"))
+        return sections.where("latest IS NOT NULL").select(
+            *self.key,
+            F.substring_index(F.array_min("holding"), _END, 1).alias("seq"),
+            F.size("holding").cast("long").alias("paid_claims"),
+            (F.size("holding") == 0).alias(DELETED),
+        )
+
+    def read(self) -> DataFrame:
+        stored = self.table.read()
+        crowded = stored.where("section > 0").groupBy(*JOURNEY_KEY).agg(F.min("seq"), F.sum("paid_claims"))
+        id_type = read_folder(self.spark, f"{self._seed_folder()}/paid").schema[CLAIM_ID].dataType
+        return stored.where("section = 0").drop("section").union(crowded).select(
+            *JOURNEY_KEY,
+            F.substring_index("seq", "-", 3).cast("date").alias("first_fill_date"),
+            F.regexp_replace("seq", "^([^-]*-){4}", "").cast(id_type).alias(CLAIM_ID),
+            "paid_claims",
+        )
+
+    def _events(self, stream: DataFrame) -> DataFrame:
+        """The fills of the seed and of the updates, and a notice of each update for every `part` of its claim id."""
+        updates, seed = usable_updates(stream), f"{self._seed_folder()}/paid"
+        seeded = self.spark.readStream.schema(read_folder(self.spark, seed).schema).parquet(seed)
+        restated = self._paid_claims(updates.where(F.col("change_cd") == UPSERT), "update_id")
+        fills = self._in_sections(restated.unionByName(seeded, allowMissingColumns=True))
+        events = fills.unionByName(updates.select(CLAIM_ID, "update_id"), allowMissingColumns=True)
+        own_part, every_part = F.pmod(F.xxhash64(PATIENT, "seq"), "parts"), F.sequence(F.lit(0), F.col("parts") - 1)
+        part = F.explode(F.when(F.col("seq").isNull(), every_part).otherwise(F.array(own_part)))
+        return self._with_parts(events, CLAIM_ID).fillna(1, ["parts"]).withColumn("part", part)
+
+    def _in_sections(self, paid: DataFrame) -> DataFrame:
+        """Add each claim's `section`: 0 if its patient is kept whole, and otherwise a number from 1."""
+        section = F.zeroifnull(F.pmod(F.xxhash64("seq"), "parts") + 1)
+        return self._with_parts(paid, PATIENT).withColumn("section", section).drop("parts")
+
+    def _with_parts(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the number of `parts` of each value of `column` that was crowded in the seed; null for any other."""
+        return lookup_join(rows, self.spark.read.parquet(f"{self._seed_folder()}/crowded_{column}"), [column], "left")
+
+    def _seed_folder(self, new: bool = False) -> str:
+        """Each attempt at seeding has its own folder, so one that stopped is neither used nor overwritten."""
+        return f"{self.folder}/seed/{len(Location(self.spark, f'{self.folder}/seed').children()) + new}"
+
+    def _paid_claims(self, claims: DataFrame, *carried: str) -> DataFrame:
         paid = basket_claims(claims, self.products, self.study).where(FILL.qualifier)
-        return paid.select(*_PAID_KEY, "svc_dt", "seq")
+        return paid.select(*JOURNEY_KEY, CLAIM_ID, "seq", *carried)

@@ -1,27 +1,35 @@
 """Following a growing table as a stream, where it lies.
 
 Spark's checkpoint lists the files that a job has consumed, so a restart takes exactly those that were added since.
-Files must arrive whole and under new names.
+Files must arrive whole and under new names. A batch takes as many as fit in `BATCH_SETTING`, and at least one, so
+neither a backlog of any size nor a trickle of small files changes how much a batch has to hold.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from claimtrail.session import shuffle_partitions
 from claimtrail.sources.files import Location
 from claimtrail.sources.inputs import Source, is_path, read_source
 from claimtrail.sources.schemas import conform
 
+BATCH_SETTING = "spark.claimtrail.maxBatchBytes"
+# By default a batch has this many bytes of files for each shuffle partition.
+_BYTES_PER_PARTITION = 32 * 2**20
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+
+def _reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     # By default Spark skips a file that is dated a week before the newest, as a late copy from an archive may be.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    default = _BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_SETTING, str(default)))
 
 
 def read_inbox(
@@ -37,11 +45,10 @@ def _as_pattern(file: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
-def follow(spark: SparkSession, source: Source, schema: StructType, batches: int = 3) -> DataFrame:
+def follow(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     """A Parquet path, a catalog table or a stream, as a stream with the declared `schema`. Nothing is copied.
 
-    The files that are there already are taken in up to `batches` batches. A view or a batch DataFrame cannot tell
-    which of its rows are new, and is refused.
+    A view or a batch DataFrame cannot tell which of its rows are new, and is refused.
     """
     name = "the followed table"
     if isinstance(source, DataFrame) and source.isStreaming:
@@ -52,8 +59,7 @@ def follow(spark: SparkSession, source: Source, schema: StructType, batches: int
     if is_view:
         raise ValueError("a view or batch DataFrame cannot be followed; give a path, a stored table or a stream")
 
-    stored = read_source(spark, source)
-    reader = _reader(spark, math.ceil(len(stored.inputFiles()) / batches))
+    stored, reader = read_source(spark, source), _reader(spark)
     if not is_path(source):
         return conform(reader.table(source), schema, name)
     location = Location(spark, source)

@@ -18,6 +18,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark doubts a chain of aggregates, since the second sees a group again each time that it changes. Here the second
+    # always gathers sets, to which a repeat adds nothing, and there is no watermark that could drop a row in between.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 

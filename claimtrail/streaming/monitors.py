@@ -1,13 +1,12 @@
 """Live tables over arriving claims: journeys, weekly claim counts and open rejections.
 
-Each is an aggregate whose changed groups are upserted, so between compactions a batch costs what it
-brings, not what the table holds. The aggregates are indifferent to order, so the batching cannot change the result.
+Each is an aggregate in Spark's state whose changed groups are upserted, so between compactions a batch reads no stored
+table. The aggregates are indifferent to order, so the batching cannot change the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +15,8 @@ from pyspark.sql import functions as F
 from claimtrail.functions.claims import FINAL_FLAG, has_status, is_traceable, sequenced_fields
 from claimtrail.functions.matching import exactly
 from claimtrail.operators.basket import basket_claims, class_candidates
-from claimtrail.operators.milestones import class_first_key, in_basket
-from claimtrail.operators.timeline import as_timeline, first_seq
-from claimtrail.session import cached
+from claimtrail.operators.milestones import in_basket
+from claimtrail.operators.timeline import as_timeline
 from claimtrail.sources.files import pin_settings
 from claimtrail.sources.versioned import DELETED, VersionedTable
 from claimtrail.streaming.job import StreamJob
@@ -47,7 +45,7 @@ class BasketMonitor(StreamJob):
     """
 
     key: Sequence[str] = JOURNEY_KEY
-    in_parts = False
+    first_version = 0
 
     def __init__(
         self, spark: SparkSession, folder: str, products: DataFrame, study: Study, compact_after: int = 24
@@ -56,63 +54,44 @@ class BasketMonitor(StreamJob):
         pin_settings(spark, folder, study.to_json(job=type(self).__name__))
         self.products = products
         self.study = study
-        self.table = VersionedTable(spark, f"{folder}/table", self.key, compact_after, self.in_parts)
+        self.table = VersionedTable(spark, f"{folder}/table", self.key, compact_after)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_version(batch_id):
+        version = self.first_version + batch_id
+        if self.table.has_version(version):
             # A repeated batch has nothing to store, but its state may not have been saved.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(batch, version=batch_id)
+            self.table.upsert(batch, version)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    @contextmanager
-    def _computed(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """Compute an aggregate's batch in full, which saves its state, and keep its rows within the block."""
-        # Only the bare rows move to the job's session. That of a stateful stream has no adaptive execution, and a
-        # plan that carries the row order of a streaming aggregate is not found in the cache again.
-        moved = self.spark._jsparkSession.createDataFrame(batch._jdf.rdd(), batch._jdf.schema())
-        with cached(DataFrame(moved, self.spark)) as rows:
-            rows.count()
-            yield rows
-
 
 class LiveJourneys(BasketMonitor):
-    """Each patient's milestones, day gaps and class flags.
+    """Each patient's milestones, day gaps and class flags, from two aggregates in Spark's state.
 
-    The state has the least sequence key of each milestone, for each basket product that a patient has had and, under
-    a null product, for the patient's whole class. The table is in parts by patient. A batch opens those of its own
-    patients, whose other products may lose a flag, and writes only the rows that change.
+    The first has the least sequence key of each milestone for each patient and product, and passes on only the keys
+    that a batch has lowered. The second gathers those by patient, so it grows with a patient's products and not with
+    their claims. A patient with a new key has all journeys written again from there, since any may have lost a flag.
     """
 
-    in_parts = True
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         claims = class_candidates(stream.where(is_traceable()), self.products, self.study)
-        # Each claim counts for its product and for the class. Products outside the basket matter only to the class.
-        groups = F.array_distinct(F.array(F.when(in_basket(self.study), F.col(PRODUCT)), F.lit(None)))
-        claims = claims.withColumn("_group", F.explode(groups))
-        for milestone in MILESTONES:
-            counts = F.col("_group").isNotNull() | F.col(PRODUCT).isin(list(self.study.class_of(milestone)))
-            claims = claims.withColumn(milestone.qualifier, F.col(milestone.qualifier) & counts)
-        return claims.withColumn(PRODUCT, F.col("_group")).groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES))
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self._computed(batch) as touched:
-            if not batch_id:
-                self.table.upsert(self._journeys(touched), batch_id)
-                return
-            published = self.table.look_up(touched.where(F.col(PRODUCT).isNull()).select(PATIENT), batch_id - 1)
-            others = published.join(touched, list(JOURNEY_KEY), "left_anti").select(*touched.columns)
-            self.table.upsert(self._journeys(touched.unionByName(others)).subtract(published), batch_id)
-
-    def _journeys(self, keys: DataFrame) -> DataFrame:
-        def first_in_class(milestone: Milestone) -> Column:
-            return class_first_key(F.col(milestone.column("seq")), F.col(PRODUCT).isNull())
-
-        return as_timeline(keys, first_in_class).where(in_basket(self.study))
+        # In a stream the current time is that of the batch, also when the batch is repeated.
+        claims = claims.withColumn("since", F.current_timestamp())
+        least = [F.min(F.when(F.col(m.qualifier), F.struct("seq", "since"))).alias(m.tag) for m in MILESTONES]
+        is_lowered = F.current_timestamp().isin(*[F.col(f"{m.tag}.since") for m in MILESTONES])
+        keys = F.struct(PRODUCT, *[F.col(f"{m.tag}.seq").alias(m.tag) for m in MILESTONES])
+        lowered = claims.groupBy(*JOURNEY_KEY).agg(*least).where(is_lowered)
+        patients = lowered.groupBy(PATIENT).agg(F.collect_set(keys).alias("keys"))
+
+        def least_key(milestone: Milestone, products: Sequence[Column | str]) -> Column:
+            return F.array_min(F.filter("keys", lambda keys: keys[PRODUCT].isin(list(products)))[milestone.tag])
+
+        journeys = patients.withColumn(PRODUCT, F.explode(F.array_distinct(f"keys.{PRODUCT}")))
+        journeys = journeys.withColumns({m.column("seq"): least_key(m, [F.col(PRODUCT)]) for m in MILESTONES})
+        return as_timeline(journeys.where(in_basket(self.study)), lambda m: least_key(m, self.study.class_of(m)))
 
 
 class WeeklyClaimStatus(BasketMonitor):

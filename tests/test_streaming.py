@@ -1,6 +1,7 @@
 """The streaming jobs across batches, restarts and failures."""
 
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimtrail import Inputs, Study
+from claimtrail.session import derived_session
 from claimtrail.sources import schemas
 from claimtrail.streaming import queries
 from claimtrail.streaming.corrections import FirstFillCorrections
-from claimtrail.streaming.feeds import follow, read_inbox
+from claimtrail.streaming.feeds import BATCH_SETTING, follow, read_inbox
 from claimtrail.streaming.landing import ClaimsLanding
 from claimtrail.streaming.monitors import LiveJourneys, OpenRejections, WeeklyClaimStatus
 from claimtrail.study import DEFAULT_STUDY
@@ -130,6 +132,7 @@ def test_a_restart_takes_the_files_that_were_added_however_few_there_were(spark,
     def add_file(number: int) -> None:
         write_table(tmp_path / "rx_claims.parquet" / f"{number}.parquet", "rx_claims", [claim(number, 1, "2023-01-01")])
 
+    spark = derived_session(spark, {BATCH_SETTING: "1"})
     for number in range(files):
         add_file(number)
     assert queries.stream_claims_landing(spark, str(tmp_path), str(tmp_path / "job")).count() == files
@@ -140,6 +143,15 @@ def test_a_restart_takes_the_files_that_were_added_however_few_there_were(spark,
     assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "rx_claims", "quarantine"}
 
 
+def test_a_backlog_is_taken_in_batches_of_a_bounded_size(spark, tmp_path):
+    for number in range(6):
+        write_table(tmp_path / "rx_claims.parquet" / f"{number}.parquet", "rx_claims", [claim(number, 1, "2023-01-01")])
+    file_bytes = (tmp_path / "rx_claims.parquet/0.parquet").stat().st_size
+    session = derived_session(spark, {BATCH_SETTING: str(file_bytes * 7 // 2)})
+    assert queries.stream_claims_landing(session, str(tmp_path), str(tmp_path / "job")).count() == 6
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 2
+
+
 def test_a_source_that_cannot_be_followed_is_refused(spark, empty_data):
     claims = Inputs(spark, empty_data).loaded_claims
     claims.createOrReplaceTempView("viewed_claims")
@@ -153,6 +165,17 @@ def spoil(files) -> int:
     return sum(bool(file.write_bytes(b"made-up bytes")) for file in files)
 
 
+@contextmanager
+def unreadable(*files: Path):
+    """Within the block these Parquet files of the test are deliberately corrupted."""
+    assert files
+    contents = {file: file.read_bytes() for file in files}
+    spoil(files)
+    yield
+    for file, whole in contents.items():
+        file.write_bytes(whole)
+
+
 def files_without(folder: Path, column: str, value: int) -> list[Path]:
     return [file for file in folder.rglob("*.parquet") if value not in pq.ParquetFile(file).read()[column].to_pylist()]
 
@@ -167,18 +190,44 @@ def test_a_batch_with_one_old_redelivery_opens_only_its_own_months(spark, tmp_pa
         assert pq.read_table(tmp_path / f"job/rx_claims/load_month={month}").num_rows == 1
 
 
-def test_a_correction_opens_only_the_parts_that_it_touches(spark, tmp_path):
-    paid = [claim(number, number // 2, date(2023, 1 + number % 2, 1)) for number in range(200)]
+def test_a_thousand_corrections_read_no_stored_table(spark, tmp_path):
+    paid = [claim(number, number // 2, date(2023, 1 + number % 2, 1)) for number in range(6000)]
     feed = Feed(spark, tmp_path, FirstFillCorrections, write_tables(tmp_path, rx_claims=paid))
-    feed.job()
-    assert spoil(files_without(tmp_path / "job/claim_index", "prim_claim_id", 14)) == 7
-    assert spoil(files_without(tmp_path / "job/paid_claims", "patient_id", 7)) == 7
-    fills = feed.deliver(update(1, "D", {"prim_claim_id": 14}))
-    assert rows_of(fills.where("paid_claims = 1"), "patient_id", "prim_claim_id") == [(7, 15)]
+    feed.deliver(update(0, "D", {"prim_claim_id": 0}))
+    feed.add_file([update(number, "D", {"prim_claim_id": 2 * number}) for number in range(1, 1001)])
+    with unreadable(*tmp_path.glob("job/table/*/*.parquet"), *tmp_path.glob("job/seed/*/paid/*.parquet")):
+        feed.job().start(feed.stream()).awaitTermination()
+    successors = rows_of(feed.job().read().where("paid_claims = 1"), "patient_id", "prim_claim_id")
+    assert successors == [(patient, 2 * patient + 1) for patient in range(1001)]
+
+
+def test_a_thousand_earlier_claims_read_no_stored_table(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
+    feed.deliver(*[claim(patient, patient, "2023-05-01") for patient in range(3000)])
+    feed.add_file([claim(-patient, patient, "2023-01-01", ndc="T1") for patient in range(1000)])
+    with unreadable(*tmp_path.glob("job/table/*/*.parquet")):
+        feed.job().start(feed.stream()).awaitTermination()
+    overtaken = rows_of(feed.job().read().where("new_to_class_fill_flag = 'N'"), "patient_id", "product_group")
+    assert overtaken == [(patient, "QUORVEX") for patient in range(1000)]
+
+
+def state_of(job, first: bool = True):
+    """The state of the first or the second of a job's two aggregates."""
+    reader = job.spark.read.format("statestore").option("operatorId", int(first))
+    return reader.load(f"{job.folder}/checkpoint").select("key.*", "value.*")
 
 
-def state_of(job):
-    return job.spark.read.format("statestore").load(f"{job.folder}/checkpoint").select("key.*", "value.*")
+def test_a_crowded_patient_or_claim_id_is_spread_over_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimtrail.streaming.corrections._STATE_ROW_CLAIMS", 10)
+    paid = [claim(number, 1, "2023-01-01") for number in range(100, 300)]
+    paid += [claim(7, patient, "2022-01-01") for patient in range(100)]
+    updates = [update(1, "D", {"prim_claim_id": 100}), update(2, "U", claim(7, 5, "2024-01-01"))]
+    data_dir = write_tables(tmp_path, rx_claims=paid, claim_updates=updates)
+    feed = Feed(spark, tmp_path, FirstFillCorrections, data_dir)
+    assert rows_of(feed.job().read().where("patient_id = 1")) == [(1, "QUORVEX", date(2022, 1, 1), 7, 201)]
+    assert_matches_statement(feed.deliver(*updates), "stream_first_fill_corrections", data_dir)
+    assert state_of(feed.job()).where("prim_claim_id = 7").count() == 10
+    assert state_of(feed.job(), first=False).where("patient_id = 1").count() == 21
 
 
 def test_live_journeys_keep_and_write_only_what_a_patient_has(spark, tmp_path):
@@ -188,8 +237,8 @@ def test_live_journeys_keep_and_write_only_what_a_patient_has(spark, tmp_path):
     feed.add_file([claim(patient, patient, "2023-05-01") for patient in range(3)])
     feed.add_file([claim(7, 0, "2023-06-01"), claim(8, 1, "2023-04-01")])
     job.catch_up(feed.stream())
-    for keys in (state_of(job).where(f"product_group {kind}") for kind in ("IS NOT NULL", "IS NULL")):
-        assert (keys.count(), len(keys.columns)) == (3, 5)
+    for keys, columns in ((state_of(job), 5), (state_of(job, first=False), 2)):
+        assert (keys.count(), len(keys.columns)) == (3, columns)
     (written,) = tmp_path.glob("job/table/*-changes-*")
     assert rows_of(spark.read.parquet(str(written)), "patient_id") == [(1,)]
 
@@ -203,8 +252,8 @@ def test_the_state_alone_remembers_a_class_product_outside_the_basket(spark, tmp
     feed.add_file([claim(3, 1, "2023-01-01"), claim(4, 2, "2021-01-01", "PD", "T1")])
     run = job.start(feed.stream())
     run.awaitTermination()
-    # A batch that was computed again would count its three groups again.
-    assert run.lastProgress.stateOperators[0].numRowsUpdated == 3
+    # A batch that was computed again would count its groups again.
+    assert [operator.numRowsUpdated for operator in run.lastProgress.stateOperators] == [2, 2]
     flags = rows_of(job.read(), "patient_id", "new_to_class_rx_flag", "new_to_class_fill_flag")
     assert flags == [(1, "N", "Y"), (2, "N", "N")]
     assert {path.name for path in (tmp_path / "job").iterdir() if path.is_dir()} == {"checkpoint", "table"}
@@ -215,5 +264,5 @@ def test_the_state_follows_a_claim_from_patient_to_patient(spark, tmp_path):
     for update_id, patient, holder in [(10, 2, 2), (30, 3, 3), (20, 4, 3)]:
         fills = feed.deliver(update(update_id, "U", claim(1, patient, "2023-01-01")))
         assert rows_of(fills, "patient_id", "paid_claims") == [(holder, 1)]
-    assert feed.job().claim_index.version() == 0
+    assert len(list(tmp_path.glob("job/seed/*"))) == 1
     assert rows_of(state_of(feed.job()), "prim_claim_id") == [(1,)]
