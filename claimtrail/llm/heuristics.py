@@ -1,6 +1,7 @@
 """What the quality classifier sees of a text: the votes of some rules of thumb, and hashed features.
 
 The rules overlap and each is often wrong. They use no word lists, and letters outside ASCII count as lower case.
+What counts as a likely word is measured on the corpus (see `spelling`).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 
 from claimtrail.llm.hashing import GOLDEN, scramble
 from claimtrail.llm.ragged import group_starts, opens_group, owners
+from claimtrail.llm.spelling import Spelling
 from claimtrail.llm.symbols import Words
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -64,15 +66,17 @@ class Features(NamedTuple):
 
 
 class WordProfile:
-    """Facts about every word of a batch of texts."""
+    """Facts about every word of a batch of texts. A word is `garbled` if it is `unlikely` or has a symbol."""
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, spelling: Spelling) -> None:
         words = Words(texts)
         kinds = _KINDS[words.data]
         self.counts, self.text, self.hashes = words.lengths, owners(words.lengths), words.values
         self.sizes = words.ends - words.starts
         self.kinds, self.last_kind = np.bitwise_or.reduceat(kinds, words.starts), kinds[words.ends - 1]
         self._position = np.arange(len(self.text)) - words.bounds[self.text]
+        self.unlikely = spelling.unlikely(words)
+        self.garbled = self.unlikely | self.has(SYMBOL)
 
     def has(self, kinds: int) -> np.ndarray:
         """Whether each word has a character of any of these kinds."""
@@ -108,6 +112,8 @@ class WordProfile:
         """The roots of the shares of words, word shapes and kinds of repetition, hashed into `2 ** bits` columns."""
         shapes = self.kinds.astype(np.uint64) << 16 | self.last_kind.astype(np.uint64) << 8
         shapes |= np.minimum(self.sizes // 2, 8).astype(np.uint64)
+        # All garbled words have one shape, so that what is learnt of one kind of junk holds for kinds never seen.
+        shapes[self.garbled] = SYMBOL << 16
         repeats = (self.stutters + 2 * self.old_word + 4 * self.old_phrase).astype(np.uint64)
         columns = scramble(np.stack([self.hashes, shapes, repeats]) + GOLDEN) >> (64 - bits)
         cells = np.sort(self.text << bits | columns.view(np.int64), axis=None)
@@ -134,14 +140,15 @@ class Labeller(NamedTuple):
 
 
 LABELLERS = (
-    Labeller("plain words", lambda w: w.has(LOWER) & ~w.has(DIGIT | SYMBOL), good=(0.75, 1), bad=(0, 0.55)),
+    Labeller("plain words", lambda w: w.has(LOWER) & ~w.has(DIGIT) & ~w.garbled, good=(0.75, 1), bad=(0, 0.55)),
+    Labeller("unlikely words", lambda w: w.unlikely, good=(0, 0.15), bad=(0.6, 1), min_words=4),
     Labeller("words with letters", lambda w: w.has(LOWER | UPPER), good=(0.9, 1), bad=(0, 0.65), min_words=4),
-    Labeller("words with symbols", lambda w: w.has(SYMBOL), good=(0, 0.05), bad=(0.3, 1), min_words=4),
+    Labeller("garbled words", lambda w: w.garbled, good=(0, 0.05), bad=(0.3, 1), min_words=4),
     Labeller("shouting", lambda w: w.has(UPPER) & ~w.has(LOWER), good=(0, 0.15), bad=(0.5, 1), min_words=4),
     Labeller("bare word ends", lambda w: w.last_kind == LOWER, good=(0.6, 1), bad=(0, 0.45), min_words=20),
     Labeller("sentence ends", lambda w: w.last_kind == STOP, good=(0.03, 0.3), bad=(0.6, 1), min_words=20),
     Labeller("function words", lambda w: (w.kinds == LOWER) & (w.sizes <= 3), (0.15, 0.7), (0, 0.05), min_words=40),
     Labeller("stuttering", lambda w: w.stutters, good=(0, 0.1), bad=(0.4, 1), min_words=8),
     Labeller("repeated phrases", lambda w: w.old_phrase, good=(0, 0.25), bad=(0.6, 1), min_words=20),
-    Labeller("fresh prose", lambda w: w.has(LOWER) & ~w.has(SYMBOL) & ~w.old_phrase, (0.7, 1), (0, 0.35), min_words=8),
+    Labeller("fresh prose", lambda w: w.has(LOWER) & ~w.garbled & ~w.old_phrase, (0.7, 1), (0, 0.35), min_words=8),
 )

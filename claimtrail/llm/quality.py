@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from claimtrail.llm.batches import Batches, map_batches, text_slices
+from claimtrail.llm.batches import Batches, flat_bytes, map_batches, text_slices
 from claimtrail.llm.frames import whole_row
 from claimtrail.llm.heuristics import LABELLERS, Features, Labeller, WordProfile
 from claimtrail.llm.ragged import bounds_of
+from claimtrail.llm.spelling import PAIRS, Spelling, byte_pairs
 from claimtrail.llm.weak_labels import LabelModel, LinearScorer, fit_label_model, fit_scorer
 
 # There are at most 3 ** 12 patterns of votes, however large the corpus, which bounds the table of them.
@@ -30,26 +31,39 @@ def _votes(words: WordProfile, labellers: Sequence[Labeller]) -> np.ndarray:
     return np.column_stack([labeller.vote(words) for labeller in labellers])
 
 
-def _vote_patterns(docs: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray]:
+def _corpus_spelling(docs: DataFrame) -> Spelling:
+    """The spelling of all of `docs`. Each task counts its own pairs of bytes, of which there are only 65,536."""
+
+    def count_pairs(batches: Batches) -> Iterator[list]:
+        counts = np.zeros(PAIRS, np.int64)
+        for batch in text_slices(batches):
+            counts += np.bincount(byte_pairs(*flat_bytes(batch["text"])), minlength=PAIRS)
+        yield [np.flatnonzero(counts), counts[counts > 0]]
+
+    counted = map_batches(docs, count_pairs, "pair long, count long").groupBy("pair").sum("count").toArrow()
+    return Spelling.from_counts(np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), PAIRS))
+
+
+def _vote_patterns(docs: DataFrame, labellers: Sequence[Labeller], spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of votes over all of `docs`, and how many documents have each."""
     shape = (3,) * len(labellers)
 
     def list_patterns(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
-            yield [np.ravel_multi_index(_votes(WordProfile(batch["text"]), labellers).T + 1, shape)]
+            yield [np.ravel_multi_index(_votes(WordProfile(batch["text"], spelling), labellers).T + 1, shape)]
 
     counted = map_batches(docs, list_patterns, "pattern long").groupBy("pattern").count().toArrow().sort_by("pattern")
     return np.column_stack(np.unravel_index(counted["pattern"].to_numpy(), shape)) - 1, counted["count"].to_numpy()
 
 
 def _training_set(
-    sample: DataFrame, labellers: Sequence[Labeller], model: LabelModel, bits: int, max_rows: int
+    sample: DataFrame, labellers: Sequence[Labeller], spelling: Spelling, model: LabelModel, bits: int, max_rows: int
 ) -> tuple[Features, np.ndarray]:
     """The features and posterior labels of the `max_rows` documents of `sample` with the least `lot`."""
 
     def describe(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
-            words = WordProfile(batch["text"])
+            words = WordProfile(batch["text"], spelling)
             bounds, *cells = words.features(bits)
             lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), part) for part in cells]
             yield [batch["lot"], model.posterior(_votes(words, labellers)), *lists]
@@ -65,6 +79,7 @@ def _training_set(
 class QualityClassifier:
     """A trained classifier. `label_model` tells how accurate each labeller turned out to be."""
 
+    spelling: Spelling
     label_model: LabelModel
     scorer: LinearScorer
     feature_bits: int
@@ -77,7 +92,7 @@ class QualityClassifier:
         max_training_rows: int = 8000,
         feature_bits: int = 14,
     ) -> QualityClassifier:
-        """Estimate the labellers' accuracies on all of `docs`, and train the scorer on their posterior labels.
+        """Estimate spelling and the labellers' accuracies on all of `docs`, and train the scorer on posterior labels.
 
         The scorer sees at most `max_training_rows` documents, chosen by a hash of id and text, each as at most
         `2 ** feature_bits` features of its whole text. Without documents, the classifier accepts any text with words.
@@ -86,23 +101,25 @@ class QualityClassifier:
             raise ValueError(f"there must be from 1 to {_MAX_LABELLERS} labellers")
         lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
         texts = docs.select(F.col("text").alias("text"), lot.alias("lot"))
-        votes, counts = _vote_patterns(texts.select("text"), labellers)
+        spelling = _corpus_spelling(texts.select("text"))
+        votes, counts = _vote_patterns(texts.select("text"), labellers, spelling)
         label_model = fit_label_model(votes, counts)
         sample = texts.where(F.col("lot") <= max_training_rows / max(int(counts.sum()), 1))
-        features, labels = _training_set(sample, labellers, label_model, feature_bits, max_training_rows)
-        return cls(label_model, fit_scorer(features, labels, 2**feature_bits, label_model.good_share), feature_bits)
+        features, labels = _training_set(sample, labellers, spelling, label_model, feature_bits, max_training_rows)
+        scorer = fit_scorer(features, labels, 2**feature_bits, label_model.good_share)
+        return cls(spelling, label_model, scorer, feature_bits)
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """`docs` with a `score`, the probability of good quality, and `kept` if that reaches `threshold`. No shuffle.
 
         - A null or blank text scores 0. Any other is judged whole, however long or short.
-        - Every row is judged on its text alone, also if it is repeated or has no `doc_id`.
+        - Every row is judged on its text alone, also if it is repeated or has no `doc_id`. No rows give no rows.
         - Other columns pass through, unless they have the name of a result column, which replaces them.
         """
 
         def score(batches: Batches) -> Iterator[list]:
             for batch in text_slices(batches):
-                words = WordProfile(batch["text"])
+                words = WordProfile(batch["text"], self.spelling)
                 scores = self.scorer.probability(words.features(self.feature_bits))
                 yield [*batch.columns, np.where(words.counts > 0, scores, 0.0)]
 

@@ -1,9 +1,15 @@
 """The quality classifier against labels that it never sees."""
 
+import math
 import random
 
+import numpy as np
+import pytest
+
 from claimtrail.llm import queries
+from claimtrail.llm.heuristics import BAD, GOOD, Features
 from claimtrail.llm.quality import QualityClassifier
+from claimtrail.llm.weak_labels import fit_label_model, fit_scorer
 from tests.llm.corpus import frame, prose, read_rows, with_clashing_columns
 from tests.support import rows_of
 
@@ -25,6 +31,47 @@ def test_a_classifier_from_a_bounded_sample_carries_over_to_other_documents(spar
     assert share_kept(verdicts, larger_data, 1) >= 0.99 and share_kept(verdicts, larger_data, 0) <= 0.1
 
 
+@pytest.mark.parametrize("planted", [0, 30])
+def test_gibberish_is_rejected_whether_or_not_the_corpus_has_any(spark, sample_data, planted):
+    rng = random.Random(1)
+    # Strings of random consonants, made up for the test.
+    words = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9))) for _ in range(10_000)]
+    gibberish = [(-size, " ".join(rng.sample(words, size))) for size in range(20, 320, 5)]
+    corpus = frame(spark, read_rows(sample_data, "documents", "doc_id", "text") + gibberish[:planted])
+    assert set(rows_of(QualityClassifier.fit(corpus).classify(frame(spark, gibberish)), "kept")) == {(False,)}
+
+
+def test_posteriors_equal_those_of_plain_expectation_maximisation():
+    rng, accuracies = random.Random(2), [0.9, 0.8, 0.7, 0.75]
+    truths = rng.choices([GOOD, BAD], [3, 1], k=400)
+    votes = [[rng.choices([truth, -truth, 0], [right, 1 - right, 0.3])[0] for right in accuracies] for truth in truths]
+    good = [0.5 ** row.count(BAD) for row in votes]
+    for _ in range(200):
+        likelihoods = []
+        for truth, weights in ((GOOD, good), (BAD, [1 - weight for weight in good])):
+            chances = []
+            for column in zip(*votes):
+                hits, misses = (sum(w for w, vote in zip(weights, column) if vote == side) for side in (truth, -truth))
+                chances.append({truth: (hits + 8) / (hits + misses + 10), -truth: (misses + 2) / (hits + misses + 10)})
+            share = (sum(weights) + (8 if truth == GOOD else 2)) / (len(votes) + 10)
+            likelihoods.append([share * math.prod(c.get(vote, 1) for c, vote in zip(chances, row)) for row in votes])
+        good = [if_good / (if_good + if_bad) for if_good, if_bad in zip(*likelihoods)]
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-5)
+
+
+def test_scores_equal_those_of_a_dense_logistic_regression():
+    rng = np.random.default_rng(3)
+    matrix, labels = rng.random((300, 12)) * (rng.random((300, 12)) < 0.4), rng.random(300) ** 2
+    weights, intercept = np.zeros(12), math.log(0.7 / 0.3)
+    for _ in range(3000):
+        scores = 1 / (1 + np.exp(-intercept - matrix @ weights))
+        weights += 0.01 * (matrix.T @ (labels - scores) - 0.1 * weights)
+    rows, columns = np.nonzero(matrix)
+    features = Features(np.searchsorted(rows, np.arange(301)), columns, matrix[rows, columns])
+    assert fit_scorer(features, labels, 12, 0.7).probability(features) == pytest.approx(scores, abs=2e-3)
+
+
 def test_a_corpus_without_junk_keeps_every_text_that_has_words(spark):
     rng = random.Random(0)
     rows = [(key, prose(rng, rng.randint(1, 200))) for key in range(100)]
