@@ -39,11 +39,11 @@ def _centres(hashed: DataFrame, width: int, crowd: int) -> pa.Table:
     return centres.toArrow().sort_by([("count", "descending"), ("home", "ascending")])
 
 
-def with_cores(hashed: DataFrame, width: int, cosine: float, crowd: int) -> DataFrame:
-    """Add to stored, hashed vectors the number of the first `core` that they are in, if any."""
+def with_cores(hashed: DataFrame, width: int, cosine: float, crowd: int) -> tuple[DataFrame, bool]:
+    """Add to stored, hashed vectors the number of the first `core` that they are in, and say if there is any."""
     found, unassigned = _centres(hashed, width, crowd), hashed.withColumn("core", F.lit(None).cast("long"))
     if not found.num_rows:
-        return unassigned
+        return unassigned, False
     centres, groups = directions(as_matrix(found["centre"].combine_chunks(), width)), found["group"].to_numpy()
     within = math.cos(math.acos(cosine) / 2) + 1e-9
 
@@ -52,7 +52,7 @@ def with_cores(hashed: DataFrame, width: int, cosine: float, crowd: int) -> Data
             inside = (units @ centres.T >= within) & (rows["group"].to_numpy()[:, None] == groups)
             yield [*rows.columns, pa.array(inside.argmax(axis=1), mask=~inside.any(axis=1))]
 
-    return checkpointed(map_batches(hashed, assign, unassigned.schema), "cores")
+    return checkpointed(map_batches(hashed, assign, unassigned.schema), "cores"), True
 
 
 def core_links(vectors: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from claimtrail.llm.vectors import directions
 
 _LAYERS = 3
 # With fewer dimensions the Hadamard layers can reach only a few rotations, so shorter vectors are padded.
-_MIN_WIDTH = 64
-_TRIAL_PAIRS = 2000
+MIN_WIDTH = 64
+# Recall is measured on this many random pairs, or on as few as the second number if their components would be too many.
+_MOST_TRIALS, _FEWEST_TRIALS, _TRIAL_VALUES = 2000, 16, 2**21
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -49,15 +50,16 @@ class CrossPolytopeIndex:
         It has the tables to find `recall` of the pairs at exactly `cosine`, and more of the closer ones. How often
         one table finds such a pair does not depend on the data, so it is measured on random pairs.
         """
-        width = max(1 << (dimension - 1).bit_length(), _MIN_WIDTH)
+        width = max(1 << (dimension - 1).bit_length(), MIN_WIDTH)
         hashes = max(math.ceil(math.log(max(vectors, 1) / bucket_size, 2 * width)), 1)
         index = cls(width, hashes, 1, min(probes, width), seed)
-        first, noise = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, width))
+        trials = min(_MOST_TRIALS, max(_TRIAL_VALUES // width, _FEWEST_TRIALS))
+        first, noise = np.random.default_rng(seed).standard_normal((2, trials, width))
         first = directions(first)
         aside = directions(noise - first * np.sum(noise * first, axis=1, keepdims=True))
         a, b = index.keys(first)[:, 0], index.keys(cosine * first + math.sqrt(1 - cosine**2) * aside)[:, 0]
         missed = 1 - np.mean(((a == b[:, :1]) | (b == a[:, :1])).any(axis=1))
-        missed = np.clip(missed, 1 / _TRIAL_PAIRS, 1 - 1 / _TRIAL_PAIRS)
+        missed = np.clip(missed, 1 / trials, 1 - 1 / trials)
         return replace(index, tables=math.ceil(math.log(1 - recall, missed)))
 
     def keys(self, units: np.ndarray) -> np.ndarray:

@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Batches, map_batches, map_groups
 from claimtrail.llm.cores import core_links, with_cores, without_core_meetings
-from claimtrail.llm.cross_polytope import CrossPolytopeIndex
+from claimtrail.llm.cross_polytope import MIN_WIDTH, CrossPolytopeIndex
 from claimtrail.llm.frames import in_tiles
 from claimtrail.llm.ragged import group_starts, least_connected
-from claimtrail.llm.vectors import as_matrix, directions, is_finite, one_per_id, unit_slices
+from claimtrail.llm.vectors import as_matrix, directions, is_finite, one_per_id, padded_width, unit_slices
 from claimtrail.operators.components import connected_components, relabel
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
+# Either side of a tile has at most this many components, or a single vector.
+_TILE_VALUES = 2**22
+
 
 def _hashed(distinct: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     """Add the `keys` of all tables and probes, table by table."""
@@ -80,18 +83,35 @@ def _link_tiles(rows: pa.RecordBatch, index: CrossPolytopeIndex, cosine: float)
     return [column[gained > 0] for column in (ids, gained, roots)]
 
 
-def _links_in(table: int, hashed: DataFrame, index: CrossPolytopeIndex, cosine: float, side: int) -> DataFrame:
+def _links_in(
+    table: int, hashed: DataFrame, index: CrossPolytopeIndex, cosine: float, side: int, has_cores: bool
+) -> DataFrame:
     """What `_link_tiles` reports for one table. The keys of later tables are not carried along."""
     index = replace(index, tables=table + 1)
     probes = F.posexplode(F.slice("keys", -index.probes, index.probes)).alias("probe", "key")
     members = hashed.withColumn("keys", F.slice("keys", 1, index.tables * index.probes)).select("*", probes)
     places = [F.xxhash64("group", "key").alias("bucket"), (F.col("probe") == 0).alias("asks")]
     members = members.select(*places, F.lit(True).alias("answers"), "vec_id", "copies", "core", "embedding", "keys")
-    tiles = in_tiles(without_core_meetings(members), "vec_id", side)
+    tiles = in_tiles(without_core_meetings(members) if has_cores else members, "vec_id", side)
     kernel, schema = partial(_link_tiles, index=index, cosine=cosine), "vec_id long, gained long, root long"
     return checkpointed(map_groups(tiles, ["bucket", "tile"], kernel, schema, min_rows=side), "links")
 
 
+def _linked(vectors: DataFrame, index: CrossPolytopeIndex, cosine: float, side: int) -> DataFrame:
+    """The `digest`, `n_links` and `component` of each distinct vector that has a link. Copies are hashed once."""
+    distinct = vectors.groupBy("digest", "group").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
+    hashed, has_cores = with_cores(checkpointed(_hashed(distinct, index), "hashed"), index.width, cosine, crowd=side)
+    found = [_links_in(table, hashed, index, cosine, side, has_cores) for table in range(index.tables)]
+    links = reduce(DataFrame.unionByName, [*found, core_links(hashed)] if has_cores else found)
+
+    gains = links.groupBy("vec_id").agg(F.sum("gained").alias("gained"))
+    n_links = (F.zeroifnull("gained") + F.col("copies") - 1).alias("n_links")
+    linked = hashed.join(gains, "vec_id", "left").select("digest", n_links, F.col("vec_id").alias("component"))
+    return relabel(linked.where("n_links > 0"), "component", connected_components(links.select("vec_id", "root")))
+
+
 def link_near_vectors(
     vectors: DataFrame,
     cosine: float = 0.93,
@@ -104,13 +124,13 @@ def link_near_vectors(
     """Link the `embedding`s of equal `label` whose cosine, in double precision, is at least `cosine`.
 
     Returns for each `vec_id` its `n_links`, the least id that links lead to as `component_id`, and whether it is that
-    one, as `kept`. No pair below `cosine` is linked. The index is sized for the largest label, to find `recall` of the
-    pairs at the threshold and more of the closer ones. Equal vectors are hashed once and always linked.
+    one, as `kept`. No pair below `cosine` is linked. Each width of vector has its own index, sized for its largest
+    label to find `recall` of the pairs at the threshold and more of the closer ones. Equal vectors are always linked.
 
     - A vector that is null, empty or zero, has a null or non-finite component, or has no label, links with nothing.
-    - Vectors of different lengths are not compared.
+    - Vectors of different lengths are not compared, so a very long one costs the others nothing.
     - A row without `vec_id` is left out. Of rows that share an id, the least usable label and vector stand for it.
-    - Other columns are ignored, whatever their names.
+    - Other columns are ignored, whatever their names. An empty table gives an empty one.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1) or min(probes, bucket_size, tile_side) < 1:
         raise ValueError("cosine and recall must lie between 0 and 1, and every count must be at least 1")
@@ -118,21 +138,16 @@ def link_near_vectors(
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     rows = checkpointed(one_per_id(vectors, usable, "label", "embedding").withColumn("digest", digest), "vectors")
     distinct = rows.where("embedding IS NOT NULL").withColumn("group", F.xxhash64("label", F.size("embedding")))
-    groups = distinct.groupBy("group").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("dimension"))
-    largest, dimension = groups.agg(F.max("size"), F.max("dimension")).first()
-    index = CrossPolytopeIndex.sized_for(largest or 1, dimension or 1, cosine, recall, bucket_size, probes, seed)
-
-    distinct = distinct.groupBy("digest", "group").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
-    )
-    hashed = with_cores(checkpointed(_hashed(distinct, index), "hashed"), index.width, cosine, crowd=tile_side)
-    found = [_links_in(table, hashed, index, cosine, tile_side) for table in range(index.tables)]
-    links = reduce(DataFrame.unionByName, found, core_links(hashed))
-
-    gains = links.groupBy("vec_id").agg(F.sum("gained").alias("gained"))
-    n_links = (F.zeroifnull("gained") + F.col("copies") - 1).alias("n_links")
-    linked = hashed.join(gains, "vec_id", "left").select("digest", n_links, F.col("vec_id").alias("component"))
-    linked = relabel(linked.where("n_links > 0"), "component", connected_components(links.select("vec_id", "root")))
+    distinct = distinct.withColumn("width", padded_width("embedding", MIN_WIDTH))
+    # There are fewer than 32 powers of two for a width to be.
+    widths = distinct.groupBy("width", "group").count().where("count > 1").groupBy("width").max("count").take(32)
+
+    linked = [rows.selectExpr("digest", "0L AS n_links", "vec_id AS component").limit(0)]
+    for width, largest in widths:
+        index = CrossPolytopeIndex.sized_for(largest, width, cosine, recall, bucket_size, probes, seed)
+        side = max(min(tile_side, _TILE_VALUES // width), 1)
+        linked.append(_linked(distinct.where(F.col("width") == width), index, cosine, side))
+    linked = reduce(DataFrame.unionByName, linked)
     component = F.coalesce("component", "vec_id")
     return lookup_join(rows, checkpointed(linked, "linked"), ["digest"], "left").select(
         "vec_id",

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 from claimtrail.llm.batches import map_groups
 from claimtrail.llm.frames import count_up
 from claimtrail.llm.length_bucket import SLACK, length_buckets, search_in_turn
-from claimtrail.llm.vectors import as_matrix, is_finite, one_per_id
+from claimtrail.llm.vectors import as_matrix, is_finite, one_per_id, padded_width
 from claimtrail.session import checkpointed, shuffle_partitions
 
 # With this ratio the range of a double has about 15,000 bands, which bounds the table of them.
@@ -33,22 +33,23 @@ def _with_lengths(vectors: DataFrame) -> DataFrame:
     rows = one_per_id(vectors, is_finite("embedding"), "embedding").where("embedding IS NOT NULL")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     band = F.ceil(F.log(_BAND_RATIO, F.least(F.greatest("length", F.lit(_TINY)), F.lit(_HUGE))))
-    return checkpointed(rows.withColumn("length", length).withColumn("band", band), "lengths")
+    measured = rows.withColumns({"length": length, "width": padded_width("embedding")})
+    return checkpointed(measured.withColumn("band", band), "lengths")
 
 
-def _tile_shape(queries: DataFrame, vectors: DataFrame, bucket_vectors: int, tile_values: int) -> tuple[int, int]:
-    """The number of query blocks, and the vectors in a part.
+def _tile_shape(queries: DataFrame, vectors: DataFrame, bucket_vectors: int, tile_values: int) -> tuple[dict, Column]:
+    """The number of query blocks for each `width`, and the vectors in a part as an expression of their `width`.
 
     A query is shuffled once for each part, and a vector once for each block. So both are as large as `tile_values`
     allows, unless that would leave tasks without a tile.
     """
-    sizes = queries.selectExpr("true AS asks", "size(embedding) AS width")
-    sizes = sizes.union(vectors.selectExpr("false", "size(embedding)"))
-    asking, total, width = sizes.agg(F.count_if("asks"), F.count("*"), F.max("width")).first()
-    side = max(tile_values // (width or 1), 1)
-    blocks = max(math.ceil(asking / side), 1)
-    even_share = (total - asking) * blocks // shuffle_partitions(vectors.sparkSession)
-    return blocks, min(side, max(even_share, bucket_vectors))
+    sizes = queries.selectExpr("true AS asks", "width").union(vectors.selectExpr("false", "width")).groupBy("width")
+    side = F.greatest(F.floor(tile_values / F.col("width")), F.lit(1))
+    # There are fewer than 32 powers of two for a width to be.
+    sizes = sizes.agg(F.ceil(F.count_if("asks") / side), F.count_if(~F.col("asks"))).take(32)
+    blocks = {width: count for width, count, _ in sizes if count} or {1: 1}
+    even_share = sum(stored for *_, stored in sizes) * max(blocks.values()) // shuffle_partitions(vectors.sparkSession)
+    return blocks, F.least(side, F.lit(max(even_share, bucket_vectors)))
 
 
 def _search_tile(tile: pa.RecordBatch, k: int, bucket_vectors: int, coordinates_from: float, integral: bool) -> list:
@@ -87,9 +88,9 @@ def top_inner_products(
 
     - A query never finds its own id. Ties go to the smaller id. With fewer than `k` candidates, all are returned.
     - A vector that is null, or has a null or non-finite component, takes no part. Zero and empty vectors score 0,
-      and a shorter vector counts as filled up with zeros.
+      and a shorter vector counts as filled up with zeros. A very long one has tiles of its own.
     - A row without `vec_id` is left out. Of rows that share an id, the least usable vector stands for it.
-    - Other columns are ignored, whatever their names.
+    - Other columns are ignored, whatever their names. Without queries or vectors the result is empty.
     """
     if min(k, bucket_vectors, tile_values) < 1 or coordinates_from <= 0:
         raise ValueError("k, the sizes and the threshold for coordinate pruning must be positive")
@@ -101,12 +102,15 @@ def top_inner_products(
         _search_tile, k=k, bucket_vectors=bucket_vectors, coordinates_from=coordinates_from, integral=integral
     )
 
-    longer = F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")
-    bands = vectors.groupBy("band").count()
-    bands = bands.select("band", F.ceil(F.col("count") / part_vectors).alias("parts"), longer.alias("longer"))
+    longer = F.sum("count").over(Window.orderBy(F.desc("band"), "width")) - F.col("count")
+    bands = vectors.groupBy("band", "width").count()
+    bands = bands.select("band", "width", F.ceil(F.col("count") / part_vectors).alias("parts"), longer.alias("longer"))
     bands = checkpointed(bands, "bands")
-    buckets = vectors.join(F.broadcast(bands), "band").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    buckets = buckets.withColumns({"block": F.explode(count_up(F.lit(blocks))), "floor": F.lit(None).cast("double")})
+    blocks = F.create_map(*[F.lit(number).cast("long") for entry in blocks.items() for number in entry])
+    places = F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.explode(blocks).alias("query_width", "blocks")
+    buckets = vectors.join(F.broadcast(bands), ["band", "width"]).select("*", *places)
+    buckets = buckets.withColumns({"block": F.explode(count_up(F.col("blocks"))), "floor": F.lit(None).cast("double")})
+    queries = queries.withColumnRenamed("width", "query_width").withColumn("blocks", blocks[F.col("query_width")])
     all_bands = bands.agg(F.collect_list(F.struct(*bands.columns))).scalar()
 
     def search(asking: DataFrame, among: Column) -> DataFrame:
@@ -115,9 +119,11 @@ def top_inner_products(
 
         visits = asking.withColumn("bands", all_bands).select(*asking.columns, F.inline(F.filter("bands", in_reach)))
         visits = visits.withColumn("part", F.explode(count_up(F.col("parts"))))
-        visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-        tile = ["band", "part", "block"]
-        tiles = buckets.unionByName(visits).where(among).select(*tile, "vec_id", "embedding", "length", "floor")
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        # Components beyond the width of the other side are multiplied by zero, and stay behind.
+        used = F.slice("embedding", 1, F.least("width", "query_width").cast("int")).alias("embedding")
+        tile = ["band", "width", "part", "query_width", "block"]
+        tiles = buckets.unionByName(visits).where(among).select(*tile, "vec_id", used, "length", "floor")
         return map_groups(tiles, tile, kernel, f"query_id long, vec_id long, score {'long' if integral else 'double'}")
 
     longest = (F.col("longer") < bucket_vectors) & (F.col("part") == 0)

@@ -21,6 +21,11 @@ def is_finite(vector: Column | str) -> Column:
     return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")).eqNullSafe(True)
 
 
+def padded_width(vector: Column | str, least: int = 1) -> Column:
+    """The least power of two, from `least` on, that the vector fits in. Work is sized for each such width apart."""
+    return F.pow(F.lit(2), F.length(F.bin(2 * F.greatest(F.size(vector), F.lit(least)) - 1)) - 1).cast("long")
+
+
 def one_per_id(vectors: DataFrame, usable: Column, *columns: str) -> DataFrame:
     """For each non-null `vec_id`, the `columns` of its least `usable` row; nulls if it has none."""
     least = F.min(F.when(usable, F.struct(*columns))).alias("row")

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from claimtrail.llm import embedding_dedup, length_bucket, queries
+from claimtrail.llm import embedding_dedup, length_bucket, queries, top_k
+from claimtrail.llm.cross_polytope import CrossPolytopeIndex
 from claimtrail.llm.embedding_dedup import link_near_vectors
 from claimtrail.llm.length_bucket import LengthBucket, length_buckets, search_in_turn
 from claimtrail.llm.top_k import top_inner_products
@@ -82,9 +84,37 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert rows_of(found) == [*alone, (30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)]
 
 
-def test_the_deduplication_query_equals_all_pairs(spark, sample_data):
-    rows = read_rows(sample_data, "embeddings", "vec_id", "embedding", "label")
-    assert rows_of(queries.embedding_dedup(spark, sample_data)) == expected_links(rows)
+def test_the_deduplication_query_equals_all_pairs(spark, sample_data, tmp_path):
+    rows, rng = read_rows(sample_data, "embeddings", "vec_id", "embedding", "label"), np.random.default_rng(6)
+    rows += [(-1 - key, (x + rng.normal(0, 0.02, len(x))).tolist(), label) for key, x, label in rows[::5]]
+    frame(spark, rows, LABELLED).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows_of(queries.embedding_dedup(spark, str(tmp_path)))
+    assert found == expected_links(rows) and sum(not kept for *_, kept in found) >= len(rows) // 6
+
+
+def test_very_long_vectors_leave_the_index_of_the_others_as_it_was(spark, monkeypatch):
+    rng, sized_for, indexes = np.random.default_rng(7), CrossPolytopeIndex.sized_for, []
+    monkeypatch.setattr(CrossPolytopeIndex, "sized_for", lambda *args: indexes.append(sized_for(*args)) or indexes[-1])
+    short = [(key, (1 + 0.1 * rng.standard_normal(24)).tolist(), 0) for key in range(20)]
+    longer = [(key, (1 + 0.1 * rng.standard_normal(3000)).tolist(), 0) for key in (20, 21)]
+    found = link_near_vectors(frame(spark, [*short, *longer, (22, [1.0] * 100_000, 0)], LABELLED))
+    assert rows_of(found) == [*expected_links(short), *expected_links(longer), (22, 0, 22, True)]
+    assert sized_for(20, 24, 0.93, 0.999, 256, 3) in indexes and sorted(index.width for index in indexes) == [64, 4096]
+
+
+def test_a_very_long_vector_is_searched_exactly_and_widens_no_other_tile(spark, monkeypatch):
+    rng, widths, map_groups = np.random.default_rng(8), [], top_k.map_groups
+
+    def measuring(tiles, keys, *arguments):
+        widths.extend(rows_of(tiles.groupBy(*keys).agg(F.max(F.size("embedding")), F.count("*")).drop(*keys)))
+        return map_groups(tiles, keys, *arguments)
+
+    monkeypatch.setattr(top_k, "map_groups", measuring)
+    rows = [(key, rng.permutation([9, -3, 5, 1]).tolist()) for key in range(300)]
+    rows.append((300, rng.integers(-9, 10, 100_000).tolist()))
+    found = top_inner_products(frame(spark, rows[::10], INTEGERS), frame(spark, rows, INTEGERS))
+    assert rows_of(found) == expected_top(rows[::10], rows, 5)
+    assert (4, 330) in widths and [tile for tile in widths if tile[0] > 4] == [(100_000, 2)]
 
 
 def test_the_search_query_equals_all_products(spark, sample_data):
