@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -10,20 +11,31 @@ _STAIR_COUNTS = range(1, 13)
 _THRESHOLDS = 128
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item, from 0: longest first, each goes to the fullest bin that has room for it."""
+def _pop_other(bins: list[int], barred: set[int]) -> int | None:
+    """Take the last of `bins` that is not `barred`."""
+    return next((bins.pop(place) for place in reversed(range(len(bins))) if bins[place] not in barred), None)
+
+
+def best_fit_decreasing(lengths: np.ndarray, capacity: int, kinds: np.ndarray | None = None) -> np.ndarray:
+    """The bin of each item, from 0: longest first, each goes to the fullest bin that has room for it.
+
+    If the items have `kinds`, no bin gets two of one kind.
+    """
     order = np.argsort(-lengths, kind="stable")
+    kinds, bins_with = order if kinds is None else kinds[order], defaultdict(set)
     bins_by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     # Bit r is set if some bin has exactly r free.
     rooms, opened, chosen = 0, 0, []
-    for length in lengths[order].tolist():
-        if fitting := rooms >> length:
+    for length, kind in zip(lengths[order].tolist(), kinds.tolist()):
+        fitting, number = rooms >> length, None
+        while fitting and number is None:
             room = length + (fitting & -fitting).bit_length() - 1
-            number = bins_by_room[room].pop()
-            if not bins_by_room[room]:
-                rooms ^= 1 << room
-        else:
+            number, fitting = _pop_other(bins_by_room[room], bins_with[kind]), fitting & fitting - 1
+        if number is None:
             room, number, opened = capacity, opened, opened + 1
+        elif not bins_by_room[room]:
+            rooms ^= 1 << room
+        bins_with[kind].add(number)
         bins_by_room[room - length].append(number)
         rooms |= 1 << (room - length)
         chosen.append(number)

@@ -8,6 +8,7 @@ and are packed again. A new packing is taken only if it needs no more sequences
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -27,7 +28,7 @@ from claimtrail.llm.tokens import ID_TYPE, default_tokenizer_file, shared_encode
 from claimtrail.session import checkpointed
 
 _PLACED = (
-    "item long, length long, sequence_id long, offset long, unfilled boolean, "
+    "item long, length long, kind long, sequence_id long, offset long, unfilled boolean, "
     "partition long, sequences long, lower_bound long"
 )
 
@@ -43,10 +44,12 @@ def cut_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer
     """Tokenize each text, append `end_id`, and cut only what is longer than `capacity`, the short piece first.
 
     Returns `doc_id`, the `piece` from 0, its `start` in the document's ids, its `length`, and the `ids` as
-    little-endian unsigned 32-bit numbers. `tokenizer_file` need only exist where the application starts.
+    little-endian unsigned 32-bit numbers. `row_id` tells apart the rows that share a `doc_id`. `tokenizer_file` need
+    only exist where the application starts.
 
     - A null or empty text is one piece of the end id alone. A text of any length is tokenized whole.
     - Every row is a document of its own, also if it is repeated or has no `doc_id`. Other columns are ignored.
+    - An empty table has no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -62,17 +65,19 @@ def cut_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer
             ends = sizes[doc] - (counts[doc] - 1 - piece) * capacity
             lengths = np.minimum(ends, capacity)
             packed = binary_array(ids.view(np.uint8), bounds_of(lengths) * ID_TYPE.itemsize)
-            yield [batch["doc_id"].take(doc), piece.astype(np.int32), ends - lengths, lengths, packed]
+            doc_id, row_id = (batch[name].take(doc) for name in ("doc_id", "row_id"))
+            yield [doc_id, piece.astype(np.int32), ends - lengths, lengths, packed, row_id]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = texts.withColumn("row_id", F.monotonically_increasing_id())
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary, row_id long")
 
 
 def _pack_partition(rows: pa.RecordBatch, capacity: int) -> list:
     """Pack one partition's items, unless the sequences in which they came are fewer, and bound the optimum."""
     rows = rows.sort_by([("length", "descending"), ("item", "ascending")])
-    items, lengths, before = (rows[name].to_numpy() for name in ("item", "length", "sequence_id"))
-    bins = min(best_fit_decreasing(lengths, capacity), np.unique(before, return_inverse=True)[1], key=np.max)
+    items, lengths, kinds, before = (rows[name].to_numpy() for name in ("item", "length", "kind", "sequence_id"))
+    bins = min(best_fit_decreasing(lengths, capacity, kinds), np.unique(before, return_inverse=True)[1], key=np.max)
 
     order = np.argsort(bins, kind="stable")
     items, lengths, bins = items[order], lengths[order], bins[order]
@@ -81,30 +86,41 @@ def _pack_partition(rows: pa.RecordBatch, capacity: int) -> list:
     certificate = [np.full(len(items), count) for count in (len(firsts), fewest_bins(lengths, capacity))]
     # A sequence takes the number of its first item, which no other sequence can have.
     places = [items[firsts][bins], filled[:-1] - filled[firsts][bins], unfilled[bins]]
-    return [items, lengths, *places, rows["partition"], *certificate]
+    return [items, lengths, kinds[order], *places, rows["partition"], *certificate]
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, partition_pieces: int = 2**14, exchanges: int = 3) -> Packing:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 1024,
+    partition_pieces: int = 2**14,
+    exchanges: int | None = None,
+    apart: str | None = None,
+) -> Packing:
     """Place every row of `pieces`, by its `length`, in a sequence of at most `capacity`, using as few as it can.
 
     The result's pieces gain `sequence_id` and `offset`; the pieces of a sequence follow each other from 0 without
     gaps. A task packs about `partition_pieces` at a time. Exchanges end when every partition is certified, when one
-    saves nothing, or after `exchanges` of them.
+    saves nothing, or, if that is given, after `exchanges` of them. Pieces with the same non-null value in the column
+    `apart` never share a sequence, so that a model cannot read a repeated document off its other copy.
 
     - Pieces are dealt out by row, so no id or source can crowd a partition, and a repeated row is placed each time.
       Of equally long pieces the one that was read first is placed first.
     - A row whose length is null, below 1 or above `capacity` fits nowhere and gets a null place.
+    - An empty table needs no sequences.
     - Other columns pass through, unless they have the name of a result column, which replaces them.
     """
     # The row numbers are stored before they are used, so they are the same for every reader and every retry.
     numbered = [F.monotonically_increasing_id().alias("item"), F.col("length").cast("long").alias("length")]
-    rows = checkpointed(pieces.select(*numbered, whole_row(pieces, "sequence_id", "offset")), "pieces")
+    kind = F.when(F.isnotnull(apart), F.xxhash64(apart)) if apart else F.lit(None).cast("long")
+    others = whole_row(pieces, "sequence_id", "offset")
+    rows = checkpointed(pieces.select(*numbered, kind.alias("kind"), others), "pieces")
 
     # A piece of full length is a sequence as it stands.
-    loose = rows.where(F.col("length").between(1, capacity - 1)).selectExpr("item", "length", "item AS sequence_id")
+    loose = rows.where(F.col("length").between(1, capacity - 1))
+    loose = loose.selectExpr("item", "length", "coalesce(kind, item) AS kind", "item AS sequence_id")
     count = sequences = loose.count()
     settled, certificates = [], []
-    for attempt in range(exchanges + 1):
+    for attempt in itertools.count():
         partitions = max(math.ceil(count / partition_pieces), 1)
         dealt = loose.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(attempt)), partitions))
         placed = map_groups(dealt, ["partition"], partial(_pack_partition, capacity=capacity), _PLACED)

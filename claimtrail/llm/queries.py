@@ -34,7 +34,7 @@ def production_mix(docs: DataFrame) -> Mix:
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document stands in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = cut_pieces(_table(spark, data_dir, "documents"), tokenizer_file=tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "row_id")).pieces
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_exchanges_save_sequences_and_bounds_hold(spark):
     rng = random.Random(1)
     pieces = frame(spark, [(key, rng.randint(1, 100)) for key in range(2000)], "key long, length long")
     counts = []
-    for exchanges in (0, 3):
+    for exchanges in (0, None):
         packing = pack_pieces(pieces, capacity=100, partition_pieces=50, exchanges=exchanges)
         placed = rows_of(packing.pieces, "key", "sequence_id", "offset", "length")
         assert [row[0] for row in placed] == list(range(2000))
@@ -68,6 +68,15 @@ def test_exchanges_save_sequences_and_bounds_hold(spark):
     assert any(bound == used for _, used, bound in certificates)
 
 
+def test_copies_are_kept_apart_through_all_exchanges_at_little_cost(spark):
+    rng = random.Random(2)
+    rows = [(key, rng.randint(1, 50)) for key in range(300)] * 3 + [(None, 1)] * 400
+    packing = pack_pieces(frame(spark, rows, "key long, length long"), 100, partition_pieces=200, apart="key")
+    placed = rows_of(packing.pieces, "key", "sequence_id", "offset", "length")
+    assert len({row[:2] for row in placed if row[0] is not None}) == 900
+    assert count_gapless_sequences([row[1:] for row in placed], 100) < 1.04 * sum(row[1] for row in rows) / 100
+
+
 def test_pieces_that_fit_nowhere_get_no_place(spark):
     rows = [(None, "a", 1), (0, "b", 1), (9, "c", 1), (8, "d", 1)]
     pieces = frame(spark, rows, "length int, item string, offset int")
