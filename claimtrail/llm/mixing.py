@@ -147,18 +147,23 @@ class Mix:
         return documents.select("doc_id", "size", "source_size", "target", "taken", "source").fillna(0, ["taken"])
 
     def documents(self) -> DataFrame:
-        """The mix in the columns of the input: a row for each document and epoch, with just the words taken."""
+        """The mix in the columns of the input: a row for each unbroken stretch of a document that an epoch takes."""
         parts = F.sort_array(F.collect_list(F.struct("start", "length", "epoch"))).alias("parts")
         rows = self._with_texts(parts).withColumn("epochs", F.array_distinct("parts.epoch"))
         # Only a document that is cut somewhere has to be split into words.
         is_cut = F.col("taken") != F.col("size") * F.size("epochs")
 
-        def row_in(epoch: Column) -> Column:
+        def row_of(start: Column, end: Column) -> Column:
+            excerpt = _excerpt("words", F.struct(start.alias("start"), (end - start).alias("length")))
+            return F.struct(*columns_like(self.docs, F.when(is_cut, excerpt).otherwise(F.col("text"))))
+
+        def rows_in(epoch: Column) -> Column:
             taken = F.filter("parts", lambda part: part["epoch"] == epoch)
-            text = F.when(is_cut, F.array_join(F.transform(taken, lambda part: _excerpt("words", part)), ""))
-            return F.struct(*columns_like(self.docs, text.otherwise(F.col("text"))))
+            starts, ends = taken["start"], F.transform(taken, lambda part: part["start"] + part["length"])
+            return F.zip_with(F.array_except(starts, ends), F.array_except(ends, starts), row_of)
 
-        return rows.withColumn("words", F.when(is_cut, _spaced_words())).select(F.inline(F.transform("epochs", row_in)))
+        rows = rows.withColumn("words", F.when(is_cut, _spaced_words()))
+        return rows.select(F.inline(F.flatten(F.transform("epochs", rows_in))))
 
     def blocks(self) -> DataFrame:
         """The `text` and `source` of each `slot` of each `shard`. A line feed parts the documents of a block."""
@@ -196,6 +201,7 @@ def mix_sources(
 
     - A null or blank text has no words, and nothing is taken from it. A long one spans as many blocks as it needs.
     - Null is a source like any other. A source with no words, or without a positive weight, has the target 0.
+    - An empty table gives an empty mix.
     - A row without `doc_id` is left out. Rows equal in `doc_id`, `source` and `text` are one document.
     - Other columns play no part, whatever their names, and come back in `Mix.documents`.
     """

@@ -92,6 +92,12 @@ def test_blocks_and_documents_hold_the_words_that_were_counted(mix):
     assert 0.5 < statistics.stdev(map(statistics.mean, shards.values())) / binomial_spread < 1.6
 
 
+def test_a_row_of_the_mix_is_an_unbroken_stretch_of_its_document(mix):
+    rows = [[int(word.split(".")[1]) for word in words_of(text)] for (text,) in rows_of(mix.documents(), "text")]
+    assert all(places == list(range(places[0], places[-1] + 1)) for places in rows)
+    assert max(map(len, rows)) > 16
+
+
 def test_named_weights_leave_out_the_unnamed(spark):
     rows = [(1, "a " * 100, "x"), (2, "b " * 100, None), (3, "c " * 100, "unnamed")]
     usage = mix_sources(frame(spark, rows, SOURCED), {"x": 1, None: 4}, share=0.5).usage()
