@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.llm.frames import div, with_sums_before
+from claimtrail.operators.bloom import selective_join
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed
 
@@ -63,7 +64,7 @@ def _ranked(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(ranked: DataFrame) -> DataFrame:
-    """The `conv_id` and number of exact `copies` of each conversation that no other one continues."""
+    """The `conv_id`, exact `copies` and `n_turns` of each conversation that no other one continues."""
     # Decimal sums cannot overflow, and unlike a chained hash they can be taken section by section.
     hashes = [F.xxhash64(F.lit(lane), "rank", "place.digest").alias(f"{lane}_term") for lane in _LANES]
     ranked = ranked.select("conv_id", "section", "rank", *hashes)
@@ -73,14 +74,18 @@ def _maximal(ranked: DataFrame) -> DataFrame:
     totals = [F.sum(term).alias(lane) for lane, term in terms.items()]
     whole = ranked.groupBy("conv_id").agg(F.count("*").alias("n_turns"), *totals)
     distinct = whole.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    return distinct.join(prefixes.hint("merge"), _PREFIX, "left_anti").select("conv_id", "copies")
+    return distinct.join(prefixes.hint("merge"), _PREFIX, "left_anti").select("conv_id", "copies", "n_turns")
 
 
 def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """The `turns`, in order, of each `part` of each maximal conversation."""
     ranked = _ranked(turns).withColumn("part", div("rank", part_turns))
     openings = ranked.where(F.col("rank") % part_turns == 0).select("conv_id", "part")
-    wanted = openings.join(_maximal(ranked).hint("merge"), "conv_id")
+    maximal = checkpointed(_maximal(ranked), "maximal")
+    wanted = openings.join(maximal.drop("n_turns").hint("merge"), "conv_id")
+    # A log of snapshots repeats each turn many times. Dropping those first may take a shuffle, but of the others only.
+    if 2 * (maximal.agg(F.sum("n_turns")).first()[0] or 0) < ranked.count():
+        turns = selective_join(turns, maximal.select("conv_id"), ["conv_id"], "left_semi")
 
     # Only the turns after a first part are looked up, and ordinary conversations have none.
     later = ranked.where(F.col("rank") >= part_turns).select("conv_id", "place", "part")
@@ -116,6 +121,7 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: i
     - A null text is empty, and a null role is `unknown`. Texts are not escaped.
     - Turns without a number come last. Turns with the same number go system, user, assistant, then by a hash.
     - A repeated row counts once. A row without `conv_id` is left out. Other columns are ignored.
+    - An empty log gives an empty table.
     """
     if part_turns < 1:
         raise ValueError("a part must cover at least one turn")

@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from claimtrail.llm import queries
 from claimtrail.llm.__main__ import main
 from claimtrail.llm.chat import ChatTemplate, format_chats
+from claimtrail.session import checkpointed, derived_session, stored_at
 from tests.llm.corpus import frame, physical_plan, read_rows, with_clashing_columns
 from tests.support import NO_BROADCASTS, rows_of
 
@@ -34,11 +36,21 @@ def whole_texts(chats):
     return texts
 
 
-def test_the_query_renders_every_conversation_without_python(spark, sample_data):
+def test_the_query_renders_every_conversation_without_python(spark, sample_data, monkeypatch):
+    monkeypatch.setattr("claimtrail.llm.chat.checkpointed", store := Mock(wraps=checkpointed))
     chats = queries.chat_formatting(spark, sample_data)
     turns = read_rows(sample_data, "conversations", "conv_id", "turn", "role", "text")
     assert whole_texts(chats) == expected_chats(turns)
-    assert "LeftAnti" in physical_plan(chats) and not re.search("Python|Arrow|Pandas", physical_plan(chats))
+    plans = "".join(map(physical_plan, [chats, *(call.args[0] for call in store.call_args_list)]))
+    assert "LeftAnti" in plans and not re.search("Python|Arrow|Pandas", plans)
+
+
+@pytest.mark.parametrize(("settings", "sieve"), [({}, "BroadcastHashJoin.*LeftSemi"), (NO_BROADCASTS, "might_contain")])
+def test_the_texts_of_many_snapshots_are_dropped_before_they_are_shuffled(spark, tmp_path, settings, sieve):
+    session = derived_session(spark, settings)
+    rows = [(key, turn, "user", f"turn {turn}") for key in range(30) for turn in range(key + 1)]
+    chats = format_chats(stored_at(frame(session, rows, LOG), str(tmp_path / "log")))
+    assert re.search(sieve, physical_plan(chats)) and whole_texts(chats) == expected_chats(rows)
 
 
 def test_snapshots_and_copies_collapse_but_branches_stay(spark):
