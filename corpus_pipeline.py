@@ -25,6 +25,9 @@ from claimtrail.llm.suffix_dedup import remove_repeated_bytes
 from claimtrail.session import scratch_path, stored_at
 from claimtrail.sources.files import Location, pin_settings
 
+# A shard of the result holds the tokens of about this many mixed rows.
+_SHARD_ROWS = 4096
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns in a struct where no result of an operator can replace them."""
@@ -41,17 +44,29 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a weakly supervised classifier rejects, and those with a null or blank text."""
+    """Drop the documents that a weakly supervised classifier rejects, and those with a null or blank text.
+
+    A text of any length is judged whole, and each repeat of a row alike. Other columns pass through whatever their
+    names, and an empty table stays empty.
+    """
     return _restored(QualityClassifier.fit(docs).classify(_shielded(docs)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, from each class of exact and near copies. Rows without an id go."""
+    """Keep one row, that of the least id, from each class of exact and near copies. Rows without an id go.
+
+    A text of any length is compared whole, and a null or blank one is nobody's copy. A repeated row stays once. Other
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return NearDuplicates().drop(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice. Rows without an id, or with no word left, go."""
+    """Cut out every passage of 200 bytes or more that occurs twice. Rows without an id, or with no word left, go.
+
+    A text of any length is searched whole, and repeats of a row are one document. Other columns pass through whatever
+    their names, and an empty table stays empty.
+    """
     cleaned = remove_repeated_bytes(_shielded(docs)).where(F.col("text").rlike(f"[^{BLANKS}]"))
     return _recounted(_restored(cleaned, docs))
 
@@ -59,15 +74,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out the sources to their targets: a row for each use of a document, under its own id.
 
-    A document that the mix takes in part keeps only those words. Null is a source; rows without id or words go.
+    A document that the mix takes in part, as it often does a very long one, gives a row for each unbroken stretch, so
+    no row has text that nobody wrote. Null is a source, rows without id or words go, and repeats of a row are one
+    document. Other columns pass through whatever their names, and an empty table stays empty.
     """
     return _recounted(production_mix(docs).documents())
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeated or not, and place its pieces, with their `ids`, in sequences of 1,024 tokens."""
-    placed = pack_pieces(cut_pieces(docs)).pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    """Tokenize every row, repeated or not, and place its pieces, with their `ids`, in sequences of 1,024 tokens.
+
+    `row_id` and `piece` are the result's key. No sequence has two pieces of one document. Sequences fall into a `shard`
+    at random, so each shard follows the weights of the mix. A null text is the end token alone, and a long one has as
+    many pieces as it needs. Other columns are ignored whatever their names, and an empty table has no pieces.
+    """
+    placed = pack_pieces(cut_pieces(docs), apart="doc_id").pieces
+    shard = F.pmod(F.xxhash64("sequence_id"), docs.count() // _SHARD_ROWS + 1).alias("shard")
+    piece = "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    return placed.select(*piece, "sequence_id", "offset", "ids", "row_id", shard)
 
 
 STAGES = [
