@@ -57,7 +57,7 @@ class NearDuplicates:
     - A text of fewer words is one shingle. A null or blank text has none, and is linked with nothing.
     - Texts of any length are sketched and verified whole. Exact copies are always in one class.
     - A row without `doc_id` is left out. Of rows that share an id, the text with the least SHA-256 stands for it.
-    - Other columns play no part, whatever their names.
+    - Other columns play no part, whatever their names. An empty table has no classes.
     """
 
     threshold: float = 0.8

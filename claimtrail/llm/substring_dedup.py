@@ -20,7 +20,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, crowd: int = Repeat
     as word positions. White space next to a removed span stays.
 
     - A null text is empty. A text shorter than the window is left alone, and none is too long.
-    - A row without `doc_id` is left out.
+    - A row without `doc_id` is left out, and an empty table gives an empty one.
     - Rows equal in `doc_id` and `text` are one document and all get its result. Different texts under one id are
       different documents, ordered by a hash of the text.
     - Other columns pass through, unless they have the name of a result column, which replaces them.

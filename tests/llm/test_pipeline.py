@@ -71,6 +71,15 @@ def test_every_mixed_row_is_packed(results):
     count_gapless_sequences(rows_of(packed, "sequence_id", "offset", "length"), 1024)
 
 
+def test_the_packed_rows_are_fit_to_train_on(results):
+    written = dict(rows_of(results["suffix_array_dedup"], "doc_id", "text"))
+    mixed = rows_of(results["source_mixing"], "doc_id", "text")
+    assert all(text in written[key] for key, text in mixed) and len(mixed) > len(set(mixed))
+    pieces = rows_of(results["best_fit_packing"], "row_id", "piece", "doc_id", "sequence_id", "shard")
+    assert len({row[:2] for row in pieces}) == len({row[2:4] for row in pieces}) == len(pieces)
+    assert len({row[3:] for row in pieces}) == len({row[3] for row in pieces})
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
