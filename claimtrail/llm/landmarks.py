@@ -1,7 +1,7 @@
 """What a page's own markup adds to its site's style tree.
 
-The tree removes the template, and nothing here brings any of it back. But reader comments and rotating adverts vary as
-an article does, and a box that is on one page only has no entropy to measure. Markup settles those, within two limits:
+The tree removes the template. But reader comments and rotating adverts vary as an article does, and a box that is on
+one page only has no entropy to measure. Markup settles those, within two limits:
 
 - A box that holds the article is never furniture, whatever it is called.
 - Within the main content, no class or id removes what the tree has found informative, unless all that it says is
@@ -57,10 +57,10 @@ class Outline(NamedTuple):
 class Findings(NamedTuple):
     """What the tree says about a page's boxes. The `trunk` has most of the site's content, and ends in the `crown`."""
 
-    judged: Set[int]
-    noise: Set[int]
-    trunk: Set[int]
-    crown: Set[int]
+    judged: Set[int] = frozenset()
+    noise: Set[int] = frozenset()
+    trunk: Set[int] = frozenset()
+    crown: Set[int] = frozenset()
 
 
 def _wrappers(page: Outline, tree: Findings) -> set[int]:
@@ -88,6 +88,17 @@ def _furniture(page: Outline, tree: Findings) -> set[int]:
     return page.within((page.marked(DECLARED | FORM) | named | page.marked(HINTED) - main - informative) - wrappers)
 
 
+def _has_titled_article(page: Outline) -> bool:
+    return bool(page.around(page.marked(TITLE)) & page.marked(LANDMARK))
+
+
+def sure_furniture(page: Outline) -> set[int]:
+    """The boxes that cannot be the main content, however much their text varies. Without a titled article, few are."""
+    if _has_titled_article(page):
+        return _furniture(page, Findings())
+    return page.within(page.marked(DECLARED | VARYING) - _wrappers(page, Findings()))
+
+
 def _around_title(page: Outline, titles: set[int], trunk: Set[int]) -> int:
     """The innermost box of the `trunk` that holds every title, and is not one section among its like."""
     titles_in = page.totals(box in titles for box in range(len(page.marks)))
@@ -96,7 +107,14 @@ def _around_title(page: Outline, titles: set[int], trunk: Set[int]) -> int:
 
 def article_boxes(page: Outline, tree: Findings) -> set[int]:
     """The boxes whose own text belongs to the page's article."""
-    kept = set(range(len(page.marks))) - tree.noise - _furniture(page, tree)
+    furniture = _furniture(page, tree)
+    kept = set(range(len(page.marks))) - tree.noise - furniture
+    # A section of a site whose articles are nearly all alike would otherwise lose them.
+    if tree.noise and not any(page.sizes[box] for box in kept) and _has_titled_article(page):
+        return article_boxes(page, Findings())
+    # An article keeps its own title, even if all articles have the same one.
+    with_text = page.around(box for box in kept if page.sizes[box])
+    kept |= page.marked(TITLE) & page.within(with_text & page.marked(ARTICLE)) - furniture
     titles = kept & page.marked(TITLE)
     titled = page.around(titles)
     if declared := titled & page.marked(ARTICLE):

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtrail.llm.batches import SLICE_ROWS, Batches, column_function, map_batches, map_groups, text_slices
-from claimtrail.llm.dom import ARTICLE, VARYING, Page, name_hash
+from claimtrail.llm.dom import ARTICLE, Page, name_hash
 from claimtrail.llm.frames import whole_row
-from claimtrail.llm.landmarks import Findings, Outline, article_boxes
+from claimtrail.llm.landmarks import Findings, Outline, article_boxes, sure_furniture
 from claimtrail.llm.ragged import bounds_of
 from claimtrail.operators.joins import lookup_join
 from claimtrail.session import checkpointed, side_by_side
@@ -44,8 +44,8 @@ _ROOT = 0
 
 # A parsed page. Each of its boxes has the number of the box `above` it, and a `digest` of its own text, if it has any.
 _BOX = (
-    "node long, parent long, above int, depth long, marks int, style long, chars long, linked long, "
-    "digest long, phrases array<long>"
+    "node long, parent long, above int, depth long, marks int, may_be_main boolean, style long, chars long, "
+    "unlinked long, digest long, phrases array<long>"
 )
 _PARSED = f"host long, page long, boxes array<struct<{_BOX}>>, blocks array<struct<box int, text string>>"
 
@@ -67,33 +67,35 @@ def _host(url: str) -> Column:
     return F.when(host != "", F.xxhash64(host)).alias("host")
 
 
-def _described_boxes(page: Page) -> Iterator[tuple]:
-    own_blocks = [[] for _ in page.boxes]
+def _described_boxes(page: Page, use_markup: bool) -> Iterator[tuple]:
+    own_texts, sizes = [[] for _ in page.boxes], [0] * len(page.boxes)
     for block in page.blocks:
-        own_blocks[block.box.number].append(block)
-    for box, blocks in zip(page.boxes, own_blocks):
-        texts = [block.text for block in blocks]
-        place = (box.parent.node, box.parent.number) if box.parent else (None, -1)
-        sizes = sum(map(len, texts)), sum(block.linked for block in blocks)
+        own_texts[block.box.number].append(block.text)
+        sizes[block.box.number] += len(block.text) - block.linked
+    parents = [box.parent.number if box.parent else -1 for box in page.boxes]
+    furniture = sure_furniture(Outline(parents, [box.marks for box in page.boxes], sizes)) if use_markup else ()
+    for box, above, texts, size in zip(page.boxes, parents, own_texts, sizes):
+        place = box.node, box.parent and box.parent.node, above, box.depth
         digest = name_hash("\n".join(texts)) if texts else None
         phrases = list({name_hash(phrase) for text in texts for phrase in _PHRASE_END.split(text)})
-        yield box.node, *place, box.depth, box.marks, box.style, *sizes, digest, phrases
+        yield *place, box.marks, box.number not in furniture, box.style, sum(map(len, texts)), size, digest, phrases
 
 
-def _parse(batches: Batches) -> Iterator[list]:
-    for batch in text_slices(batches, "html"):
-        pages = [Page(html or "") for html in batch["html"].to_pylist()]
-        blocks = [[(block.box.number, block.text) for block in page.blocks] for page in pages]
-        yield [batch["row"], batch["host"], batch["page"], [list(_described_boxes(page)) for page in pages], blocks]
+def _parsed_pages(pages: DataFrame, use_markup: bool) -> DataFrame:
+    """The stored boxes and blocks of every page, with hashes of its `host`, its html as `page`, and its `outline`."""
 
+    def parse(batches: Batches) -> Iterator[list]:
+        for batch in text_slices(batches, "html"):
+            parsed = [Page(html or "") for html in batch["html"].to_pylist()]
+            boxes = [list(_described_boxes(page, use_markup)) for page in parsed]
+            blocks = [[(block.box.number, block.text) for block in page.blocks] for page in parsed]
+            yield [batch["row"], batch["host"], batch["page"], boxes, blocks]
 
-def _parsed_pages(pages: DataFrame) -> DataFrame:
-    """The stored boxes and blocks of every page, with hashes of its `host`, its html as `page`, and its `outline`."""
     html = F.make_valid_utf8(F.col("html").cast("string")).alias("html")
     others = whole_row(pages, "html", "text", "n_chars")
     rows = pages.select(others, _host("url"), F.xxhash64("html").alias("page"), html)
-    parsed = map_batches(rows, _parse, StructType([rows.schema["row"], *StructType.fromDDL(_PARSED)]))
-    return checkpointed(parsed.withColumn("outline", F.xxhash64("boxes.node")), "parsed-pages")
+    rows = map_batches(rows, parse, StructType([rows.schema["row"], *StructType.fromDDL(_PARSED)]))
+    return checkpointed(rows.withColumn("outline", F.xxhash64("boxes.node")), "parsed-pages")
 
 
 def _with_node_values(parsed: DataFrame, outlines: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
@@ -112,8 +114,7 @@ def _distinct_articles(pages: DataFrame) -> DataFrame:
     """
 
     def weighed(box: Column, other_texts: Column) -> Column:
-        weight = F.when(box["marks"].bitwiseAND(VARYING) == 0, (box["chars"] - box["linked"]) * F.log1p(other_texts))
-        return F.struct(weight, box["digest"].alias("digest"))
+        return F.struct(box["may_be_main"], box["unlinked"] * F.log1p(other_texts), box["digest"].alias("digest"))
 
     article = F.array_max(F.zip_with("boxes", "other_texts", weighed))["digest"]
     chosen = pages.groupBy("host", article).agg(F.min("page").alias("page"), F.min_by("boxes", "page").alias("boxes"))
@@ -130,7 +131,8 @@ def _nodes(articles: DataFrame) -> DataFrame:
         return counts.groupBy(*node).agg(*[measure.alias(name) for name, measure in measures.items()])
 
     totals = [F.min("page").alias("owner"), F.count("*").alias("pages"), F.count("digest").alias("text_pages")]
-    totals += [F.sum(name).alias(name) for name in ("chars", "linked")]
+    totals += [F.sum(name).alias(name) for name in ("chars", "unlinked")]
+    totals.append(F.sum(F.col("chars") * F.col("may_be_main").cast("int")).alias("main_chars"))
     parts = [
         boxes.groupBy(*node, "parent", "depth").agg(*totals),
         over_items(F.col("style"), layouts=F.count("*"), layout_entropy=entropy),
@@ -146,15 +148,15 @@ def _nodes(articles: DataFrame) -> DataFrame:
         return F.coalesce(F.try_divide(pages - 1, F.col("text_pages") - 1), F.lit(1.0))
 
     novelty = of_possible(F.exp("text_entropy")) * of_possible(F.col("concentration") * F.col("text_pages"))
-    content = F.round(F.zeroifnull(novelty * (1 - F.try_divide("linked", "chars"))), 9).alias("content")
+    content = F.round(F.zeroifnull(novelty * F.try_divide("unlinked", "chars")), 9).alias("content")
     presentation = F.round(F.col("layout_entropy") / F.ln("pages"), 9).alias("presentation")
-    counts = "pages", "text_pages", "layouts", "chars"
+    counts = "pages", "text_pages", "layouts", "chars", "main_chars"
     return nodes.where("pages > 1").select(*node, "parent", "depth", "owner", *counts, presentation, content)
 
 
 def _first_parts(nodes: DataFrame) -> DataFrame:
     """What each node brings to its own branch, and for each child a row that makes its parent wait for it."""
-    informative = F.col("chars") * F.col("content")
+    informative = F.col("main_chars") * F.col("content")
     own = {
         "waiting": F.lit(0),
         "weight": F.col("text_pages"),
@@ -300,10 +302,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, *, use_markup: b
     def boxes_kept(verdicts: pa.Array, parents: pa.Array, marks: pa.Array, sizes: pa.Array) -> pa.Array:
         return _boxes_kept(use_markup, verdicts, parents, marks, sizes)
 
-    sizes = F.zip_with("boxes.chars", "boxes.linked", lambda chars, linked: chars - linked)
     judge = column_function(pages.sparkSession, boxes_kept, "array<boolean>")
-    judged = _with_verdicts(_parsed_pages(pages), threshold)
-    judged = judged.select("row", "blocks", judge("verdict", "boxes.above", "boxes.marks", sizes).alias("kept"))
+    judged = _with_verdicts(_parsed_pages(pages, use_markup), threshold)
+    judged = judged.withColumn("kept", judge("verdict", "boxes.above", "boxes.marks", "boxes.unlinked"))
     text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block["box"]])["text"], "\n\n")
     texts = judged.select("row", text.alias("text"))
     return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtrail.llm import queries
-from claimtrail.llm.dom import VARYING, Page
+from claimtrail.llm.dom import Page
 from claimtrail.llm.style_tree import extract_main_text
 from tests.llm.corpus import frame, prose, read_rows, with_clashing_columns
 from tests.support import rows_of
@@ -163,6 +163,18 @@ def test_the_tree_overrules_the_markup_and_judges_a_notice_on_any_share_of_the_p
     assert rows_of(alone, "page_id", "text") != expected[:1]
 
 
+def test_an_article_stays_although_only_the_furniture_around_it_varies(spark):
+    rng, rows, expected = random.Random(6), [], []
+    story = prose(rng, 200)
+    sites = {"copies": [("p", story)] * 3, "near": [("p", f"{story} Day {day}.") for day in range(3)]}
+    sites["section"] = [("div", text) for _, text in sites["near"]] + [("p", prose(rng, 200)) for _ in range(9)]
+    for site, (tag, text) in [(site, article) for site, articles in sites.items() for article in articles]:
+        article = f"<article class={tag}><h1>News</h1><div><{tag}>{text}</{tag}></div></article>"
+        rows.append((len(rows), site, f"<div class=cookie>{prose(rng, 99)}</div>{article}<footer>{prose(rng, 99)}"))
+        expected.append((len(expected), f"News\n\n{text}"))
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text") == expected
+
+
 def naive_noise(site: list[Page]) -> set[int]:
     """The unimportant nodes of one site, from a style tree that is built in memory."""
 
@@ -179,7 +191,7 @@ def naive_noise(site: list[Page]) -> set[int]:
     for page, box in [(page, box) for page in site for box in page.boxes if texts(page, box)]:
         variety[box.node].add(texts(page, box))
     for page in site:
-        boxes = [box for box in page.boxes if texts(page, box) and not box.marks & VARYING]
+        boxes = [box for box in page.boxes if texts(page, box)]
         main = max(boxes, key=lambda box: unlinked(page, box) * math.log(len(variety[box.node])))
         articles.setdefault(texts(page, main), page)
     for page, box in [(page, box) for page in articles.values() for box in page.boxes]:
