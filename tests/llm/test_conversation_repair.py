@@ -108,7 +108,7 @@ def test_the_script_tells_what_became_of_each_turn(spark):
     ]
 
 
-def test_a_giant_conversation_is_spilled_and_its_last_turn_decides_its_first(spark):
+def test_the_last_turn_of_a_giant_conversation_decides_its_first_edit(spark):
     session, size = spark.newSession(), 60_001
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     columns = "id AS turn", "'user' AS role", "concat(repeat('la ', if(id = 5, 1000000, 1)), id, '.') AS text"

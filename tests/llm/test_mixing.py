@@ -1,11 +1,15 @@
 """Mixing: targets by repeated resharing, and a mix that meets them with real words."""
 
+import itertools
+import math
 import random
 import re
 import statistics
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from claimtrail.llm import queries
@@ -98,6 +102,37 @@ def test_a_row_of_the_mix_is_an_unbroken_stretch_of_its_document(mix):
     assert max(map(len, rows)) > 16
 
 
+def spark_hash(layout: str, *values) -> int:
+    """What `xxhash64` gives for values that are, by `layout`, a string (s), an int (i) or a long (q)."""
+    digest = 42
+    for kind, value in zip(layout, values, strict=True):
+        digest = xxhash.xxh64_intdigest(value.encode() if kind == "s" else struct.pack(f"<{kind}", value), digest)
+    return digest - (digest >> 63 << 64)
+
+
+def test_draws_and_slots_equal_those_of_a_plain_loop(mix):
+    due = {}
+    for source, size, target in mix.sources.select("source", "source_size", F.round("target").cast("long")).collect():
+        stream, left = "" if source is None else f"={source}", target
+        for epoch in range(3):
+            order, key = list(range(size // 16)), spark_hash("sqi", stream, epoch, 0)
+            for step, place in itertools.product(range(32), range(len(order))):
+                pair = order[place], (spark_hash("qi", key, step) - order[place]) % len(order)
+                order[place] = pair[spark_hash("qiq", key, step, max(pair)) < 0]
+            for block in [*order, *[len(order)] * bool(size % 16)]:
+                if left > 0:
+                    due.setdefault(stream, []).append((source, epoch, block))
+                    left -= min(16, size - 16 * block)
+
+    shards = [[] for _ in range(math.ceil(sum(map(len, due.values())) / 50))]
+    for stream, blocks in due.items():
+        drawn = sorted(spark_hash("sqi", stream, draw, 0) % len(shards) for draw in range(len(blocks)))
+        for number, (shard, block) in enumerate(zip(drawn, blocks)):
+            shards[shard].append((spark_hash("qsi", number, stream, 0), block))
+    expected = [(shard, slot, *row[1]) for shard, rows in enumerate(shards) for slot, row in enumerate(sorted(rows))]
+    assert rows_of(mix.spans.select("shard", "slot", "source", "epoch", "block").distinct()) == expected
+
+
 def test_named_weights_leave_out_the_unnamed(spark):
     rows = [(1, "a " * 100, "x"), (2, "b " * 100, None), (3, "c " * 100, "unnamed")]
     usage = mix_sources(frame(spark, rows, SOURCED), {"x": 1, None: 4}, share=0.5).usage()
