@@ -10,7 +10,6 @@ is opened in a session of its own. That reader has two weaknesses, and neither m
 from __future__ import annotations
 
 import logging
-import re
 from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
@@ -20,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimtrail.session import derived_session, side_by_side
+from claimtrail.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
-_PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
-# Spark names each file after its task and the id of the whole write.
-_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
+_PUSHDOWN = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.files.ignoreCorruptFiles": "false",
+}
 
 
 @lru_cache(maxsize=4)
@@ -56,17 +58,13 @@ def footer_period(table: DataFrame, path: str, column: str) -> Column | None:
         logger.info("a file of %s has no usable statistics for %s, which will be scanned", path, column)
         return None
     first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
-    if _has_one_flat_layout(table) or _are_bounds(table.select(column), first, last):
+    # Only in a single file without nested columns is a column sure to stand where the schema has it.
+    is_flat = all(isinstance(field.dataType, T.AtomicType) for field in table.schema)
+    if is_flat and Location(table.sparkSession, path).is_file() or _are_bounds(table.select(column), first, last):
         return F.struct(first.alias("first"), last.alias("last"))
     return None
 
 
-def _has_one_flat_layout(table: DataFrame) -> bool:
-    """Whether each column is sure to have its position in the schema in every file."""
-    writes = {found[1] if (found := _WRITE_ID.search(file)) else file for file in table.inputFiles()}
-    return len(writes) == 1 and all(isinstance(field.dataType, T.AtomicType) for field in table.schema)
-
-
 def _are_bounds(dates: DataFrame, first: Column, last: Column) -> bool:
     """Whether both dates occur, and none outside them.
 

@@ -13,6 +13,7 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,12 @@ def _open(spark: SparkSession, source: Source) -> DataFrame | None:
         return read_source(spark, source)
     try:
         return spark.read.parquet(source, mergeSchema=True)
-    except AnalysisException as failure:
-        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
+    except (AnalysisException, Py4JJavaError) as failure:
+        if "UNABLE_TO_INFER_SCHEMA" in str(failure):
+            return None
+        if "CANNOT_MERGE_SCHEMAS" in str(failure):
+            raise SchemaError(f"the files of {source} differ in a type; make each layout a delivery") from failure
+        raise
 
 
 class Deliveries:

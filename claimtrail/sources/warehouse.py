@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -12,11 +13,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from claimtrail.session import scratch_path, shuffle_partitions
 from claimtrail.sources.files import TASKS_PUBLISH, Location, note_schema, read_folder
 
+_REPORT_SECONDS = 120
+
 
 class TableExistsError(RuntimeError):
     """A job would replace a table without having been asked to, or one that is not its own."""
 
 
+def _reported(observation: Observation) -> dict[str, object]:
+    """The values that a finished write observed, or none. They come as an event, which an overloaded Spark may drop."""
+    values = {}
+    waiting = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_REPORT_SECONDS)
+    return dict(values)
+
+
 def _checked_name(name: str) -> str:
     if not re.fullmatch(r"[a-z_][a-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain lower-case name")
@@ -131,8 +143,9 @@ class Warehouse:
         the last shuffle: a stage before it may run again when an executor is lost, and would then count twice.
         """
         observation = Observation()
-        self._save(name, self._in_buckets(rows, cluster_by).observe(observation, *measures), cluster_by, (), overwrite)
-        return observation.get
+        observed = self._in_buckets(rows, cluster_by).observe(observation, *measures)
+        stored = self._save(name, observed, cluster_by, (), overwrite)
+        return _reported(observation) or stored.agg(*measures).first().asDict()
 
     def _in_buckets(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
         return rows.repartition(shuffle_partitions(self.spark), cluster_by[0]) if cluster_by else rows

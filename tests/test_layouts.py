@@ -3,6 +3,8 @@
 from decimal import Decimal
 from itertools import permutations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -81,6 +83,15 @@ def test_what_cannot_be_combined_is_refused(spark, columns, renames, reason):
         Deliveries(spark, sources, renames, required=["id"])
 
 
+def test_files_of_two_types_in_one_folder_are_two_deliveries(spark, tmp_path):
+    for kind in ("int32", "int64"):
+        pq.write_table(pa.table({"id": pa.array([1], kind)}), tmp_path / f"{kind}.parquet")
+    with pytest.raises(SchemaError, match="make each layout a delivery"):
+        Deliveries(spark, {"all": str(tmp_path)})
+    by_name = Deliveries(spark, {"narrow": f"{tmp_path}/*32.parquet", "wide": f"{tmp_path}/*64.parquet"})
+    assert rows_of(by_name.read()) == [("narrow", 1), ("wide", 1)]
+
+
 def test_no_deliveries_are_an_empty_fact(spark):
     fact = consolidate(claim_deliveries(spark, {}), Warehouse.at(spark, None))
     assert fact.isEmpty() and fact.drop("delivery_nm").schema == LOADED_CLAIMS

@@ -11,9 +11,10 @@ from claimtrail import Inputs, Study, patient_journey
 from claimtrail.catalogue import all_queries, sql_statement
 from claimtrail.functions.matching import CODE_COLUMNS
 from claimtrail.operators.layout import journey_columns
-from claimtrail.session import side_by_side
+from claimtrail.session import derived_session, side_by_side
 from claimtrail.study import DEFAULT_STUDY
 from tests.support import (
+    NO_BROADCASTS,
     TABLE_SCHEMAS,
     assert_matches_statement,
     assert_same_rows,
@@ -75,8 +76,9 @@ def test_loose_results_on_misspelled_tables_are_the_exact_ones_on_tidy_tables(sp
 
 
 @pytest.mark.parametrize("query", ["journey_collation_reconciliation", "code_spelling_audit"])
-def test_misspellings_and_their_effects_are_listed(spark, misspelled_data, query):
-    assert_matches_statement(QUERIES[query](spark, misspelled_data), query, misspelled_data)
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["default", "no_broadcasts"])
+def test_misspellings_and_their_effects_are_listed(spark, misspelled_data, query, settings):
+    assert_matches_statement(QUERIES[query](derived_session(spark, settings), misspelled_data), query, misspelled_data)
 
 
 def test_each_kind_of_change_is_named_and_the_loose_journey_is_stored(spark, tmp_path):

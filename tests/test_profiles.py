@@ -2,10 +2,12 @@
 
 import re
 import shutil
+import time
 from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimtrail import Inputs, JourneyBuild, Warehouse, clean_up
@@ -53,6 +55,13 @@ def test_rows_are_measured_after_the_last_shuffle(spark, monkeypatch):
     assert re.search(r"CollectMetrics \(\d+\)\s+\+- Exchange", plan_text(save.call_args.args[1]))
 
 
+def test_a_table_is_measured_by_a_scan_if_the_report_of_its_write_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("claimtrail.sources.warehouse._REPORT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(5) or {"rows": -1}))
+    measured = Warehouse.at(spark, None).write_measured("keys", key_rows(spark, 9), [F.count("*").alias("rows")])
+    assert measured == {"rows": 9}
+
+
 def test_the_checksum_ignores_order_but_not_copies_or_the_place_of_a_null(spark):
     def checksum(*rows) -> str:
         table = spark.sql(f"SELECT int(a) AS a, int(b) AS b FROM VALUES {', '.join(rows)} AS t(a, b)")

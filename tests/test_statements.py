@@ -15,6 +15,7 @@ LOOKUP_QUERIES = (
     "journey_all_baskets",
     "journey_incremental_refresh",
     "claims_merge_updates",
+    "claim_version_history",
     "claims_exclusion_audit",
     "basket_claims_table",
     "brand_generic_conversion",
