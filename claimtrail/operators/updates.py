@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.operators.bloom import selective_join
 from claimtrail.operators.joins import lookup_join
 
 CLAIM_ID = "prim_claim_id"
@@ -42,7 +43,7 @@ def newer_updates(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """Those of the `latest` updates whose id is greater than any `update_id` that their claim has in `applied`."""
     known = displaced_claims(applied.select(CLAIM_ID, "update_id").dropna(), latest)
     known = known.groupBy(CLAIM_ID).agg(F.max("update_id").alias("_applied"))
-    return latest.join(known, CLAIM_ID, "left").where("_applied IS NULL OR update_id > _applied").drop("_applied")
+    return known.join(latest, CLAIM_ID, "right").where("_applied IS NULL OR update_id > _applied").drop("_applied")
 
 
 def added_claims(latest: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def added_claims(latest: DataFrame) -> DataFrame:
 
 def displaced_claims(claims: DataFrame, latest: DataFrame) -> DataFrame:
     """The rows of `claims` that the `latest` updates replace or withdraw."""
-    return lookup_join(claims, latest.select(CLAIM_ID), [CLAIM_ID], "left_semi")
+    return selective_join(claims, latest.select(CLAIM_ID), [CLAIM_ID], "left_semi")
 
 
 def surviving_claims(claims: DataFrame, latest: DataFrame) -> DataFrame:

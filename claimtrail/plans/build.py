@@ -99,7 +99,7 @@ class JourneyBuild:
         with cached(self._winners) if len(steps) > 1 else nullcontext():
             # The first step fills the cache, so the others start only when they can all read it.
             for wave in (steps[:1], steps[1:]):
-                side_by_side(self.warehouse.spark, store, wave)
+                side_by_side(self.warehouse.spark, store, wave, at_once=len(STEPS))
         if self._has_stale_checks():
             self.publish_checks()
         return steps

@@ -21,10 +21,9 @@ PROFILE = (
 
 def content_checksum(table: DataFrame) -> Column:
     """Aggregate: a digest of the rows in any order. It is a sum, so that two copies of a row do not cancel out."""
-    columns = [F.col(f"`{name}`") for name in table.columns]
     # The hash passes over nulls, so where they are is hashed as well.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.zeroifnull(F.sum(row_hash.cast("decimal(38,0)"))).cast("string")
+    hashed = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)
+    return F.zeroifnull(F.sum(F.expr(f"xxhash64({hashed})").cast("decimal(38,0)"))).cast("string")
 
 
 def profile_measures(step: Step, table: DataFrame) -> list[Column]:

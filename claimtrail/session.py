@@ -27,6 +27,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         # On small data, tracing Python call sites and compiling the same code again take longer than the work.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Batch jobs want throughput from the collector, not short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("claimtrail")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -9,8 +9,10 @@ is opened in a session of its own. That reader has two weaknesses, and neither m
 
 from __future__ import annotations
 
+import json
 import logging
 from functools import lru_cache
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -36,6 +38,14 @@ def _footer_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -
     return derived_session(spark, dict(settings) | _PUSHDOWN)
 
 
+def parquet_folder(spark: SparkSession, table: str) -> str | None:
+    """Where a catalog table has its files; None if it is a view or is not stored as Parquet."""
+    if spark.catalog.getTable(table).isTemporary:
+        return None
+    described = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0])
+    return unquote(described["location"]) if described.get("provider", "").lower() == "parquet" else None
+
+
 def pushed_bounds(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
     """The plan that takes the `first` and `last` value of `column` from the footers of the files at `path`."""
     session = _footer_session(spark, frozenset(spark.conf.getAll.items()))
@@ -45,17 +55,18 @@ def pushed_bounds(spark: SparkSession, path: str, schema: T.StructType, column:
 def footer_period(table: DataFrame, path: str, column: str) -> Column | None:
     """The `first` and `last` date in `column` of the Parquet `table` at `path`, as a constant struct.
 
-    Returns None if the footers cannot tell, so that the caller has to scan the column.
+    Returns None if the footers cannot tell, so that the caller has to scan the column. What those of a folder say is
+    confirmed on `table`, so it may be a catalog table that has only some of the files, or others as well.
     """
     if [field.dataType for field in table.schema if field.name.lower() == column] != [T.DateType()]:
         return None
-    bounds = pushed_bounds(table.sparkSession, path, table.schema, column)
     try:
+        bounds = pushed_bounds(table.sparkSession, path, table.schema, column)
         days = bounds.select(*map(F.unix_date, bounds.columns)).first()
     except (Py4JJavaError, PySparkException) as failure:
-        if "FAILED_READ_FILE" not in str(failure):
+        if "FAILED_READ_FILE" not in str(failure) and "PATH_NOT_FOUND" not in str(failure):
             raise
-        logger.info("a file of %s has no usable statistics for %s, which will be scanned", path, column)
+        logger.info("%s has no usable statistics for %s, which will be scanned", path, column)
         return None
     first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
     # Only in a single file without nested columns is a column sure to stand where the schema has it.

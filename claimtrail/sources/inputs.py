@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimtrail.functions.dates import service_period
 from claimtrail.sources import schemas
-from claimtrail.sources.footers import footer_period
+from claimtrail.sources.footers import footer_period, parquet_folder
 
 Source = DataFrame | str
 
@@ -87,7 +87,8 @@ class Inputs:
     def service_period(self) -> Column:
         """The fact's `first` and `last` service date, as a struct: from Parquet footers, or else by a scan."""
         source = self.source("rx_claims")
-        period = footer_period(self._fact, source, "svc_dt") if is_path(source) else None
+        path = source if is_path(source) else isinstance(source, str) and parquet_folder(self.spark, source)
+        period = footer_period(self._fact, path, "svc_dt") if path else None
         return service_period(self.claims) if period is None else period
 
     @cached_property

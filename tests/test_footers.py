@@ -49,6 +49,15 @@ def test_files_of_many_writes_and_partitions_are_read_by_their_footers(spark, cl
     assert is_from_footers(spark, tmp_path / "fact") and period_of(spark, str(tmp_path / "fact")) == PERIOD
 
 
+def test_a_catalog_table_is_read_by_its_footers_unless_they_are_not_all_its_own(spark, claims, tmp_path):
+    claims.write.saveAsTable("footed_claims", partitionBy="patient_id", path=str(tmp_path / "a fact"))
+    assert "Scan" not in plan_text(spark.range(1).select(Inputs(spark, rx_claims="footed_claims").service_period))
+    assert period_of(spark, "footed_claims") == PERIOD
+    unlisted = claims.withColumn("svc_dt", F.lit(date(2030, 1, 1))).drop("patient_id")
+    unlisted.write.parquet(str(tmp_path / "a fact/patient_id=2"))
+    assert period_of(spark, "footed_claims") == PERIOD
+
+
 def test_a_file_with_another_column_in_the_place_of_the_date_does_not_mislead(spark, claims, tmp_path):
     write_table(tmp_path / "fact/a.parquet", "rx_claims", [claim(1, 1, "2023-05-05")])
     swap = {"svc_dt": "days_supply_cnt", "days_supply_cnt": "svc_dt"}
@@ -74,7 +83,10 @@ def test_other_sources_give_the_same_dates_by_scanning_one_column(spark, claims,
     claims.withColumn("svc_dt", F.col("svc_dt").cast("string")).write.parquet(str(tmp_path / "text"))
     claims.write.parquet(str(tmp_path / "by_day"), partitionBy="svc_dt")
     claims.toDF(*map(str.upper, claims.columns)).write.parquet(str(tmp_path / "capitals"))
-    for source in (claims, "dated_claims", *(str(tmp_path / name) for name in ("text", "by_day", "capitals"))):
+    claims.createOrReplaceTempView("dated_view")
+    spark.sql("CREATE VIEW stored_dated_view AS SELECT * FROM dated_claims")
+    folders = [str(tmp_path / name) for name in ("text", "by_day", "capitals")]
+    for source in (claims, "dated_claims", "dated_view", "stored_dated_view", *folders):
         assert period_of(spark, source) == PERIOD
     scanned = spark.range(1).select(Inputs(spark, rx_claims=claims).service_period)
     assert "ReadSchema: struct<svc_dt:date>" in plan_text(scanned)
