@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,9 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session like `spark`, but for `settings`. They hold for its lazy plans too, and reach no other jobs."""
     session = spark.newSession()
     for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # A builder can leave settings of the whole application in a running session. Those cannot be passed on.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     return session
 
 
