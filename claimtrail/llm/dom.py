@@ -64,7 +64,7 @@ _LAYOUT_WORDS = frozenset(
 )
 _SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # A class with one of these words, such as `has-sidebar`, says something about an element rather than what it is.
-_QUALIFIERS = frozenset("category has no tag with without".split())
+_QUALIFIERS = frozenset("category closed disabled enabled free has no open tag with without".split())
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MARKUP = re.compile(
@@ -92,20 +92,29 @@ class _Element(NamedTuple):
     is_header: bool
 
 
+def _names(attribute: str) -> list[set[str]]:
+    """The words of each name in a class or id that says what its element is."""
+    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in attribute.split()]
+    return [name for name in names if _QUALIFIERS.isdisjoint(name)]
+
+
+def _says_only_furniture(name: set[str]) -> bool:
+    return bool(name & _FURNITURE_WORDS) and name - _FURNITURE_WORDS <= _LAYOUT_WORDS
+
+
 @lru_cache(maxsize=2**12)
 def _element(tag: str, attributes: str) -> _Element:
     """What a start tag says. Digits are left out of its label, since ids such as `post-17` differ on every page."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # The id of a subheading only repeats its text.
-    names = f"{values.get('class', '')} {'' if tag in _SUBHEADINGS else values.get('id', '')}".split()
-    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
-    names = [name for name in names if _QUALIFIERS.isdisjoint(name)]
-    words, role = set().union(*names), values.get("role", "").lower()
+    # The id of a subheading only repeats its text, and that of a section mostly does.
+    classes, ids = _names(values.get("class", "")), _names("" if tag in _SUBHEADINGS else values.get("id", ""))
+    ids = [name for name in ids if tag != "section" or _says_only_furniture(name)]
+    words, role = set().union(*classes, *ids), values.get("role", "").lower()
     declared, mentioned = {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES, words & _FURNITURE_WORDS
     signs = {
         DECLARED: declared,
         FORM: tag == "form",
-        NAMED: any(name & mentioned and name - mentioned <= _LAYOUT_WORDS for name in names),
+        NAMED: any(map(_says_only_furniture, classes + ids)) or any(name & _VARYING_WORDS for name in classes),
         HINTED: mentioned,
         VARYING: words & _VARYING_WORDS,
     }

@@ -4,8 +4,8 @@ The tree removes the template. But reader comments and rotating adverts vary as
 one page only has no entropy to measure. Markup settles those, within two limits:
 
 - A box that holds the article is never furniture, whatever it is called.
-- Within the main content, no class or id removes what the tree has found informative, unless all that it says is
-  "comment" or "advert".
+- Within the main content, no class or id removes what the tree has found informative, unless it names a comment or
+  an advert.
 """
 
 from __future__ import annotations
@@ -55,37 +55,35 @@ class Outline(NamedTuple):
 
 
 class Findings(NamedTuple):
-    """What the tree says about a page's boxes. The `trunk` has most of the site's content, and ends in the `crown`."""
+    """What the tree says about a page's boxes. Those of the `trunk` hold most of the site's content."""
 
     judged: Set[int] = frozenset()
     noise: Set[int] = frozenset()
     trunk: Set[int] = frozenset()
-    crown: Set[int] = frozenset()
 
 
 def _wrappers(page: Outline, tree: Findings) -> set[int]:
-    """The boxes that hold the article."""
+    """The boxes that hold the article: the declared one, or else the trunk and, within it, most of the page's text."""
     varying = page.within(page.marked(VARYING))
-    firm = page.within(page.marked(DECLARED | NAMED))
     sizes = page.totals(0 if box in tree.noise or box in varying else size for box, size in enumerate(page.sizes))
     most = {box for box, size in enumerate(sizes) if 2 * size > sizes[ROOT]}
     titled = page.around(page.marked(TITLE) - tree.noise)
     # Teasers and comments are often marked as articles too, so a mark counts only with the title or most of the text.
     if declared := page.marked(LANDMARK) & (titled | most):
         return page.around(declared)
-    if tree.trunk - {ROOT}:
-        return tree.trunk - (varying - titled)
-    return most - (firm - titled)
+    trunk = (tree.trunk - (varying - titled)) | {ROOT}
+    surely_furniture = page.within(page.marked(DECLARED | NAMED)) - titled
+    return trunk | (most & page.within([max(trunk)])) - surely_furniture
 
 
 def _furniture(page: Outline, tree: Findings) -> set[int]:
     """All in what the page calls a menu, advert, comment and so on."""
     wrappers = _wrappers(page, tree)
-    main = page.within(page.marked(ARTICLE) | {max(wrappers, default=ROOT)} - {ROOT})
-    main |= tree.crown if ROOT not in tree.crown else set()
-    informative = (main | tree.crown) & tree.judged
-    named = page.marked(NAMED) - (informative - page.marked(VARYING))
-    return page.within((page.marked(DECLARED | FORM) | named | page.marked(HINTED) - main - informative) - wrappers)
+    innermost = max(wrappers & tree.trunk, default=ROOT) or max(wrappers)
+    main = page.within((page.marked(ARTICLE) | {innermost}) - {ROOT})
+    informative = (main & tree.judged) - page.marked(VARYING)
+    called = page.marked(DECLARED | FORM) | (page.marked(NAMED) - informative) | (page.marked(HINTED) - main)
+    return page.within(called - wrappers)
 
 
 def _has_titled_article(page: Outline) -> bool:

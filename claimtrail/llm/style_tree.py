@@ -265,10 +265,9 @@ def _findings(page: Outline, verdicts: Sequence[int], use_markup: bool) -> Findi
     def with_bits(bits: int) -> set[int]:
         return {box for box, verdict in enumerate(verdicts) if verdict & bits}
 
-    crown = page.within(with_bits(_TIP))
-    inside = crown | page.within(page.marked(ARTICLE) if use_markup else ())
+    inside = page.within(with_bits(_TIP) | (page.marked(ARTICLE) if use_markup else set()))
     pruned = page.within(with_bits(_WEAK_IN_CROWN) | with_bits(_WEAK_BESIDE) - inside - page.around(inside))
-    return Findings(with_bits(_JUDGED), pruned | with_bits(_DULL), with_bits(_TRUNK), crown)
+    return Findings(with_bits(_JUDGED), pruned | with_bits(_DULL), with_bits(_TRUNK))
 
 
 def _boxes_kept(use_markup: bool, verdicts: pa.Array, *outlines: pa.Array) -> pa.Array:

@@ -135,6 +135,11 @@ SITES = {
         "<div><h1>{0}</h1></div><div class='comment-thread'><article><p>{1}<p>{2}<p>{3}<p>{4}</article></div>",
         "{0}",
     ),
+    "chapters": (
+        "<div class='post comments-open'><section>{0}<p>{1}<p>{2}</section><section id='side-effects'>{3}</section>"
+        "<div class='ad-leaderboard'>{4}</div></div>",
+        "{0}|{1}|{2}|{3}",
+    ),
     "unmarked": ("<div class='side-by-side'><p>{0}<p>{1}<div id='social-impact'>{2}</div></div>", "{0}|{1}|{2}"),
 }
 
