@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.operators.joins import fits_broadcast, lookup_join, scan_sizes
-from claimtrail.session import derived_session, in_session
+from claimtrail.session import checkpointed, derived_session, in_session
 
 FILTER_SETTING = "spark.claimtrail.maxFilterBytes"
 DEFAULT_FILTER_BYTES = 64 * 2**20
@@ -51,11 +51,13 @@ def bloom_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "
     that it is a salted join. The rows are those of a plain join in every case, and adaptive execution splits a key
     that has very many.
 
-    `keys` are read several times, so pass a stored table. The result belongs to a session of its own. Put it on the
-    left of a later join or union; on the right it would still be correct, but unfiltered.
+    Spark builds a filter only from a scan, so the `keys` of an inner join must be a stored table. The result belongs to
+    a session of its own. Put it on the left of a later join or union; on the right it is correct, but unfiltered.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError(f"a {how} join needs the rows that a filter would drop")
+    if how == "left_semi":
+        keys = checkpointed(keys.select(*on).distinct(), "keys")
     spark, key_count = rows.sparkSession, max(keys.count(), 1)
     max_bits = max(8 * int(spark.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_BYTES))), _SMALLEST_FILTER_BITS)
     slices = math.ceil(key_count * _LEAST_BITS / max_bits)
@@ -80,5 +82,5 @@ def bloom_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "
 
 
 def selective_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to stored `keys` that few of them match: by a broadcast if the keys fit, else by `bloom_join`."""
+    """Join `rows` to `keys` that few of them match: by a broadcast if the keys fit, else by `bloom_join`."""
     return rows.join(F.broadcast(keys), list(on), how) if fits_broadcast(keys) else bloom_join(rows, keys, on, how)

@@ -10,7 +10,7 @@ from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.updates import CLAIM_ID, UPSERT, usable_updates
 from claimtrail.session import side_by_side, stored_at
 from claimtrail.sources.files import Location, note_schema, read_folder
-from claimtrail.sources.versioned import DELETED, VersionedTable
+from claimtrail.sources.versioned import DELETED
 from claimtrail.streaming.monitors import BasketMonitor
 from claimtrail.study import FILL, JOURNEY_KEY, PATIENT
 
