@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         CHECKPOINT_SETTING: str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "3g",
+        # Many tests have a session of their own, which would otherwise compile the same code again.
+        "spark.sql.artifact.isolation.enabled": "false",
         # The tests run many tiny jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
