@@ -14,7 +14,7 @@ from claimtrail.catalogue import all_queries
 from claimtrail.operators.journey import summary
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP
 from claimtrail.plans.build import CHECK_TABLES, JourneyBuild, clean_up
-from claimtrail.plans.loading import StoredFact, claim_deliveries, consolidate
+from claimtrail.plans.loading import StoredFact, claim_deliveries, consolidate, with_mixed_layouts
 from claimtrail.plans.refresh import MaintainedJourney
 from claimtrail.plans.signoff import StoredBuild
 from claimtrail.quality.anomalies import HIGH, LOW
@@ -49,7 +49,8 @@ def _study(args: argparse.Namespace) -> Study:
 
 def _inputs(args: argparse.Namespace) -> Inputs:
     sources = {table: getattr(args, table) for table in TABLE_NAMES if getattr(args, table)}
-    return Inputs(_session(), args.data, **sources)
+    inputs = Inputs(_session(), args.data, **sources)
+    return inputs if args.mixed_layouts is None else with_mixed_layouts(inputs, _named(args.mixed_layouts))
 
 
 def _warn_of(findings: DataFrame, heading: str) -> bool:
@@ -219,6 +220,7 @@ def _input_options() -> argparse.ArgumentParser:
     add("--data", metavar="FOLDER", help="holds each input table as <name>.parquet")
     for table in TABLE_NAMES:
         add("--" + table.removeprefix("rx_").replace("_", "-"), dest=table, metavar="SOURCE")
+    add("--mixed-layouts", nargs="*", metavar="OLD=NEW", help="the claims' files differ in layout; list any renames")
     return parser
 
 

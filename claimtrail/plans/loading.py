@@ -20,7 +20,7 @@ from claimtrail.operators.updates import (
 from claimtrail.session import cached, checkpointed
 from claimtrail.sources import schemas
 from claimtrail.sources.extract import OK, parse_extract
-from claimtrail.sources.inputs import Source
+from claimtrail.sources.inputs import Inputs, Source
 from claimtrail.sources.layouts import Deliveries
 from claimtrail.sources.versioned import VersionedTable
 from claimtrail.sources.warehouse import Warehouse
@@ -53,6 +53,12 @@ def claim_deliveries(
     return Deliveries(spark, sources, renames, declared=schemas.LOADED_CLAIMS, required=(*CLAIM_KEY, "ndc_cd"))
 
 
+def with_mixed_layouts(inputs: Inputs, renames: Mapping[str, str] | None = None) -> Inputs:
+    """`inputs` for a fact whose files differ in layout. Any batch job then reads them as one, where they lie."""
+    fact = claim_deliveries(inputs.spark, {FACT_TABLE: inputs.source(FACT_TABLE)}, renames)
+    return Inputs(inputs.spark, inputs, rx_claims=fact.read())
+
+
 def consolidate(deliveries: Deliveries, warehouse: Warehouse, overwrite: bool = False) -> DataFrame:
     """Store all `deliveries` as the one fact `rx_claims`, whose folder any job takes, and return it as read back."""
     return warehouse.write(FACT_TABLE, deliveries.read(), overwrite=overwrite)

@@ -1,7 +1,7 @@
 """Reading deliveries whose columns were renamed, added, reordered or widened over the years as one table.
 
 Spark's own schema merging knows nothing of renames and refuses any two types that differ, while a plain union lets a
-long become a double or a number become text. Here each delivery is read in the layout in which it was stored, and only
+long become a double or a number become text. Here each file is read in the layout in which it was stored, and only
 casts that lose nothing bring it into the common one. All of that is decided from footers, before a row is read, and
 the combined table is a union of projections, without a shuffle.
 """
@@ -13,12 +13,12 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimtrail.session import side_by_side
+from claimtrail.sources.file_layouts import read_by_layout
 from claimtrail.sources.inputs import Source, is_path, read_source
 from claimtrail.sources.schemas import SchemaError, empty_table
 from claimtrail.sources.widening import widest_type
@@ -45,24 +45,27 @@ def _current_name(name: str, renames: Mapping[str, str]) -> str:
     return history[-1]
 
 
-def _open(spark: SparkSession, source: Source) -> DataFrame | None:
-    """A delivery with the columns of all its files; None for a folder without any."""
-    if not is_path(source):
-        return read_source(spark, source)
-    try:
-        return spark.read.parquet(source, mergeSchema=True)
-    except (AnalysisException, Py4JJavaError) as failure:
-        if "UNABLE_TO_INFER_SCHEMA" in str(failure):
-            return None
-        if "CANNOT_MERGE_SCHEMAS" in str(failure):
-            raise SchemaError(f"the files of {source} differ in a type; make each layout a delivery") from failure
-        raise
+class _Part(NamedTuple):
+    """The `rows` of a delivery that share a layout, with their stored `fields` by their current names."""
+
+    delivery: str
+    rows: DataFrame
+    fields: dict[str, T.StructField]
+
+    def aligned(self, field: T.StructField) -> Column:
+        stored = self.fields.get(field.name)
+        return (F.col(f"`{stored.name.replace('`', '``')}`") if stored else F.lit(None)).cast(field.dataType)
+
+
+def _open(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return read_by_layout(spark, source) if is_path(source) else [read_source(spark, source)]
 
 
 class Deliveries:
     """Named deliveries of one table, each a Parquet path, a catalog table or a DataFrame.
 
-    Creating it raises `SchemaError` if they cannot be combined without loss. Nothing depends on their order.
+    The files at one path may differ in layout too. Creating it raises `SchemaError` if they cannot be combined
+    without loss. Nothing depends on their order.
 
     Args:
         renames: Earlier column names, each with the name that followed it. Letter case does not matter.
@@ -81,26 +84,23 @@ class Deliveries:
     ) -> None:
         self.spark = spark
         self._renames = {old.lower(): new.lower() for old, new in (renames or {}).items()}
-        opened = {name: _open(spark, sources[name]) for name in sorted(sources)}
-        self._tables = {name: table for name, table in opened.items() if table is not None}
-        self._layouts = {name: self._layout_of(name, required) for name in self._tables}
+        names = sorted(sources)
+        opened = side_by_side(spark, lambda name: _open(spark, sources[name]), names)
+        self._parts = [self._part(name, rows, required) for name, layouts in zip(names, opened) for rows in layouts]
         fallback = {field.name: field.dataType for field in declared or ()}
-        others = sorted(set().union(*self._layouts.values()) - fallback.keys())
+        others = sorted({name for part in self._parts for name in part.fields} - fallback.keys())
         self.schema = T.StructType([self._common_field(name, fallback.get(name)) for name in [*fallback, *others]])
 
     def read(self) -> DataFrame:
         """Every row of every delivery, copies included, in the common layout after its `delivery_nm`."""
         nothing = empty_table(self.spark, T.StructType([T.StructField(DELIVERY, T.StringType()), *self.schema]))
-        aligned = [
-            table.select(F.lit(name), *[self._aligned(name, field) for field in self.schema])
-            for name, table in self._tables.items()
-        ]
+        aligned = [part.rows.select(F.lit(part.delivery), *map(part.aligned, self.schema)) for part in self._parts]
         return reduce(DataFrame.union, aligned, nothing)
 
     def changes(self) -> list[LayoutChange]:
         """Everything that reading does to the deliveries, for a person to review."""
         changes = []
-        for delivery, layout in self._layouts.items():
+        for delivery, _, layout in self._parts:
             for field in self.schema:
                 if (delivered := layout.get(field.name)) is None:
                     changes.append(LayoutChange(delivery, field.name, "missing", None))
@@ -109,25 +109,19 @@ class Deliveries:
                     changes.append(LayoutChange(delivery, field.name, "renamed", delivered.name))
                 if (kind := delivered.dataType.simpleString()) != field.dataType.simpleString():
                     changes.append(LayoutChange(delivery, field.name, "widened", kind))
-        return changes
+        return list(dict.fromkeys(changes))
 
-    def _layout_of(self, delivery: str, required: Collection[str]) -> dict[str, T.StructField]:
-        """The delivery's stored fields, by their current names."""
-        fields = self._tables[delivery].schema
-        names = [_current_name(field.name, self._renames) for field in fields]
+    def _part(self, delivery: str, rows: DataFrame, required: Collection[str]) -> _Part:
+        names = [_current_name(field.name, self._renames) for field in rows.schema]
         if repeated := [name for name, count in Counter([DELIVERY, *names]).items() if count > 1]:
             raise SchemaError(f"delivery {delivery} would have two columns named {', '.join(repeated)}")
         if missing := [name for name in required if name not in names]:
             raise SchemaError(f"delivery {delivery} has no column {', '.join(missing)}; is a rename missing?")
-        return dict(zip(names, fields))
+        return _Part(delivery, rows, dict(zip(names, rows.schema)))
 
     def _common_field(self, column: str, fallback: T.DataType | None) -> T.StructField:
-        kinds = {name: layout[column].dataType for name, layout in self._layouts.items() if column in layout}
-        if (common := widest_type(kinds.values())) is None:
-            found = ", ".join(f"{kind.simpleString()} in {name}" for name, kind in kinds.items())
+        kinds = [(part.delivery, part.fields[column].dataType) for part in self._parts if column in part.fields]
+        if (common := widest_type(kind for _, kind in kinds)) is None:
+            found = ", ".join(f"{kind.simpleString()} in {name}" for name, kind in dict.fromkeys(kinds))
             raise SchemaError(f"no type holds every value of {column}, which is {found}")
         return T.StructField(column, (fallback or T.StringType()) if common == T.NullType() else common)
-
-    def _aligned(self, delivery: str, field: T.StructField) -> Column:
-        delivered = self._layouts[delivery].get(field.name)
-        return (F.col(f"`{delivered.name.replace('`', '``')}`") if delivered else F.lit(None)).cast(field.dataType)

@@ -1,5 +1,6 @@
 """Combining deliveries whose layouts differ."""
 
+import os
 from decimal import Decimal
 from itertools import permutations
 
@@ -12,11 +13,12 @@ from pyspark.sql.types import DataType
 from claimtrail import Inputs, Warehouse
 from claimtrail.catalogue import all_queries, sql_statement
 from claimtrail.cli import main
-from claimtrail.plans.loading import FACT_TABLE, claim_deliveries, consolidate
+from claimtrail.plans.loading import FACT_TABLE, claim_deliveries, consolidate, with_mixed_layouts
+from claimtrail.sources.file_layouts import read_by_layout
 from claimtrail.sources.layouts import Deliveries
 from claimtrail.sources.schemas import LOADED_CLAIMS, SchemaError
 from claimtrail.sources.widening import widest_type
-from tests.support import assert_same_rows, claim, plan_text, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, claim, jobs_of, plan_text, rows_of, run_sql, write_tables
 
 
 @pytest.mark.parametrize(
@@ -83,11 +85,66 @@ def test_what_cannot_be_combined_is_refused(spark, columns, renames, reason):
         Deliveries(spark, sources, renames, required=["id"])
 
 
-def test_files_of_two_types_in_one_folder_are_two_deliveries(spark, tmp_path):
+def write_in_order(folder, tables: dict[str, pa.Table]) -> str:
+    """Write the named files, each a second after the one before."""
+    for second, (name, table) in enumerate(tables.items(), start=1):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, folder / name)
+        os.utime(folder / name, (second, second))
+    return str(folder)
+
+
+def test_a_partitioned_folder_reads_as_one_table_through_all_its_layouts(spark, tmp_path):
+    files = {
+        "feed=1/a [1].parquet": pa.table({"old": pa.array([1], "int32")}),
+        "feed=1/b%20.parquet": pa.table({"id": [2**40], "note": ["added"]}),
+        "feed=2/c.parquet": pa.table({"OLD": pa.array([3], "int32")}),
+        "feed=x y/d.parquet": pa.table({"note": ["reordered"], "id": [4]}),
+    }
+    folder = write_in_order(tmp_path, files)
+    assert len(read_by_layout(spark, folder)) == 2
+    deliveries = Deliveries(spark, {"all": folder}, {"old": "id"}, required=["id"])
+    expected = [("1", 1, None), ("1", 2**40, "added"), ("2", 3, None), ("x y", 4, "reordered")]
+    assert rows_of(deliveries.read(), "feed", "id", "note") == expected
+    changes = [change[1:] for change in deliveries.changes()]
+    assert changes == [("id", "renamed", "old"), ("id", "widened", "int"), ("note", "missing", None)]
+    plan = plan_text(deliveries.read().where("id = 3"))
+    assert "EqualTo(old,3)" in plan and "EqualTo(id,3)" in plan and "Exchange" not in plan
+
+
+def test_a_forgotten_rename_in_the_midst_of_a_folder_cannot_blank_a_key(spark, tmp_path):
+    files = {f"{number}.parquet": pa.table({name: [number]}) for number, name in enumerate(["id", "old", "id"])}
+    with pytest.raises(SchemaError, match="has no column id"):
+        Deliveries(spark, {"all": write_in_order(tmp_path, files)}, required=["id"])
+
+
+def test_a_change_of_layout_is_found_without_a_job_for_each_file(spark, tmp_path):
+    kinds = ["int32"] * 75 + ["int64"] * 125
+    files = {f"{key % 10}-{key}.parquet": pa.table({"id": pa.array([key], kind)}) for key, kind in enumerate(kinds)}
+    folder, found = write_in_order(tmp_path, files), []
+    assert 0 < jobs_of(spark, lambda: found.extend(read_by_layout(spark, folder))) < 50
+    assert sorted([key for (key,) in rows_of(table)] for table in found) == [[*range(75)], [*range(75, 200)]]
+
+
+def test_jobs_read_a_fact_of_mixed_files_where_it_lies(spark, awkward_data, tmp_path):
+    claims, folder = Inputs(spark, awkward_data).loaded_claims, str(tmp_path / "fact")
+    claims.where("year(loaded_ts) < 2023").withColumnRenamed("patient_id", "pat_nbr").write.parquet(folder)
+    wider = {"days_supply_cnt": claims.days_supply_cnt.cast("long"), "final_opc": claims.final_opc.cast("dec(20,4)")}
+    claims.where("year(loaded_ts) >= 2023").withColumns(wider).write.parquet(folder, mode="append")
+    inputs = with_mixed_layouts(Inputs(spark, awkward_data, rx_claims=folder), {"pat_nbr": "patient_id"})
+    journey = all_queries()["sort_journey"](spark, inputs)
+    assert_same_rows(journey.collect(), run_sql(sql_statement("sort_journey"), awkward_data))
+
+    options = ["--data", awkward_data, "--claims", folder, "--output", str(tmp_path / "out")]
+    main(["query", "first_fill", *options, "--mixed-layouts", "pat_nbr=patient_id"])
+    fills = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(fills.collect(), run_sql(sql_statement("first_fill"), awkward_data))
+
+
+def test_files_of_two_types_in_one_folder_are_one_delivery_or_two(spark, tmp_path):
     for kind in ("int32", "int64"):
         pq.write_table(pa.table({"id": pa.array([1], kind)}), tmp_path / f"{kind}.parquet")
-    with pytest.raises(SchemaError, match="make each layout a delivery"):
-        Deliveries(spark, {"all": str(tmp_path)})
+    assert rows_of(Deliveries(spark, {"all": str(tmp_path)}).read()) == [("all", 1), ("all", 1)]
     by_name = Deliveries(spark, {"narrow": f"{tmp_path}/*32.parquet", "wide": f"{tmp_path}/*64.parquet"})
     assert rows_of(by_name.read()) == [("narrow", 1), ("wide", 1)]
 
