@@ -14,7 +14,7 @@ from claimtrail.sources.versioned import DELETED
 from claimtrail.streaming.monitors import BasketMonitor
 from claimtrail.study import FILL, JOURNEY_KEY, PATIENT
 
-# A patient or a claim id with more paid claims than this in the seed has them spread over several rows of the state.
+# About as many paid claims as one row of the state holds of a journey, or of a claim id in the seed.
 _STATE_ROW_CLAIMS = 1024
 # It ends the sequence key in a fill's name, and sorts before anything that could continue the key.
 _END = "\0"
@@ -30,8 +30,11 @@ class FirstFillCorrections(BasketMonitor):
     2. By journey: the fills that it has had, and those that no longer hold. The least of the others is its first.
 
     Both only ever grow, so the order of the updates cannot matter. The seed enters with the first batch, and no later
-    batch reads a stored table. A patient with very many claims in the seed is kept in several `section`s, in the state
-    and in the table, and `read` joins them. Version 0 of the table is the seed, and batch n makes version n + 1.
+    batch reads a stored table. Version 0 of the table is the seed, and batch n makes version n + 1.
+
+    A journey is kept in `section`s, in the state and in the table, and `read` joins them. The seed's claims are in one
+    section unless the patient has very many. Each range of update ids has a section of its own, so none grows large
+    even if a catch-all patient first appears in the stream.
     """
 
     key = (*JOURNEY_KEY, "section")
@@ -71,10 +74,10 @@ class FirstFillCorrections(BasketMonitor):
         )
 
     def read(self) -> DataFrame:
-        stored = self.table.read()
-        crowded = stored.where("section > 0").groupBy(*JOURNEY_KEY).agg(F.min("seq"), F.sum("paid_claims"))
+        sections = self.table.read().groupBy(*JOURNEY_KEY)
+        journeys = sections.agg(F.min("seq").alias("seq"), F.sum("paid_claims").alias("paid_claims"))
         id_type = read_folder(self.spark, f"{self._seed_folder()}/paid").schema[CLAIM_ID].dataType
-        return stored.where("section = 0").drop("section").union(crowded).select(
+        return journeys.select(
             *JOURNEY_KEY,
             F.substring_index("seq", "-", 3).cast("date").alias("first_fill_date"),
             F.regexp_replace("seq", "^([^-]*-){4}", "").cast(id_type).alias(CLAIM_ID),
@@ -86,14 +89,15 @@ class FirstFillCorrections(BasketMonitor):
         updates, seed = usable_updates(stream), f"{self._seed_folder()}/paid"
         seeded = self.spark.readStream.schema(read_folder(self.spark, seed).schema).parquet(seed)
         restated = self._paid_claims(updates.where(F.col("change_cd") == UPSERT), "update_id")
-        fills = self._in_sections(restated.unionByName(seeded, allowMissingColumns=True))
+        restated = restated.withColumn("section", -1 - F.abs(F.expr(f"update_id div {_STATE_ROW_CLAIMS}")))
+        fills = restated.unionByName(self._in_sections(seeded), allowMissingColumns=True)
         events = fills.unionByName(updates.select(CLAIM_ID, "update_id"), allowMissingColumns=True)
         own_part, every_part = F.pmod(F.xxhash64(PATIENT, "seq"), "parts"), F.sequence(F.lit(0), F.col("parts") - 1)
         part = F.explode(F.when(F.col("seq").isNull(), every_part).otherwise(F.array(own_part)))
         return self._with_parts(events, CLAIM_ID).fillna(1, ["parts"]).withColumn("part", part)
 
     def _in_sections(self, paid: DataFrame) -> DataFrame:
-        """Add each claim's `section`: 0 if its patient is kept whole, and otherwise a number from 1."""
+        """Add the `section` of each claim of the seed: 0 if its patient is kept whole, else a number from 1."""
         section = F.zeroifnull(F.pmod(F.xxhash64("seq"), "parts") + 1)
         return self._with_parts(paid, PATIENT).withColumn("section", section).drop("parts")
 

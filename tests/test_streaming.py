@@ -230,6 +230,18 @@ def test_a_crowded_patient_or_claim_id_is_spread_over_the_state(spark, tmp_path,
     assert state_of(feed.job(), first=False).where("patient_id = 1").count() == 21
 
 
+def test_a_patient_who_is_crowded_only_by_updates_is_spread_over_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimtrail.streaming.corrections._STATE_ROW_CLAIMS", 10)
+    added = [update(100 + number, "U", claim(number, 1, "2023-01-01")) for number in range(200)]
+    later = [update(2**63 - 1, "D", {"prim_claim_id": 0}), update(-(2**63), "U", claim(900, 1, "2024-01-01")), added[5]]
+    data_dir = write_tables(tmp_path, rx_claims=[claim(7, 1, "2022-01-01")], claim_updates=added + later)
+    feed = Feed(spark, tmp_path, FirstFillCorrections, data_dir)
+    assert rows_of(feed.deliver(*added)) == [(1, "QUORVEX", date(2023, 1, 1), 0, 200)]
+    assert_matches_statement(feed.deliver(*later), "stream_first_fill_corrections", data_dir)
+    assert max(rows_of(feed.job().table.read(), "paid_claims")) == (10,)
+    assert state_of(feed.job(), first=False).count() == 22
+
+
 def test_live_journeys_keep_and_write_only_what_a_patient_has(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveJourneys, write_tables(tmp_path))
     study = Study(basket=["QUORVEX", *(f"PRODUCT {number}" for number in range(200))])
