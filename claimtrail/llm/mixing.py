@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +19,37 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm.frames import BLANKS, columns_like, count_up, div, whole_row, with_sums_before
 from claimtrail.operators.joins import lookup_join
+from claimtrail.operators.sequencing import with_row_number
 from claimtrail.session import checkpointed, shuffle_partitions
 
 _DOCUMENT = ["doc_id", "variant"]
+_NAME_ORDER = ["is_last", "stream"]
 _SWAPS = 32
 _DRAWS_PER_ROW = 2**14
 
+# Adds a `weight` to a table that has one row for each source.
+Weigher = Callable[[DataFrame], DataFrame]
 
-def cycling_weights(weights: Sequence[float]) -> Column:
+
+def cycling_weights(weights: Sequence[float]) -> Weigher:
     """Weights that repeat over the sources in the order of their names' code points, the null source last."""
-    position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[position % len(weights)]
+    weight = F.lit([float(weight) for weight in weights])[(F.col("position") - 1) % len(weights)]
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered = with_row_number(sources.withColumn("is_last", F.isnull("source")), [], _NAME_ORDER, "position")
+        return numbered.select(*sources.columns, weight.alias("weight"))
+
+    return weigh
+
+
+def _weighed(sources: DataFrame, weights: Mapping[str | None, float] | Column | Weigher) -> DataFrame:
+    if isinstance(weights, Mapping):
+        named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
+        of_named = F.try_element_at(F.create_map(*named), F.col("source")) if named else F.lit(0.0)
+        weights = F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(of_named)
+    sources = sources.withColumn("weight", weights) if isinstance(weights, Column) else weights(sources)
+    weight = F.col("weight").cast("double")
+    return sources.withColumn("weight", F.when((weight > 0) & (weight < math.inf), weight).otherwise(0.0))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -50,21 +70,27 @@ def _identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", variant, *columns)
 
 
-def _source_targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
-    """One row for each source. The windows run over these rows, not over documents."""
-    sources = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    cap = F.col("source_size") * max_epochs
-    # Sources reach their caps in this order. Capping one that would exceed its cap raises the others' words per
-    # unit of weight, and capping any further one lowers them, so the highest level is the one that holds.
-    by_room = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "stream")
-    earlier = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everyone) * float(share) - F.zeroifnull(F.sum(cap).over(earlier))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least(cap.cast("double"), F.zeroifnull(F.max("level").over(everyone)) * F.col("weight"))
-    return levels.select(*sources.columns, target.alias("target"))
+def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add to the stored `sources` their `target`: the same `level` of words for each unit of weight, up to a cap.
+
+    Each step shares among the other sources what those over their cap leave, which can only raise the level. That is
+    Newton's method, so it takes a few aggregates, and no task sees all sources, even if each host of a crawl is one.
+    """
+    words, heaviest = sources.agg(F.sum("source_size"), F.max("weight")).first()
+    cap, weight = F.col("source_size") * max_epochs, F.col("weight")
+    # A sum of doubles depends on the order of the rows. So weights are scaled to about 1, and summed as decimals.
+    unit = math.ldexp(0.5, math.frexp(heaviest or 1)[1])
+    units = (weight / unit).cast("decimal(38, 25)")
+
+    def reshared(level: float) -> float:
+        is_over = level * weight > cap
+        given, units_left = sources.agg(F.sum(F.when(is_over, cap)), F.sum(F.when(~is_over, units))).first()
+        return (words * share - (given or 0)) / (float(units_left) * unit) if units_left else level
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return sources.withColumn("target", F.least(cap.cast("double"), level * weight))
 
 
 def _block_spans(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -186,7 +212,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | Column,
+    weights: Mapping[str | None, float] | Column | Weigher,
     share: float = 1.0,
     max_epochs: int = 3,
     block_words: int = 1024,
@@ -195,29 +221,26 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of `share` times the words of `docs`, in which each `source` has a part that follows its weight.
 
-    `weights` maps sources to weights, or is an expression over one row of `source` and `source_size` for each. No
-    source is used more than `max_epochs` times; what it cannot give is shared among the others by weight. Each gives
-    its target, rounded to a word. The same `seed` gives the same mix, however `docs` is partitioned.
+    `weights` maps sources to weights, or is an expression over one row of `source` and `source_size` for each, or a
+    `Weigher`. No source is used more than `max_epochs` times; what it cannot give is shared among the others by weight.
+    Each gives its target, rounded to a word. The same `seed` gives the same mix, however `docs` is partitioned.
 
     - A null or blank text has no words, and nothing is taken from it. A long one spans as many blocks as it needs.
-    - Null is a source like any other. A source with no words, or without a positive weight, has the target 0.
+    - Null is a source like any other. A source with no words, or without a finite, positive weight, has the target 0.
     - An empty table gives an empty mix.
     - A row without `doc_id` is left out. Rows equal in `doc_id`, `source` and `text` are one document.
     - Other columns play no part, whatever their names, and come back in `Mix.documents`.
     """
     if min(max_epochs, block_words, shard_blocks) < 1 or share < 0:
         raise ValueError("epochs, block and shard sizes must be at least 1, and the share cannot be negative")
-    if isinstance(weights, Mapping):
-        named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
-        of_named = F.try_element_at(F.create_map(*named), F.col("source")) if named else F.lit(0.0)
-        weights = F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(of_named)
 
     size = F.zeroifnull(F.regexp_count("text", F.lit(f"[^{BLANKS}]+"))).cast("long")
     # A stream is a source under a name that is never null.
     stream = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sizes = _identified(docs, "source", stream.alias("stream"), size.alias("size"))
     sizes = checkpointed(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("copies")), "sizes")
-    sources = checkpointed(_source_targets(sizes, weights, share, max_epochs), "targets")
+    sources = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
+    sources = _with_targets(checkpointed(_weighed(sources, weights), "sources"), share, max_epochs)
 
     slots = _slots(sources, block_words, shard_blocks, seed)
     spans = slots.join(_block_spans(sizes, block_words, seed).hint("merge"), ["stream", "block"])

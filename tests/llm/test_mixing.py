@@ -139,6 +139,22 @@ def test_named_weights_leave_out_the_unnamed(spark):
     assert rows_of(usage, "doc_id", "taken") == [(1, 30), (2, 120), (3, 0)]
 
 
+def test_thousands_of_sources_are_weighed_and_capped_in_many_tasks(spark):
+    rng = random.Random(1)
+    rows = [(key, "word " * int(rng.paretovariate(0.9)), f"host {key}" if key else None) for key in range(3000)]
+    mix = mix_sources(frame(spark, rows, SOURCED), cycling_weights([1, 2, 3]))
+    assert_meets_targets(rows_of(mix.usage()), rows)
+    assert 0 < mix.sources.where("target = 3 * source_size").count() < len(rows)
+    assert max(rows_of(mix.sources.groupBy(F.spark_partition_id()).count(), "count")) < (len(rows) / 2,)
+
+
+def test_sources_give_all_they_may_if_the_share_is_out_of_reach(spark):
+    rows = [(1, "a " * 10, "tiny"), (2, "b " * 10, "small"), (3, "c " * 10, "endless"), (4, "d " * 10, "unknown")]
+    weights = {"tiny": 1e-300, "small": 3e-300, "endless": math.inf, "unknown": math.nan}
+    sources = mix_sources(frame(spark, rows, SOURCED), weights, share=2).sources
+    assert dict(rows_of(sources, "source", "target")) == {"tiny": 30, "small": 30, "endless": 0, "unknown": 0}
+
+
 def test_the_shuffle_is_a_permutation_of_any_size(spark):
     places = spark.range(1, 70, 4).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)).alias("index"))
     images = defaultdict(list)
