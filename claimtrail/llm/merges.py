@@ -20,7 +20,7 @@ from claimtrail.llm.ragged import group_starts, opens_group, owners, ranges
 _NO_PAIR = np.iinfo(np.int32).max
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """How a vocabulary spells each byte: as its Latin-1 character if that is visible, else from U+0100 onwards."""
     unseen = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     return [chr(256 + unseen.index(byte) if byte in unseen else byte) for byte in range(256)]
@@ -34,7 +34,7 @@ class MergeTable:
     """The `merges` of a byte-level `vocabulary`, in the order of their ranks."""
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]) -> None:
-        letters = _byte_letters()
+        letters = byte_letters()
         if not vocabulary.keys() >= set(letters):
             raise ValueError("the vocabulary must have a token for every byte")
         ids = [[vocabulary[part] for part in (left, right, left + right)] for left, right in merges]

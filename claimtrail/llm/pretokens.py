@@ -13,12 +13,14 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import tiktoken
 from tokenizers.pre_tokenizers import ByteLevel
 
 from claimtrail.llm.ragged import opens_group
 
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _WHITE_SPACE = range(5)
 _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _SIGN: "!"}
+_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE_SPACE: r"\s"}
 # The endings that byte-level BPE keeps with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -60,7 +62,25 @@ class PreTokenizer:
         kinds = self._kinds[points]
         unseen = np.flatnonzero(kinds == _UNSEEN)
         for point in np.unique(points[unseen]):
-            joins = (kind for kind, example in _EXAMPLES.items() if len(self._split(example + chr(point))) == 1)
-            self._kinds[point] = next(joins, _WHITE_SPACE)
+            self._kinds[point] = self._kind_of(chr(point))
         kinds[unseen] = self._kinds[points[unseen]]
         return kinds
+
+    def _kind_of(self, character: str) -> int:
+        joins = (kind for kind, example in _EXAMPLES.items() if len(self._split(example + character)) == 1)
+        return next(joins, _WHITE_SPACE)
+
+
+class RankFilePreTokenizer(PreTokenizer):
+    """The same rule under the Unicode tables of `tiktoken`, which encodes only what its pattern matches."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        self._probes = {
+            kind: tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+            for kind, pattern in _PATTERNS.items()
+        }
+
+    def _kind_of(self, character: str) -> int:
+        return next((kind for kind, probe in self._probes.items() if probe.encode_ordinary(character)), _SIGN)

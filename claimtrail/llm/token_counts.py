@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import SLICE_BYTES, binary_array, column_function, flat_bytes
 from claimtrail.llm.merges import MergeTable
-from claimtrail.llm.pretokens import PreTokenizer
+from claimtrail.llm.pretokens import PreTokenizer, RankFilePreTokenizer
 from claimtrail.llm.ragged import bounds_of, group_starts
+from claimtrail.llm.rank_files import ranked_merges
 from claimtrail.llm.tokens import default_tokenizer_file
 
 # White space after a visible ASCII character opens a pre-token, whatever stands further left or right.
@@ -44,9 +45,20 @@ def _sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class TokenCounter:
-    """Counts tokens as the `tokenizers` library does with the JSON `definition`, without its template."""
+    """Counts tokens as the library does whose file holds `definition`.
+
+    For JSON that is `tokenizers`, without its template. For a rank file it is `tiktoken`, with the usual byte-level
+    pattern and no special tokens.
+    """
 
     def __init__(self, definition: str) -> None:
+        if definition.lstrip().startswith("{"):
+            self._read_json(definition)
+        else:
+            self._merges, self._pre_tokenizer = ranked_merges(definition), RankFilePreTokenizer()
+            self._added_pattern = ""
+
+    def _read_json(self, definition: str) -> None:
         settings = json.loads(definition)
         _require_plain_byte_level(settings)
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
@@ -91,7 +103,8 @@ def count_tokens(docs: DataFrame, limit: int = 512, tokenizer_file: str | None =
 
     The count is the `tokenizers` library's for the whole text, with nothing added, cut off or padded. A special
     token's string within a text is one token. `tokenizer_file` need only exist where the application starts; one that
-    is not plain byte-level BPE is refused there.
+    is not plain byte-level BPE is refused there. It may also be a `tiktoken` rank file. Such a file does not say how
+    text is split, and is taken to follow the rule in `pretokens`.
 
     - A null or empty text has no bytes and no tokens. Bytes that are not UTF-8 are tokenized as U+FFFD.
     - A text, or a single word, of any length is counted whole. Exactly `limit` tokens are not over it.

@@ -1,5 +1,6 @@
-"""Token counts against the `tokenizers` library. All texts are made up."""
+"""Token counts against the `tokenizers` and `tiktoken` libraries. All texts are made up."""
 
+import base64
 import json
 import random
 import string
@@ -9,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
@@ -25,6 +27,8 @@ from tests.support import assert_same_rows, rows_of
 PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.!<|>7½²éİ中😀\u0301\x00", "  ", "<|endoftext|>", "<|end", "the", "ing"]
 PIECES += ["s", "t", "re", "ve", "m", "ll", "d", "S", "l", "r", "'", "'"]
 TEXTS = st.lists(st.one_of(st.sampled_from(PIECES), st.characters(codec="utf-8")), max_size=25).map("".join)
+# How byte-level BPE splits a text.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +110,27 @@ def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, libra
     assert rows_of(count_tokens(docs), "n_bytes", "n_tokens") == [(3, *counts_of(library, ["a\ufffdb"]))]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_counts_under_a_rank_file_are_those_of_its_library(spark, sample_data, name):
+    file, rng = Path(default_tokenizer_file()).with_name(name), random.Random(4)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
+    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = [token.decode(errors="ignore") for token in ranks]
+    characters = [chr(point) for point in range(0, 0x32000, 23) if not 0xD800 <= point < 0xE000]
+    texts = [None, "", *(text for (text,) in read_rows(sample_data, "documents", "text"))]
+    texts += ["".join(rng.choices(pieces, k=12)) for pieces in (PIECES, words) for _ in range(3000)]
+    texts += [f"a{c}'s 1{c}2 {c}{c} .{c}\n\n{c}" for c in characters] + [run * 3001 for run in "a-0 я中"]
+    counted = count_tokens(frame(spark, list(enumerate(texts))).coalesce(1), tokenizer_file=str(file))
+    expected = [len(encoding.encode_ordinary(text or "")) for text in texts]
+    assert rows_of(counted, "doc_id", "n_tokens") == list(enumerate(expected))
+
+
+def test_a_rank_file_with_a_token_that_no_merge_makes_is_refused():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    with pytest.raises(ValueError, match="two earlier ones"):
+        TokenCounter("\n".join(f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens)))
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark, library):
     with pytest.raises(ValueError, match="plain byte-level"):
         count_tokens(frame(spark, []), tokenizer_file=Path(default_tokenizer_file()).with_name("word_bpe_49k.json"))
