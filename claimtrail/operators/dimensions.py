@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.matching import as_matched, spelled_as_in
+from claimtrail.functions.matching import as_matched, loosely, spelled_as_in
 from claimtrail.operators.joins import lookup_join
 from claimtrail.sources.schemas import require_columns
 from claimtrail.study import PRODUCT, Study
@@ -35,6 +35,25 @@ def study_codes(products: DataFrame, study: Study, names: Collection[str] | None
     return codes.withColumn(PRODUCT, spelled_as_in(names, F.col(PRODUCT))).dropna(subset=[PRODUCT]).distinct()
 
 
+def market_listings(products: DataFrame, market_baskets: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+    """The `product_codes` of all products and the distinct rows of `market_baskets`, matched as the study says.
+
+    Names that match loosely get one spelling in both tables: that of the study's basket, or else the least of those in
+    the market baskets. Whatever follows can then join and group by the product's bytes.
+    """
+    codes, members = product_codes(products, study.group_col), market_baskets.distinct()
+    if not study.loose_matching:
+        return codes, members
+    spellings = members.groupBy(loosely(PRODUCT).alias("name")).agg(F.min(PRODUCT).alias("listed_as"))
+    spelling = F.coalesce(spelled_as_in(study.basket, F.col(PRODUCT)), "listed_as", PRODUCT)
+
+    def respelled(table: DataFrame) -> DataFrame:
+        named = lookup_join(table.withColumn("name", loosely(PRODUCT)), spellings, ["name"], "left")
+        return named.withColumn(PRODUCT, spelling).select(*table.columns).distinct()
+
+    return respelled(as_matched(codes, study)), respelled(members)
+
+
 def with_product(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Each claim once for every product that `codes` gives its drug code; other claims drop out."""
     return lookup_join(claims, codes, ["ndc_cd"])

@@ -11,7 +11,7 @@ from claimtrail.functions.claims import is_traceable
 from claimtrail.functions.dates import day_gaps
 from claimtrail.functions.measures import yes_no
 from claimtrail.operators.basket import candidate_claims, class_candidates
-from claimtrail.operators.dimensions import product_codes
+from claimtrail.operators.dimensions import market_listings
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.milestones import class_first_key, in_basket
 from claimtrail.sources.inputs import Inputs
@@ -56,10 +56,8 @@ def basket_timelines(inputs: Inputs, study: Study) -> DataFrame:
     Milestones do not depend on the basket, so they are found once per patient and product. Rows are repeated
     for overlapping baskets only after the last shuffle.
     """
-    study.require_exact_matching("the journey of all baskets")
-    members = inputs.market_baskets.dropna().distinct()
-    codes = product_codes(inputs.products, study.group_col).join(members, PRODUCT, "left_semi")
-    claims = candidate_claims(inputs.claims.where(is_traceable()), codes, study)
+    codes, members = market_listings(inputs.products, inputs.market_baskets.dropna(), study)
+    claims = candidate_claims(inputs.claims.where(is_traceable()), codes.join(members, PRODUCT, "left_semi"), study)
     keys = claims.groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES)).repartition(PATIENT)
 
     def first_in_basket(milestone: Milestone) -> Column:

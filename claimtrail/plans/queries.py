@@ -89,9 +89,11 @@ def journey_by_other_grouping(spark: SparkSession, data_dir: Data, target: str |
     return patient_journey(spark, data_dir, BY_MARKETED_NAME, target)
 
 
-def journey_all_baskets(spark: SparkSession, data_dir: Data, target: str | None = None) -> DataFrame:
+def journey_all_baskets(
+    spark: SparkSession, data_dir: Data, target: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Milestones, day gaps and class flags for every market basket, stored so that each can be read alone."""
-    return tables.store_basket_journeys(Inputs(spark, data_dir), DEFAULT_STUDY, Warehouse.at(spark, target))
+    return tables.store_basket_journeys(Inputs(spark, data_dir), study, Warehouse.at(spark, target))
 
 
 def preview_journey(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import is_traceable
 from claimtrail.operators.basket import candidate_claims
-from claimtrail.operators.dimensions import product_codes
+from claimtrail.operators.dimensions import market_listings
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.milestones import class_first_key, in_basket
 from claimtrail.operators.timeline import first_seq
@@ -27,9 +27,8 @@ def class_impact(inputs: Inputs, study: Study) -> DataFrame:
     For each `class_nm`, `milestone` and product: the journeys that `reached` the milestone, those that would be
     `new_to_class`, and how many would have `gained` or `lost` that flag against judging within the basket.
     """
-    study.require_exact_matching("the comparison of drug classes")
-    members = inputs.market_baskets.withColumnRenamed("basket_nm", "class_nm").distinct()
-    codes = product_codes(inputs.products, study.group_col)
+    codes, members = market_listings(inputs.products, inputs.market_baskets, study)
+    members = members.withColumnRenamed("basket_nm", "class_nm")
     codes = codes.where(in_basket(study)).union(codes.join(members, PRODUCT, "left_semi").select(*codes.columns))
     claims = candidate_claims(inputs.claims.where(is_traceable()), codes.distinct(), study)
     keys = claims.groupBy(*JOURNEY_KEY).agg(*map(first_seq, MILESTONES))

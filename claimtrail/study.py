@@ -105,11 +105,6 @@ class Study:
                 unified = {spellings.setdefault(name.lower().rstrip(" "), name) for name in names}
                 object.__setattr__(self, setting, tuple(sorted(unified)))
 
-    def require_exact_matching(self, job: str) -> None:
-        """Refuse a loose study for a `job` whose product names come from a table, and so have no one spelling."""
-        if self.loose_matching:
-            raise ValueError(f"{job} takes its products from the market baskets, and can only match them exactly")
-
     def to_json(self, **extra: object) -> str:
         """The settings, and any `extra` ones of a job, as text that is the same for equal studies."""
         unused = [name for name in _MILESTONE_CLASSES if getattr(self, name) is None]

@@ -32,7 +32,7 @@ MATCHING_QUERIES = (
     "sort_journey first_attempt_detail new_to_class_fill qc_distribution join_winning_claim filter_basket "
     "plan_access_scorecard reject_reason_recovery hidden_rejection_impact brand_generic_conversion claims_before_fill "
     "claims_exclusion_audit journey_incremental_refresh stream_journey_upsert stream_open_rejections "
-    "stream_first_fill_corrections"
+    "stream_first_fill_corrections journey_all_baskets class_definition_impact"
 ).split()
 
 
@@ -68,7 +68,7 @@ def misspelled_data(awkward_data, tmp_path_factory) -> str:
 
 def test_loose_results_on_misspelled_tables_are_the_exact_ones_on_tidy_tables(spark, misspelled_data, tidy_data):
     def compare(name: str) -> None:
-        found = QUERIES[name](spark.newSession(), misspelled_data, LOOSE).collect()
+        found = QUERIES[name](spark.newSession(), misspelled_data, study=LOOSE).collect()
         expected = run_sql(sql_statement(name), tidy_data)
         assert_same_rows(*([(name, *map(tidy, row)) for row in rows] for rows in (found, expected)))
 
@@ -106,6 +106,22 @@ def test_each_kind_of_change_is_named_and_the_loose_journey_is_stored(spark, tmp
     assert rows_of(stored.where("first_rx_lifecycle_status = 'FULL'"), *details) == [("q1", "rj ", "70")]
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["default", "no_broadcasts"])
+def test_a_product_of_the_market_baskets_has_one_spelling_in_all_of_them(spark, tmp_path, settings):
+    listed = [("A", "quorvex"), ("A", "Vuntorix "), ("A", "vuntorix"), ("B", "vuntorix  "), ("B", None)]
+    data_dir = write_tables(
+        tmp_path,
+        rx_claims=[claim(1, 1, "2023-01-01", ndc="v1 "), claim(2, 1, "2023-01-02")],
+        market_baskets=[{"basket_nm": basket, "product_group": name} for basket, name in listed],
+    )
+    journeys = QUERIES["journey_all_baskets"](derived_session(spark, settings), data_dir, study=LOOSE)
+    assert rows_of(journeys, "basket_nm", "product_group", "new_to_class_fill_flag") == [
+        ("A", "QUORVEX", "N"),
+        ("A", "Vuntorix ", "Y"),
+        ("B", "Vuntorix ", "Y"),
+    ]
+
+
 def test_loose_matching_keeps_the_plan_and_is_absent_by_default(spark, sample_data):
     exact, loose = (plan_text(patient_journey(Inputs(spark, sample_data), study)) for study in (DEFAULT_STUDY, LOOSE))
     assert "collat" not in exact and "UTF8_LCASE_RTRIM" in loose
