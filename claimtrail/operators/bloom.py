@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.operators.joins import fits_broadcast, lookup_join, scan_sizes
+from claimtrail.operators.joins import UNKNOWN_SIZE, fits_broadcast, lookup_join, scan_sizes
 from claimtrail.session import checkpointed, derived_session, in_session
 
 FILTER_SETTING = "spark.claimtrail.maxFilterBytes"
@@ -26,17 +26,16 @@ _AMPLE_BITS, _LEAST_BITS = 10, 4
 _SMALLEST_FILTER_BITS = 64
 # Reading a table more often than this costs more than shuffling it once.
 _MAX_SLICES = 4
-_UNKNOWN_SIZE = 2**62
 _KEY = "_key"
 
 
 def _filter_settings(rows: DataFrame, keys: int, bits: int) -> dict[str, str]:
     # Only the largest source is worth a filter. For any other, Spark might scan the largest once more to build one.
-    largest = max((size for size in scan_sizes(rows) if size < _UNKNOWN_SIZE), default=0)
+    largest = max((size for size in scan_sizes(rows) if size < UNKNOWN_SIZE), default=0)
     sizing = {
         "enabled": "true",
         "applicationSideScanSizeThreshold": largest,
-        "creationSideThreshold": _UNKNOWN_SIZE,
+        "creationSideThreshold": UNKNOWN_SIZE,
         **dict.fromkeys(["expectedNumItems", "maxNumItems"], keys),
         **dict.fromkeys(["numBits", "maxNumBits"], bits),
     }

@@ -14,7 +14,9 @@ BROADCAST_SETTING = "spark.claimtrail.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # How much larger than its compressed files a table is taken to be in memory.
-_EXPANSION = 16
+EXPANSION = 16
+# Spark reports at least this size for a source whose size it does not know.
+UNKNOWN_SIZE = 2**62
 _BYTES_PER_VALUE = 16
 _MIN_SALTS, _MAX_SALTS = 8, 1024
 
@@ -52,7 +54,7 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
 def checked_size(side: DataFrame) -> int:
     """The bytes that `side` takes in memory. They are counted, unless it is far below the broadcast limit."""
     planned = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    generous = max(planned, _stored_bytes(side)) * _EXPANSION
+    generous = max(planned, _stored_bytes(side)) * EXPANSION
     if generous <= _broadcast_limit(side):
         return generous
     rows = side.select(F.struct("*").alias("row"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimtrail.functions.claims import CLAIM_KEY, missing_key_reason, unknown_status_reason
+from claimtrail.operators.sizing import distinct_rows, task_count
 from claimtrail.session import cached, side_by_side
 from claimtrail.sources import schemas
 from claimtrail.sources.files import TASKS_PUBLISH, Location
@@ -20,23 +21,28 @@ _SCHEMAS = {
 _MONTH = "load_month"
 
 
+def _claim_key(claims: DataFrame) -> Column:
+    """The claim key as one value. Unlike nulls by themselves, nulls in a struct are equal in a join."""
+    return F.struct(*[claims[column] for column in CLAIM_KEY])
+
+
 class ClaimsLanding(StreamJob):
     """Appends new claims to `<folder>/rx_claims`, and those that can never be sequenced to `<folder>/quarantine`.
 
     Both are plain Parquet tables, and a row is added only if the table lacks it. That drops redelivered copies
     and makes a repeated batch harmless, without streaming state that would hold every claim ever seen. A copy
     keeps the `loaded_ts` of its original, and each row lies in the partition of its own load month, so a batch
-    opens only the months that its rows name.
+    opens only the months that its rows name. A larger batch, or fuller months, take more tasks and not larger ones.
     """
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce(unknown_status_reason(), missing_key_reason())
         month = F.coalesce(F.year("loaded_ts") * 100 + F.month("loaded_ts"), F.lit(0))
-        with cached(batch.distinct().withColumns({"reason": reason, _MONTH: month})) as judged:
+        with cached(distinct_rows(batch, CLAIM_KEY).withColumns({"reason": reason, _MONTH: month})) as judged:
             # The calendar bounds this list.
             if months := judged.agg(F.collect_set(_MONTH)).first()[0]:
                 rows = {_LANDED: judged.where("reason IS NULL"), _QUARANTINE: judged.where("reason IS NOT NULL")}
-                side_by_side(self.spark, lambda table: self._add_absent(table, rows[table], months), rows)
+                side_by_side(self.spark, lambda table: self._add_absent(table, rows[table], months, batch), rows)
 
     def read(self) -> DataFrame:
         return self._open(_LANDED)
@@ -45,9 +51,11 @@ class ClaimsLanding(StreamJob):
         """The distinct rows that were not landed, with their `reason`."""
         return self._open(_QUARANTINE)
 
-    def _add_absent(self, table: str, rows: DataFrame, months: list[int]) -> None:
+    def _add_absent(self, table: str, rows: DataFrame, months: list[int], batch: DataFrame) -> None:
         stored = self._open(table, months)
-        absent = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in CLAIM_KEY], "left_anti")
+        tasks = task_count(batch, stored)
+        rows, stored = (side.repartition(tasks, _claim_key(side)) for side in (rows, stored))
+        absent = rows.join(stored, _claim_key(rows) == _claim_key(stored), "left_anti")
         writer = absent.select(*_SCHEMAS[table].names, _MONTH).hint("rebalance", _MONTH).write
         writer.options(**TASKS_PUBLISH).parquet(f"{self.folder}/{table}", mode="append", partitionBy=_MONTH)
 
