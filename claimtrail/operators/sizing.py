@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.operators.joins import EXPANSION, UNKNOWN_SIZE, scan_sizes
-from claimtrail.session import shuffle_partitions
+from claimtrail.session import derived_session, in_session, shuffle_partitions
 
 TASK_SETTING = "spark.claimtrail.maxTaskBytes"
 DEFAULT_TASK_BYTES = 128 * 2**20
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # A key with more rows than this is worth a shuffle of its own. A sample of this share of the rows reveals it.
 _CROWDED_ROWS = 1_000_000
@@ -59,3 +61,17 @@ def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         by_split = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *key, "_split")
         rows = by_split.distinct().drop("_split")
     return rows.repartition(tasks, *key).distinct()
+
+
+def with_sized_shuffles(rows: DataFrame) -> DataFrame:
+    """`rows`, with each of their shuffles starting from `task_count` partitions or more.
+
+    Adaptive execution still splits a skewed partition and merges small ones, but only up to what `TASK_SETTING` allows.
+    Unless the input is small, the result belongs to a session of its own, so put it on the left of a join or union.
+    """
+    spark, tasks = rows.sparkSession, task_count(rows)
+    if tasks == _least_tasks(spark):
+        return rows
+    partitions = max(tasks, int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)))
+    settings = {_FIRST_PARTITIONS: str(partitions), _PARTITION_BYTES: str(_compressed_task_bytes(spark))}
+    return in_session(derived_session(spark, settings), rows)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.functions.claims import CLAIM_KEY
+from claimtrail.operators.sizing import distinct_rows, with_sized_shuffles
 from claimtrail.operators.updates import (
     CLAIM_ID,
     UPSERT,
@@ -82,12 +83,13 @@ class StoredFact:
 
     def store(self, claims: DataFrame) -> None:
         """Make the distinct rows of `claims` the whole fact."""
-        self.table.replace(claims.distinct().selectExpr("*", "bigint(NULL) AS update_id", f"'{UPSERT}' AS change_cd"))
+        origin = ["bigint(NULL) AS update_id", f"'{UPSERT}' AS change_cd"]
+        self.table.replace(distinct_rows(claims, CLAIM_KEY).selectExpr("*", *origin))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery and quarantine its unusable updates. Applying it again changes nothing."""
         self.quarantine.upsert(unusable_updates(updates).distinct())
         stored = self.table.read()
-        fresh = checkpointed(newer_updates(latest_updates(updates), stored), "fresh-updates")
+        fresh = checkpointed(with_sized_shuffles(newer_updates(latest_updates(updates), stored)), "fresh-updates")
         if not fresh.isEmpty():
-            self.table.replace(surviving_claims(stored, fresh).unionByName(fresh))
+            self.table.replace(with_sized_shuffles(surviving_claims(stored, fresh).unionByName(fresh)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtrail import Inputs
 from claimtrail.operators.sizing import TASK_SETTING, distinct_rows, task_count
+from claimtrail.plans.loading import StoredFact
 from claimtrail.session import SHUFFLE_SETTING, derived_session
 from claimtrail.streaming.landing import ClaimsLanding
 from tests.support import NO_BROADCASTS, assert_matches_statement, claim, plan_text, rows_of, update, write_tables
@@ -76,3 +77,10 @@ def test_a_large_batch_is_landed_by_more_tasks(inputs, data, tmp_path):
         assert max(stage_tasks(inputs.spark, lambda: job.apply_batch(batch, 0))) >= task_count(batch)
         assert_matches_statement(job.read(), "stream_claims_landing", data)
         assert rows_of(job.quarantine(), "prim_claim_id", "reason") == [(0, "null_patient"), (1, "null_patient")]
+
+
+def test_a_large_fact_is_stored_and_merged_by_more_tasks(inputs, data, tmp_path):
+    fact, tasks = StoredFact(inputs.spark, str(tmp_path)), task_count(inputs.loaded_claims)
+    assert stage_tasks(inputs.spark, lambda: fact.store(inputs.loaded_claims))[-1] == tasks
+    assert stage_tasks(inputs.spark, lambda: fact.merge(inputs.claim_updates))[-1] >= tasks
+    assert_matches_statement(fact.read(), "claims_merge_updates", data)
