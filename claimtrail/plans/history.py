@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtrail.functions.claims import CLAIM_KEY
 from claimtrail.operators.bloom import selective_join
 from claimtrail.operators.joins import lookup_join
+from claimtrail.operators.sizing import distinct_rows, with_sized_shuffles
 from claimtrail.operators.updates import CLAIM_ID, UPSERT, usable_updates
 from claimtrail.session import checkpointed
 from claimtrail.sources import schemas
@@ -52,7 +54,7 @@ class ClaimHistory:
         """Make each distinct row of `claims` an open version without an update id."""
         opening = ["bigint(NULL) AS update_id", f"'{UPSERT}' AS change_cd"]
         closing = ["CAST(NULL AS timestamp_ntz) AS valid_to", "string(NULL) AS closed_by"]
-        self.table.replace(claims.distinct().selectExpr("*", *opening, *closing))
+        self.table.replace(distinct_rows(claims, CLAIM_KEY).selectExpr("*", *opening, *closing))
 
     def apply(self, updates: DataFrame) -> None:
         """Add a delivery, writing only the claims that it names. Repeating or reordering deliveries changes nothing.
@@ -62,8 +64,9 @@ class ClaimHistory:
         """
         arriving = usable_updates(updates)
         known = selective_join(self.table.read(), arriving.select(CLAIM_ID), [CLAIM_ID], "left_semi")
-        changes = known.drop("valid_to", "closed_by").unionByName(arriving).distinct()
-        self.table.upsert(_with_successors(checkpointed(changes, "claim-changes")))
+        changes = known.drop("valid_to", "closed_by").unionByName(distinct_rows(arriving, ["update_id"])).distinct()
+        changes = checkpointed(with_sized_shuffles(changes), "claim-changes")
+        self.table.upsert(with_sized_shuffles(_with_successors(changes)))
 
     def versions(self) -> DataFrame:
         """The fact's columns with `update_id`, `valid_from` and, once closed, `valid_to` and `closed_by`."""

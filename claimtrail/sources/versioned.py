@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtrail.operators.joins import lookup_join
+from claimtrail.operators.sizing import with_sized_shuffles
 from claimtrail.sources.files import Location, note_schema, read_folder
 
 DELETED = "_deleted"
@@ -65,7 +66,7 @@ class VersionedTable:
         if len(upserts) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
+        return with_sized_shuffles(changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""

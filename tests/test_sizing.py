@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtrail import Inputs
 from claimtrail.operators.sizing import TASK_SETTING, distinct_rows, task_count
+from claimtrail.plans.history import ClaimHistory
 from claimtrail.plans.loading import StoredFact
 from claimtrail.session import SHUFFLE_SETTING, derived_session
 from claimtrail.streaming.landing import ClaimsLanding
@@ -84,3 +85,11 @@ def test_a_large_fact_is_stored_and_merged_by_more_tasks(inputs, data, tmp_path)
     assert stage_tasks(inputs.spark, lambda: fact.store(inputs.loaded_claims))[-1] == tasks
     assert stage_tasks(inputs.spark, lambda: fact.merge(inputs.claim_updates))[-1] >= tasks
     assert_matches_statement(fact.read(), "claims_merge_updates", data)
+
+
+def test_a_large_history_is_kept_and_read_by_more_tasks(inputs, data, tmp_path):
+    history, tasks = ClaimHistory(inputs.spark, str(tmp_path)), task_count(inputs.loaded_claims)
+    assert stage_tasks(inputs.spark, lambda: history.start(inputs.loaded_claims))[-1] == tasks
+    assert stage_tasks(inputs.spark, lambda: history.apply(inputs.claim_updates))[-1] >= tasks
+    assert history.versions().rdd.getNumPartitions() >= tasks
+    assert_matches_statement(history.as_of("9999-01-01"), "claims_merge_updates", data)
