@@ -14,6 +14,7 @@ from claimtrail.operators.basket import candidate_claims, class_candidates
 from claimtrail.operators.dimensions import market_listings
 from claimtrail.operators.joins import lookup_join
 from claimtrail.operators.milestones import class_first_key, in_basket
+from claimtrail.operators.sizing import with_sized_shuffles
 from claimtrail.sources.inputs import Inputs
 from claimtrail.study import ATTEMPT, JOURNEY_KEY, MILESTONES, PATIENT, PRODUCT, Milestone, Study
 
@@ -54,7 +55,7 @@ def basket_timelines(inputs: Inputs, study: Study) -> DataFrame:
     """The timelines of every basket in `market_baskets`, under the claim rules of `study`.
 
     Milestones do not depend on the basket, so they are found once per patient and product. Rows are repeated
-    for overlapping baskets only after the last shuffle.
+    for overlapping baskets only after the last shuffle, whose partitions are kept small enough to allow for that.
     """
     codes, members = market_listings(inputs.products, inputs.market_baskets.dropna(), study)
     claims = candidate_claims(inputs.claims.where(is_traceable()), codes.join(members, PRODUCT, "left_semi"), study)
@@ -63,4 +64,4 @@ def basket_timelines(inputs: Inputs, study: Study) -> DataFrame:
     def first_in_basket(milestone: Milestone) -> Column:
         return class_first_key(F.col(milestone.column("seq")), F.lit(True), within=["basket_nm"])
 
-    return as_timeline(lookup_join(keys, members, [PRODUCT]), first_in_basket, "basket_nm")
+    return with_sized_shuffles(as_timeline(lookup_join(keys, members, [PRODUCT]), first_in_basket, "basket_nm"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from claimtrail import Inputs
 from claimtrail.operators.sizing import TASK_SETTING, distinct_rows, task_count
+from claimtrail.operators.timeline import basket_timelines
 from claimtrail.plans.history import ClaimHistory
 from claimtrail.plans.loading import StoredFact
 from claimtrail.session import SHUFFLE_SETTING, derived_session
 from claimtrail.streaming.landing import ClaimsLanding
+from claimtrail.study import DEFAULT_STUDY
 from tests.support import NO_BROADCASTS, assert_matches_statement, claim, plan_text, rows_of, update, write_tables
 
 CLAIMS = 3000
@@ -93,3 +95,10 @@ def test_a_large_history_is_kept_and_read_by_more_tasks(inputs, data, tmp_path):
     assert stage_tasks(inputs.spark, lambda: history.apply(inputs.claim_updates))[-1] >= tasks
     assert history.versions().rdd.getNumPartitions() >= tasks
     assert_matches_statement(history.as_of("9999-01-01"), "claims_merge_updates", data)
+
+
+def test_the_baskets_of_a_large_fact_are_flagged_by_more_tasks(inputs, data):
+    session = derived_session(inputs.spark, dict.fromkeys(NO_BROADCASTS, str(2**20)))
+    timelines = basket_timelines(Inputs(session, data), DEFAULT_STUDY)
+    assert timelines.rdd.getNumPartitions() > 2 * PARTITIONS
+    assert_matches_statement(timelines, "journey_all_baskets", data)
