@@ -34,7 +34,9 @@ def ordered_claim(columns: Sequence[str]) -> Column:
 def first_claim(claims: DataFrame, by: Sequence[str]) -> DataFrame:
     """The whole earliest claim of each group. It travels inside the aggregate, so nothing is joined back."""
     carried = [column for column in claims.columns if column not in by]
-    earliest = claims.groupBy(*by).agg(F.min(ordered_claim(carried)).alias("claim"))
+    # Packed beforehand, a claim is copied as one block. Packed inside the aggregate, it is copied field by field.
+    packed = claims.select(*by, ordered_claim(carried).alias("claim"))
+    earliest = packed.groupBy(*by).agg(F.min("claim").alias("claim"))
     return earliest.select(*by, "claim.*").drop("unsequenced")
 
 

@@ -12,7 +12,7 @@ the claim qualifies for, so a paid claim is shipped once and not three times. Th
 from __future__ import annotations
 
 import math
-from itertools import chain
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +82,27 @@ def _winner_columns(milestone: Milestone) -> list[Column]:
     ]
 
 
+def folded(winners: DataFrame) -> DataFrame:
+    """`winners` without the claims that also won the milestone before. Most do, so this is the form to keep."""
+    return winners.withColumns(
+        {
+            later.tag: F.when(~F.col(later.tag).eqNullSafe(F.col(earlier.tag)), F.col(later.tag))
+            for earlier, later in pairwise(MILESTONES)
+        }
+    )
+
+
+def unfolded(winners: DataFrame) -> DataFrame:
+    """`folded` winners, with each milestone's claim in its place again."""
+    tags = [milestone.tag for milestone in MILESTONES]
+    return winners.withColumns(
+        {
+            milestone.tag: F.when(has_key_row(milestone), F.coalesce(*tags[position::-1]))
+            for position, milestone in enumerate(MILESTONES[1:], start=1)
+        }
+    )
+
+
 def winning_seq(milestone: Milestone) -> Column:
     """The sequence key of the milestone's winning claim."""
     return F.col(milestone.column("seq"))

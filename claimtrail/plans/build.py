@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from claimtrail.operators.basket import class_candidates
 from claimtrail.operators.steps import INTERMEDIATE_STEPS, JOURNEY_STEP, STEPS, Step
-from claimtrail.operators.winners import winning_claims
+from claimtrail.operators.winners import folded, unfolded, winning_claims
 from claimtrail.plans.tracker import TRACKER_TABLE, Tracker
 from claimtrail.quality import checks
-from claimtrail.session import cached, side_by_side
+from claimtrail.session import cached, default_settings, side_by_side
 from claimtrail.sources.inputs import Inputs
 from claimtrail.sources.warehouse import Warehouse
 from claimtrail.study import Study
@@ -22,6 +22,10 @@ logger = logging.getLogger(__name__)
 
 CHECK_TABLES = ("qc_step_counts", "qc_unique_grain", "qc_distribution")
 
+# Spark fuses a projection of up to 100 columns into one method, which the JVM compiles poorly. Above this many it
+# generates several small methods instead.
+_WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "30"}
+
 
 class JourneyBuild:
     """Builds the tables of one study in a warehouse.
@@ -91,15 +95,18 @@ class JourneyBuild:
         return [step for step in self.steps if step.label not in finished]
 
     def _write(self, steps: Sequence[Step], overwrite: bool) -> Sequence[Step]:
+        kept = folded(self._winners)
+
         def store(step: Step) -> None:
-            rows = step.rows(self._winners, self._inputs, self.study)
+            rows = step.rows(unfolded(kept), self._inputs, self.study)
             row_count = self.tracker.store(step, rows, step.clustering(self.study), overwrite)
             logger.info("step %s stored %d rows in %s", step.label, row_count, step.table)
 
-        with cached(self._winners) if len(steps) > 1 else nullcontext():
+        with cached(kept) if len(steps) > 1 else nullcontext():
             # The first step fills the cache, so the others start only when they can all read it.
-            for wave in (steps[:1], steps[1:]):
-                side_by_side(self.warehouse.spark, store, wave, at_once=len(STEPS))
+            side_by_side(self.warehouse.spark, store, steps[:1])
+            with default_settings(self._inputs.spark, _WIDE_ROW_SETTINGS):
+                side_by_side(self.warehouse.spark, store, steps[1:], at_once=len(STEPS))
         if self._has_stale_checks():
             self.publish_checks()
         return steps

@@ -2,16 +2,17 @@
 
 import re
 import uuid
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail import Inputs
+from claimtrail import Inputs, JourneyBuild, Warehouse
 from claimtrail.operators.sizing import TASK_SETTING, distinct_rows, task_count
 from claimtrail.operators.timeline import basket_timelines
 from claimtrail.plans.history import ClaimHistory
 from claimtrail.plans.loading import StoredFact
-from claimtrail.session import SHUFFLE_SETTING, derived_session
+from claimtrail.session import SHUFFLE_SETTING, cached, derived_session
 from claimtrail.streaming.landing import ClaimsLanding
 from claimtrail.study import DEFAULT_STUDY
 from tests.support import NO_BROADCASTS, assert_matches_statement, claim, plan_text, rows_of, update, write_tables
@@ -102,3 +103,19 @@ def test_the_baskets_of_a_large_fact_are_flagged_by_more_tasks(inputs, data):
     timelines = basket_timelines(Inputs(session, data), DEFAULT_STUDY)
     assert timelines.rdd.getNumPartitions() > 2 * PARTITIONS
     assert_matches_statement(timelines, "journey_all_baskets", data)
+
+
+def test_a_build_keeps_a_claim_once_however_many_milestones_it_wins(spark, tmp_path, monkeypatch):
+    histories = {1: ["PD"], 2: ["RJ", "PD"], 3: ["RV", "PD"], 4: ["RJ", "RV", "PD"], 5: ["RJ"], 6: ["RV"]}
+    claims = [
+        claim(10 * patient + day, patient, f"2023-01-0{day}", status)
+        for patient, statuses in histories.items()
+        for day, status in enumerate(statuses, start=1)
+    ]
+    folder = write_tables(tmp_path, rx_claims=claims)
+    monkeypatch.setattr("claimtrail.plans.build.cached", keep := Mock(wraps=cached))
+    build = JourneyBuild(Inputs(spark, folder), DEFAULT_STUDY, Warehouse.at(spark, None))
+    build.run()
+    kept = rows_of(keep.call_args.args[0], "rx.seq", "appr.seq", "fill.seq")
+    assert sum(seq is not None for row in kept for seq in row) == len(claims)
+    assert_matches_statement(build.warehouse.read("patient_journey"), "sort_journey", folder)
